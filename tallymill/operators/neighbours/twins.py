@@ -1,0 +1,24 @@
+"""Persons with identical ratings, such as the copies left by a repeated import or by a bot."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.operators.joins import lookup_join
+from tallymill.operators.ranking import top_per_group
+from tallymill.sources.workspace import Measured, materialize, measure
+
+
+def surplus_twins(grades: DataFrame, k: int) -> Measured | None:
+    """Each ``person`` beyond the first ``k + 1`` of a set of twins, with the last of those as their ``stand_in``.
+
+    Ties go to the smaller name, so a surplus twin is never among anyone's ``k`` nearest, and their own nearest are
+    those of the stand-in. Twins are recognized by a 128-bit digest of their ratings and must also agree in ``seeks``
+    and ``offers``. Returns None if nobody is surplus.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "title", "grade", "seeks", "offers")).alias(half) for half in "ab"]
+    digests = materialize(grades.groupBy("person").agg(F.struct(*halves).alias("digest")))
+    leading = top_per_group(digests, ["digest"], ["person"], k + 1)
+    stand_ins = measure(leading.where(F.col("rank") > k).selectExpr("digest", "person AS stand_in"))
+    if not stand_ins.n_rows:
+        return None
+    return measure(lookup_join(digests, stand_ins, ["digest"]).where("person > stand_in").select("person", "stand_in"))
