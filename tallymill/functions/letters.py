@@ -1,4 +1,4 @@
-"""Letter counts and the language guess that rests on them. Digits count as letters."""
+"""Letter counts and the language guess that rests on them. In normalized text digits count as letters."""
 
 import string
 
@@ -28,6 +28,19 @@ def _histograms(texts: pa.Array) -> pa.Array:
     return pa.array(counts, pa.list_(pa.int64()))
 
 
+def unicode_letter_counts(text: Column) -> Column:
+    """The letters of any script in a raw text, lower-cased, as an array of structs of ``letter`` and ``n``."""
+    return F.arrow_udf(_letters_of_any_script, "array<struct<letter:string,n:bigint>>")(text)
+
+
+def _letters_of_any_script(texts: pa.Array) -> pa.Array:
+    found = []
+    for text in texts.to_pylist():
+        codes, counts = np.unique(np.frombuffer((text or "").lower().encode("utf-32-le"), "<u4"), return_counts=True)
+        found.append([entry for entry in zip(map(chr, codes.tolist()), counts.tolist()) if entry[0].isalpha()])
+    return pa.array(found, pa.list_(pa.struct({"letter": pa.string(), "n": pa.int64()})))
+
+
 def letter_at(place: Column) -> Column:
     """The character at a place of ``ALPHABET``, counted from 0."""
     return F.substring(F.lit(ALPHABET), place + 1, 1)

@@ -1,4 +1,4 @@
-"""Plain-text books that arrive in ZIP archives or as a folder of files."""
+"""Books that arrive as files: in ZIP archives, as plain text or as PDF."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import decode_utf8, is_book_file
 from tallymill.operators.words import document_word_counts
 from tallymill.sources.archives import unpack_archives
-from tallymill.sources.folders import read_archive_folder, read_text_corpus
+from tallymill.sources.folders import read_archive_folder, read_raw_documents, read_text_corpus
+from tallymill.sources.pdf import decode_pdf_pages
 from tallymill.sources.tables import read_spread, write_table, write_with_quarantine
 from tallymill.sources.workspace import materialize, output_folder
 
@@ -75,5 +76,23 @@ def text_folder_word_counts(spark: SparkSession, data_dir: str, *, folder: str |
     return counted.select("book_id", "file_name", "n_words", "n_dropped")
 
 
+def pdf_text_extraction(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Decode the PDF books in ``folder``, by default ``pdf_books`` beside the tables, into one text per page.
+
+    Writes ``pages`` with each file's path as its ``url``; unreadable files go to its ``status=quarantined`` part.
+    """
+    files = read_raw_documents(spark, folder or f"{data_dir}/pdf_books", "*.[pP][dD][fF]")
+    return store_pdf_pages(files.withColumnRenamed("path", "url"), out_dir)
+
+
+def store_pdf_pages(files: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """The work of ``pdf_text_extraction`` for a table of ``(url, content)``."""
+    folder = f"{output_folder(files.sparkSession, out_dir)}/pages"
+    pages, _ = write_with_quarantine(decode_pdf_pages(files), folder, F.isnotnull("error"))
+    return pages.drop("error")
+
+
 def _archives(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
     return read_archive_folder(spark, folder) if folder else read_spread(spark, data_dir, "text_archives")

@@ -1,0 +1,117 @@
+"""Page texts of plain PDF books.
+
+This covers files whose objects stand in the clear, whose page contents are raw or Flate-compressed, and whose fonts
+use Windows-1252 or carry a ToUnicode map. Any other file, such as an encrypted one or one with object streams, is
+reported with an error instead of being guessed at.
+"""
+
+import codecs
+import re
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_OBJECT = re.compile(r"(\d+)\s+\d+\s+obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
+_LINK = re.compile(r"(\d+)\s+\d+\s+R\b")
+_STRING = r"\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*+\))*+\)|<[0-9A-Fa-f\s]*+>"
+_OPERAND_OR_OPERATOR = re.compile(rf"""({_STRING}|/[^\s/<>\[\]()]+|[-+.\d]+)|([A-Za-z*'"]+)""", re.DOTALL)
+_PAGES = pa.struct({"error": pa.string(), "texts": pa.list_(pa.string())})
+
+# A gap between two strings of more than this many thousandths of the font size is a space.
+_WORD_GAP = 200
+
+_Objects = dict[str, tuple[str, str]]
+
+
+def decode_pdf_pages(files: DataFrame) -> DataFrame:
+    """Turn rows of ``(url, content)`` into ``(url, page_no, page_text, error)``; an unreadable file has one error row."""
+    decoded = files.select("url", F.arrow_udf(_decode, "error string, texts array<string>")("content").alias("book"))
+    pages = decoded.select("url", "book.error", F.posexplode_outer("book.texts").alias("place", "page_text"))
+    return pages.selectExpr("url", "place + 1 AS page_no", "page_text", "error")
+
+
+def _decode(files: pa.Array) -> pa.Array:
+    books = []
+    for content in files.to_pylist():
+        try:
+            objects = {number: (body, data) for number, body, data in _OBJECT.findall((content or b"").decode("latin-1"))}
+            roots = [body for body, _ in objects.values() if re.search(r"/Type\s*/Catalog", body)]
+            if not roots or re.search(rb"/Encrypt\s+\d+\s+\d+\s+R", content):
+                raise ValueError("not a plain PDF file")
+            texts = list(_page_texts(objects, _entry(objects, roots[-1], "Pages"), ""))
+            books.append({"texts": texts} if texts else {"error": "no pages"})
+        except (LookupError, RecursionError, ValueError, zlib.error) as error:
+            books.append({"error": f"{type(error).__name__}: {error}"})
+    return pa.array(books, _PAGES)
+
+
+def _links(body: str, key: str) -> list[str]:
+    value = re.search(rf"/{key}\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", body)
+    return _LINK.findall(value[1]) if value else []
+
+
+def _entry(objects: _Objects, body: str, key: str) -> str:
+    """The dictionary under a key: the object it links to, or else the text from the key on."""
+    links = _links(body, key)
+    return objects[links[0]][0] if links else body.partition(f"/{key}")[2]
+
+
+def _stream(objects: _Objects, number: str) -> str:
+    body, data = objects[number]
+    filters = re.findall(r"/(\w+)Decode\b", body)
+    if filters not in ([], ["Flate"]):
+        raise ValueError(f"unsupported filters {filters}")
+    return zlib.decompress(data.encode("latin-1")).decode("latin-1") if filters else data
+
+
+def _page_texts(objects: _Objects, node: str, resources: str) -> Iterator[str]:
+    resources = _entry(objects, node, "Resources") or resources
+    for kid in _links(node, "Kids"):
+        yield from _page_texts(objects, objects[kid][0], resources)
+    if re.search(r"/Type\s*/Page\b", node):
+        named = re.findall(rf"(/[^\s/]+)\s+{_LINK.pattern}", _entry(objects, resources, "Font").partition(">>")[0])
+        fonts = {name: _character_map(objects, objects[number][0]) for name, number in named}
+        yield _shown_text("\n".join(_stream(objects, number) for number in _links(node, "Contents")), fonts)
+
+
+def _character_map(objects: _Objects, font: str) -> dict[bytes, str]:
+    source = "".join(_stream(objects, number) for number in _links(font, "ToUnicode"))
+    singles = re.findall(r"<(\w+)>\s*<(\w+)>", "".join(re.findall(r"(?s)beginbfchar(.*?)endbfchar", source)))
+    ranges = "".join(re.findall(r"(?s)beginbfrange(.*?)endbfrange", source))
+    for first, last, start, listed in re.findall(r"<(\w{2,4})>\s*<(\w{2,4})>\s*(?:<(\w+)>|\[([^\]]*)\])", ranges):
+        codes = range(int(first, 16), int(last, 16) + 1)
+        targets = re.findall(r"\w+", listed) or [f"{int(start, 16) + step:0{len(start)}x}" for step in range(len(codes))]
+        singles += [(f"{code:0{len(first)}x}", target) for code, target in zip(codes, targets)]
+    return {bytes.fromhex(code): bytes.fromhex(target).decode("utf-16-be") for code, target in singles}
+
+
+def _shown_text(contents: str, fonts: dict[str, dict[bytes, str]]) -> str:
+    pieces, operands, font = [], [], {}
+    for operand, operator in _OPERAND_OR_OPERATOR.findall(contents):
+        if operand:
+            operands.append(operand)
+            continue
+        if operator == "Tf":
+            font = fonts[operands[0]]
+        if pieces and operator in ("Td", "TD", "Tm", "T*", "'", '"'):
+            pieces.append(" " if operator in ("Td", "TD") and float(operands[1]) == 0 else "\n")
+        for shown in operands if operator in ("Tj", "TJ", "'", '"') else ():
+            pieces.append(_characters(shown, font) if shown[0] in "(<" else " " * (float(shown) < -_WORD_GAP))
+        operands = []
+    return "".join(pieces)
+
+
+def _characters(string: str, font: dict[bytes, str]) -> str:
+    if string[0] == "<":
+        codes = bytes.fromhex("".join(string[1:-1].split()))
+    else:
+        # The escapes that remain after this substitution mean the same in PDF as in Python.
+        escaped = re.sub(r"(?s)(\\[nrtbf0-7\\])|\\\r?\n|\\(.)", r"\1\2", string[1:-1])
+        codes = codecs.decode(escaped.encode("latin-1"), "unicode_escape").encode("latin-1")
+    if not font:
+        return codes.decode("cp1252", "replace")
+    width = len(next(iter(font)))
+    return "".join(font.get(codes[place : place + width], "�") for place in range(0, len(codes), width))
