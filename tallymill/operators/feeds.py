@@ -63,14 +63,19 @@ def parse_feeds(feeds: DataFrame, *, require_date: bool = False) -> tuple[DataFr
     )
 
 
-def feed_columns(feeds: DataFrame) -> DataFrame:
-    """One row per feed and header field: ``column_no`` from 1 and ``column_name``."""
-    names = _with_header(feeds).select("feed_id", F.posexplode_outer("header").alias("place", "column_name"))
-    return names.selectExpr("feed_id", "place + 1 AS column_no", "column_name")
+def feed_layouts(feeds: DataFrame) -> DataFrame:
+    """Each distinct ``header`` with the needed columns it is ``missing`` and the number and id range of its feeds."""
+    layouts = _with_header(feeds).groupBy("header")
+    return layouts.agg(
+        F.array_join(F.array_except(F.lit(list(FEED_HEADERS.values())), "header"), ",").alias("missing"),
+        F.count("*").alias("n_feeds"),
+        F.min("feed_id").alias("first_feed_id"),
+        F.max("feed_id").alias("last_feed_id"),
+    ).withColumn("header", F.array_join("header", ","))
 
 
 def infer_column_types(feeds: DataFrame) -> DataFrame:
-    """``feed_columns`` with the ``data_type`` that fits the lines of the header's width, and the ``n_empty`` values.
+    """Per feed and header field the ``data_type`` that fits the lines of the header's width, and ``n_empty`` values.
 
     A column of whole numbers is ``bigint``, or ``double`` once it has a fraction or a gap. Anything else is ``string``.
     """
@@ -78,13 +83,13 @@ def infer_column_types(feeds: DataFrame) -> DataFrame:
     values = lines.selectExpr("feed_id", "posexplode(if(size(fields) = width, fields, NULL)) AS (place, value)")
     value = F.col("value")
     breadth = F.when(is_whole_number(value), 1).when((value == "") | is_number(value), 2).otherwise(3)
-    seen = values.groupBy("feed_id", (F.col("place") + 1).alias("column_no")).agg(
+    seen = values.groupBy("feed_id", "place").agg(
         F.max(breadth).alias("breadth"), F.count_if(value == "").alias("n_empty")
     )
-    columns = feed_columns(feeds).join(seen, ["feed_id", "column_no"], "left")
-    return columns.selectExpr(
+    names = _with_header(feeds).select("feed_id", F.posexplode_outer("header").alias("place", "column_name"))
+    return names.join(seen, ["feed_id", "place"], "left").selectExpr(
         "feed_id",
-        "column_no",
+        "place + 1 AS column_no",
         "column_name",
         "CASE breadth WHEN 1 THEN 'bigint' WHEN 2 THEN 'double' ELSE 'string' END AS data_type",
         "coalesce(n_empty, 0) AS n_empty",

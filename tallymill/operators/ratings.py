@@ -34,6 +34,11 @@ def ratings_of_titles(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     return lookup_join(ratings, titles.select("title").distinct(), ["title"], "left_semi")
 
 
+def other_persons(grades: DataFrame, person: str | None) -> DataFrame:
+    """Everyone but the given person, as ``other_person``."""
+    return grades.where(F.col("person") != F.lit(person)).selectExpr("person AS other_person").distinct()
+
+
 def co_ratings(grades: DataFrame, other_grades: DataFrame) -> DataFrame:
     """Each grade beside the ``other_grade`` of every ``other_person`` who rated the title. Meant for a few persons."""
     others = other_grades.selectExpr("person AS other_person", "title", "grade AS other_grade")

@@ -6,7 +6,7 @@ Every job reads ``state_feeds``, or the CSV files in ``folder`` if that is given
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.feeds import FEED_HEADERS, SNAPSHOT_SCHEMA, infer_column_types, parse_feeds
+from tallymill.operators.feeds import FEED_HEADERS, SNAPSHOT_SCHEMA, feed_layouts, infer_column_types, parse_feeds
 from tallymill.operators.measures import holder_of_least, measure_statistics, stack_measures
 from tallymill.operators.ranking import first_per_group
 from tallymill.operators.reports import MEASURES, daily_reports, lowest_risk
@@ -27,6 +27,11 @@ def feed_schema_inference(spark: SparkSession, data_dir: str, *, folder: str | N
     return infer_column_types(_feeds(spark, data_dir, folder))
 
 
+def feed_layout_drift(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """List the header layouts in use, when each came and went, and which of the needed columns it lacks."""
+    return feed_layouts(_feeds(spark, data_dir, folder))
+
+
 def feed_rejected_lines(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """List the snapshot lines that cannot be merged into the history, each with the reason."""
     return parse_feeds(_feeds(spark, data_dir, folder), require_date=True)[1]

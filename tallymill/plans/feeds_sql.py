@@ -42,6 +42,15 @@ SELECT feed_id, line_no,
     CASE WHEN NOT fits THEN 'wrong_width' WHEN state_code IS NULL THEN 'no_state' ELSE 'no_date' END AS problem, line
 FROM typed WHERE NOT fits OR state_code IS NULL OR report_date IS NULL"""
 
+FEED_LAYOUT_DRIFT = f"""
+WITH {_LINES}
+SELECT array_to_string(names, ',') AS header,
+    coalesce(array_to_string([
+        name FOR name IN ['state', 'date', 'positive', 'negative', 'death', 'totalTestResults', 'dataQualityGrade']
+        IF NOT list_contains(names, name)], ','), '') AS missing,
+    count(*) AS n_feeds, min(feed_id) AS first_feed_id, max(feed_id) AS last_feed_id
+FROM headers GROUP BY names"""
+
 FEED_SCHEMA_INFERENCE = f"""
 WITH {_LINES},
 named AS (SELECT feed_id, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name FROM headers),

@@ -7,8 +7,10 @@ from tallymill.functions.numbers import similarity
 from tallymill.operators.joins import balanced_join, lookup_join
 from tallymill.operators.ratings import (
     PAIR,
+    co_ratings,
     common_titles,
     highest_grades,
+    other_persons,
     pair_distances,
     ratings_of_persons,
     unshared_titles,
@@ -47,6 +49,19 @@ def pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("request_id", "n_common", similarity(F.col("distance")).alias("score")).fillna(0)
 
 
+def person_similarities(spark: SparkSession, data_dir: str, *, person: str | None = None) -> DataFrame:
+    """Score one person, by default the most active, against every other; those who share no title score 0."""
+    grades = materialize(highest_grades(read_table(spark, data_dir, "ratings")))
+    if person is None:
+        most_active = grades.groupBy("person").count().orderBy(F.desc("count"), "person").first()
+        person = most_active and most_active.person
+    chosen = F.lit(person).cast("string")
+    distances = pair_distances(co_ratings(grades.where(F.col("person") == chosen), grades))
+    scored = other_persons(grades, person).join(distances, "other_person", "left")
+    score = similarity(F.col("distance")).alias("score")
+    return scored.select(chosen.alias("person"), "other_person", "n_common", score).fillna(0)
+
+
 def _comparisons(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The requests that name two persons, and the grades of those persons."""
     requests = read_table(spark, data_dir, "viewer_requests").select("request_id", *PAIR)

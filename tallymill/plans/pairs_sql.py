@@ -25,3 +25,11 @@ WITH {_COMPARED}
 SELECT request_id, count(grade::BIGINT - other_grade) AS n_common,
     coalesce(1 / (1 + sqrt(sum((grade::BIGINT - other_grade) ** 2))), 0) AS score
 FROM requests LEFT JOIN compared USING (request_id) GROUP BY request_id"""
+
+PERSON_SIMILARITIES = f"""
+WITH {GRADES},
+chosen AS (SELECT person FROM grades GROUP BY person ORDER BY count(*) DESC, person LIMIT 1)
+SELECT chosen.person, b.person AS other_person, count(a.grade) AS n_common,
+    coalesce(1 / (1 + sqrt(sum((a.grade::BIGINT - b.grade) ** 2))), 0) AS score
+FROM chosen JOIN grades b ON b.person != chosen.person
+LEFT JOIN grades a ON a.person = chosen.person AND a.title = b.title GROUP BY ALL"""
