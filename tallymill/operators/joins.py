@@ -26,7 +26,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str]
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
     if lookup.n_bytes <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
         return rows.join(F.broadcast(lookup.rows), list(on), how)
-    return balanced_join(rows, lookup.rows, on, how)
+    # Spark only guesses the size of derived rows; the hint keeps it from broadcasting what was measured as too large.
+    return balanced_join(rows, lookup.rows.hint("merge"), on, how)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,5 +1,6 @@
 """Folders of landed files, read into the shape of the matching input table."""
 
+import re
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 
@@ -20,7 +21,7 @@ def read_raw_documents(spark: SparkSession, folder: str, pattern: str = "*") ->
     Spark's scan passes over empty files and names that start with ``.`` or ``_``. An empty download must be reported
     and a book may have any name, so those files are found and read through Arrow's file systems.
     """
-    scanned = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    scanned = _scan_top_level(spark, "binaryFile", folder, pattern)
     uri = full_uri(spark, folder)
     system, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     passed_over = [
@@ -67,8 +68,15 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the folder's ``.csv`` files, of any width, as ``(line_id, file_name, csv_line)``."""
-    return spark.read.text(folder, pathGlobFilter="*.csv").select(
+    return _scan_top_level(spark, "text", folder, "*.csv").select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.make_valid_utf8("value").alias("csv_line"),
     )
+
+
+def _scan_top_level(spark: SparkSession, file_format: str, folder: str, pattern: str) -> DataFrame:
+    """Scan the files directly in the folder. The recursive lookup keeps subfolders from being taken for partitions."""
+    files = spark.read.load(folder, file_format, pathGlobFilter=pattern, recursiveFileLookup=True)
+    depth = len(re.findall("[^/]+", full_uri(spark, folder)))
+    return files.where(F.regexp_count("_metadata.file_path", F.lit("[^/]+")) == depth + 1)

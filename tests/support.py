@@ -2,16 +2,21 @@
 
 import importlib
 import importlib.util
+import io
 import math
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tallymill.cli import jobs
+from tallymill.sources import keyed_table
 from tallymill.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -94,3 +99,25 @@ def settings(spark, values):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def plan_of(result) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def crash_at_commit(number, *, after_marker):
+    """Make the given commit of any keyed table fail just before or just after it takes effect."""
+    real_touch, commits = keyed_table.touch, count(1)
+
+    def touch(spark, address):
+        crashes = next(commits) == number
+        if after_marker or not crashes:
+            real_touch(spark, address)
+        if crashes:
+            raise OSError("simulated crash")
+
+    with patch.object(keyed_table, "touch", touch), pytest.raises(Exception, match="simulated crash"):
+        yield
