@@ -1,9 +1,12 @@
 """Topics of books by latent Dirichlet allocation over their nouns."""
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,22 +21,26 @@ def fit_topics(
 ) -> PipelineModel | None:
     """Learn topics from the books' arrays of ``words``; None if they hold no noun.
 
-    The vocabulary is the ``max_nouns`` nouns that occur in most books. The online fit passes over the books about
-    twice, in mini-batches.
+    The vocabulary is the ``max_nouns`` nouns that occur in most books. Their counts are weighted by how rare the noun
+    is among books, or the commonest nouns would lead every topic. The online fit passes over the books about twice, in
+    mini-batches.
     """
     spread = count_words(books.rows, F.array_distinct("words")).join(lexicon.select("word"), "word")
-    vocabulary = [row.word for row in sorted(most_frequent(spread, max_nouns).collect())]
-    if not vocabulary:
+    nouns = sorted(most_frequent(spread, max_nouns).collect())
+    if not nouns:
         return None
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    counter = CountVectorizerModel.from_vocabulary([noun.word for noun in nouns], inputCol="words", outputCol="counts")
+    rarity = Vectors.dense([math.log((books.n_rows + 1) / noun.n) for noun in nouns])
+    weigher = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
+    features = materialize(weigher.transform(counter.transform(books.rows)).select("features"))
     batch_share = min(1.0, max(2 / steps, _MIN_BATCH / books.n_rows))
     allocation = LDA(k=n_topics, maxIter=steps, subsamplingRate=batch_share, learningOffset=4.0, seed=0)
-    return PipelineModel([counter, allocation.fit(materialize(counter.transform(books.rows).select("features")))])
+    return PipelineModel([counter, weigher, allocation.fit(features)])
 
 
 def leading_nouns(model: PipelineModel, n_nouns: int) -> list[list[str]]:
     """Per topic the nouns that are both frequent in it and particular to it."""
-    counter, allocation = model.stages
+    counter, _, allocation = model.stages
     counts = allocation.topicsMatrix().toArray()
     relevance = counts**2 / counts.sum(axis=1, keepdims=True)
     return [[counter.vocabulary[noun] for noun in (-topic).argsort(kind="stable")[:n_nouns]] for topic in relevance.T]

@@ -23,7 +23,7 @@ def match_groups(pointers: DataFrame) -> DataFrame:
     )
     state = measure(start, on_the_way=F.count_if(~F.col("arrived")))
     while state.totals["on_the_way"]:
-        onward = state.select(*map(F.expr, ("person AS target", "target AS next", "arrived")))
+        onward = state.select("person AS target", "target AS next", "arrived")
         moved = lookup_join(state.rows.where("NOT arrived").drop("arrived"), onward, ["target"])
         everyone = state.rows.where("arrived").union(moved.select("person", "next", "arrived"))
         previous, state = state, measure(everyone.hint("rebalance"), on_the_way=F.count_if(~F.col("arrived")))

@@ -15,6 +15,10 @@ from tallymill.sources.workspace import Measured, measure
 
 # A key with fewer rows than this is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 1000
+_BUNDLE_ROWS = 1024
+
+# Spark's broadcast threshold is meant for the size of compressed files, which is a fraction of that in memory.
+_COMPRESSION = 4
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,7 +28,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str]
     the join is a ``balanced_join``.
     """
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
-    if lookup.n_bytes <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
+    if lookup.n_bytes <= _COMPRESSION * size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
         return rows.join(F.broadcast(lookup.rows), list(on), how)
     # Spark only guesses the size of derived rows; the hint keeps it from broadcasting what was measured as too large.
     return balanced_join(rows, lookup.rows.hint("merge"), on, how)
@@ -51,19 +55,23 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str
 def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """For iterative jobs: a function that joins the same rows to ever new lookups with one row per key.
 
-    The rows are salted, partitioned, sorted and cached once, so that an iteration shuffles only its lookup. The cache
-    is released on leaving the block; materialize the result before that.
+    The rows are salted, partitioned, packed into bundles of bounded size, sorted and cached once. An iteration then
+    shuffles only its lookup and joins bundles instead of rows. The cache is released on leaving the block, so
+    materialize the result before that.
     """
+    values = [name for name in rows.columns if name not in on]
     grid = _hot_keys(rows, rows.limit(0), on, split_right=False)
     cell = [*on, "_left_part", "_right_part"] if grid.n_rows else list(on)
     if grid.n_rows:
         rows = _salted(rows, grid, on, picks="_left_part", spans="_right_part")
-    placed = rows.repartition(shuffle_partitions(rows.sparkSession), *cell).sortWithinPartitions(*cell).persist()
+    ordered = rows.repartition(shuffle_partitions(rows.sparkSession), *cell).sortWithinPartitions(*cell)
+    bundles = ordered.withColumn("_bundle", F.expr(f"monotonically_increasing_id() div {_BUNDLE_ROWS}"))
+    bundles = bundles.groupBy(*cell, "_bundle").agg(F.collect_list(F.struct(*values)).alias("_rows"))
+    placed = bundles.drop("_bundle").sortWithinPartitions(*cell).persist()
 
     def join(lookup: DataFrame) -> DataFrame:
-        if grid.n_rows:
-            lookup = _salted(lookup, grid, on, picks="_right_part", spans="_left_part")
-        return placed.join(lookup.hint("merge"), cell).drop("_left_part", "_right_part")
+        copies = _salted(lookup, grid, on, picks="_right_part", spans="_left_part") if grid.n_rows else lookup
+        return placed.join(copies.hint("merge"), cell).selectExpr(*lookup.columns, "inline_outer(_rows)")
 
     try:
         yield join

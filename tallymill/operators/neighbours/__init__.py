@@ -1,9 +1,10 @@
 """Exact nearest neighbours by grades, without pairing all raters of a popular title.
 
-``search`` holds the method and its entry point, ``tiles`` the scoring of bounded rater lists, ``crowds`` the index
-for titles with too many raters to list, and ``twins`` the handling of persons with identical ratings.
+``search`` holds the method and its entry point, ``census`` the counts and ids it starts from, ``tiles`` the scoring of
+bounded rater lists, and ``cells`` the index for titles with too many raters to list.
 """
 
-from tallymill.operators.neighbours.search import SearchLimits, closest, nearest_neighbours
+from tallymill.operators.neighbours.census import SearchLimits
+from tallymill.operators.neighbours.search import closest, nearest_neighbours
 
 __all__ = ["SearchLimits", "closest", "nearest_neighbours"]

@@ -14,26 +14,29 @@ from tallymill.operators.joins import balanced_join, lookup_join
 from tallymill.operators.ranking import top_per_group
 from tallymill.sources.workspace import materialize
 
+_ENTRY = ("key", "id", "0 AS grade", "profile", "seeks", "offers")
+_PROBE = ("key", "id", "0 AS grade")
+
 
 class CellIndex:
-    """The cells of ``min_common`` or more titles, for ``persons`` with ``id``, ``profile``, ``seeks`` and ``offers``."""
+    """The cells of ``min_common`` or more titles of the persons from ``number_persons``."""
 
     def __init__(self, persons: DataFrame, k: int, min_common: int, n_heads: int):
         self._k = k
         self._min_common = min_common
         self._n_heads = n_heads
-        subsets = persons.withColumn("bits", F.expr("explode(sequence(1, shiftleft(1, size(profile)) - 1))"))
-        subsets = subsets.where(F.bit_count("bits") >= min_common)
-        cells = subsets.withColumn("cell", F.expr("filter(profile, (rating, place) -> bit_get(bits, place) = 1)"))
-        cells = materialize(cells.withColumn("key", list_key(F.col("cell"))).drop("bits"))
-        self._own = cells.where("seeks").select("id", "key", "cell")
-        self._members = cells.where("offers").select("key", "id", "profile", "cell")
+        subsets = persons.where(F.size("profile") >= min_common).selectExpr(
+            "id", "profile", "seeks", "offers", "explode(sequence(1, shiftleft(1, size(profile)) - 1)) AS bits"
+        )
+        cells = subsets.where(F.bit_count("bits") >= min_common)
+        cells = cells.withColumn("cell", F.expr("filter(profile, (rating, place) -> bit_get(bits, place) = 1)"))
+        cells = materialize(cells.withColumn("key", name_list_key(F.col("cell"))).drop("bits"))
+        self._own, self._members = cells.where("seeks"), cells.where("offers")
         self._heads = materialize(top_per_group(self._members.drop("cell"), ["key"], ["id"], n_heads))
 
     def head_lists(self) -> tuple[DataFrame, DataFrame]:
         """Entries and probes with which every seeker reads the first members of each of their own cells."""
-        size = F.lit(self._n_heads).cast("bigint").alias("size")
-        return self._heads.select("key", "id", "profile", size), self._own.select("key", "id", size)
+        return self._heads.selectExpr(*_ENTRY), self._own.selectExpr(*_PROBE)
 
     def doubts(self, found: DataFrame) -> DataFrame:
         """The own cells around which a seeker may have missed someone nearer than the last of the ``found``.
@@ -43,28 +46,28 @@ class CellIndex:
         """
         last = found.where(F.col("rank") == self._k).selectExpr("id", "other_id", "n_common", "distance AS bound")
         cuts = self._heads.where(F.col("rank") == self._n_heads).selectExpr("key", "id AS last_read")
-        own = lookup_join(lookup_join(self._own, last, ["id"], "left"), cuts, ["key"], "left")
-        wins_tie = F.expr("size(cell) > n_common OR (size(cell) = n_common AND last_read < other_id)")
-        in_doubt = F.when(F.col("bound") == 0, F.isnotnull("last_read") & wins_tie)
-        return own.where(in_doubt.otherwise(F.size("cell") == self._min_common)).select("id", "key", "cell", "bound")
+        own = lookup_join(self._own.select("id", "key", "cell"), last, ["id"], "left")
+        own = lookup_join(own, cuts, ["key"], "left")
+        wins_tie = "size(cell) > n_common OR (size(cell) = n_common AND last_read < other_id)"
+        in_doubt = f"if(bound = 0, last_read IS NOT NULL AND ({wins_tie}), size(cell) = {self._min_common})"
+        return own.where(in_doubt).select("id", "key", "cell", "bound")
 
     def full_lists(self, doubts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Entries and probes that settle the doubts: every cell on the same titles whose grades lie within the bound.
 
         The distance on some of the common titles never exceeds that on all of them, so nobody nearer is left out.
         """
-        cells = materialize(self._members.groupBy("key", "cell").agg(F.count("*").alias("size")))
+        known = self._members.where(F.size("cell") == self._min_common)
+        known = materialize(known.selectExpr("key", "cell.key AS titles", "cell.grade AS theirs").distinct())
         around = doubts.where("NOT bound <=> 0").selectExpr("id", "bound", "cell.key AS titles", "cell.grade AS own")
-        known = cells.selectExpr("key", "cell.key AS titles", "cell.grade AS theirs")
-        gap = "aggregate(zip_with(own, theirs, (a, b) -> pow(double(a) - b, 2)), 0D, (total, square) -> total + square)"
+        gap = " + ".join(f"pow(double(own[{place}]) - theirs[{place}], 2)" for place in range(self._min_common))
         # The factor makes up for doubles losing the last digits of very large squares.
         near = balanced_join(around, known, ["titles"]).where(f"bound IS NULL OR {gap} <= bound * 1.000001D")
-        wanted = near.select("id", "key").union(doubts.where("bound = 0").select("id", "key"))
-        probes = materialize(lookup_join(wanted, cells.select("key", "size"), ["key"]))
-        entries = lookup_join(self._members.drop("cell"), probes.groupBy("key").agg(F.max("size").alias("size")), ["key"])
-        return entries, probes
+        probes = materialize(near.selectExpr(*_PROBE).union(doubts.where("bound = 0").selectExpr(*_PROBE)))
+        members = lookup_join(self._members.selectExpr(*_ENTRY), probes.select("key").distinct(), ["key"], "left_semi")
+        return members, probes
 
 
-def list_key(content: Column) -> Column:
+def name_list_key(content: Column) -> Column:
     """A negative key for a list that only names persons."""
     return F.xxhash64(content).bitwiseOR(F.lit(-(2**63)))

@@ -5,7 +5,7 @@ ratings with themselves by title would cost the square of each title's raters, s
 
 1. An ordinary title has a bounded list of raters, which each of them reads (``tiles``).
 2. Grades of *crowded* titles move into a short profile per person, which travels with that person's list entries.
-   Persons who share crowded titles only are found through an index of their profiles (``crowds``). A second pass
+   Persons who share crowded titles only are found through an index of their profiles (``cells``). A second pass
    serves the seekers for whom the first cannot be proven complete.
 3. A *wide* person has too many crowded titles for that index. They stay on those titles' lists and read all raters.
 4. A seeker with more to read than fits a tile is served by a salted join and a distributed aggregation.
@@ -14,34 +14,21 @@ Every route yields exact distances, and none drops a candidate that could win. T
 long as wide persons are few; where most persons are wide it approaches that of the self-join, but stays balanced.
 """
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
-from tallymill.operators.neighbours.crowds import CellIndex, list_key
-from tallymill.operators.neighbours.tiles import score_lists
-from tallymill.operators.neighbours.twins import surplus_twins
+from tallymill.operators.neighbours.cells import CellIndex, name_list_key
+from tallymill.operators.neighbours.census import SearchLimits, count_titles, number_persons, surplus_twins
+from tallymill.operators.neighbours.tiles import pack, score_tiles
 from tallymill.operators.ranking import top_per_group
 from tallymill.operators.ratings import co_ratings, pair_distances, ratings_of_titles
 from tallymill.sources.workspace import Measured, materialize, measure
 
-_MAX_PROFILE = 20
-_NO_PROFILE = "CAST(array() AS array<struct<key:bigint,grade:int>>)"
-
-
-@dataclass(frozen=True)
-class SearchLimits:
-    """Where the search changes route. The limits affect its cost, never its result."""
-
-    crowd: int = 1000
-    """A title with more raters is crowded."""
-    tile_entries: int = 4_000_000
-    """About how many list entries one tile reads."""
-    spare_heads: int = 16
-    """How many members of a cell the first pass reads beyond the number of neighbours wanted."""
+# With fewer seekers than this per rating, it pays to discard the titles that none of them rated.
+_FEW_SEEKERS = 0.001
 
 
 def nearest_neighbours(
@@ -61,26 +48,14 @@ def nearest_neighbours(
     column that limit who is served and who may be found. With ``unproven_share`` the second pass is skipped if at most
     that share of the seekers needs it; these may then get worse neighbours than their true ones.
     """
-    grades = _with_role(_with_role(grades.select("person", "title", "grade"), "seeks", seekers), "offers", among)
-    if seekers is not None or among is not None:
-        grades = ratings_of_titles(grades.where("seeks OR offers"), grades.where("seeks"))
-        grades = materialize(grades)
-    titles = _shared_titles(grades)
-    is_crowded = (titles.totals["most_raters"] or 0) > limits.crowd
-    twins = surplus_twins(grades, k) if is_crowded else None
-    if twins:
-        grades = materialize(lookup_join(grades, twins, ["person"], "left_anti"))
-        titles = _shared_titles(grades)
-
-    search = _Search(lookup_join(grades, titles, ["title"]), k, min_common, limits)
-    found = search.with_crowds(unproven_share) if is_crowded else search.without_crowds()
-    named = lookup_join(found, search.persons.select("id", "person"), ["id"])
-    others = search.persons.select(F.col("id").alias("other_id"), F.col("person").alias("other_person"))
-    named = lookup_join(named, others, ["other_id"]).select("person", "rank", "other_person", "n_common", "distance")
-    if not twins:
-        return named
-    served = named.withColumnRenamed("person", "stand_in").join(twins.rows.select("stand_in").distinct(), "stand_in")
-    return named.unionByName(lookup_join(twins.rows, served, ["stand_in"]).drop("stand_in"))
+    titles = count_titles(grades, limits)
+    if seekers is not None:
+        chosen = measure(seekers.select("person").distinct())
+        seekers = chosen.rows
+        if chosen.n_rows < _FEW_SEEKERS * titles.totals["n_ratings"]:
+            grades = materialize(ratings_of_titles(grades, lookup_join(grades, chosen, ["person"], "left_semi")))
+    roles = {"seeks": seekers, "offers": None if among is None else among.select("person").distinct()}
+    return _Search(grades, titles, roles, k, min_common, limits).run(unproven_share)
 
 
 def closest(distances: DataFrame, k: int, seeker: str = "person", other: str = "other_person") -> DataFrame:
@@ -88,93 +63,140 @@ def closest(distances: DataFrame, k: int, seeker: str = "person", other: str = "
     return top_per_group(distances, [seeker], ["distance", F.desc("n_common"), other], k)
 
 
-def _with_role(grades: DataFrame, role: str, persons: DataFrame | None) -> DataFrame:
-    if persons is None:
-        return grades.withColumn(role, F.lit(True))
-    chosen = persons.select("person", F.lit(True).alias(role)).distinct()
-    return lookup_join(grades, chosen, ["person"], "left").fillna(False, [role])
-
-
-def _shared_titles(grades: DataFrame) -> Measured:
-    """The titles with at least two raters, each with a number as its ``key`` and its count of raters as ``size``."""
-    titles = grades.groupBy("title").agg(F.count("*").alias("size")).where("size > 1")
-    return measure(titles.withColumn("key", F.monotonically_increasing_id()), most_raters=F.max("size"))
-
-
 class _Search:
-    """One search, in which titles are keys and persons are ids that ascend with their names."""
-
-    def __init__(self, grades: DataFrame, k: int, min_common: int, limits: SearchLimits):
-        self._k, self._min_common, self._limits = k, min_common, limits
-        persons = grades.groupBy("person").agg(
-            F.count("*").alias("n_titles"),
-            F.expr(f"count_if(size > {limits.crowd}) AS n_crowded"),
-            F.expr(f"sum(if(size > {limits.crowd}, size, 0)) / {limits.crowd} AS crowds_to_read"),
-        )
-        # A profile costs a cell per subset of its titles. It is given up where reading all their raters is cheaper.
-        is_wide = f"n_crowded > {_MAX_PROFILE} OR pow(2, n_crowded) - 1 > 16 * crowds_to_read"
-        persons = persons.where(F.col("n_titles") >= min_common).selectExpr("person", "n_crowded", f"{is_wide} AS wide")
-        self.persons = measure(
-            persons.orderBy("person").withColumn("id", F.monotonically_increasing_id()),
-            any_wide=F.bool_or("wide"),
-            any_cells=F.expr(f"any(NOT wide AND n_crowded >= {min_common})"),
-        )
-        numbered = lookup_join(grades, self.persons.select("person", "id", "wide"), ["person"])
-        self._ratings = materialize(numbered.select("key", "id", "grade", "size", "wide", "seeks", "offers"))
-
-    def without_crowds(self) -> DataFrame:
-        entries = self._ratings.where("offers").selectExpr("key", "id", "grade", "size", f"{_NO_PROFILE} AS profile")
-        return self._ranked(self._score(entries, self._ratings.where("seeks")))
-
-    def with_crowds(self, unproven_share: float) -> DataFrame:
-        is_crowded = F.col("size") > self._limits.crowd
-        in_profile = is_crowded & ~F.col("wide")
-        profile = F.sort_array(F.collect_list(F.struct("key", "grade"))).alias("profile")
-        profiles = measure(self._ratings.where(in_profile).groupBy("id", "seeks", "offers").agg(profile))
-
-        # Every crowded title has two lists: its wide raters with their grades, and the others just by name.
-        by_name = list_key(F.col("key"))
-        entries = self._ratings.where("offers").select(
-            F.when(in_profile, by_name).otherwise(F.col("key")).alias("key"), "id", "grade"
-        )
-        probes = self._ratings.where("seeks").select("key", "id", "grade")
-        if self.persons.totals["any_wide"]:
-            probes = probes.union(self._ratings.where("seeks AND wide").where(is_crowded).select(by_name, "id", "grade"))
+    """One search. Until the very end, persons are ids that ascend with their names."""
+
+    def __init__(self, grades: DataFrame, titles: Measured, roles: dict, k: int, min_common: int, limits: SearchLimits):
+        self._grades = grades.select("person", "title", "grade")
+        self._titles, self._k, self._min_common, self._limits = titles, k, min_common, limits
+        self._crowd_grades = None
+        if titles.n_rows:
+            self._crowd_grades = materialize(lookup_join(self._grades, titles, ["title"]).drop("title"))
+        self._everyone = number_persons(self._grades, self._crowd_grades, roles, min_common, limits.crowd)
+        self._facts = self._everyone.totals
+        self._persons, self._twins = self._everyone, None
+        if self._facts["any_wide"] or self._facts["any_cells"]:
+            self._twins = surplus_twins(self._everyone.rows, k)
+            self._persons = measure(self._everyone.rows.join(self._twins.rows, "id", "left_anti").drop("digest"))
+
+    def run(self, unproven_share: float) -> DataFrame:
+        lists = self._title_lists()
+        entries, probes = self._crowd_lists()
+        if self._facts["any_cells"]:
+            found = self._with_cells(materialize(lists), entries, probes, unproven_share)
         else:
-            entries = entries.where("key >= 0")
-        sizes = measure(entries.groupBy("key").agg(F.count("*").alias("size")))
-        entries = lookup_join(lookup_join(entries, sizes, ["key"]), profiles.select("id", "profile"), ["id"], "left")
-        entries = entries.withColumn("profile", F.expr(f"coalesce(profile, {_NO_PROFILE})"))
-        probes = lookup_join(probes, sizes, ["key"], "left").fillna(0, ["size"])
-        if not self.persons.totals["any_cells"]:
-            return self._ranked(self._score(entries, probes))
-
-        entries, probes = materialize(entries), materialize(probes)
-        index = CellIndex(profiles.rows, self._k, self._min_common, self._k + self._limits.spare_heads)
+            found = self._ranked(self._score(entries, probes, own_lists=lists) + self._long_seekers())
+        if self._twins and self._twins.n_rows:
+            served = found.withColumnRenamed("id", "stand_in")
+            served = served.join(self._twins.rows.select("stand_in").distinct(), "stand_in")
+            found = found.unionByName(lookup_join(self._twins.rows, served, ["stand_in"]).drop("stand_in"))
+        names = self._everyone.select("id", "person")
+        named = lookup_join(found, names, ["id"])
+        named = lookup_join(named, names.select("id AS other_id", "person AS other_person"), ["other_id"])
+        return named.select("person", "rank", "other_person", "n_common", "distance")
+
+    def _title_lists(self) -> DataFrame:
+        """The packed raters of every ordinary title, under an even number as its key."""
+        ordinary = self._grades
+        if self._titles.n_rows:
+            ordinary = lookup_join(ordinary, self._titles.select("title"), ["title"], "left_anti")
+        reads = f"seeks AND n_titles <= {self._limits.history} AS seeks"
+        entries = lookup_join(ordinary, self._persons.select("person", "id", reads, "offers", "profile"), ["person"])
+        lists = pack(entries, "title").where("size(ids) > 1 AND array_contains(offers, true)")
+        return lists.withColumn("key", F.monotonically_increasing_id() * 2)
+
+    def _crowd_lists(self) -> tuple[list[DataFrame], list[DataFrame]]:
+        """Entries and probes of the two lists of a crowded title: wide raters with grades, all others just by name."""
+        if self._crowd_grades is None:
+            return [], [self._grades.sparkSession.range(0).selectExpr("id AS key", "id", "0 AS grade")]
+        rated = lookup_join(self._crowd_grades, self._persons, ["person"])
+        probes = rated.where(f"seeks AND n_titles <= {self._limits.history}")
+        if not self._facts["any_wide"]:
+            return [], [probes.select("key", "id", "grade")]
+        by_name = name_list_key(F.col("key"))
+        entries = rated.where("offers").withColumn("key", F.when(F.col("wide"), F.col("key")).otherwise(by_name))
+        read = F.explode(F.when(F.col("wide"), F.array("key", by_name)).otherwise(F.array("key"))).alias("key")
+        return [entries.select("key", "id", "grade", "profile", "seeks", "offers")], [probes.select(read, "id", "grade")]
+
+    def _with_cells(
+        self, lists: DataFrame, entries: list[DataFrame], probes: list[DataFrame], unproven_share: float
+    ) -> DataFrame:
+        index = CellIndex(self._persons.rows, self._k, self._min_common, self._k + self._limits.spare_heads)
         heads, own_cells = index.head_lists()
-        found = self._ranked(self._score(_with_names(entries, heads), _with_names(probes, own_cells)))
+        found = self._ranked(self._score([*entries, heads], [*probes, own_cells], own_lists=lists) + self._long_seekers())
         doubts = materialize(index.doubts(found))
-        doubters = measure(doubts.select("id").distinct())
-        if doubters.n_rows <= (unproven_share and unproven_share * found.where("rank = 1").count()):
+        doubters = self._persons.rows.where(F.col("n_titles") <= self._limits.history).select("id", "person")
+        doubters = measure(doubters.join(doubts.select("id").distinct(), "id"))
+        tolerated = unproven_share * found.where("rank = 1").count() if unproven_share else 0
+        if doubters.n_rows <= tolerated:
             return found
+
         members, wanted = index.full_lists(doubts)
-        probes = materialize(_with_names(lookup_join(probes, doubters, ["id"], "left_semi"), wanted))
-        return self._ranked([found.drop("rank"), *self._score(_with_names(entries, members), probes)], repeats=True)
-
-    def _score(self, entries: DataFrame, probes: DataFrame) -> list[DataFrame]:
-        scored = score_lists(entries, probes, self._k, self._min_common, self._limits.tile_entries)
-        if scored.too_much is None:
-            return [scored.found]
-        sides = lookup_join(self._ratings, scored.too_much, ["id"], "left_semi"), self._ratings.where("offers")
-        shared = co_ratings(*(side.selectExpr("id AS person", "key AS title", "grade") for side in sides))
-        distances = pair_distances(shared).where(F.col("n_common") >= self._min_common)
-        return [scored.found, distances.withColumnsRenamed({"person": "id", "other_person": "other_id"})]
-
-    def _ranked(self, parts: list[DataFrame], repeats: bool = False) -> DataFrame:
-        distances = reduce(DataFrame.unionByName, parts)
-        return materialize(closest(distances.distinct() if repeats else distances, self._k, "id", "other_id"))
-
-
-def _with_names(graded: DataFrame, names: DataFrame) -> DataFrame:
-    """Add entries or probes of lists that only name persons; their grade is never looked at."""
-    return graded.unionByName(names.withColumn("grade", F.lit(0)))
+        rated = lookup_join(self._grades, doubters, ["person"])
+        # Ordinary titles have a bounded number of raters, so a plain join is safe once the crowded ones are gone.
+        rated = lookup_join(rated, self._titles.select("title"), ["title"], "left_anti")
+        own_titles = rated.join(lists.select("title", "key"), "title").select("key", "id", "grade")
+        others = lookup_join(_union([*probes, wanted]), doubters.select("id"), ["id"], "left_semi")
+        more = self._score([*entries, members], [own_titles, others], more_lists=lists.drop("title"))
+        return self._ranked([_union([found.drop("rank"), *more]).distinct()])
+
+    def _score(
+        self,
+        entries: list[DataFrame],
+        probes: list[DataFrame],
+        own_lists: DataFrame | None = None,
+        more_lists: DataFrame | None = None,
+    ) -> list[DataFrame]:
+        """Candidates from one pass: tiles for most seekers, and the salted join for any whose probes overload a tile."""
+        probes, probed_lists, overloaded = _union(probes), None, None
+        work = 0.0
+        if own_lists is not None:
+            work = self._titles.totals["work"] * self._facts["n_sought"] / max(self._titles.totals["n_ratings"], 1)
+        if entries:
+            probes, probed_lists = materialize(probes), self._chunked_lists(materialize(_union(entries)))
+            if more_lists is not None:
+                probed_lists = probed_lists.unionByName(more_lists)
+            overloaded = self._overloaded(probes, probed_lists)
+            work += overloaded.totals["other_work"]
+        if overloaded and overloaded.n_rows:
+            probes = lookup_join(probes, overloaded, ["id"], "left_anti")
+        n_tiles = work / self._limits.tile_entries
+        found = score_tiles(own_lists, probed_lists, probes, k=self._k, min_common=self._min_common, n_tiles=n_tiles)
+        if overloaded and overloaded.n_rows:
+            seekers = self._persons.rows.join(overloaded.rows, "id", "left_semi")
+            return [lookup_join(found, overloaded, ["id"], "left_anti"), self._by_join(seekers)]
+        return [found]
+
+    def _chunked_lists(self, entries: DataFrame) -> DataFrame:
+        """Pack lists of any length into rows about as long as the longest ordinary list."""
+        chunks = entries.groupBy("key").agg(F.ceil(F.count("*") / self._limits.crowd).alias("n_chunks"))
+        chunked = lookup_join(entries, chunks.where("n_chunks > 1"), ["key"], "left")
+        return materialize(pack(chunked, "key", F.expr("pmod(hash(id), n_chunks) AS chunk")).drop("chunk"))
+
+    def _overloaded(self, probes: DataFrame, lists: DataFrame) -> Measured:
+        """The seekers whose probes would fill more than half a tile, and the ``other_work`` of all the rest."""
+        sizes = lists.groupBy("key").agg(F.sum(F.size("ids")).alias("size"))
+        work = lookup_join(probes, sizes, ["key"]).groupBy("id").agg(F.sum("size").alias("work"))
+        too_much = f"work > {self._limits.tile_entries // 2}"
+        return measure(work, keep=F.expr(too_much), other_work=F.expr(f"coalesce(sum(if({too_much}, 0, work)), 0)"))
+
+    def _long_seekers(self) -> list[DataFrame]:
+        if self._facts["longest"] <= self._limits.history:
+            return []
+        return [self._by_join(self._persons.rows.where(f"seeks AND n_titles > {self._limits.history}"))]
+
+    def _by_join(self, seekers: DataFrame) -> DataFrame:
+        """The distances of a few seekers to everyone with whom they share enough titles."""
+        own = lookup_join(self._grades, seekers.select("person"), ["person"], "left_semi")
+        distances = pair_distances(co_ratings(materialize(own), self._grades))
+        distances = distances.where(F.col("n_common") >= self._min_common)
+        others = self._persons.select("person AS other_person", "id AS other_id", "offers")
+        best = closest(lookup_join(distances, others, ["other_person"]).where("offers"), self._k)
+        return best.join(seekers, "person").select("id", "other_id", "n_common", "distance")
+
+    def _ranked(self, candidates: list[DataFrame]) -> DataFrame:
+        return materialize(closest(_union(candidates), self._k, "id", "other_id"))
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)

@@ -1,141 +1,158 @@
-"""Scoring seekers against rater lists, in tiles of bounded size.
+"""Scoring seekers against lists of persons, in tiles of bounded size.
 
-An *entry* ``(key, id, grade, profile, size)`` puts a person on the list ``key``. A *probe* ``(key, id, grade, size)``
-has a seeker read that list. ``size`` is at least the list's length. There are two kinds of list:
+An *entry* ``(key, id, grade, profile, seeks, offers)`` puts a person on the list ``key``. There are two kinds of list:
 
-- A key of 0 or more is a title's number. Its entries carry grades, which count towards the distance.
+- A key of 0 or more stands for a title. Its entries carry grades, which count towards the distance.
 - A negative key only names persons to look at.
 
-The grades in a person's ``profile`` are on no title's list. They count once for every seeker who meets that person on
-any list. So whoever a seeker meets at all is scored exactly.
+A list is read either by its own members or through *probes* ``(key, id, grade)``. The grades in a person's ``profile``
+are on no title's list; they count once for every seeker who meets that person on any list and has a probe for the
+title. So whoever a seeker meets at all is scored exactly.
 """
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import balanced_join
 from tallymill.session import shuffle_partitions
-from tallymill.sources.workspace import measure
+from tallymill.sources.workspace import materialize
 
-_CHUNK = 1024
 _FOUND = pa.schema({"id": pa.int64(), "other_id": pa.int64(), "n_common": pa.int64(), "distance": pa.decimal128(31)})
-
-
-@dataclass(frozen=True)
-class Scored:
-    """The nearest persons ``found`` for most seekers, and the ids of any who have ``too_much`` to read for one tile."""
-
-    found: DataFrame
-    too_much: DataFrame | None
-
-
-def score_lists(entries: DataFrame, probes: DataFrame, k: int, min_common: int, tile_entries: int) -> Scored:
-    """Each seeker's ``k`` nearest among the persons on the probed lists who share ``min_common`` titles or more.
-
-    Seekers are dealt into tiles that read about ``tile_entries`` entries. A tile receives each of its lists once, as
-    packed arrays, and emits only the winners, so no row per pair of persons ever exists.
+_PACKED = {
+    "ids": "members.id",
+    "grades": "members.grade",
+    "seeks": "members.seeks",
+    "offers": "members.offers",
+    "profile_sizes": "members.profile_size",
+    "profile_keys": "flatten(members.profile).key",
+    "profile_grades": "flatten(members.profile).grade",
+}
+
+
+def pack(entries: DataFrame, *by: Column | str) -> DataFrame:
+    """One row of flat arrays per group of entries. The caller keeps the groups small."""
+    member = F.expr("struct(id, grade, seeks, offers, profile, tinyint(size(profile)) AS profile_size)")
+    lists = entries.groupBy(*by).agg(F.collect_list(member).alias("members"))
+    return lists.selectExpr("* EXCEPT (members)", *(f"{array} AS {name}" for name, array in _PACKED.items()))
+
+
+def score_tiles(
+    own_lists: DataFrame | None,
+    probed_lists: DataFrame | None,
+    probes: DataFrame,
+    *,
+    k: int,
+    min_common: int,
+    n_tiles: float,
+) -> DataFrame:
+    """Each seeker's ``k`` nearest among the persons on their lists, as ``(id, other_id, n_common, distance)``.
+
+    Seekers are dealt into at least ``n_tiles`` tiles. A tile receives each of its lists once and emits only the
+    winners, so no row per pair of persons ever exists.
     """
-    limit = tile_entries // 2
-    work = probes.groupBy("id").agg(F.sum("size").alias("work"))
-    totals = work.selectExpr(f"sum(if(work <= {limit}, work, 0)) AS work", f"any(work > {limit}) AS excess").first()
-    too_much = measure(work.where(F.col("work") > limit).select("id")) if totals.excess else None
-    if too_much:
-        probes = lookup_join(probes, too_much, ["id"], "left_anti")
-
-    tasks = shuffle_partitions(entries.sparkSession)
-    n_tiles = tasks * max(1, math.ceil((totals.work or 0) / tile_entries / tasks))
-    probes = probes.select("key", "id", "grade", F.pmod(F.xxhash64("id"), F.lit(n_tiles)).cast("int").alias("tile"))
-    chunk = F.pmod(F.hash("id"), F.ceil(F.col("size") / _CHUNK)).alias("chunk")
-    lists = entries.groupBy("key", chunk).agg(F.collect_list(F.struct("id", "grade", "profile")).alias("members"))
-    # A key has at most one row per tile here and one per chunk there, and no probed list outgrows a tile.
-    needs = probes.selectExpr("key AS list_key", "tile AS list_tile").distinct()
-    lists = lists.selectExpr("key AS list_key", "members").join(needs, "list_key")
+    tasks = shuffle_partitions(probes.sparkSession)
+    n_tiles = tasks * max(1, math.ceil(n_tiles / tasks))
+    probes = probes.selectExpr(f"int(id % {n_tiles}) AS probe_tile", "key AS probed", "id", "grade")
+    deliveries = []
+    if own_lists is not None:
+        tiles = f"array_compact(array_distinct(zip_with(ids, seeks, (id, seeks) -> if(seeks, int(id % {n_tiles}), NULL))))"
+        deliveries.append(own_lists.selectExpr(f"explode({tiles}) AS tile", "true AS own", "key", *_PACKED))
+    if probed_lists is not None:
+        needs = materialize(probes.selectExpr("probed AS key", "probe_tile AS tile").distinct())
+        deliveries.append(balanced_join(probed_lists, needs, ["key"]).selectExpr("tile", "false AS own", "key", *_PACKED))
+    lists = deliveries[0] if len(deliveries) == 1 else deliveries[0].union(deliveries[1])
 
     def score(tile_probes: pa.Table, tile_lists: pa.Table) -> pa.Table:
-        return _score_tile(tile_probes, tile_lists, k, min_common)
-
-    seekers = probes.repartitionById(tasks, "tile").groupBy("tile")
-    tiles = seekers.cogroup(lists.repartitionById(tasks, "list_tile").groupBy("list_tile"))
-    return Scored(tiles.applyInArrow(score, from_arrow_schema(_FOUND)), too_much and too_much.rows)
-
-
-def _score_tile(probes: pa.Table, lists: pa.Table, k: int, min_common: int) -> pa.Table:
-    if not lists.num_rows:
-        return _FOUND.empty_table()
-    probes, lists = probes.sort_by("id"), lists.sort_by("list_key")
-    seekers, keys, own_grades = (probes[name].to_numpy() for name in ("id", "key", "grade"))
-    members = lists["members"].combine_chunks()
-    ids, grades, profiles = members.flatten().flatten()
-    profile_keys, profile_grades = profiles.flatten().flatten()
-    ids, grades, profile_grades = ids.to_numpy(), grades.to_numpy(), profile_grades.to_numpy()
-    profile_starts, list_starts = _starts(profiles), _starts(members)
-    firsts, ends = (list_starts[lists["list_key"].to_numpy().searchsorted(keys, side)] for side in ("left", "right"))
-
-    # Python integers take over where a sum of squares could overflow 64 bits.
-    spread = int(np.ptp(np.concatenate([own_grades, grades, profile_grades]).astype(np.int64)))
-    own_grades = own_grades.astype(np.int64 if spread**2 * len(keys) < 2**63 else object)
-
-    # latest_probe leads from a title in some profile to its most recent probe; the spare last slot takes all others.
-    profile_titles = profile_keys.dictionary_encode()
-    profile_slots = profile_titles.indices.to_numpy()
-    probe_slots = pc.index_in(probes["key"], profile_titles.dictionary).fill_null(-1).to_numpy()
-    latest_probe = np.full(len(profile_titles.dictionary) + 1, -1)
-
-    found = []
-    borders = np.append(_run_starts(seekers), len(seekers))
-    for low, high in zip(borders[:-1], borders[1:]):
-        read, probe = _expand(firsts[low:high], ends[low:high])
-        if not len(read):
-            continue
-        order = ids[read].argsort()
-        read, probe = read[order], probe[order] + low
-        persons = _run_starts(ids[read])
-        counts = keys[probe] >= 0
-        n_common = np.add.reduceat(counts, persons, dtype=np.int64)
-        distance = np.add.reduceat(((own_grades[probe] - grades[read]) * counts) ** 2, persons)
-        met = read[persons]
-        if len(profile_slots):
-            latest_probe[probe_slots[low:high]] = np.arange(low, high)
-            extra, owner = _expand(profile_starts[met], profile_starts[met + 1])
-            probe = latest_probe[profile_slots[extra]]
-            shared = np.flatnonzero(probe >= low)
-            np.add.at(n_common, owner[shared], 1)
-            np.add.at(distance, owner[shared], (own_grades[probe[shared]] - profile_grades[extra[shared]]) ** 2)
-        others = ids[met]
-        eligible = np.flatnonzero((n_common >= min_common) & (others != seekers[low]))
-        best = _nearest(eligible, n_common, distance, k)
-        found.append((np.full(len(best), seekers[low]), others[best], n_common[best], distance[best]))
-    columns = [np.concatenate(parts).tolist() for parts in zip(*found)]
-    return pa.table(columns, schema=_FOUND) if found else _FOUND.empty_table()
-
-
-def _nearest(eligible: np.ndarray, n_common: np.ndarray, distance: np.ndarray, k: int) -> np.ndarray:
-    """The first ``k`` of the positions, which ascend by id, ordered by distance and then by more common titles."""
-    if len(eligible) > k:
-        eligible = eligible[distance[eligible] <= np.partition(distance[eligible], k - 1)[k - 1]]
-    eligible = eligible[(-n_common[eligible]).argsort(kind="stable")]
-    return eligible[distance[eligible].argsort(kind="stable")[:k]]
-
-
-def _starts(lists: pa.ListArray) -> np.ndarray:
-    """Where each list starts among the flattened values, followed by where the last one ends."""
-    offsets = lists.offsets.to_numpy().astype(np.int64)
-    return offsets - offsets[0]
+        return _Tile(tile_probes, tile_lists, n_tiles).score(k, min_common) if tile_lists else _FOUND.empty_table()
+
+    seekers = probes.repartitionById(tasks, "probe_tile").groupBy("probe_tile")
+    grouped = seekers.cogroup(lists.repartitionById(tasks, "tile").groupBy("tile"))
+    return grouped.applyInArrow(score, from_arrow_schema(_FOUND))
+
+
+class _Tile:
+    """A tile's entries, ordered by list, and its probes, ordered by seeker, as flat arrays."""
+
+    def __init__(self, probes: pa.Table, lists: pa.Table, n_tiles: int):
+        lists = lists.sort_by("key")
+        flat = {name: pc.list_flatten(lists[name]).to_numpy() for name in _PACKED}
+        lengths = pc.list_value_length(lists["ids"]).to_numpy()
+        list_keys, is_own = lists["key"].to_numpy(), lists["own"].to_numpy()
+        self.ids, self.grades, self.offers = flat["ids"], flat["grades"], flat["offers"]
+        self.profile_starts, self.profile_grades = _starts(flat["profile_sizes"]), flat["profile_grades"]
+
+        reads_own = flat["seeks"] & is_own.repeat(lengths) & (self.ids % n_tiles == lists["tile"][0].as_py())
+        sources = {"id": self.ids, "probed": list_keys.repeat(lengths), "grade": self.grades}
+        seekers, keys, grades = (np.append(probes[name].to_numpy(), own[reads_own]) for name, own in sources.items())
+        order = seekers.argsort()
+        self.seekers, self.keys = seekers[order], keys[order]
+        self.firsts, self.ends = (_starts(lengths)[list_keys.searchsorted(self.keys, side)] for side in ("left", "right"))
+
+        # Python integers take over where a sum of squares could overflow 64 bits.
+        spread = int(np.ptp(np.concatenate([grades, self.grades, self.profile_grades], dtype=np.int64)))
+        self.own_grades = grades[order].astype(np.int64 if spread**2 * len(keys) < 2**63 else object)
+
+        # Leads from a title in some profile to its most recent probe; the spare last slot takes all other probes.
+        titles = pa.array(flat["profile_keys"]).dictionary_encode()
+        self.latest_probe = np.full(len(titles.dictionary) + 1, -1)
+        self.profile_slots = titles.indices.to_numpy()
+        self.probe_slots = pc.index_in(self.keys, titles.dictionary).fill_null(-1).to_numpy()
+
+    def score(self, k: int, min_common: int) -> pa.Table:
+        found = []
+        borders = [*_run_starts(self.seekers).tolist(), len(self.seekers)]
+        for low, high in zip(borders, borders[1:]):
+            met, n_common, distance = self._distances(low, high)
+            others = self.ids[met]
+            best = ((n_common >= min_common) & self.offers[met] & (others != self.seekers[low])).nonzero()[0]
+            if len(best) > k:
+                best = best[distance[best] <= np.partition(distance[best], k - 1)[k - 1]]
+            best = best[(-n_common[best]).argsort(kind="stable")]
+            best = best[distance[best].argsort(kind="stable")[:k]]
+            found.append((self.seekers[low].repeat(len(best)), others[best], n_common[best], distance[best]))
+        columns = [np.concatenate(parts).tolist() for parts in zip(*found)]
+        return pa.table(columns, schema=_FOUND) if found else _FOUND.empty_table()
+
+    def _distances(self, low: int, high: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For one seeker's probes: an entry of each person met, by ascending id, the common titles and the distance."""
+        entry, probe = _expand(self.firsts[low:high], self.ends[low:high])
+        order = self.ids[entry].argsort()
+        entry, probe = entry[order], probe[order] + low
+        persons = _run_starts(self.ids[entry])
+        is_graded = self.keys[probe] >= 0
+        n_common = np.add.reduceat(is_graded, persons, dtype=np.int64)
+        distance = np.add.reduceat(((self.own_grades[probe] - self.grades[entry]) * is_graded) ** 2, persons)
+        met = entry[persons]
+        if len(self.profile_slots) and self.probe_slots[low:high].max() >= 0:
+            self.latest_probe[self.probe_slots[low:high]] = np.arange(low, high)
+            rating, person = _expand(self.profile_starts[met], self.profile_starts[met + 1])
+            probe = self.latest_probe[self.profile_slots[rating]]
+            shared = (probe >= low).nonzero()[0]
+            differences = self.own_grades[probe[shared]] - self.profile_grades[rating[shared]]
+            np.add.at(n_common, person[shared], 1)
+            np.add.at(distance, person[shared], differences**2)
+        return met, n_common, distance
+
+
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    """Where each of some consecutive stretches starts, followed by where the last one ends."""
+    return np.append(0, lengths.cumsum(dtype=np.int64))
 
 
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+    is_start = np.ones(len(ordered), bool)
+    is_start[1:] = ordered[1:] != ordered[:-1]
+    return is_start.nonzero()[0]
 
 
 def _expand(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All positions of the ranges ``[start, end)``, and for each the number of its range."""
     lengths = ends - starts
-    owners = np.repeat(np.arange(len(lengths)), lengths)
+    owners = np.arange(len(lengths)).repeat(lengths)
     return np.arange(len(owners)) + (ends - lengths.cumsum())[owners], owners

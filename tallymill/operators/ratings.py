@@ -52,7 +52,7 @@ def common_titles(pairs: DataFrame, grades: DataFrame) -> DataFrame:
     no more because one of its members has rated half the catalogue.
     """
     sizes = measure(grades.groupBy("person").agg(F.count("*").alias("size")))
-    other_sizes = sizes.select(F.col("person").alias("other_person"), F.col("size").alias("other_size"))
+    other_sizes = sizes.select("person AS other_person", "size AS other_size")
     sized = lookup_join(lookup_join(pairs.select(*PAIR).distinct(), sizes, ["person"]), other_sizes, ["other_person"])
     oriented = sized.selectExpr(
         "size > other_size AS swapped",

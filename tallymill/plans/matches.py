@@ -14,13 +14,8 @@ from tallymill.functions.times import is_before
 from tallymill.operators.graphs import match_groups
 from tallymill.operators.neighbours import nearest_neighbours as find_neighbours
 from tallymill.operators.ratings import complete_ratings, highest_grades
-from tallymill.operators.recommend import (
-    popular_titles_for_unmatched,
-    recommend,
-    refresh_matches,
-    unseen_titles,
-    weighted_recommendations,
-)
+from tallymill.operators.recommend import popular_titles_for_unmatched, recommend, refresh_matches, unseen_titles
+from tallymill.operators.voting import weighted_recommendations
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.tables import read_table, write_table
 from tallymill.sources.workspace import materialize, output_folder

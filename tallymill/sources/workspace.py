@@ -43,31 +43,36 @@ class Measured:
     n_bytes: int
     totals: dict[str, Any]
 
-    def select(self, *columns: Column | str) -> "Measured":
-        """Pick or rename columns; the measured size remains an upper bound."""
-        return replace(self, rows=self.rows.select(*columns))
+    def select(self, *columns: str) -> "Measured":
+        """Pick or rename columns with SQL expressions; the measured size remains an upper bound."""
+        return replace(self, rows=self.rows.selectExpr(*columns))
 
 
-def measure(rows: DataFrame, **totals: Column) -> Measured:
-    """Materialize the rows and take their size and the aggregates in ``totals`` during the same pass."""
+def measure(rows: DataFrame, *, keep: Column | None = None, **totals: Column) -> Measured:
+    """Materialize the rows, or those that satisfy ``keep``, and take their size during the same pass.
+
+    The aggregates in ``totals`` are taken over all rows, kept or not.
+    """
     observation = Observation()
-    row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
-    observed = rows.observe(
-        observation,
-        F.expr("count(*) AS _rows"),
-        F.expr(f"coalesce(sum({row_bytes}), 0) AS _bytes"),
-        *(total.alias(name) for name, total in totals.items()),
-    )
-    stored = materialize(observed)
+    size = F.expr(" + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema))
+    if keep is not None:
+        size = F.when(keep, size)
+    figures = {"_rows": F.count(size), "_bytes": F.sum(size), **totals}
+    observed = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+    stored = materialize(observed if keep is None else observed.where(keep))
     values = dict(observation.get)
-    return Measured(stored, values.pop("_rows"), values.pop("_bytes"), values)
+    return Measured(stored, values.pop("_rows"), values.pop("_bytes") or 0, values)
 
 
-def _value_bytes(column: str, data_type: DataType) -> str:
+def _value_bytes(value: str, data_type: DataType) -> str:
+    """SQL for about the number of bytes that a value takes in Spark's row format."""
     if isinstance(data_type, (StringType, BinaryType)):
-        return f"16L + coalesce(octet_length({column}), 0)"
+        return f"12L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, StructType):
+        return " + ".join(["16L", *(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
     if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
-        return f"24L + 8L * coalesce(array_size({column}), 0)"
-    if isinstance(data_type, (ArrayType, StructType)):
-        return f"24L + coalesce(octet_length(to_json({column})), 0)"
+        return f"24L + 8L * coalesce(array_size({value}), 0)"
+    if isinstance(data_type, ArrayType):
+        item = _value_bytes("item", data_type.elementType)
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item}), 8L)"
     return "8L"

@@ -7,10 +7,12 @@ from tallymill.session import build_session
 from tests.odd_tables import ODD_ROWS, write_tables
 from tests.support import settings
 
+SMALL_DATA = {"spark.sql.shuffle.partitions": "4", "spark.buffer.pageSize": "1m", "spark.driver.memory": "4g"}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
+    session = build_session("local[4]", SMALL_DATA)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

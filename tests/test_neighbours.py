@@ -7,7 +7,8 @@ import pytest
 
 from tallymill.operators.graphs import match_groups
 from tallymill.operators.neighbours import SearchLimits, nearest_neighbours
-from tallymill.operators.recommend import favourite_titles, refresh_matches, weighted_recommendations
+from tallymill.operators.recommend import favourite_titles, refresh_matches
+from tallymill.operators.voting import weighted_recommendations
 from tallymill.plans import matches, matches_sql, sheets
 from tallymill.sources.workspace import materialize
 from tests.odd_tables import ODD_ROWS
@@ -57,7 +58,7 @@ def brute_force(rated, k=1, min_common=1, seekers=None, among=None):
 @pytest.mark.parametrize(("k", "min_common"), [(1, 1), (3, 2), (10, 3)])
 @pytest.mark.parametrize(
     "limits",
-    [SearchLimits(), CROWDED, SearchLimits(crowd=40, spare_heads=0), SearchLimits(crowd=6, tile_entries=300)],
+    [SearchLimits(), CROWDED, SearchLimits(40, history=12, spare_heads=0), SearchLimits(6, tile_entries=300)],
     ids=["lists", "cells", "few crowds", "small tiles"],
 )
 def test_every_route_is_exact(spark, limits, k, min_common):
@@ -105,10 +106,11 @@ def test_incremental_refresh_equals_a_full_search(spark):
     assert_rows(refreshed, [(person, *rest) for person, _, *rest in brute_force(rated)])
 
 
-def test_long_histories_are_looked_up_without_changing_recommendations(spark, tmp_path):
+@pytest.mark.parametrize("shortlist", [1, 32])
+def test_long_histories_are_looked_up_without_changing_recommendations(spark, tmp_path, shortlist):
     grades = as_table(spark, random_grades(seed=5))
     data_dir = add_rows(tmp_path, "ratings", [(number, *row, None) for number, row in enumerate(grades.collect())])
-    recommended = weighted_recommendations(nearest_neighbours(grades, 10, 3), grades, long_history=5)
+    recommended = weighted_recommendations(nearest_neighbours(grades, 10, 3), grades, long_history=5, shortlist=shortlist)
     assert_matches_sql(recommended, matches_sql.NEIGHBOUR_WEIGHTED_RECOMMENDATIONS, data_dir)
 
 

@@ -38,7 +38,7 @@ def test_salted_lookup_equals_a_plain_join(spark, without_broadcasts, how):
 
 
 def test_lookup_is_broadcast_only_if_it_fits(spark):
-    rows, lookup = spark.range(10), spark.range(2000).selectExpr("id", "repeat('x', 100) AS text")
+    rows, lookup = spark.range(10), spark.range(2000).selectExpr("id", "repeat('x', 400) AS text")
     assert "BroadcastHashJoin" in plan_of(lookup_join(rows, lookup, ["id"], "left"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert "BroadcastHashJoin" not in plan_of(lookup_join(rows, lookup, ["id"], "left"))
