@@ -38,7 +38,8 @@ class Classifier:
         sums = measure(sums, total=F.sum("n"))
         labels = measure(sums.rows.groupBy("label").agg(F.sum("n").alias("of_label")))
         features = sums.rows.groupBy("feature").agg(F.sum("n").alias("of_feature"))
-        pairs = lookup_join(lookup_join(sums.rows.where(F.col("n") > discount), labels, ["label"]), features, ["feature"])
+        pairs = lookup_join(sums.rows.where(F.col("n") > discount), labels, ["label"])
+        pairs = lookup_join(pairs, features, ["feature"], costly=True)
         own = own_share * (F.col("n") - discount) / F.col("of_label")
         common = (1 - own_share) * (F.col("of_feature") + 2) / F.lit(sums.totals["total"])
         weighted = pairs.withColumn("weight", F.ceil(F.log1p(own / common) * 1e6))
@@ -58,7 +59,7 @@ class Classifier:
     def predict(self, counts: DataFrame, key: str) -> DataFrame:
         """The likeliest ``label`` per ``key`` for rows of ``(key, feature, n)``; no rows if nothing was learnt."""
         default = self.weights.where("feature IS NULL").select("label").first()
-        clues = lookup_join(counts, self.weights, ["feature"], "left")
+        clues = lookup_join(counts, self.weights, ["feature"], "left", costly=True)
         scores = clues.groupBy(key, "label").agg(F.sum(F.col("n") * F.col("weight")).alias("score"))
         best = first_per_group(scores, [key], [F.desc_nulls_last("score"), "label"]).select(key, "label")
         return best.fillna(default.label, ["label"]) if default else best.limit(0)

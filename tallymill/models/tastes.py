@@ -64,7 +64,7 @@ class TasteModel:
         known = pairs
         for kind in ("person", "title"):
             terms = self.terms.where(F.col("kind") == kind).selectExpr(f"name AS {kind}", f"terms AS of_{kind}")
-            known = lookup_join(known, terms, [kind], "left")
+            known = lookup_join(known, terms, [kind], "left", costly=True)
         products = "slice(zip_with(of_person, of_title, (a, b) -> a * b), 2, array_size(of_title))"
         parts = ("of_person[0]", "of_title[0]", f"aggregate({products}, 0D, (total, product) -> total + product)")
         grade = sum((F.expr(f"coalesce({part}, 0)") for part in parts), F.lit(mean))

@@ -30,7 +30,7 @@ def enrich_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the upper-cased ``display_title``, ``site_rating``, ``genre``, ``plot`` and ``actors`` of each row's title."""
     facts = ["site_rating", "genre", "plot", "actors"]
     details = movies_by_title(movies).selectExpr("title", "upper(movie_title) AS display_title", *facts)
-    return lookup_join(rows, details, ["title"], "left").select(*rows.columns, "display_title", *facts)
+    return lookup_join(rows, details, ["title"], "left", costly=True).select(*rows.columns, "display_title", *facts)
 
 
 def nearest_spellings(titles: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -45,10 +45,11 @@ def nearest_spellings(titles: DataFrame, catalogue: DataFrame) -> DataFrame:
     known = catalogue.selectExpr("movie_id", "title AS text").repartition(tasks, "movie_id")
     probes = materialize(_stretch_keys(spelt, "title", shifts=(-1, 0, 1)))
     index = materialize(_stretch_keys(known, "movie_id", shifts=(0,)))
-    candidates = materialize(balanced_join(probes, index, ["key"]).select("title", "movie_id").distinct())
+    candidates = balanced_join(probes, index, ["key"]).select("title", "movie_id").distinct()
     spellings = catalogue.selectExpr("movie_id", "movie_title", "title AS spelling")
     distance = F.levenshtein(F.trim("title"), "spelling", MAX_EDITS).alias("distance")
-    checked = lookup_join(candidates, spellings, ["movie_id"]).select("title", "movie_id", "movie_title", distance)
+    checked = lookup_join(candidates, spellings, ["movie_id"], costly=True)
+    checked = checked.select("title", "movie_id", "movie_title", distance)
     return first_per_group(checked.where("distance >= 0"), ["title"], ["distance", "movie_id"])
 
 

@@ -11,66 +11,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.session import shuffle_partitions, size_setting
-from tallymill.sources.workspace import Measured, measure
+from tallymill.sources.workspace import Measured, materialize, measure
 
 # A key with fewer rows than this is not worth splitting, whatever its share.
-MIN_HOT_ROWS = 1000
-_BUNDLE_ROWS = 1024
+_MIN_HOT_ROWS = 1000
+
+# The share of the rows from which a lookup's hot keys are estimated. It steers the salting, never the result.
+_KEY_SAMPLE = 0.02
 
 # Spark's broadcast threshold is meant for the size of compressed files, which is a fraction of that in memory.
 _COMPRESSION = 4
 
+_BUNDLE_ROWS = 1024
+_PARTS = ("_left_part", "_right_part")
+
 
-def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner", *, costly: bool = False
+) -> DataFrame:
     """Join rows to a lookup that has few rows per key. ``how`` is inner, left, left_semi or left_anti.
 
-    The lookup is materialized and measured. It is broadcast if it fits the session's broadcast threshold; beyond that
-    the join is a ``balanced_join``.
+    The lookup is materialized and measured, and broadcast if it fits the session's broadcast threshold. Beyond that
+    the join is a shuffle with salted hot keys. Finding those takes an extra pass over the rows, so ``costly`` rows are
+    then materialized first.
     """
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
     if lookup.n_bytes <= _COMPRESSION * size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
         return rows.join(F.broadcast(lookup.rows), list(on), how)
+    rows = materialize(rows) if costly else rows
     # Spark only guesses the size of derived rows; the hint keeps it from broadcasting what was measured as too large.
-    return balanced_join(rows, lookup.rows.hint("merge"), on, how)
+    return _grid_join(rows, lookup.rows.hint("merge"), on, how, _frequent_keys(rows, on))
 
 
-def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shuffle join in which no key loads a task with more than its share of the input and output rows.
+def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join of many rows to many, in which no key loads a task with more than its share of input and output.
 
     The rows of a hot key are laid out on a grid: each left row picks a grid row, each right row a grid column, and
     every cell is a join key of its own. Both inputs are read twice, so materialize those that are costly to compute.
     """
-    grid = _hot_keys(left, right, on, split_right=how == "inner")
-    if not grid.n_rows:
-        return left.join(right, list(on), how)
-    cell = [*on, "_left_part", "_right_part"]
-    # A fixed partition count keeps adaptive execution from merging cells whose input is small but whose output is not.
-    tasks = shuffle_partitions(left.sparkSession)
-    left = _salted(left, grid, on, picks="_left_part", spans="_right_part").repartition(tasks, *cell)
-    right = _salted(right, grid, on, picks="_right_part", spans="_left_part").repartition(tasks, *cell)
-    return left.join(right, cell, how).drop("_left_part", "_right_part")
+    sides = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
+    counts = sides.groupBy(*on).agg(
+        F.expr("double(count_if(_is_left)) AS _left"), F.expr("double(count_if(NOT _is_left)) AS _right")
+    )
+    return _grid_join(left, right, on, "inner", _grid(counts, on))
 
 
 @contextmanager
 def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """For iterative jobs: a function that joins the same rows to ever new lookups with one row per key.
+    """For iterative jobs: a function that joins the same materialized rows to ever new lookups with one row per key.
 
     The rows are salted, partitioned, packed into bundles of bounded size, sorted and cached once. An iteration then
     shuffles only its lookup and joins bundles instead of rows. The cache is released on leaving the block, so
     materialize the result before that.
     """
     values = [name for name in rows.columns if name not in on]
-    grid = _hot_keys(rows, rows.limit(0), on, split_right=False)
-    cell = [*on, "_left_part", "_right_part"] if grid.n_rows else list(on)
+    grid = _frequent_keys(rows, on)
+    cell = [*on, *_PARTS] if grid.n_rows else list(on)
     if grid.n_rows:
-        rows = _salted(rows, grid, on, picks="_left_part", spans="_right_part")
-    ordered = rows.repartition(shuffle_partitions(rows.sparkSession), *cell).sortWithinPartitions(*cell)
+        rows = _salted(rows, grid, on, *_PARTS)
+    ordered = rows.repartition(shuffle_partitions(rows.sparkSession), *cell).sortWithinPartitions(*cell, *values)
     bundles = ordered.withColumn("_bundle", F.expr(f"monotonically_increasing_id() div {_BUNDLE_ROWS}"))
     bundles = bundles.groupBy(*cell, "_bundle").agg(F.collect_list(F.struct(*values)).alias("_rows"))
     placed = bundles.drop("_bundle").sortWithinPartitions(*cell).persist()
 
     def join(lookup: DataFrame) -> DataFrame:
-        copies = _salted(lookup, grid, on, picks="_right_part", spans="_left_part") if grid.n_rows else lookup
+        copies = _salted(lookup, grid, on, *reversed(_PARTS)) if grid.n_rows else lookup
         return placed.join(copies.hint("merge"), cell).selectExpr(*lookup.columns, "inline_outer(_rows)")
 
     try:
@@ -79,29 +84,41 @@ def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[Data
         placed.unpersist()
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], *, split_right: bool) -> Measured:
+def _frequent_keys(rows: DataFrame, on: Sequence[str]) -> Measured:
+    """The grid for joining the rows to a lookup, whose side is never split."""
+    keys = rows.select(*on).sample(_KEY_SAMPLE, seed=0).groupBy(*on)
+    return _grid(keys.agg(F.expr(f"count(*) / {_KEY_SAMPLE}D AS _left"), F.expr("0D AS _right")), on)
+
+
+def _grid(counts: DataFrame, on: Sequence[str]) -> Measured:
     """The keys that cost more than half of one task's share, with the number of parts to cut each side into.
 
     There can be at most twice as many such keys as shuffle partitions, which makes the result safe to broadcast.
     """
-    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-    counts = sides.groupBy(*on).agg(
-        F.expr("double(count_if(_is_left)) AS _left"), F.expr("double(count_if(NOT _is_left)) AS _right")
-    )
-    costs = counts.withColumn("_cost", F.expr("_left * _right + _left + _right"))
-    share = costs.select(F.sum("_cost")).scalar() / (2 * shuffle_partitions(left.sparkSession))
-    hot = costs.withColumn("_cells", F.ceil(F.col("_cost") / F.greatest(share, F.lit(MIN_HOT_ROWS))))
+    costs = counts.selectExpr("*", "_left * _right + _left + _right AS _cost")
+    share = costs.selectExpr(f"greatest(sum(_cost) / {2 * shuffle_partitions(counts.sparkSession)}, {_MIN_HOT_ROWS})")
+    hot = costs.withColumn("_cells", F.ceil(F.col("_cost") / share.scalar())).where("_cells > 1")
     # Square cells need the fewest copies of the input rows.
-    right_parts = "greatest(1, least(_cells, floor(sqrt(_cells * _right / (_left + 1)))))" if split_right else "1L"
-    hot = hot.where("_cells > 1").withColumn("_right_parts", F.expr(right_parts))
-    return measure(hot.select(*on, F.expr("ceil(_cells / _right_parts) AS _left_parts"), "_right_parts"))
+    right_parts = "greatest(1, least(_cells, floor(sqrt(_cells * _right / (_left + 1)))))"
+    return measure(hot.selectExpr(*on, f"ceil(_cells / {right_parts}) AS _left_parts", f"{right_parts} AS _right_parts"))
+
+
+def _grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, grid: Measured) -> DataFrame:
+    if not grid.n_rows:
+        return left.join(right, list(on), how)
+    cell = [*on, *_PARTS]
+    # A fixed partition count keeps adaptive execution from merging cells whose input is small but whose output is not.
+    tasks = shuffle_partitions(left.sparkSession)
+    left = _salted(left, grid, on, *_PARTS).repartition(tasks, *cell)
+    right = _salted(right, grid, on, *reversed(_PARTS)).repartition(tasks, *cell)
+    return left.join(right, cell, how).drop(*_PARTS)
 
 
-def _salted(rows: DataFrame, grid: Measured, on: Sequence[str], *, picks: str, spans: str) -> DataFrame:
+def _salted(rows: DataFrame, grid: Measured, on: Sequence[str], own_part: str, other_part: str) -> DataFrame:
     """Give each row one part of its own side, by a hash so that retries agree, and copy it to all of the other's."""
     sized = rows.join(F.broadcast(grid.rows), list(on), "left")
     return sized.select(
         *rows.columns,
-        F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col(f"{picks}s")), F.lit(0)).alias(picks),
-        F.expr(f"explode(sequence(0L, coalesce({spans}s, 1) - 1))").alias(spans),
+        F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col(f"{own_part}s")), F.lit(0)).alias(own_part),
+        F.expr(f"explode(sequence(0L, coalesce({other_part}s, 1) - 1)) AS {other_part}"),
     )

@@ -53,8 +53,8 @@ def common_titles(pairs: DataFrame, grades: DataFrame) -> DataFrame:
     """
     sizes = measure(grades.groupBy("person").agg(F.count("*").alias("size")))
     other_sizes = sizes.select("person AS other_person", "size AS other_size")
-    sized = lookup_join(lookup_join(pairs.select(*PAIR).distinct(), sizes, ["person"]), other_sizes, ["other_person"])
-    oriented = sized.selectExpr(
+    sized = lookup_join(pairs.select(*PAIR).distinct(), sizes, ["person"], costly=True)
+    oriented = lookup_join(sized, other_sizes, ["other_person"], costly=True).selectExpr(
         "size > other_size AS swapped",
         "if(size > other_size, other_person, person) AS shorter",
         "if(size > other_size, person, other_person) AS longer",

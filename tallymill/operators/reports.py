@@ -68,7 +68,7 @@ def find_problems(reports: DataFrame) -> DataFrame:
     day = ["state_code", "report_date"]
     days = _with_state(reports).groupBy(*day).agg(F.max_by("positive", "report_id").alias("positive"))
     previous = F.lag("positive").over(Window.partitionBy("state_code").orderBy("report_date"))
-    compared = lookup_join(reports.distinct(), days.select(*day, previous.alias("previous")), day, "left")
+    compared = lookup_join(reports.distinct(), days.select(*day, previous.alias("previous")), day, "left", costly=True)
     checks = {
         "no_state": "state_code IS NULL",
         "null_measure": " OR ".join(f"{name} IS NULL" for name in MEASURES),

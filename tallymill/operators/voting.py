@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import similarity
 from tallymill.operators.joins import balanced_join, lookup_join
 from tallymill.operators.ranking import top_per_group
+from tallymill.operators.recommend import unseen_titles
 from tallymill.session import shuffle_partitions
 from tallymill.sources.workspace import Measured, materialize, measure
 
@@ -25,10 +26,9 @@ def weighted_recommendations(
     Returns ``(person, rank, title, predicted_grade, n_neighbours)``. Means that are equal at six decimals tie; more
     neighbours and then the smaller title win. ``long_history`` and ``shortlist`` affect the cost only.
     """
-    sizes = grades.groupBy("person").count()
-    long = measure(sizes.where(F.col("count") > long_history).select("person"))
+    long = measure(grades.groupBy("person").count().where(F.col("count") > long_history).select("person"))
     short_grades = lookup_join(grades, long, ["person"], "left_anti")
-    histories = measure(short_grades.groupBy("person").agg(F.collect_list(F.struct("title", "grade")).alias("votes")))
+    histories = measure(short_grades.groupBy("person").agg(F.expr("collect_list(struct(title, grade)) AS votes")))
     voters = materialize(neighbours.select("person", "other_person", similarity(F.col("distance")).alias("weight")))
     ballots = lookup_join(voters, histories.select("person AS other_person", "votes"), ["other_person"])
     # A person's own history comes as a ballot without weight, which strikes its titles out.
@@ -36,53 +36,29 @@ def weighted_recommendations(
     if not long.n_rows:
         return _best(_tally(_by_person(ballots)), k)
 
-    panels = _Panels(voters, long, measure(lookup_join(grades, long, ["person"], "left_semi")), shortlist)
+    long_grades = materialize(lookup_join(grades, long, ["person"], "left_semi"))
+    panels = _Panels(voters, long, long_grades, shortlist)
     best = materialize(_best(panels.add_votes(_tally(_by_person(ballots.unionByName(panels.shortlists())))), k))
-    unproven = panels.unproven(best.where(F.col("rank") == k))
-    if not unproven.n_rows:
-        return best
-    ballots = lookup_join(ballots, unproven, ["person"], "left_semi").unionByName(panels.all_titles(unproven.rows))
-    return lookup_join(best, unproven, ["person"], "left_anti").union(_best(panels.add_votes(_tally(ballots)), k))
 
-
-def _by_person(ballots: DataFrame) -> DataFrame:
-    """Bring each person's few, bounded ballots together while they are still arrays; tallying then needs no shuffle."""
-    return ballots.repartition(shuffle_partitions(ballots.sparkSession), "person")
-
-
-def _tally(ballots: DataFrame) -> DataFrame:
-    votes = ballots.selectExpr("person", "weight", "inline_outer(votes)")
-    tallies = votes.groupBy("person", "title").agg(
-        F.expr("sum(weight * coalesce(grade, 0)) AS points"),
-        F.expr("sum(weight) AS weights"),
-        F.expr("count(grade) AS n_neighbours"),
-        F.expr("any(weight IS NULL) AS seen"),
-    )
-    return tallies.where("NOT seen").drop("seen")
-
-
-def _best(tallies: DataFrame, k: int) -> DataFrame:
-    predicted = tallies.selectExpr("person", "title", "points / weights AS predicted_grade", "n_neighbours")
-    order = [F.expr("rint(predicted_grade * 1e6)").desc(), F.desc("n_neighbours"), "title"]
-    best = top_per_group(predicted, ["person"], order, k)
-    return best.select("person", "rank", "title", "predicted_grade", "n_neighbours")
+    # Persons with a long history of their own are served again too, as no ballot struck out what they have seen.
+    again = measure(panels.unproven(best.where(F.col("rank") == k)).union(long.rows).distinct())
+    ballots = lookup_join(ballots, again, ["person"], "left_semi").unionByName(panels.all_titles(again))
+    tallies = panels.add_votes(unseen_titles(_tally(ballots), long_grades))
+    return lookup_join(best, again, ["person"], "left_anti").union(_best(tallies, k))
 
 
 class _Panels:
     """Each person's long-history neighbours, and each distinct such panel's grades per title."""
 
-    def __init__(self, voters: DataFrame, long: Measured, long_grades: Measured, shortlist: int):
-        self._long_grades = long_grades
-        seats = F.sort_array(F.collect_list(F.struct("other_person", "weight"))).alias("seats")
+    def __init__(self, voters: DataFrame, long: Measured, long_grades: DataFrame, shortlist: int):
         seated = lookup_join(voters, long.select("person AS other_person"), ["other_person"], "left_semi")
-        self._seated = measure(
-            seated.groupBy("person").agg(seats).selectExpr("person", "seats.other_person AS panel", "seats.weight AS seats")
-        )
-        members = self._seated.rows.select("panel").distinct().selectExpr("panel", "posexplode(panel) AS (seat, person)")
-        titles = balanced_join(materialize(members), long_grades.rows, ["person"]).groupBy("panel", "title")
-        self._titles = measure(titles.agg(F.sort_array(F.collect_list(F.struct("grade", "seat"))).alias("given")))
+        seated = seated.groupBy("person").agg(F.expr("sort_array(collect_list(struct(other_person, weight))) AS seats"))
+        self._seated = measure(seated.selectExpr("person", "seats.other_person AS panel", "seats.weight AS seats"))
+        members = self._seated.rows.select("panel").distinct().selectExpr("*", "posexplode(panel) AS (seat, person)")
+        titles = balanced_join(members, long_grades, ["person"]).groupBy("panel", "title")
+        self._titles = measure(titles.agg(F.expr("sort_array(collect_list(struct(grade, seat))) AS given")))
 
-        # Whatever the weights, a title's mean lies between its lowest and its highest grade. A panel's bar is the place
+        # Whatever the weights, a title's mean lies between its lowest and highest grade. A panel's bar is the place
         # that `shortlist` of its titles are sure to reach, and its shortlist holds all titles that might.
         sure = self._titles.rows.selectExpr("panel", f"{_place('array_min(given.grade)', 'size(given)')} AS bar")
         bars = top_per_group(sure, ["panel"], ["bar"], shortlist).where(F.col("rank") == shortlist)
@@ -92,18 +68,16 @@ class _Panels:
         """Ballots that offer each person the shortlist of their panel."""
         titles = lookup_join(self._titles.rows, self._bars, ["panel"], "left")
         hopeful = titles.where(f"bar IS NULL OR {_place('array_max(given.grade)', 'size(given)')} <= bar")
-        return _offers(self._seated.rows, materialize(hopeful))
+        return _offers(self._seated.rows, hopeful)
 
-    def all_titles(self, persons: DataFrame) -> DataFrame:
+    def all_titles(self, persons: Measured) -> DataFrame:
         """Ballots that offer the persons every title of their panel."""
-        return _offers(persons, self._titles.rows)
+        return _offers(lookup_join(self._seated.rows, persons, ["person"], "left_semi"), self._titles.rows)
 
     def add_votes(self, tallies: DataFrame) -> DataFrame:
-        """Add the panels' grades to the tallies, and strike out what persons with a long history have seen."""
-        unseen = lookup_join(tallies, self._long_grades.select("person", "title"), ["person", "title"], "left_anti")
-        seated = lookup_join(unseen, self._seated, ["person"], "left")
-        voted = lookup_join(seated, self._titles, ["panel", "title"], "left")
-        return voted.selectExpr(
+        """Add the panels' grades to the tallies."""
+        seated = lookup_join(tallies, self._seated, ["person"], "left", costly=True)
+        return lookup_join(seated, self._titles, ["panel", "title"], "left", costly=True).selectExpr(
             "person",
             "title",
             "coalesce(aggregate(given, points, (sum, vote) -> sum + seats[vote.seat] * vote.grade), points) AS points",
@@ -111,11 +85,11 @@ class _Panels:
             "n_neighbours + coalesce(array_size(given), 0) AS n_neighbours",
         )
 
-    def unproven(self, last_places: DataFrame) -> Measured:
-        """The persons, with their ``panel``, whose last place is open or could go to a title off the shortlist."""
+    def unproven(self, last_places: DataFrame) -> DataFrame:
+        """The persons whose last place is open or could go to a title off the shortlist."""
         compared = lookup_join(self._seated.rows, self._bars, ["panel"]).join(last_places, "person", "left")
         below_bar = f"title IS NULL OR {_place('round(predicted_grade, 6)', 'int(n_neighbours)')} > bar"
-        return measure(compared.where(below_bar).select("person", "panel"))
+        return compared.where(below_bar).select("person")
 
 
 def _place(grade: str, n_neighbours: str) -> str:
@@ -126,3 +100,26 @@ def _place(grade: str, n_neighbours: str) -> str:
 def _offers(persons: DataFrame, titles: DataFrame) -> DataFrame:
     offers = balanced_join(persons.select("person", "panel"), titles.select("panel", "title"), ["panel"])
     return offers.selectExpr("person", "0D AS weight", "array(struct(title, int(NULL) AS grade)) AS votes")
+
+
+def _by_person(ballots: DataFrame) -> DataFrame:
+    """Bring each person's few, bounded ballots together while they are still arrays; tallying then needs no shuffle."""
+    return ballots.repartition(shuffle_partitions(ballots.sparkSession), "person")
+
+
+def _tally(ballots: DataFrame) -> DataFrame:
+    votes = ballots.selectExpr("person", "weight", "inline_outer(votes)")
+    tallies = votes.groupBy("person", "title").agg(
+        F.expr("sum(weight * coalesce(grade, 0)) AS points"),
+        F.expr("sum(weight) AS weights"),
+        F.expr("count(grade) AS n_neighbours"),
+        F.expr("any(weight IS NULL) AS seen"),
+    )
+    return tallies.where("NOT seen").drop("seen")
+
+
+def _best(tallies: DataFrame, k: int) -> DataFrame:
+    predicted = tallies.selectExpr("person", "title", "points / weights AS predicted_grade", "n_neighbours")
+    order = [F.expr("rint(predicted_grade * 1e6)").desc(), F.desc("n_neighbours"), "title"]
+    best = top_per_group(predicted, ["person"], order, k)
+    return best.select("person", "rank", "title", "predicted_grade", "n_neighbours")

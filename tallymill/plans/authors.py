@@ -86,8 +86,11 @@ def similar_authors(spark: SparkSession, data_dir: str, *, n_words: int = 50) ->
     counts = materialize(_word_counts(spark, data_dir))
     commonest = most_frequent(counts.groupBy("word").agg(F.sum("n").alias("n")), n_words).select("word", "rank")
     placed = counts.join(F.broadcast(commonest), "word", "left")
-    shares = ", ".join(f"sum(if(rank = {rank}, n, 0)) / sum(n)" for rank in range(1, n_words + 1))
-    profiles = placed.groupBy(F.col("author").alias("name")).agg(F.expr(f"array({shares}) AS vector"))
+    uses = placed.groupBy(F.col("author").alias("name")).agg(
+        F.expr("map_from_entries(collect_list(if(rank IS NULL, NULL, (rank, n)))) AS uses"), F.expr("sum(n) AS total")
+    )
+    shares = f"transform(sequence(1, {n_words}), rank -> coalesce(try_element_at(uses, rank), 0) / total)"
+    profiles = uses.selectExpr("name", f"{shares} AS vector")
     return nearest_points(profiles).select(
         F.col("name").alias("author"),
         F.col("nearest").alias("nearest_author"),

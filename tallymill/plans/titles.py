@@ -56,7 +56,8 @@ def genre_top_titles(spark: SparkSession, data_dir: str, *, k: int = 10, min_rat
 
 def person_favourite_genres(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
     """Describe each person's taste by the genres they rate most."""
-    listed = lookup_join(_grades(spark, data_dir), title_genres(read_table(spark, data_dir, "movies")), ["title"])
+    genres = title_genres(read_table(spark, data_dir, "movies"))
+    listed = lookup_join(_grades(spark, data_dir), genres, ["title"], costly=True)
     entries = listed.select("person", F.explode("genres").alias("genre"), "grade")
     tastes = entries.groupBy("person", "genre").agg(F.count("*").alias("n_titles"), F.avg("grade").alias("mean_grade"))
     top = top_per_group(tastes, ["person"], [F.desc("n_titles"), F.desc("mean_grade"), "genre"], k)

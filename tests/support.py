@@ -6,7 +6,7 @@ import io
 import math
 import uuid
 from contextlib import contextmanager, redirect_stdout
-from itertools import count
+from itertools import count, repeat
 from pathlib import Path
 from unittest.mock import patch
 
@@ -65,17 +65,20 @@ def run_sql(sql, data_dir) -> tuple[list[tuple[str, str]], list[tuple]]:
         return list(zip(result.columns, kinds)), result.fetchall()
 
 
-def assert_matches_sql(result, sql, data_dir):
+def assert_matches_sql(result, sql, data_dir, magnitude=1):
     columns, rows = run_sql(sql, data_dir)
     assert result.dtypes == columns
-    assert_rows(result, rows)
+    assert_rows(result, rows, magnitude)
 
 
-def assert_rows(result, expected):
-    """The result holds just the expected rows, in any order; doubles may differ in their last digits."""
+def assert_rows(result, expected, magnitude=1):
+    """The result holds just the expected rows, in any order.
+
+    Doubles may differ in their last digits, or in the last digits of ``magnitude`` if terms that large were summed.
+    """
     actual, expected = sorted(map(tuple, result.collect()), key=_order), sorted(map(tuple, expected), key=_order)
     for row, wanted in zip(actual, expected):
-        assert len(row) == len(wanted) and all(map(_same, row, wanted)), f"{row} instead of {wanted}"
+        assert len(row) == len(wanted) and all(map(_same, row, wanted, repeat(magnitude))), f"{row} instead of {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
@@ -83,9 +86,9 @@ def _order(row):
     return [repr(value) for value in row if not isinstance(value, float)], repr(row)
 
 
-def _same(value, wanted):
+def _same(value, wanted, magnitude):
     if isinstance(value, float) and isinstance(wanted, float):
-        return math.isclose(value, wanted, rel_tol=1e-11, abs_tol=1e-13)
+        return math.isclose(value, wanted, rel_tol=1e-11, abs_tol=max(1e-13, math.ulp(magnitude)))
     return value == wanted
 
 

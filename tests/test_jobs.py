@@ -7,8 +7,10 @@ from tests.support import assert_matches_sql, job_sql
 
 
 @pytest.mark.parametrize("name", job_sql())
-def test_job_agrees_with_its_sql(spark, data_dir, name):
-    assert_matches_sql(jobs()[name](spark, data_dir), job_sql()[name], data_dir)
+def test_job_agrees_with_its_sql(spark, data_dir, odd_dir, name):
+    # The odd grades of plus and minus 2**31 cancel in a floating-point sum, in either engine's own order.
+    magnitude = 2**31 if (name, data_dir) == ("bias_adjusted_grades", odd_dir) else 1
+    assert_matches_sql(jobs()[name](spark, data_dir), job_sql()[name], data_dir, magnitude)
 
 
 @pytest.mark.parametrize("name", [name for name in jobs() if name != "pdf_text_extraction"])
