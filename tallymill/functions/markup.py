@@ -15,6 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The characters that betray markup which has leaked into a text.
+MARKUP_SIGNS = "<>&/"
+
 # The HTML elements that never have content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -68,8 +71,8 @@ def element_texts(html: Column, tags: Column, container: str = "div") -> Column:
 
 
 def is_text(fragment: Column) -> Column:
-    """Whether a fragment is free of the characters that betray leaked markup."""
-    return ~fragment.rlike("[<>&/]")
+    """Whether a fragment is free of ``MARKUP_SIGNS``."""
+    return ~fragment.rlike(f"[{MARKUP_SIGNS}]")
 
 
 def _anchors(page: str) -> list[tuple[str, str]]:

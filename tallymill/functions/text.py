@@ -5,6 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The number of lines of title and imprint that a plain-text book starts with.
 HEADER_LINES = 8
 
 # Unicode white space and the four ASCII separator controls, as the inside of a Java character class.

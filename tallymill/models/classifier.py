@@ -4,6 +4,7 @@ Each label's feature frequencies are mixed with those of the whole corpus. A fea
 counts the same for all such labels, and only the pairs that did occur need a row.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +57,10 @@ class Classifier:
         """Read a saved model."""
         return cls(spark.read.schema(_SCHEMA).parquet(folder))
 
-    def predict(self, counts: DataFrame, key: str) -> DataFrame:
-        """The likeliest ``label`` per ``key`` for rows of ``(key, feature, n)``; no rows if nothing was learnt."""
+    def predict(self, counts: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The likeliest ``label`` of each text, given rows of ``(*by, feature, n)``; no rows if nothing was learnt."""
         default = self.weights.where("feature IS NULL").select("label").first()
         clues = lookup_join(counts, self.weights, ["feature"], "left", costly=True)
-        scores = clues.groupBy(key, "label").agg(F.sum(F.col("n") * F.col("weight")).alias("score"))
-        best = first_per_group(scores, [key], [F.desc_nulls_last("score"), "label"]).select(key, "label")
+        scores = clues.groupBy(*by, "label").agg(F.sum(F.col("n") * F.col("weight")).alias("score"))
+        best = first_per_group(scores, by, [F.desc_nulls_last("score"), "label"]).select(*by, "label")
         return best.fillna(default.label, ["label"]) if default else best.limit(0)

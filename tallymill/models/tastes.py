@@ -10,7 +10,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join, repeated_join
@@ -25,7 +25,7 @@ _SCHEMA = "kind string, name string, terms array<double>"
 
 @dataclass(frozen=True)
 class TasteModel:
-    """Rows of ``(kind, name, terms)``: the bias and then the tastes of each person and title, and a row for the mean."""
+    """Rows of ``(kind, name, terms)``: the bias and then the tastes of each person and title, and the mean."""
 
     terms: DataFrame
 
@@ -34,6 +34,7 @@ class TasteModel:
         """Learn from materialized grades. ``penalty`` pulls the tastes of rarely seen persons and titles towards 0."""
         if sweeps < 1:
             raise ValueError("At least one sweep is needed.")
+        grades = grades.withColumn("grade", _on_scale(F.col("grade")))
         average = grades.select(F.coalesce(F.avg("grade"), F.lit((LOWEST_GRADE + HIGHEST_GRADE) / 2)).alias("mean"))
         centred = grades.select("person", "title", (F.col("grade") - average.first().mean).alias("excess"))
         noise = (f"xxhash64({taste}, title) / pow(2, 65)" for taste in range(n_tastes))
@@ -68,8 +69,11 @@ class TasteModel:
         products = "slice(zip_with(of_person, of_title, (a, b) -> a * b), 2, array_size(of_title))"
         parts = ("of_person[0]", "of_title[0]", f"aggregate({products}, 0D, (total, product) -> total + product)")
         grade = sum((F.expr(f"coalesce({part}, 0)") for part in parts), F.lit(mean))
-        clipped = F.greatest(F.lit(LOWEST_GRADE), F.least(F.lit(HIGHEST_GRADE), grade))
-        return known.select(*pairs.columns, clipped.alias("predicted_grade"))
+        return known.select(*pairs.columns, F.round(_on_scale(grade), 4).alias("predicted_grade"))
+
+
+def _on_scale(grade: Column) -> Column:
+    return F.greatest(F.lit(LOWEST_GRADE), F.least(F.lit(HIGHEST_GRADE), grade))
 
 
 def _least_squares(rated: DataFrame, key: str, penalties: list[float]) -> DataFrame:

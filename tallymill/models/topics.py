@@ -49,5 +49,6 @@ def leading_nouns(model: PipelineModel, n_nouns: int) -> list[list[str]]:
 def topic_shares(model: PipelineModel, books: DataFrame, key: str) -> DataFrame:
     """Rows of ``(key, topic, share)`` with topics from 1. A book without known nouns gets even shares."""
     shares = model.transform(books).select(key, vector_to_array("topicDistribution").alias("shares"))
-    shares = shares.selectExpr(key, "if(array_max(shares) > 0, shares, array_repeat(1 / size(shares), size(shares))) AS s")
-    return shares.selectExpr(key, "posexplode_outer(s) AS (place, share)").selectExpr(key, "place + 1 AS topic", "share")
+    filled = "if(array_max(shares) > 0, shares, array_repeat(1 / size(shares), size(shares)))"
+    numbered = shares.selectExpr(key, f"posexplode({filled}) AS (place, share)")
+    return numbered.selectExpr(key, "place + 1 AS topic", "share")

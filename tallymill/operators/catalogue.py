@@ -27,7 +27,7 @@ def title_genres(movies: DataFrame) -> DataFrame:
 
 
 def enrich_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add the upper-cased ``display_title``, ``site_rating``, ``genre``, ``plot`` and ``actors`` of each row's title."""
+    """Add the upper-cased ``display_title``, ``site_rating``, ``genre``, ``plot`` and ``actors`` of each title."""
     facts = ["site_rating", "genre", "plot", "actors"]
     details = movies_by_title(movies).selectExpr("title", "upper(movie_title) AS display_title", *facts)
     return lookup_join(rows, details, ["title"], "left", costly=True).select(*rows.columns, "display_title", *facts)

@@ -43,7 +43,7 @@ def parse_feeds(feeds: DataFrame, *, require_date: bool = False) -> tuple[DataFr
         F.size("header").alias("width"),
         F.array(*(F.array_position("header", name).cast("int") - 1 for name in FEED_HEADERS.values())).alias("places"),
     )
-    fields = _data_lines(files).selectExpr(
+    fields = _lines(files, "line_no > 1 AND line != ''").selectExpr(
         "feed_id",
         "line_no",
         "line",
@@ -79,21 +79,16 @@ def infer_column_types(feeds: DataFrame) -> DataFrame:
 
     A column of whole numbers is ``bigint``, or ``double`` once it has a fraction or a gap. Anything else is ``string``.
     """
-    lines = _data_lines(_with_header(feeds).select("feed_id", "lines", F.size("header").alias("width")))
-    values = lines.selectExpr("feed_id", "posexplode(if(size(fields) = width, fields, NULL)) AS (place, value)")
-    value = F.col("value")
-    breadth = F.when(is_whole_number(value), 1).when((value == "") | is_number(value), 2).otherwise(3)
-    seen = values.groupBy("feed_id", "place").agg(
-        F.max(breadth).alias("breadth"), F.count_if(value == "").alias("n_empty")
-    )
-    names = _with_header(feeds).select("feed_id", F.posexplode_outer("header").alias("place", "column_name"))
-    return names.join(seen, ["feed_id", "place"], "left").selectExpr(
-        "feed_id",
-        "place + 1 AS column_no",
-        "column_name",
-        "CASE breadth WHEN 1 THEN 'bigint' WHEN 2 THEN 'double' ELSE 'string' END AS data_type",
-        "coalesce(n_empty, 0) AS n_empty",
-    )
+    # The header line takes part with null values, so that a feed without data lines keeps its columns.
+    lines = _lines(_with_header(feeds), "line_no = 1 OR line != ''")
+    fitting = "if(line_no > 1 AND size(fields) = size(header), fields, array())"
+    cells = lines.selectExpr("feed_id", "header", f"{fitting} AS value")
+    cells = cells.selectExpr("feed_id", "posexplode(arrays_zip(header, value)) AS (place, cell)")
+    value = F.col("cell.value")
+    breadth = F.when(is_whole_number(value), 1).when((value == "") | is_number(value), 2).when(value.isNotNull(), 3)
+    columns = cells.groupBy("feed_id", F.expr("place + 1 AS column_no"), F.expr("cell.header AS column_name"))
+    data_type = F.when(F.max(breadth) == 1, "bigint").when(F.max(breadth) == 2, "double").otherwise("string")
+    return columns.agg(data_type.alias("data_type"), F.count_if(value == "").alias("n_empty"))
 
 
 def _with_header(feeds: DataFrame) -> DataFrame:
@@ -101,7 +96,8 @@ def _with_header(feeds: DataFrame) -> DataFrame:
     return files.withColumn("header", csv_fields(F.col("lines")[0]))
 
 
-def _data_lines(files: DataFrame) -> DataFrame:
+def _lines(files: DataFrame, wanted: str) -> DataFrame:
     # The outer variant keeps Spark from splitting every file a second time just to test for an empty array.
-    lines = files.select("*", F.posexplode_outer("lines").alias("place", "line")).where("place > 0 AND line != ''")
-    return lines.withColumns({"line_no": F.col("place") + 1, "fields": csv_fields(F.col("line"))}).drop("place")
+    lines = files.select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+    lines = lines.withColumn("line_no", F.col("line_no") + 1).where(wanted)
+    return lines.withColumn("fields", csv_fields(F.col("line")))

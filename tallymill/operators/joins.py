@@ -100,7 +100,8 @@ def _grid(counts: DataFrame, on: Sequence[str]) -> Measured:
     hot = costs.withColumn("_cells", F.ceil(F.col("_cost") / share.scalar())).where("_cells > 1")
     # Square cells need the fewest copies of the input rows.
     right_parts = "greatest(1, least(_cells, floor(sqrt(_cells * _right / (_left + 1)))))"
-    return measure(hot.selectExpr(*on, f"ceil(_cells / {right_parts}) AS _left_parts", f"{right_parts} AS _right_parts"))
+    hot = hot.withColumn("_right_parts", F.expr(right_parts))
+    return measure(hot.selectExpr(*on, "ceil(_cells / _right_parts) AS _left_parts", "_right_parts"))
 
 
 def _grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, grid: Measured) -> DataFrame:

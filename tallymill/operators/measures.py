@@ -39,7 +39,7 @@ def holder_of_least(value: Column, entity: str) -> Column:
 
 
 def extreme_holders(values: DataFrame, by: Sequence[str], entity: str) -> DataFrame:
-    """Per group, ``measure`` and ``extreme`` (min or max): the ``extreme_value``, its smallest holder, ``n_holders``."""
+    """Per group, ``measure`` and ``extreme`` (min or max): ``extreme_value``, smallest holder and ``n_holders``."""
     levels = values.where("value IS NOT NULL").groupBy(*by, "measure", F.col("value").alias("extreme_value"))
     levels = levels.agg(F.min(entity).alias(entity), F.count("*").alias("n_holders"))
     ends = levels.withColumn("extreme", F.explode(F.lit(["min", "max"])))

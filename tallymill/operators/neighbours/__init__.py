@@ -1,7 +1,7 @@
 """Exact nearest neighbours by grades, without pairing all raters of a popular title.
 
-``search`` holds the method and its entry point, ``census`` the counts and ids it starts from, ``tiles`` the scoring of
-bounded rater lists, and ``cells`` the index for titles with too many raters to list.
+``search`` holds the method and its entry point, ``census`` the counts and ids it starts from, ``lists`` the rater
+lists, ``tiles`` their scoring, and ``cells`` the index for titles with too many raters to list.
 """
 
 from tallymill.operators.neighbours.census import SearchLimits

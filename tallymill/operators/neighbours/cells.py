@@ -3,14 +3,13 @@
 A *cell* is a set of crowded titles with one grade for each. It holds everyone whose profile contains it. Two persons
 at distance 0 share the cell of exactly their common titles, and among its members the smallest id wins. So it is
 nearly always enough to read the first few members of one's own cells, and it is easy to tell when it was not.
-
-Cell keys are negative hashes. A collision merges two cells, which costs time but loses nobody.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import balanced_join, lookup_join
+from tallymill.operators.neighbours.lists import Reading, name_list_key, pack, pack_in_chunks
 from tallymill.operators.ranking import top_per_group
 from tallymill.sources.workspace import materialize
 
@@ -30,13 +29,14 @@ class CellIndex:
         )
         cells = subsets.where(F.bit_count("bits") >= min_common)
         cells = cells.withColumn("cell", F.expr("filter(profile, (rating, place) -> bit_get(bits, place) = 1)"))
-        cells = materialize(cells.withColumn("key", name_list_key(F.col("cell"))).drop("bits"))
+        cells = materialize(cells.withColumn("key", F.expr(name_list_key("cell"))).drop("bits"))
         self._own, self._members = cells.where("seeks"), cells.where("offers")
-        self._heads = materialize(top_per_group(self._members.drop("cell"), ["key"], ["id"], n_heads))
+        heads = top_per_group(self._members.selectExpr(*_ENTRY), ["key"], ["id"], n_heads)
+        self._heads = materialize(pack(heads, "key"))
 
-    def head_lists(self) -> tuple[DataFrame, DataFrame]:
-        """Entries and probes with which every seeker reads the first members of each of their own cells."""
-        return self._heads.selectExpr(*_ENTRY), self._own.selectExpr(*_PROBE)
+    def first_reading(self) -> Reading:
+        """Every seeker reads the first members of each of their own cells."""
+        return Reading(self._own.selectExpr(*_PROBE), self._heads)
 
     def doubts(self, found: DataFrame) -> DataFrame:
         """The own cells around which a seeker may have missed someone nearer than the last of the ``found``.
@@ -45,15 +45,15 @@ class CellIndex:
         Otherwise they are all cells of ``min_common`` titles, and ``bound`` is the distance to beat, if any.
         """
         last = found.where(F.col("rank") == self._k).selectExpr("id", "other_id", "n_common", "distance AS bound")
-        cuts = self._heads.where(F.col("rank") == self._n_heads).selectExpr("key", "id AS last_read")
-        own = lookup_join(self._own.select("id", "key", "cell"), last, ["id"], "left")
-        own = lookup_join(own, cuts, ["key"], "left")
+        cuts = self._heads.where(F.size("ids") == self._n_heads).selectExpr("key", "array_max(ids) AS last_read")
+        own = lookup_join(self._own.select("id", "key", "cell"), cuts, ["key"], "left")
+        own = lookup_join(own, last, ["id"], "left")
         wins_tie = "size(cell) > n_common OR (size(cell) = n_common AND last_read < other_id)"
         in_doubt = f"if(bound = 0, last_read IS NOT NULL AND ({wins_tie}), size(cell) = {self._min_common})"
         return own.where(in_doubt).select("id", "key", "cell", "bound")
 
-    def full_lists(self, doubts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Entries and probes that settle the doubts: every cell on the same titles whose grades lie within the bound.
+    def second_reading(self, doubts: DataFrame, chunk_size: int) -> Reading:
+        """Settles the doubts by reading in full every cell on the same titles whose grades lie within the bound.
 
         The distance on some of the common titles never exceeds that on all of them, so nobody nearer is left out.
         """
@@ -64,10 +64,7 @@ class CellIndex:
         # The factor makes up for doubles losing the last digits of very large squares.
         near = balanced_join(around, known, ["titles"]).where(f"bound IS NULL OR {gap} <= bound * 1.000001D")
         probes = materialize(near.selectExpr(*_PROBE).union(doubts.where("bound = 0").selectExpr(*_PROBE)))
-        members = lookup_join(self._members.selectExpr(*_ENTRY), probes.select("key").distinct(), ["key"], "left_semi")
-        return members, probes
-
-
-def name_list_key(content: Column) -> Column:
-    """A negative key for a list that only names persons."""
-    return F.xxhash64(content).bitwiseOR(F.lit(-(2**63)))
+        sizes = self._members.groupBy("key").agg(F.count("*").alias("size"))
+        sizes = sizes.join(probes.select("key").distinct(), "key")
+        members = lookup_join(self._members.selectExpr(*_ENTRY), sizes, ["key"])
+        return Reading(probes, pack_in_chunks(members, chunk_size))

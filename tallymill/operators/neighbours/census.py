@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import top_per_group
-from tallymill.sources.workspace import Measured, measure
+from tallymill.sources.workspace import Measured, materialize, measure
 
 _MAX_PROFILE = 20
 _NO_PROFILE = "CAST(array() AS array<struct<key:bigint,grade:int>>)"
@@ -73,12 +73,12 @@ def number_persons(
         persons.orderBy("person").withColumn("id", F.monotonically_increasing_id()),
         n_sought=F.expr("coalesce(sum(if(seeks, n_titles, 0)), 0)"),
         longest=F.expr("coalesce(max(if(seeks, n_titles, 0)), 0)"),
-        any_wide=F.expr("any(wide)"),
+        n_wide=F.expr("count(if(wide, 1, NULL))"),
         any_cells=F.expr(f"any(size(profile) >= {min_common})"),
     )
 
 
-def surplus_twins(persons: DataFrame, k: int) -> Measured:
+def surplus_twins(persons: DataFrame, k: int) -> DataFrame:
     """Each ``id`` beyond the first ``k + 1`` of a set of twins, with the last of those as its ``stand_in``.
 
     Twins have the same roles and, by a 128-bit digest, the same grades, as the copies left by a repeated import do.
@@ -89,4 +89,4 @@ def surplus_twins(persons: DataFrame, k: int) -> Measured:
     persons = persons.select("id", *alike)
     stand_ins = top_per_group(persons, alike, ["id"], k + 1).where(F.col("rank") > k)
     twins = lookup_join(persons, stand_ins.selectExpr(*alike, "id AS stand_in"), alike)
-    return measure(twins.where("id > stand_in").select("id", "stand_in"))
+    return materialize(twins.where("id > stand_in").select("id", "stand_in"))

@@ -14,15 +14,14 @@ Every route yields exact distances, and none drops a candidate that could win. T
 long as wide persons are few; where most persons are wide it approaches that of the self-join, but stays balanced.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
-from tallymill.operators.neighbours.cells import CellIndex, name_list_key
+from tallymill.operators.neighbours.cells import CellIndex
 from tallymill.operators.neighbours.census import SearchLimits, count_titles, number_persons, surplus_twins
-from tallymill.operators.neighbours.tiles import pack, score_tiles
+from tallymill.operators.neighbours.lists import Reading, name_list_key, pack, pack_in_chunks
+from tallymill.operators.neighbours.tiles import score_tiles
 from tallymill.operators.ranking import top_per_group
 from tallymill.operators.ratings import co_ratings, pair_distances, ratings_of_titles
 from tallymill.sources.workspace import Measured, materialize, measure
@@ -68,135 +67,104 @@ class _Search:
 
     def __init__(self, grades: DataFrame, titles: Measured, roles: dict, k: int, min_common: int, limits: SearchLimits):
         self._grades = grades.select("person", "title", "grade")
-        self._titles, self._k, self._min_common, self._limits = titles, k, min_common, limits
-        self._crowd_grades = None
+        self._crowded, self._k, self._min_common, self._limits = titles, k, min_common, limits
+        self._ordinary_grades, self._crowd_grades = self._grades, None
         if titles.n_rows:
+            self._ordinary_grades = lookup_join(self._grades, titles.select("title"), ["title"], "left_anti")
             self._crowd_grades = materialize(lookup_join(self._grades, titles, ["title"]).drop("title"))
         self._everyone = number_persons(self._grades, self._crowd_grades, roles, min_common, limits.crowd)
-        self._facts = self._everyone.totals
+        self._totals = titles.totals | self._everyone.totals
+        self._fits_tile = f"seeks AND n_titles <= {limits.history}"
         self._persons, self._twins = self._everyone, None
-        if self._facts["any_wide"] or self._facts["any_cells"]:
+        if self._totals["n_wide"] or self._totals["any_cells"]:
             self._twins = surplus_twins(self._everyone.rows, k)
-            self._persons = measure(self._everyone.rows.join(self._twins.rows, "id", "left_anti").drop("digest"))
+            self._persons = measure(self._everyone.rows.join(self._twins, "id", "left_anti").drop("digest"))
 
     def run(self, unproven_share: float) -> DataFrame:
-        lists = self._title_lists()
-        entries, probes = self._crowd_lists()
-        if self._facts["any_cells"]:
-            found = self._with_cells(materialize(lists), entries, probes, unproven_share)
-        else:
-            found = self._ranked(self._score(entries, probes, own_lists=lists) + self._long_seekers())
-        if self._twins and self._twins.n_rows:
-            served = found.withColumnRenamed("id", "stand_in")
-            served = served.join(self._twins.rows.select("stand_in").distinct(), "stand_in")
-            found = found.unionByName(lookup_join(self._twins.rows, served, ["stand_in"]).drop("stand_in"))
-        names = self._everyone.select("id", "person")
-        named = lookup_join(found, names, ["id"])
-        named = lookup_join(named, names.select("id AS other_id", "person AS other_person"), ["other_id"])
-        return named.select("person", "rank", "other_person", "n_common", "distance")
+        """The result of ``nearest_neighbours``."""
+        lists, reading = self._title_lists(), self._crowd_reading()
+        if not self._totals["any_cells"]:
+            return self._named(self._first_pass(reading, lists))
+        lists = materialize(lists)
+        index = CellIndex(self._persons.rows, self._k, self._min_common, self._k + self._limits.spare_heads)
+        found = self._first_pass(reading + index.first_reading(), lists)
+        doubts = materialize(index.doubts(found))
+        doubters = self._persons.rows.where(self._fits_tile).join(doubts.select("id").distinct(), "id")
+        doubters = measure(doubters.select("id", "person"))
+        tolerated = unproven_share * found.where("rank = 1").count() if unproven_share else 0
+        if doubters.n_rows > tolerated:
+            reading += index.second_reading(doubts, self._limits.crowd)
+            found = self._second_pass(found, doubters, reading, lists)
+        return self._named(found)
 
     def _title_lists(self) -> DataFrame:
         """The packed raters of every ordinary title, under an even number as its key."""
-        ordinary = self._grades
-        if self._titles.n_rows:
-            ordinary = lookup_join(ordinary, self._titles.select("title"), ["title"], "left_anti")
-        reads = f"seeks AND n_titles <= {self._limits.history} AS seeks"
-        entries = lookup_join(ordinary, self._persons.select("person", "id", reads, "offers", "profile"), ["person"])
-        lists = pack(entries, "title").where("size(ids) > 1 AND array_contains(offers, true)")
-        return lists.withColumn("key", F.monotonically_increasing_id() * 2)
-
-    def _crowd_lists(self) -> tuple[list[DataFrame], list[DataFrame]]:
-        """Entries and probes of the two lists of a crowded title: wide raters with grades, all others just by name."""
+        persons = self._persons.select("person", "id", f"{self._fits_tile} AS seeks", "offers", "profile")
+        lists = pack(lookup_join(self._ordinary_grades, persons, ["person"]), "title")
+        useful = lists.where("size(ids) > 1 AND array_contains(offers, true)")
+        return useful.withColumn("key", F.monotonically_increasing_id() * 2)
+
+    def _crowd_reading(self) -> Reading:
+        """A crowded title has two lists: its wide raters, read by all, and the names of the rest, read by the wide."""
         if self._crowd_grades is None:
-            return [], [self._grades.sparkSession.range(0).selectExpr("id AS key", "id", "0 AS grade")]
+            return Reading(self._grades.sparkSession.range(0).selectExpr("id AS key", "id", "0 AS grade"))
         rated = lookup_join(self._crowd_grades, self._persons, ["person"])
-        probes = rated.where(f"seeks AND n_titles <= {self._limits.history}")
-        if not self._facts["any_wide"]:
-            return [], [probes.select("key", "id", "grade")]
-        by_name = name_list_key(F.col("key"))
-        entries = rated.where("offers").withColumn("key", F.when(F.col("wide"), F.col("key")).otherwise(by_name))
-        read = F.explode(F.when(F.col("wide"), F.array("key", by_name)).otherwise(F.array("key"))).alias("key")
-        return [entries.select("key", "id", "grade", "profile", "seeks", "offers")], [probes.select(read, "id", "grade")]
-
-    def _with_cells(
-        self, lists: DataFrame, entries: list[DataFrame], probes: list[DataFrame], unproven_share: float
-    ) -> DataFrame:
-        index = CellIndex(self._persons.rows, self._k, self._min_common, self._k + self._limits.spare_heads)
-        heads, own_cells = index.head_lists()
-        found = self._ranked(self._score([*entries, heads], [*probes, own_cells], own_lists=lists) + self._long_seekers())
-        doubts = materialize(index.doubts(found))
-        doubters = self._persons.rows.where(F.col("n_titles") <= self._limits.history).select("id", "person")
-        doubters = measure(doubters.join(doubts.select("id").distinct(), "id"))
-        tolerated = unproven_share * found.where("rank = 1").count() if unproven_share else 0
-        if doubters.n_rows <= tolerated:
-            return found
-
-        members, wanted = index.full_lists(doubts)
-        rated = lookup_join(self._grades, doubters, ["person"])
-        # Ordinary titles have a bounded number of raters, so a plain join is safe once the crowded ones are gone.
-        rated = lookup_join(rated, self._titles.select("title"), ["title"], "left_anti")
-        own_titles = rated.join(lists.select("title", "key"), "title").select("key", "id", "grade")
-        others = lookup_join(_union([*probes, wanted]), doubters.select("id"), ["id"], "left_semi")
-        more = self._score([*entries, members], [own_titles, others], more_lists=lists.drop("title"))
-        return self._ranked([_union([found.drop("rank"), *more]).distinct()])
-
-    def _score(
-        self,
-        entries: list[DataFrame],
-        probes: list[DataFrame],
-        own_lists: DataFrame | None = None,
-        more_lists: DataFrame | None = None,
-    ) -> list[DataFrame]:
-        """Candidates from one pass: tiles for most seekers, and the salted join for any whose probes overload a tile."""
-        probes, probed_lists, overloaded = _union(probes), None, None
-        work = 0.0
-        if own_lists is not None:
-            work = self._titles.totals["work"] * self._facts["n_sought"] / max(self._titles.totals["n_ratings"], 1)
-        if entries:
-            probes, probed_lists = materialize(probes), self._chunked_lists(materialize(_union(entries)))
-            if more_lists is not None:
-                probed_lists = probed_lists.unionByName(more_lists)
-            overloaded = self._overloaded(probes, probed_lists)
-            work += overloaded.totals["other_work"]
-        if overloaded and overloaded.n_rows:
-            probes = lookup_join(probes, overloaded, ["id"], "left_anti")
-        n_tiles = work / self._limits.tile_entries
-        found = score_tiles(own_lists, probed_lists, probes, k=self._k, min_common=self._min_common, n_tiles=n_tiles)
-        if overloaded and overloaded.n_rows:
-            seekers = self._persons.rows.join(overloaded.rows, "id", "left_semi")
-            return [lookup_join(found, overloaded, ["id"], "left_anti"), self._by_join(seekers)]
-        return [found]
-
-    def _chunked_lists(self, entries: DataFrame) -> DataFrame:
-        """Pack lists of any length into rows about as long as the longest ordinary list."""
-        chunks = entries.groupBy("key").agg(F.ceil(F.count("*") / self._limits.crowd).alias("n_chunks"))
-        chunked = lookup_join(entries, chunks.where("n_chunks > 1"), ["key"], "left")
-        return materialize(pack(chunked, "key", F.expr("pmod(hash(id), n_chunks) AS chunk")).drop("chunk"))
-
-    def _overloaded(self, probes: DataFrame, lists: DataFrame) -> Measured:
-        """The seekers whose probes would fill more than half a tile, and the ``other_work`` of all the rest."""
-        sizes = lists.groupBy("key").agg(F.sum(F.size("ids")).alias("size"))
-        work = lookup_join(probes, sizes, ["key"]).groupBy("id").agg(F.sum("size").alias("work"))
-        too_much = f"work > {self._limits.tile_entries // 2}"
-        return measure(work, keep=F.expr(too_much), other_work=F.expr(f"coalesce(sum(if({too_much}, 0, work)), 0)"))
-
-    def _long_seekers(self) -> list[DataFrame]:
-        if self._facts["longest"] <= self._limits.history:
-            return []
-        return [self._by_join(self._persons.rows.where(f"seeks AND n_titles > {self._limits.history}"))]
+        if not self._totals["n_wide"]:
+            return Reading(rated.where(self._fits_tile).select("key", "id", "grade"))
+        by_name = name_list_key("key")
+        read = f"explode(if(wide, array(key, {by_name}), array(key))) AS key"
+        entries = rated.where("offers").selectExpr(
+            "* EXCEPT (key)", f"if(wide, key, {by_name}) AS key", f"if(wide, {self._totals['n_wide']}, n_raters) size"
+        )
+        probes = rated.where(self._fits_tile).selectExpr(read, "id", "grade")
+        return Reading(probes, pack_in_chunks(entries, self._limits.crowd))
+
+    def _first_pass(self, reading: Reading, lists: DataFrame) -> DataFrame:
+        """Serve all seekers: from their titles' lists and the reading, or by a join if their history is too long."""
+        share_sought = self._totals["n_sought"] / max(self._totals["n_ratings"], 1)
+        candidates = self._score(reading, lists, own_work=self._totals["work"] * share_sought)
+        if self._totals["longest"] > self._limits.history:
+            long = self._persons.rows.where(f"seeks AND NOT ({self._fits_tile})")
+            candidates = candidates.unionByName(self._by_join(long))
+        return materialize(closest(candidates, self._k, "id", "other_id"))
+
+    def _second_pass(self, found: DataFrame, doubters: Measured, reading: Reading, lists: DataFrame) -> DataFrame:
+        """Improve on what was found for the doubters, who this time probe the lists of their ordinary titles."""
+        rated = lookup_join(self._ordinary_grades, doubters, ["person"]).join(lists.select("title", "key"), "title")
+        reading = Reading(lookup_join(reading.probes, doubters.select("id"), ["id"], "left_semi"), reading.lists)
+        more = self._score(reading + Reading(rated.select("key", "id", "grade"), lists.drop("title")))
+        return materialize(closest(found.drop("rank").unionByName(more).distinct(), self._k, "id", "other_id"))
+
+    def _score(self, reading: Reading, own_lists: DataFrame | None = None, own_work: float = 0) -> DataFrame:
+        """Candidates from tiles, and from a join for any seeker whose probes would fill more than half a tile."""
+        tile_entries = self._limits.tile_entries
+        if reading.lists is None:
+            return score_tiles(reading, own_lists, self._k, self._min_common, own_work / tile_entries)
+        reading = Reading(materialize(reading.probes), materialize(reading.lists))
+        overloaded = reading.overloaded(tile_entries // 2)
+        n_tiles = (own_work + overloaded.totals["other_work"]) / tile_entries
+        if not overloaded.n_rows:
+            return score_tiles(reading, own_lists, self._k, self._min_common, n_tiles)
+        reading = Reading(lookup_join(reading.probes, overloaded, ["id"], "left_anti"), reading.lists)
+        found = score_tiles(reading, own_lists, self._k, self._min_common, n_tiles)
+        joined = self._by_join(self._persons.rows.join(overloaded.rows, "id"))
+        return lookup_join(found, overloaded, ["id"], "left_anti", costly=True).unionByName(joined)
 
     def _by_join(self, seekers: DataFrame) -> DataFrame:
-        """The distances of a few seekers to everyone with whom they share enough titles."""
+        """The nearest of a few seekers, from their distances to everyone with whom they share a title."""
         own = lookup_join(self._grades, seekers.select("person"), ["person"], "left_semi")
         distances = pair_distances(co_ratings(materialize(own), self._grades))
         distances = distances.where(F.col("n_common") >= self._min_common)
         others = self._persons.select("person AS other_person", "id AS other_id", "offers")
-        best = closest(lookup_join(distances, others, ["other_person"]).where("offers"), self._k)
+        best = closest(lookup_join(distances, others, ["other_person"], costly=True).where("offers"), self._k)
         return best.join(seekers, "person").select("id", "other_id", "n_common", "distance")
 
-    def _ranked(self, candidates: list[DataFrame]) -> DataFrame:
-        return materialize(closest(_union(candidates), self._k, "id", "other_id"))
-
-
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+    def _named(self, found: DataFrame) -> DataFrame:
+        """Give surplus twins the result of their stand-in, and turn ids back into names."""
+        if self._twins is not None:
+            served = found.withColumnRenamed("id", "stand_in")
+            served = served.join(self._twins.select("stand_in").distinct(), "stand_in")
+            found = found.unionByName(lookup_join(self._twins, served, ["stand_in"]).drop("stand_in"))
+        named = lookup_join(found, self._everyone.select("id AS other_id", "person AS other_person"), ["other_id"])
+        named = lookup_join(named, self._everyone.select("id", "person"), ["id"], costly=True)
+        return named.select("person", "rank", "other_person", "n_common", "distance")

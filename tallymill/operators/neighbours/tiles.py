@@ -1,72 +1,41 @@
-"""Scoring seekers against lists of persons, in tiles of bounded size.
-
-An *entry* ``(key, id, grade, profile, seeks, offers)`` puts a person on the list ``key``. There are two kinds of list:
-
-- A key of 0 or more stands for a title. Its entries carry grades, which count towards the distance.
-- A negative key only names persons to look at.
-
-A list is read either by its own members or through *probes* ``(key, id, grade)``. The grades in a person's ``profile``
-are on no title's list; they count once for every seeker who meets that person on any list and has a probe for the
-title. So whoever a seeker meets at all is scored exactly.
-"""
+"""Scoring seekers against the lists they read, in tiles of bounded size."""
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymill.operators.joins import balanced_join
+from tallymill.operators.neighbours.lists import PACKED, Reading
 from tallymill.session import shuffle_partitions
 from tallymill.sources.workspace import materialize
 
 _FOUND = pa.schema({"id": pa.int64(), "other_id": pa.int64(), "n_common": pa.int64(), "distance": pa.decimal128(31)})
-_PACKED = {
-    "ids": "members.id",
-    "grades": "members.grade",
-    "seeks": "members.seeks",
-    "offers": "members.offers",
-    "profile_sizes": "members.profile_size",
-    "profile_keys": "flatten(members.profile).key",
-    "profile_grades": "flatten(members.profile).grade",
-}
-
-
-def pack(entries: DataFrame, *by: Column | str) -> DataFrame:
-    """One row of flat arrays per group of entries. The caller keeps the groups small."""
-    member = F.expr("struct(id, grade, seeks, offers, profile, tinyint(size(profile)) AS profile_size)")
-    lists = entries.groupBy(*by).agg(F.collect_list(member).alias("members"))
-    return lists.selectExpr("* EXCEPT (members)", *(f"{array} AS {name}" for name, array in _PACKED.items()))
-
-
-def score_tiles(
-    own_lists: DataFrame | None,
-    probed_lists: DataFrame | None,
-    probes: DataFrame,
-    *,
-    k: int,
-    min_common: int,
-    n_tiles: float,
-) -> DataFrame:
+
+
+def score_tiles(reading: Reading, own_lists: DataFrame | None, k: int, min_common: int, n_tiles: float) -> DataFrame:
     """Each seeker's ``k`` nearest among the persons on their lists, as ``(id, other_id, n_common, distance)``.
 
-    Seekers are dealt into at least ``n_tiles`` tiles. A tile receives each of its lists once and emits only the
-    winners, so no row per pair of persons ever exists.
+    ``own_lists`` are read by their own members. Seekers are dealt into at least ``n_tiles`` tiles. A tile receives
+    each of its lists once and emits only the winners, so no row per pair of persons ever exists.
     """
-    tasks = shuffle_partitions(probes.sparkSession)
+    tasks = shuffle_partitions(reading.probes.sparkSession)
     n_tiles = tasks * max(1, math.ceil(n_tiles / tasks))
-    probes = probes.selectExpr(f"int(id % {n_tiles}) AS probe_tile", "key AS probed", "id", "grade")
+    tile = f"int(id % {n_tiles})"
+    probes = reading.probes.selectExpr(f"{tile} AS probe_tile", "key AS probed", "id", "grade")
     deliveries = []
     if own_lists is not None:
-        tiles = f"array_compact(array_distinct(zip_with(ids, seeks, (id, seeks) -> if(seeks, int(id % {n_tiles}), NULL))))"
-        deliveries.append(own_lists.selectExpr(f"explode({tiles}) AS tile", "true AS own", "key", *_PACKED))
-    if probed_lists is not None:
+        tiles = f"array_compact(array_distinct(zip_with(ids, seeks, (id, seeks) -> if(seeks, {tile}, NULL))))"
+        deliveries.append(own_lists.selectExpr(f"explode({tiles}) AS tile", "true AS own", "key", *PACKED))
+    if reading.lists is not None:
         needs = materialize(probes.selectExpr("probed AS key", "probe_tile AS tile").distinct())
-        deliveries.append(balanced_join(probed_lists, needs, ["key"]).selectExpr("tile", "false AS own", "key", *_PACKED))
-    lists = deliveries[0] if len(deliveries) == 1 else deliveries[0].union(deliveries[1])
+        needed = balanced_join(reading.lists, needs, ["key"])
+        deliveries.append(needed.selectExpr("tile", "false AS own", "key", *PACKED))
+    lists = reduce(DataFrame.union, deliveries)
 
     def score(tile_probes: pa.Table, tile_lists: pa.Table) -> pa.Table:
         return _Tile(tile_probes, tile_lists, n_tiles).score(k, min_common) if tile_lists else _FOUND.empty_table()
@@ -81,7 +50,7 @@ class _Tile:
 
     def __init__(self, probes: pa.Table, lists: pa.Table, n_tiles: int):
         lists = lists.sort_by("key")
-        flat = {name: pc.list_flatten(lists[name]).to_numpy() for name in _PACKED}
+        flat = {name: pc.list_flatten(lists[name]).to_numpy() for name in PACKED}
         lengths = pc.list_value_length(lists["ids"]).to_numpy()
         list_keys, is_own = lists["key"].to_numpy(), lists["own"].to_numpy()
         self.ids, self.grades, self.offers = flat["ids"], flat["grades"], flat["offers"]
@@ -92,7 +61,8 @@ class _Tile:
         seekers, keys, grades = (np.append(probes[name].to_numpy(), own[reads_own]) for name, own in sources.items())
         order = seekers.argsort()
         self.seekers, self.keys = seekers[order], keys[order]
-        self.firsts, self.ends = (_starts(lengths)[list_keys.searchsorted(self.keys, side)] for side in ("left", "right"))
+        self.firsts = _starts(lengths)[list_keys.searchsorted(self.keys, "left")]
+        self.ends = _starts(lengths)[list_keys.searchsorted(self.keys, "right")]
 
         # Python integers take over where a sum of squares could overflow 64 bits.
         spread = int(np.ptp(np.concatenate([grades, self.grades, self.profile_grades], dtype=np.int64)))
@@ -105,6 +75,7 @@ class _Tile:
         self.probe_slots = pc.index_in(self.keys, titles.dictionary).fill_null(-1).to_numpy()
 
     def score(self, k: int, min_common: int) -> pa.Table:
+        """Each seeker's ``k`` nearest: by distance, then by more common titles, then by the smaller id."""
         found = []
         borders = [*_run_starts(self.seekers).tolist(), len(self.seekers)]
         for low, high in zip(borders, borders[1:]):

@@ -72,7 +72,7 @@ def common_titles(pairs: DataFrame, grades: DataFrame) -> DataFrame:
 
 
 def unshared_titles(pairs: DataFrame, grades: DataFrame) -> DataFrame:
-    """Each row of ``pairs`` with every ``title`` and ``grade`` that its ``person`` has and its ``other_person`` lacks."""
+    """Each row of ``pairs`` with every ``title`` and ``grade`` that ``person`` has and ``other_person`` lacks."""
     listed = balanced_join(pairs, grades.select("person", "title", "grade"), ["person"])
     return listed.join(grades.selectExpr("person AS other_person", "title"), ["other_person", "title"], "left_anti")
 

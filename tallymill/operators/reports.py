@@ -9,7 +9,10 @@ from tallymill.functions.numbers import percentage
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import first_per_group
 
+# The running totals that a report carries.
 MEASURES = ("positive", "negative", "death", "total_test_results")
+
+# The data quality grades that are good enough to rank a state by its risk.
 GOOD_GRADES = ("A", "A+")
 
 

@@ -20,7 +20,12 @@ def unpivot_ratings(sheets: DataFrame) -> DataFrame:
     grades = F.filter("fields", lambda _, place: (place > 0) & (place % 2 == 0)).alias("grade")
     paired = records.select("line_id", "file_name", F.expr("fields[0] AS person"), titles, grades)
     pairs = paired.selectExpr("*", "posexplode(arrays_zip(title, grade)) AS (place, pair)").selectExpr(
-        "line_id", "file_name", "place + 1 AS pair_no", "person", "lower(pair.title) AS title", "pair.grade AS grade_text"
+        "line_id",
+        "file_name",
+        "place + 1 AS pair_no",
+        "person",
+        "lower(pair.title) AS title",
+        "pair.grade AS grade_text",
     )
     graded = pairs.withColumn("grade", F.when(F.col("grade_text").rlike(_GRADE), F.col("grade_text").try_cast("int")))
     problem = (

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tallymill.functions.markup import anchors, element_texts, is_text
 from tallymill.functions.text import normalize_text
 
+# The default address to which the links of an index page are appended.
 SITE_ROOT = "https://books.example/"
+
+# The elements in which web books keep their text.
 TEXT_TAGS = ("span", "a")
 
 

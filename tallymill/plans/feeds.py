@@ -103,7 +103,7 @@ def state_report_upsert(
     write_table(rejected, f"{out_dir}/quarantine")
     incoming = first_per_group(lines, key, [F.desc("feed_id"), F.desc("line_no")])
     values = F.struct(*MEASURES, "data_quality_grade")
-    compared = incoming.join(table.read_first_load().select(*key, values.alias("stored")), key, "left")
+    compared = incoming.join(table.read_batch("first").select(*key, values.alias("stored")), key, "left")
     outcome = F.when(F.isnull("stored"), "inserted").when(F.col("stored") == values, "kept").otherwise("updated")
     table.upsert(compared.withColumn("outcome", outcome))
     return table.read()

@@ -5,7 +5,8 @@ from tallymill.plans.states_sql import MEASURE_VALUES, MOMENTS, REPORTS, RISK
 # The fields of the CSV record in the column `line`.
 FIELDS = r"""[
     if(field LIKE '"%',
-        replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(field, '^"(?:[^"]|"")*"?', ''),
+        replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
+            || regexp_replace(field, '^"(?:[^"]|"")*"?', ''),
         field)
     FOR field IN regexp_extract_all(',' || line, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1)]"""
 
@@ -22,7 +23,8 @@ headers AS (SELECT feed_id, fields AS names FROM records WHERE line_no = 1),
 lines AS (
     SELECT *, len(fields) = len(names) AS fits,
         [nullif(fields[list_position(names, name)], '')
-            FOR name IN ['state', 'date', 'dataQualityGrade', 'positive', 'negative', 'death', 'totalTestResults']] AS v,
+            FOR name IN ['state', 'date', 'dataQualityGrade', 'positive', 'negative', 'death', 'totalTestResults']
+        ] AS v,
         [if(regexp_full_match(text, {_NUMBER}), try_cast(text AS DOUBLE), NULL) FOR text IN v] AS numbers
     FROM records JOIN headers USING (feed_id) WHERE line_no > 1 AND line != ''),
 typed AS (

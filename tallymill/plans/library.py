@@ -113,8 +113,12 @@ def word_count_merge(
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/word_counts", ["word"], schema)
     books = read_spread(spark, data_dir, "book_texts")
     is_early = is_before(F.col("added_at"), first_load_before)
-    if not table.has_batch("first"):
-        table.upsert(count_words_and_books(books.where(is_early), _words()).withColumn("n_before", F.col("n")), "first")
+    first_load = f"before-{first_load_before}"
+    if not table.batches():
+        early = count_words_and_books(books.where(is_early), _words())
+        table.upsert(early.withColumn("n_before", F.col("n")), first_load)
+    elif not table.has_batch(first_load):
+        raise ValueError(f"The stored table starts with the batch {table.batches()[0]}, not with {first_load}.")
     later = books.where(~is_early)
     for (month,) in sorted(later.select(period_start(F.col("added_at"), "month")).distinct().collect()):
         if not table.has_batch(str(month)):

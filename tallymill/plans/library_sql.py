@@ -9,7 +9,8 @@ cleaned AS (
 words AS (SELECT book_id, author, added_at, unnest(list) AS word, generate_subscripts(list, 1) AS place FROM cleaned),
 letters AS (SELECT book_id, author, unnest(string_split(word, '')) AS letter FROM words)"""
 
-NOUN_LEXICON = "SELECT split_part(synset_name, '.', 1) AS word, count(*) AS n_senses FROM synsets WHERE pos = 'n' GROUP BY 1"
+NOUN_LEXICON = """
+SELECT split_part(synset_name, '.', 1) AS word, count(*) AS n_senses FROM synsets WHERE pos = 'n' GROUP BY 1"""
 
 # Expects a table `signatures` with a column `signature`.
 GUESSES = """

@@ -108,7 +108,7 @@ def best_match_refresh(
     is_early = is_before(F.col("rated_at"), first_load_before)
     if not table.has_batch(first_load_before):
         table.upsert(find_neighbours(materialize(highest_grades(ratings.where(is_early)))), first_load_before)
-    first_load = table.read_first_load()
+    first_load = table.read_batch(first_load_before)
     later = ratings.where(~is_early | F.isnull("rated_at"))
     refreshed = materialize(refresh_matches(first_load, _grades(spark, data_dir), later))
     table.upsert(refreshed.join(table.read(), refreshed.columns, "left_anti"))

@@ -74,7 +74,8 @@ FROM ({BEST_MATCH_ALL}) LEFT JOIN stored USING (person) WHERE old_match IS DISTI
 
 TASTE_GROUPS = f"""
 WITH RECURSIVE {GRADES}, {MATCHES},
-links AS MATERIALIZED (SELECT unnest([person, best_match]) AS member, unnest([best_match, person]) AS next FROM matches),
+links AS MATERIALIZED (
+    SELECT unnest([person, best_match]) AS member, unnest([best_match, person]) AS next FROM matches),
 reached AS (
     SELECT DISTINCT person, person AS member FROM grades
     UNION SELECT person, next FROM reached JOIN links USING (member))

@@ -6,7 +6,8 @@ from tallymill.plans.titles_sql import CATALOGUE, GRADES
 
 SHEET_PAIRS = rf"""
 records AS (
-    SELECT *, {FIELDS} AS fields FROM (SELECT *, regexp_replace(csv_line, '^\x{{feff}}', '') AS line FROM rating_sheets)),
+    SELECT *, {FIELDS} AS fields
+    FROM (SELECT *, regexp_replace(csv_line, '^\x{{feff}}', '') AS line FROM rating_sheets)),
 pairs AS (
     SELECT line_id, file_name, pair_no::INT AS pair_no, fields[1] AS person, lower(fields[2 * pair_no]) AS title,
         if(regexp_full_match(fields[2 * pair_no + 1], ' *[+-]?[0-9]{{1,9}} *'),

@@ -23,6 +23,7 @@ from tallymill.operators.words import build_lexicon, category_counts, count_word
 from tallymill.sources.tables import read_spread, read_table, write_table
 from tallymill.sources.workspace import materialize, output_folder
 
+# The text that the site stamps on every page of a PDF book.
 WATERMARK = "www.books.example"
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 _BATCH_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 256
+_MAX_VALUE_BYTES = 2**31 - 2 * _BATCH_BYTES
 _MEMBERS = pa.schema(
     {
         "archive_id": pa.int64(),
@@ -64,6 +65,8 @@ def _members(zip_bytes: bytes | None) -> Iterator[dict]:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes or b""))
         # All checksums are verified before the first member leaves, so a damaged archive gives no members at all.
         for entry in archive.infolist():
+            if entry.file_size > _MAX_VALUE_BYTES:
+                raise ValueError(f"{entry.filename} is larger than a Spark value can be")
             with archive.open(entry) as stream:
                 while stream.read(_BATCH_BYTES):
                     pass

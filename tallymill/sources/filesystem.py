@@ -1,5 +1,7 @@
 """File metadata through Hadoop, so that every address Spark can read works here too."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -35,4 +37,6 @@ def touch(spark: SparkSession, address: str) -> None:
 def subfolders_with(spark: SparkSession, folder: str, marker: str) -> list[str]:
     """The sorted names of the folder's subfolders that hold a file called ``marker``."""
     system, pattern = _locate(spark, f"{folder}/*/{marker}")
-    return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or [])
+    # One string for all matches saves several calls into the JVM per match.
+    matches = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(system.globStatus(pattern))
+    return sorted(re.findall(f"/([^/]+)/{marker}", matches))

@@ -1,5 +1,6 @@
 """Folders of landed files, read into the shape of the matching input table."""
 
+import logging
 import re
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
@@ -14,6 +15,11 @@ from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import rank_rows
 from tallymill.sources.filesystem import full_uri
 
+logger = logging.getLogger(__name__)
+
+# The file names that Spark takes for hidden.
+_HIDDEN = re.compile(r"\.|_[^=]*$")
+
 
 def read_raw_documents(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """One row ``(path, modificationTime, length, content)`` per file directly in the folder that fits the pattern.
@@ -22,12 +28,16 @@ def read_raw_documents(spark: SparkSession, folder: str, pattern: str = "*") ->
     and a book may have any name, so those files are found and read through Arrow's file systems.
     """
     scanned = _scan_top_level(spark, "binaryFile", folder, pattern)
-    uri = full_uri(spark, folder)
-    system, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    try:
+        system, root = fs.FileSystem.from_uri(full_uri(spark, folder).replace("s3a://", "s3://", 1))
+        files = system.get_file_info(fs.FileSelector(root))
+    except (OSError, pa.ArrowException) as error:
+        logger.warning("Empty and hidden files in %s are left out, because Arrow cannot list it: %s", folder, error)
+        return scanned
     passed_over = [
         (file.path, file.mtime, file.size)
-        for file in system.get_file_info(fs.FileSelector(root))
-        if file.is_file and fnmatchcase(file.base_name, pattern) and (file.size == 0 or file.base_name[0] in "._")
+        for file in files
+        if file.is_file and fnmatchcase(file.base_name, pattern) and (not file.size or _HIDDEN.match(file.base_name))
     ]
     if not passed_over:
         return scanned

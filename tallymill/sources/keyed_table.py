@@ -2,24 +2,33 @@
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.operators.ranking import first_per_group
-from tallymill.sources.filesystem import subfolders_with, touch
+from tallymill.sources.filesystem import subfolders_with, total_bytes, touch
 
 _MARKER = "_COMMITTED"
-_SNAPSHOT = "snapshot"
+
+
+class _Version(NamedTuple):
+    """The parts of a folder's name. The random ``attempt`` keeps a retry clear of what an interrupted write left."""
+
+    number: str
+    attempt: str
+    kind: str
+    batch: str
 
 
 class KeyedTable:
     """A table with one row per key, kept as numbered Parquet folders of changed rows. It has one writer at a time.
 
     An upsert costs as much as its rows, not as much as the table. A folder counts only once its marker file exists, so
-    an interrupted write leaves the table as it was. After ``compact_after`` upserts the table is written out whole,
-    and reading starts from there. Nothing is ever deleted.
+    an interrupted write leaves the table as it was. Every ``compact_after`` upserts the changes are folded into one
+    folder or, once they outweigh the base, into a new base. Nothing is ever deleted.
     """
 
     def __init__(
@@ -31,15 +40,24 @@ class KeyedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._compact_after = compact_after
 
+    def batches(self) -> list[str]:
+        """The names of all committed upserts, oldest first."""
+        return [version.batch for version in self._versions() if version.kind == "batch"]
+
     def has_batch(self, batch: str) -> bool:
         """Whether an upsert of this name has been committed."""
-        return any(version.split("-", 2)[2] == f"batch-{batch}" for version in self._versions())
+        return batch in self.batches()
 
     def upsert(self, rows: DataFrame, batch: str = "unnamed") -> None:
-        """Replace or insert the rows, which hold each key at most once. ``batch`` is remembered for ``has_batch``."""
-        self._commit(rows, f"batch-{batch}")
-        if len(self._current_versions()) > self._compact_after:
-            self._commit(self.read(), _SNAPSHOT)
+        """Replace or insert the rows, which hold each key at most once."""
+        self._commit(rows, "batch", batch)
+        base, *changes = self._current_versions()
+        if len(changes) < self._compact_after:
+            return
+        if sum(map(self._size, changes)) < self._size(base):
+            self._commit(self._newest(changes).sortWithinPartitions(*self._keys), "folded", batch)
+        else:
+            self._commit(self.read().sortWithinPartitions(*self._keys), "base", batch)
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
@@ -48,32 +66,41 @@ class KeyedTable:
         if len(versions) < 2:
             return base
         changes = self._scan(versions[1:])
-        same_key = [base[key].eqNullSafe(changes[key]) for key in self._keys]
-        unchanged = base.join(changes, same_key, "left_anti")
-        if len(versions) > 2:
-            changes = changes.withColumn("_file", F.col("_metadata.file_path"))
-            changes = first_per_group(changes, self._keys, [F.desc("_file")]).drop("_file")
-        return unchanged.unionByName(changes)
-
-    def read_first_load(self) -> DataFrame:
-        """The table as its first upsert left it."""
-        return self._scan(self._versions()[:1])
-
-    def _commit(self, rows: DataFrame, label: str) -> None:
-        versions = self._versions()
-        number = int(versions[-1].partition("-")[0]) + 1 if versions else 0
-        # The random part keeps a retry clear of the files that an interrupted attempt left behind.
-        path = f"{self._folder}/{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
+        unchanged = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self._keys], "left_anti")
+        return unchanged.unionByName(self._newest(versions[1:]))
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that the upsert of this name brought."""
+        upserts = (version for version in self._versions() if version.kind == "batch")
+        return self._scan([version for version in upserts if version.batch == batch])
+
+    def _commit(self, rows: DataFrame, kind: str, batch: str) -> None:
+        number = max((int(version.number) + 1 for version in self._versions()), default=0)
+        path = self._path(_Version(f"{number:010d}", uuid.uuid4().hex[:8], kind, batch))
         rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema)).write.parquet(path)
         touch(self._spark, f"{path}/{_MARKER}")
 
-    def _versions(self) -> list[str]:
-        return subfolders_with(self._spark, self._folder, _MARKER)
+    def _versions(self) -> list[_Version]:
+        return [_Version(*name.split("-", 3)) for name in subfolders_with(self._spark, self._folder, _MARKER)]
+
+    def _current_versions(self) -> list[_Version]:
+        """The base, followed by the changes to it."""
+        current = []
+        for version in self._versions():
+            current = {"base": [], "folded": current[:1], "batch": current}[version.kind] + [version]
+        return current
+
+    def _newest(self, versions: Sequence[_Version]) -> DataFrame:
+        if len(versions) == 1:
+            return self._scan(versions)
+        rows = self._scan(versions).withColumn("_file", F.col("_metadata.file_path"))
+        return first_per_group(rows, self._keys, [F.desc("_file")]).drop("_file")
+
+    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(self._path, versions))
 
-    def _current_versions(self) -> list[str]:
-        versions = self._versions()
-        snapshots = [place for place, version in enumerate(versions) if version.split("-", 2)[2] == _SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
+    def _size(self, version: _Version) -> int:
+        return total_bytes(self._spark, self._path(version))
 
-    def _scan(self, versions: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{version}" for version in versions))
+    def _path(self, version: _Version) -> str:
+        return f"{self._folder}/{'-'.join(version)}"

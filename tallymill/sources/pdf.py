@@ -27,7 +27,7 @@ _Objects = dict[str, tuple[str, str]]
 
 
 def decode_pdf_pages(files: DataFrame) -> DataFrame:
-    """Turn rows of ``(url, content)`` into ``(url, page_no, page_text, error)``; an unreadable file has one error row."""
+    """Turn rows of ``(url, content)`` into ``(url, page_no, page_text, error)``; an unreadable file gives one row."""
     decoded = files.select("url", F.arrow_udf(_decode, "error string, texts array<string>")("content").alias("book"))
     pages = decoded.select("url", "book.error", F.posexplode_outer("book.texts").alias("place", "page_text"))
     return pages.selectExpr("url", "place + 1 AS page_no", "page_text", "error")
@@ -37,9 +37,10 @@ def _decode(files: pa.Array) -> pa.Array:
     books = []
     for content in files.to_pylist():
         try:
-            objects = {number: (body, data) for number, body, data in _OBJECT.findall((content or b"").decode("latin-1"))}
+            source = (content or b"").decode("latin-1")
+            objects = {number: (body, data) for number, body, data in _OBJECT.findall(source)}
             roots = [body for body, _ in objects.values() if re.search(r"/Type\s*/Catalog", body)]
-            if not roots or re.search(rb"/Encrypt\s+\d+\s+\d+\s+R", content):
+            if not roots or _links(source, "Encrypt"):
                 raise ValueError("not a plain PDF file")
             texts = list(_page_texts(objects, _entry(objects, roots[-1], "Pages"), ""))
             books.append({"texts": texts} if texts else {"error": "no pages"})
@@ -83,7 +84,7 @@ def _character_map(objects: _Objects, font: str) -> dict[bytes, str]:
     ranges = "".join(re.findall(r"(?s)beginbfrange(.*?)endbfrange", source))
     for first, last, start, listed in re.findall(r"<(\w{2,4})>\s*<(\w{2,4})>\s*(?:<(\w+)>|\[([^\]]*)\])", ranges):
         codes = range(int(first, 16), int(last, 16) + 1)
-        targets = re.findall(r"\w+", listed) or [f"{int(start, 16) + step:0{len(start)}x}" for step in range(len(codes))]
+        targets = re.findall(r"\w+", listed) or [f"{int(start, 16) + code - codes[0]:0{len(start)}x}" for code in codes]
         singles += [(f"{code:0{len(first)}x}", target) for code, target in zip(codes, targets)]
     return {bytes.fromhex(code): bytes.fromhex(target).decode("utf-16-be") for code, target in singles}
 
@@ -114,4 +115,4 @@ def _characters(string: str, font: dict[bytes, str]) -> str:
     if not font:
         return codes.decode("cp1252", "replace")
     width = len(next(iter(font)))
-    return "".join(font.get(codes[place : place + width], "�") for place in range(0, len(codes), width))
+    return "".join(font.get(codes[place : place + width], "\ufffd") for place in range(0, len(codes), width))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join
 from tallymill.operators.measures import stack_measures
 from tallymill.operators.reports import MEASURES, is_well_graded, risk_scores
 from tallymill.sources.keyed_table import KeyedTable
@@ -36,7 +35,7 @@ def stream_daily_totals(
     totalled again from there, which is how a revision withdraws the earlier figures.
     """
     out_dir = output_folder(spark, out_dir)
-    key = ["state_code", "report_date"]
+    key = ["report_date", "state_code"]
     reports = read_arrivals(spark, data_dir, "state_reports", files_per_batch).where("state_code IS NOT NULL")
     revised = reports.groupBy(*key).agg(*(F.max_by(name, "report_id").alias(name) for name in MEASURES))
     stored = KeyedTable(spark, f"{out_dir}/daily_reports", key, revised.schema)
@@ -46,7 +45,9 @@ def stream_daily_totals(
         changes = materialize(changes)
         if not stored.has_batch(batch):
             stored.upsert(changes, batch)
-        touched = lookup_join(stored.read(), changes.select("report_date").distinct(), ["report_date"], "left_semi")
+        # As literals, the few touched days reach the Parquet scan, which then skips the files of other days.
+        dates = [row.report_date for row in changes.select("report_date").distinct().collect()]
+        touched = stored.read().where(F.col("report_date").isin(dates))
         days = stack_measures(touched, ["report_date"], MEASURES).groupBy("report_date", "measure")
         sums = days.agg(F.count("value").alias("n_values"), F.sum("value").alias("total_value"))
         totals.upsert(sums.withColumn("mean_value", F.try_divide("total_value", "n_values")), batch)

@@ -28,7 +28,7 @@ def _text_archives():
         ("folder/", ""),
         ("folder/b.txt", book),
         ("C.TXT", book),
-        (".hidden.txt", HEADER.replace("\n", "\r") + "one\x1ctwo three"),
+        (".hidden.txt", HEADER.replace("\n", "\r") + "one\x1ctwo\u2003three"),
         ("a.txt", HEADER + "replaced text"),
         ("empty.txt", ""),
         ("żółw.txt", HEADER.encode() + b"bad\xff \xe2\x80 bytes\xc2 \x85 \xf0\x9f\xc2\xa0end"),
@@ -42,7 +42,7 @@ def _book_texts():
     books = [
         ("Ann", "a.txt", "English", (1, 1), HEADER + "ACT 1\n=====\nThe cat, the a=b hat"),
         ("Ann", "a.txt", "English", (9, 30), "the the the cat cat hat cats Cat eeeeeetttttaaaaoooiin"),
-        ("ANN", "_b.txt", None, (10, 1), "﻿" + HEADER.replace("\n", "\r\n") + "İstanbul Kelvin  x\x85y\xa0z"),
+        ("ANN", "_b.txt", None, (10, 1), "\ufeff" + HEADER.replace("\n", "\r\n") + "İstanbul \u212aelvin  x\x85y\xa0z"),
         ("Bo", "sub/c.txt", "Polish", (12, 31), "Zażółć gęślą jaźń iiiiaaaeeozn extraordinarily the cat"),
         ("Bo", "d.TXT", "Polish", (3, 5), None),
         ("Cy", "e.txt", "Greek", (4, 5), "ΟΔΟΣ …"),
@@ -77,8 +77,8 @@ def _book_pages():
         ("null.htm", "<div><span>lost</span></div>"),
         (
             "one.htm?a=1&b=2",
-            "<span>no</span><div><span>The Cat's </span><span>a&amp;b</span><span>hat\nsat <span>on </span></span></div>"
-            "<div><span>ignored</span></div>",
+            "<span>no</span><div><span>The Cat's </span><span>a&amp;b</span><span>hat\nsat <span>on </span></span>"
+            "</div><div><span>ignored</span></div>",
         ),
         ("two.htm", '<DIV><div><a>cat&#32;&#69;</a></div><p><SPAN title="a > b">hat <br>x<!-- y --></p>z<span></span>'),
         ("three.htm", "<script>'<div>'</script><div><span>cat </i><script>no</script>cat&nbsp;<span>cut off"),
@@ -106,7 +106,7 @@ def _state_feeds():
     texts = [
         f"{usual}\n20240302,AA,100,900,1000,2,A,\n20240302,BB,50,950,1000,5,A+,\n\n20240302,CC,10,990,1000,1,B,\n"
         "20240302,DD,40,960,1000,0,A,\n",
-        f'﻿{usual}\r\n20240230," A,""A ",12.0,"1,234",unknown,-3,A ,"open\r\n20240301,,1,1,1,1,A,\r\n'
+        f'\ufeff{usual}\r\n20240230," A,""A ",12.0,"1,234",unknown,-3,A ,"open\r\n20240301,,1,1,1,1,A,\r\n'
         "20240301,AA,1,2,3,4,A,x,too wide\r\n20240301,AA,1,2,3,4,A,\r\n20240301,AA,10,90,100,1,A,\r\n2024031,#\\,1.25",
         'state,death,state,positive\nZZ,1.5,YY,+1\nnull,0.125,,1e3\n\\N, 2,x,.5\n"",1,1,1\na"b,3,,7',
         usual,
@@ -141,7 +141,7 @@ def _state_reports():
 
 def _rating_sheets():
     lines = [
-        '﻿u1,Alpha,8,"Beta, Two",6,Gamma,3',
+        '\ufeffu1,Alpha,8,"Beta, Two",6,Gamma,3',
         'u2,ALPHA,8,"Beta, Two",7,Delta,9,Żółw,10',
         "u3,Alpha,5,Gamma,7,Omega,10",
         "u4,Solo,4,Solo,4",
@@ -162,7 +162,8 @@ def _ratings():
     graded = [(f"p{chance.randrange(14)}", f"t{chance.randrange(18)}", chance.randint(5, 10)) for _ in range(170)]
     graded += [("Everyone", f"t{number}", 8) for number in range(25)]
     graded += [("loner", "own one", 9), ("loner", "own two", 0), ("t1", "p1", 9), ("P1", "t1 ", 20), ("", "", -1)]
-    graded += [(None, "t1", 5), ("p1", None, 5), ("ghost", "t1", None), ("far", "t2", 2**31 - 1), ("low", "t2", -(2**31))]
+    graded += [(None, "t1", 5), ("p1", None, 5), ("ghost", "t1", None)]
+    graded += [("far", "t2", 2**31 - 1), ("low", "t2", -(2**31))]
     times = [None, datetime(2024, 11, 1), datetime(2024, 12, 25), datetime(2024, 12, 29, 23, 59), *[NOON] * 8]
     rows = [(number, *rating, chance.choice(times)) for number, rating in enumerate(graded, 1)]
     return rows + rows[::9]
@@ -183,7 +184,8 @@ def _movies():
 
 
 def _viewer_requests():
-    pairs = [("p1", "p2"), ("p2", "p1"), ("p1", "p2"), ("p3", "p3"), ("Everyone", "p4"), ("p5", "nobody"), ("far", "low")]
+    pairs = [("p1", "p2"), ("p2", "p1"), ("p1", "p2"), ("p3", "p3"), ("Everyone", "p4"), ("p5", "nobody")]
+    pairs += [("far", "low")]
     pairs += [("nobody", "nobody"), ("loner", "p1"), ("ghost", None), (None, "p6"), (None, None), ("", "p7")]
     return [(number, *pair, NOON) for number, pair in enumerate(pairs, 1)]
 
@@ -195,7 +197,7 @@ ODD_ROWS = {
     "author_pages": _author_pages(),
     "book_pages": _book_pages(),
     "pdf_pages": _pdf_pages(),
-    "synsets": [("cat.n.01", "n"), ("cat.n.02", "n"), ("hat", "n"), (".22.n.01", "n"), ("The.n.01", "n"), ("on.v.1", "v")],
+    "synsets": [(name, "n") for name in ("cat.n.01", "cat.n.02", "hat", ".22.n.01", "The.n.01")] + [("on.v.01", "v")],
     "state_feeds": _state_feeds(),
     "state_reports": _state_reports(),
     "rating_sheets": _rating_sheets(),

@@ -60,13 +60,13 @@ def test_archive_folder_gives_the_sum_of_the_table(spark, odd_dir, tmp_path):
 
 def test_text_folder_includes_hidden_and_empty_books_but_no_subfolders(spark, tmp_path):
     folder = tmp_path / "my books"
-    names = ["a b.txt", "żółw.txt", "_b.txt", ".c.txt", "d.TXT", "e.txt.bak", "sub/f.txt", "year=1/g.txt", "h.txt/i.txt"]
-    for name in names:
+    books = ["a b.txt", "żółw.txt", "_b.txt", "_b=c.txt", ".c.txt"]
+    for name in [*books, "d.TXT", "e.txt.bak", "sub/f.txt", "year=1/g.txt", "h.txt/i.txt"]:
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_text(HEADER + "one two ===")
     (folder / "empty.txt").touch()
     counts = archives.text_folder_word_counts(spark, "unused", folder=str(folder)).drop("book_id")
-    assert_rows(counts, [("empty.txt", 0, 0), *((name, 2, 1) for name in names[:4])])
+    assert_rows(counts, [("empty.txt", 0, 0), *((name, 2, 1) for name in books)])
 
 
 def test_feed_folder_gives_the_rows_of_the_table(spark, odd_dir, tmp_path):
@@ -91,7 +91,7 @@ def test_feed_store_quarantines_refuses_to_overwrite_and_feeds_the_report(spark,
 
 def test_sheet_folder_becomes_a_long_file_that_a_rerun_replaces(spark, odd_dir, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.csv").write_bytes('﻿u1,"Beta, Two",6\r\n u2 ,Żółw,10,007,x,1984,3\r\n'.encode())
+    (tmp_path / "in" / "a.csv").write_bytes('\ufeffu1,"Beta, Two",6\r\n u2 ,Żółw,10,007,x,1984,3\r\n'.encode())
     out_dir = str(tmp_path / "out")
     sheets.rating_sheet_unpivot(spark, odd_dir, out_dir=out_dir)
     sheets.rating_sheet_unpivot(spark, "unused", folder=str(tmp_path / "in"), out_dir=out_dir)
@@ -103,7 +103,7 @@ def test_sheet_folder_becomes_a_long_file_that_a_rerun_replaces(spark, odd_dir,
 
 def test_csv_storage_changes_no_value(spark, tmp_path):
     texts = ['a,"b"', '"', '""', " pad ", " ", "\ttab", "a\nb", "a\r\nb", "a\rb", "end\r", "#hash", "\\", '\\"', "null"]
-    texts += ["﻿mark", "nul\0", "\0", "NaN", "text", "😀", None]
+    texts += ["\ufeffmark", "nul\0", "\0", "NaN", "text", "😀", None]
     rows = [(text, 16_777_217.1 * place, text) for place, text in enumerate(texts)]
     table = spark.createDataFrame(rows, "text string, number double, last string")
     write_csv(table, f"{tmp_path}/csv")

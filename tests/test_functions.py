@@ -26,7 +26,8 @@ def many(values):
 
 def evaluate(spark, expression, *columns):
     table = pa.table({f"c{place}": column for place, column in enumerate(columns)})
-    return [row[0] for row in spark.createDataFrame(table).select(expression(*map(F.col, table.column_names))).collect()]
+    result = spark.createDataFrame(table).select(expression(*map(F.col, table.column_names)))
+    return [row[0] for row in result.collect()]
 
 
 def test_every_character_is_normalized_and_split_as_in_python(spark):
@@ -73,7 +74,8 @@ def test_percentages_of_odd_operands(spark):
 
 
 def test_statistics_of_halves_fine_fractions_and_huge_values(spark):
-    groups = {"half": [1.0, 1.01], "eighth": [0.0] * 7 + [1.0], "fine": [0.001, 2.001], "huge": [1e30, 1e30], "none": [None]}
+    groups = {"half": [1.0, 1.01], "eighth": [0.0] * 7 + [1.0], "fine": [0.001, 2.001]}
+    groups |= {"huge": [1e30, 1e30], "none": [None]}
     rows = [(name, value) for name, values in groups.items() for value in values]
     statistics = measure_statistics(spark.createDataFrame(rows, "measure string, value double"), [])
     assert {row.measure: (row.mean_value, row.variance_value) for row in statistics.collect()} == {
@@ -91,6 +93,7 @@ def test_length_classes(spark):
 
 
 def test_english_needs_a_strictly_smaller_distance(spark):
-    expected = [("etaoin", 4, 0, "English"), ("iaeozn", 0, 4, "Polish"), ("eteozn", 2, 2, "Polish"), ("", 0, 0, "Polish")]
+    expected = [("etaoin", 4, 0, "English"), ("iaeozn", 0, 4, "Polish")]
+    expected += [("eteozn", 2, 2, "Polish"), ("", 0, 0, "Polish")]
     signatures = spark.createDataFrame([row[:1] for row in expected], "signature string")
     assert detect_language(signatures).collect() == expected

@@ -58,7 +58,7 @@ def test_attribution_ignores_headers_and_its_saved_model_scores_new_text(spark,
     data_dir = add_rows(tmp_path, "book_texts", rows)
     assert learning.author_attribution(spark, data_dir, out_dir=f"{tmp_path}/out").collect() == [(2, "Bo")]
     counts = spark.createDataFrame([(7, "plum", 2)], "book_id int, feature string, n int")
-    assert Classifier.load(spark, f"{tmp_path}/out/model").predict(counts, "book_id").collect() == [(7, "Ann")]
+    assert Classifier.load(spark, f"{tmp_path}/out/model").predict(counts, ["book_id"]).collect() == [(7, "Ann")]
 
 
 def test_grade_prediction_beats_the_mean(spark, sample_dir, tmp_path):
@@ -78,7 +78,8 @@ def test_predicted_grades_stay_on_the_scale_and_ignore_the_future(spark, odd_dir
     assert all(1 <= row.predicted_grade <= 10 for row in predicted)
     ratings = table_rows(odd_dir, "ratings")
     altered = [(*row[:3], 1, row[4]) if None not in row and row[4] >= NOVEMBER else row for row in ratings]
-    assert_rows(learning.grade_prediction(spark, add_rows(tmp_path, "ratings", altered)).drop("actual_grade"), predicted)
+    again = learning.grade_prediction(spark, add_rows(tmp_path, "ratings", altered))
+    assert_rows(again.drop("actual_grade"), predicted)
 
 
 def test_learned_recommendations_are_unseen_complete_and_beat_popular_titles(spark, data_dir, tmp_path):
@@ -129,7 +130,8 @@ def test_state_clusters(spark, sample_dir):
 
 @pytest.mark.parametrize("values", [range(100), [0] * 400 + list(range(60))], ids=["even", "mostly one point"])
 def test_clusters_with_a_constant_feature(spark, values):
-    points = spark.createDataFrame([(key, float(x), 0.1) for key, x in enumerate(values)], "key int, x double, y double")
+    rows = [(key, float(x), 0.1) for key, x in enumerate(values)]
+    points = spark.createDataFrame(rows, "key int, x double, y double")
     assert_good_clusters(k_means(points, "key", ["x", "y"], 4).collect())
 
 

@@ -110,13 +110,14 @@ def test_incremental_refresh_equals_a_full_search(spark):
 def test_long_histories_are_looked_up_without_changing_recommendations(spark, tmp_path, shortlist):
     grades = as_table(spark, random_grades(seed=5))
     data_dir = add_rows(tmp_path, "ratings", [(number, *row, None) for number, row in enumerate(grades.collect())])
-    recommended = weighted_recommendations(nearest_neighbours(grades, 10, 3), grades, long_history=5, shortlist=shortlist)
+    neighbours = nearest_neighbours(grades, 10, 3)
+    recommended = weighted_recommendations(neighbours, grades, long_history=5, shortlist=shortlist)
     assert_matches_sql(recommended, matches_sql.NEIGHBOUR_WEIGHTED_RECOMMENDATIONS, data_dir)
 
 
 def test_only_an_ask_beyond_the_shortlist_gets_the_whole_history(spark):
     grades = as_table(spark, {"source": {f"t{grade}": grade for grade in range(6)}})
-    asks = spark.createDataFrame([("a", "source", 2), ("b", "source", 4)], "person string, other_person string, depth int")
+    asks = spark.createDataFrame([("a", "source", 2), ("b", "source", 4)], ["person", "other_person", "depth"])
     offered = favourite_titles(asks, grades, max_shortlist=3).select("person", "grade")
     assert_rows(offered, [("a", 5), ("a", 4), *(("b", grade) for grade in range(6))])
 

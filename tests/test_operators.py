@@ -74,7 +74,9 @@ def test_ranks_and_running_totals_continue_across_partitions(spark):
         assert_rows(ranked, [(*row, rank, total) for rank, (row, total) in enumerate(zip(ordered, totals), 1)])
 
 
-@pytest.mark.parametrize(("n_points", "dimensions", "tile_size"), [(1, 2, 10), (2, 1, 10), (600, 3, 25), (300, 20, 1000)])
+@pytest.mark.parametrize(
+    ("n_points", "dimensions", "tile_size"), [(1, 2, 10), (2, 1, 10), (600, 3, 25), (300, 20, 1000)]
+)
 def test_nearest_points_equal_those_of_comparing_all_pairs(spark, n_points, dimensions, tile_size):
     vectors = np.random.default_rng(0).integers(0, 12, (n_points, dimensions)) / 12
     vectors[::3] = 0

@@ -21,16 +21,25 @@ STREAM_INPUTS = {
 }
 
 
-def test_keyed_table_keeps_the_newest_rows_through_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], "key bigint, value bigint", compact_after=3)
+@pytest.mark.parametrize(("n_first", "compaction"), [(1, "base"), (5000, "folded")])
+def test_keyed_table_keeps_the_newest_rows_through_compactions(spark, tmp_path, n_first, compaction):
+    schema = "key bigint, value bigint"
+    table = KeyedTable(spark, str(tmp_path), ["key"], schema, compact_after=3)
+    batches = [dict.fromkeys(range(n_first), -1)] + [{step % 3: step, 10 + step: step, None: step} for step in range(7)]
     expected = {}
-    for batch in range(7):
-        changes = {batch % 3: batch, 10 + batch: batch, None: batch}
+    for number, changes in enumerate(batches):
         expected |= changes
-        table.upsert(spark.createDataFrame(list(changes.items()), "key bigint, value bigint"), str(batch))
+        table.upsert(spark.createDataFrame(list(changes.items()), schema), str(number))
         assert_rows(table.read(), expected.items())
-    assert table.has_batch("0") and not table.has_batch("7")
-    assert_rows(table.read_first_load(), [(0, 0), (10, 0), (None, 0)])
+    assert table.batches() == list("01234567")
+    assert any(tmp_path.glob(f"*-{compaction}-*"))
+    assert_rows(table.read_batch("3"), batches[3].items())
+
+
+def test_word_counts_refuse_a_different_first_load(spark, odd_dir, tmp_path):
+    jobs()["word_count_merge"](spark, odd_dir, first_load_before="2025-01-01", out_dir=str(tmp_path))
+    with pytest.raises(ValueError, match="before-2025-01-01"):
+        jobs()["word_count_merge"](spark, odd_dir, out_dir=str(tmp_path))
 
 
 @pytest.mark.parametrize("name", ["word_count_merge", "state_report_upsert", "rating_upsert", "best_match_refresh"])
@@ -68,5 +77,6 @@ def test_stream_quarantines_the_same_pairs_as_the_batch_job(spark, odd_dir, tmp_
     for name in ("rating_upsert", "stream_sheet_ratings", "stream_sheet_ratings"):
         jobs()[name](spark, odd_dir, out_dir=str(tmp_path))
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine").collect()
-    assert sorted((row.line_id, row.pair_no) for row in quarantined) == [*((5, n) for n in range(5, 10)), (6, 5), (7, 1)]
+    places = sorted((row.line_id, row.pair_no) for row in quarantined)
+    assert places == [*((5, n) for n in range(5, 10)), (6, 5), (7, 1)]
     assert_rows(spark.read.parquet(f"{tmp_path}/bad_pairs"), quarantined)

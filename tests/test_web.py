@@ -49,7 +49,8 @@ def fragments(html, tag):
 
 
 def clean_text(html, tag):
-    return re.sub("[^a-z0-9 ]", "", "".join(text for text in fragments(html, tag) if not set(text) & set("<>&/")).lower())
+    joined = "".join(text for text in fragments(html, tag) if not set(text) & set("<>&/"))
+    return re.sub("[^a-z0-9 ]", "", joined.lower())
 
 
 def newest_downloads(data_dir):
