@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import repeated_join
-from tallymill.sources.workspace import materialize
+from tallymill.sources.workspace import materialize, measure
 
 _SWEEPS_PER_CHECKPOINT = 3
 
@@ -15,28 +15,28 @@ _SWEEPS_PER_CHECKPOINT = 3
 class Biases:
     """The mean grade, and ``n_ratings`` and ``bias`` for each ``title`` and each ``person``."""
 
-    mean: float | None
+    mean: float
     titles: DataFrame
     persons: DataFrame
 
 
 def fit_biases(grades: DataFrame, sweeps: int = 10, shrinkage: float = 5.0) -> Biases:
-    """Fit the biases to materialized grades by turns, titles first, starting from unbiased persons.
+    """Fit the biases to the grades by turns, titles first, starting from unbiased persons.
 
     ``shrinkage`` acts like that many further ratings without any bias, which keeps rarely rated titles near the mean.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed.")
-    mean = grades.select(F.avg("grade")).first()[0]
-    centred = grades.select("person", "title", (F.col("grade") - F.lit(mean).cast("double")).alias("excess"))
+    grades = measure(grades.select("person", "title", "grade"), mean=F.avg("grade"))
+    mean = grades.totals["mean"] or 0.0
     n_ratings = F.count("*").alias("n_ratings")
-    bias = (F.sum(F.col("excess") - F.col("bias")) / (shrinkage + F.count("*"))).alias("bias")
-    with repeated_join(centred, ["person"]) as by_person, repeated_join(centred, ["title"]) as by_title:
+    bias = (F.sum(F.col("grade") - mean - F.col("bias")) / (shrinkage + F.count("*"))).alias("bias")
+    with repeated_join(grades, ["person"]) as by_person, repeated_join(grades, ["title"]) as by_title:
 
         def fit_persons(titles: DataFrame) -> DataFrame:
             return by_title(titles.select("title", "bias")).groupBy("person").agg(n_ratings, bias)
 
-        titles = centred.withColumn("bias", F.lit(0.0)).groupBy("title").agg(n_ratings, bias)
+        titles = grades.rows.withColumn("bias", F.lit(0.0)).groupBy("title").agg(n_ratings, bias)
         for sweep in range(2, sweeps + 1):
             titles = by_person(fit_persons(titles).select("person", "bias")).groupBy("title").agg(n_ratings, bias)
             if (sweeps - sweep) % _SWEEPS_PER_CHECKPOINT == 0:

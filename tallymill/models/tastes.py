@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join, repeated_join
 from tallymill.sources.tables import write_table
-from tallymill.sources.workspace import materialize
+from tallymill.sources.workspace import materialize, measure
 
 LOWEST_GRADE, HIGHEST_GRADE = 1.0, 10.0
 
@@ -31,15 +31,15 @@ class TasteModel:
 
     @classmethod
     def fit(cls, grades: DataFrame, n_tastes: int = 4, sweeps: int = 4, penalty: float = 8.0) -> "TasteModel":
-        """Learn from materialized grades. ``penalty`` pulls the tastes of rarely seen persons and titles towards 0."""
+        """Learn from the grades. ``penalty`` pulls the tastes of rarely seen persons and titles towards 0."""
         if sweeps < 1:
             raise ValueError("At least one sweep is needed.")
-        grades = grades.withColumn("grade", _on_scale(F.col("grade")))
-        average = grades.select(F.coalesce(F.avg("grade"), F.lit((LOWEST_GRADE + HIGHEST_GRADE) / 2)).alias("mean"))
-        centred = grades.select("person", "title", (F.col("grade") - average.first().mean).alias("excess"))
+        grades = measure(grades.withColumn("grade", _on_scale(F.col("grade"))), mean=F.avg("grade"))
+        mean = grades.totals["mean"] or (LOWEST_GRADE + HIGHEST_GRADE) / 2
+        centred = grades.select("person", "title", f"grade - {mean!r}D AS excess")
         noise = (f"xxhash64({taste}, title) / pow(2, 65)" for taste in range(n_tastes))
         start = f"array(sum(excess) / (count(*) + {_BIAS_PENALTY}), {', '.join(noise)}) AS terms"
-        titles = centred.groupBy("title").agg(F.expr(start))
+        titles = centred.rows.groupBy("title").agg(F.expr(start))
         penalties = [_BIAS_PENALTY] + [penalty] * n_tastes
         with repeated_join(centred, ["person"]) as by_person, repeated_join(centred, ["title"]) as by_title:
             for _ in range(sweeps):
@@ -48,7 +48,7 @@ class TasteModel:
             titles = materialize(titles)
         terms = persons.selectExpr("'person' AS kind", "person AS name", "terms")
         terms = terms.union(titles.selectExpr("'title'", "title", "terms"))
-        return cls(terms.union(average.selectExpr("'mean'", "NULL", "array(mean)")))
+        return cls(terms.union(terms.sparkSession.sql(f"SELECT 'mean', NULL, array({mean!r}D)")))
 
     def save(self, folder: str) -> "TasteModel":
         """Write the model and return it as read from there."""

@@ -39,10 +39,10 @@ def title_page_rank(links: DataFrame, steps: int = 10, damping: float = 0.85) ->
     Returns ``(title, degree, value)``. Values cross from one side of the graph to the other in every step, so the
     titles' final values depend on just one side per step, and only that side is computed.
     """
-    links = materialize(links.select("person", "title"))
-    n_nodes = links.selectExpr("count(DISTINCT person) + count(DISTINCT title)").first()[0] or 1
+    links = measure(links.select("person", "title"))
+    n_nodes = links.rows.selectExpr("count(DISTINCT person) + count(DISTINCT title)").first()[0] or 1
     source, target = ("person", "title") if steps % 2 else ("title", "person")
-    values = links.groupBy(source).agg(F.count("*").alias("degree"), F.lit(1 / n_nodes).alias("value"))
+    values = links.rows.groupBy(source).agg(F.count("*").alias("degree"), F.lit(1 / n_nodes).alias("value"))
     degree = F.count("*").alias("degree")
     value = ((1 - damping) / n_nodes + damping * F.sum("share")).alias("value")
     with repeated_join(links, ["person"]) as by_person, repeated_join(links, ["title"]) as by_title:

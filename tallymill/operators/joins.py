@@ -36,7 +36,7 @@ def lookup_join(
     then materialized first.
     """
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
-    if lookup.n_bytes <= _COMPRESSION * size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
+    if _is_small(lookup):
         return rows.join(F.broadcast(lookup.rows), list(on), how)
     rows = materialize(rows) if costly else rows
     # Spark only guesses the size of derived rows; the hint keeps it from broadcasting what was measured as too large.
@@ -57,26 +57,26 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
 
 
 @contextmanager
-def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """For iterative jobs: a function that joins the same materialized rows to ever new lookups with one row per key.
+def repeated_join(table: Measured, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For iterative jobs: a function that joins the same rows to ever new lookups with one row per key.
 
     The rows are salted, partitioned, packed into bundles of bounded size, sorted and cached once. An iteration then
     shuffles only its lookup and joins bundles instead of rows. The cache is released on leaving the block, so
     materialize the result before that.
     """
-    values = [name for name in rows.columns if name not in on]
-    grid = _frequent_keys(rows, on)
-    cell = [*on, *_PARTS] if grid.n_rows else list(on)
-    if grid.n_rows:
-        rows = _salted(rows, grid, on, *_PARTS)
+    values = [name for name in table.rows.columns if name not in on]
+    grid = None if _is_small(table) else _frequent_keys(table.rows, on)
+    rows = _salted(table.rows, grid, on, *_PARTS) if grid else table.rows
+    cell = [*on, *_PARTS] if grid else list(on)
     ordered = rows.repartition(shuffle_partitions(rows.sparkSession), *cell).sortWithinPartitions(*cell, *values)
     bundles = ordered.withColumn("_bundle", F.expr(f"monotonically_increasing_id() div {_BUNDLE_ROWS}"))
     bundles = bundles.groupBy(*cell, "_bundle").agg(F.collect_list(F.struct(*values)).alias("_rows"))
     placed = bundles.drop("_bundle").sortWithinPartitions(*cell).persist()
 
     def join(lookup: DataFrame) -> DataFrame:
-        copies = _salted(lookup, grid, on, *reversed(_PARTS)) if grid.n_rows else lookup
-        return placed.join(copies.hint("merge"), cell).selectExpr(*lookup.columns, "inline_outer(_rows)")
+        copies = _salted(lookup, grid, on, *reversed(_PARTS)) if grid else lookup
+        joined = placed.join(copies.hint("merge"), cell)
+        return joined.selectExpr(*on, "inline_outer(_rows)", *(name for name in lookup.columns if name not in on))
 
     try:
         yield join
@@ -84,14 +84,19 @@ def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[Data
         placed.unpersist()
 
 
-def _frequent_keys(rows: DataFrame, on: Sequence[str]) -> Measured:
+def _is_small(table: Measured) -> bool:
+    threshold = size_setting(table.rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return table.n_bytes <= _COMPRESSION * threshold
+
+
+def _frequent_keys(rows: DataFrame, on: Sequence[str]) -> Measured | None:
     """The grid for joining the rows to a lookup, whose side is never split."""
     keys = rows.select(*on).sample(_KEY_SAMPLE, seed=0).groupBy(*on)
     return _grid(keys.agg(F.expr(f"count(*) / {_KEY_SAMPLE}D AS _left"), F.expr("0D AS _right")), on)
 
 
-def _grid(counts: DataFrame, on: Sequence[str]) -> Measured:
-    """The keys that cost more than half of one task's share, with the number of parts to cut each side into.
+def _grid(counts: DataFrame, on: Sequence[str]) -> Measured | None:
+    """The keys, if any, that cost more than half of one task's share, with the number of parts to cut each side into.
 
     There can be at most twice as many such keys as shuffle partitions, which makes the result safe to broadcast.
     """
@@ -101,11 +106,12 @@ def _grid(counts: DataFrame, on: Sequence[str]) -> Measured:
     # Square cells need the fewest copies of the input rows.
     right_parts = "greatest(1, least(_cells, floor(sqrt(_cells * _right / (_left + 1)))))"
     hot = hot.withColumn("_right_parts", F.expr(right_parts))
-    return measure(hot.selectExpr(*on, "ceil(_cells / _right_parts) AS _left_parts", "_right_parts"))
+    grid = measure(hot.selectExpr(*on, "ceil(_cells / _right_parts) AS _left_parts", "_right_parts"))
+    return grid if grid.n_rows else None
 
 
-def _grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, grid: Measured) -> DataFrame:
-    if not grid.n_rows:
+def _grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, grid: Measured | None) -> DataFrame:
+    if grid is None:
         return left.join(right, list(on), how)
     cell = [*on, *_PARTS]
     # A fixed partition count keeps adaptive execution from merging cells whose input is small but whose output is not.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import squared_difference
+from tallymill.functions.times import is_before
 from tallymill.operators.joins import balanced_join, lookup_join
 from tallymill.sources.workspace import materialize, measure
 
@@ -24,6 +25,12 @@ def highest_grades(ratings: DataFrame, *more: Column) -> DataFrame:
     return complete_ratings(ratings).groupBy("person", "title").agg(F.max("grade").alias("grade"), *more)
 
 
+def split_by_time(ratings: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
+    """The ratings before the ``yyyy-MM-dd`` day, and those from it on. Ratings without a time are in neither."""
+    is_past = is_before(F.col("rated_at"), day)
+    return ratings.where(is_past), ratings.where(~is_past)
+
+
 def ratings_of_persons(ratings: DataFrame, persons: DataFrame) -> DataFrame:
     """The ratings whose ``person`` occurs in ``persons``."""
     return lookup_join(ratings, persons.select("person").distinct(), ["person"], "left_semi")

@@ -10,7 +10,6 @@ from tallymill.operators.language import count_letters
 from tallymill.operators.ranking import rank_with_shares, top_per_group
 from tallymill.operators.vectors import nearest_points
 from tallymill.operators.words import (
-    build_lexicon,
     category_counts,
     count_word_pairs,
     count_words,
@@ -19,7 +18,8 @@ from tallymill.operators.words import (
     total_words,
     weigh_by_rarity,
 )
-from tallymill.sources.tables import read_spread, read_table
+from tallymill.sources.lexicon import read_nouns
+from tallymill.sources.tables import read_spread
 from tallymill.sources.workspace import materialize
 
 
@@ -33,9 +33,9 @@ def author_top_words(spark: SparkSession, data_dir: str, *, k: int = 10) -> Data
     return most_frequent(_word_counts(spark, data_dir), k, ["author"])
 
 
-def author_top_nouns(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
+def author_top_nouns(spark: SparkSession, data_dir: str, *, k: int = 3, nouns_dir: str | None = None) -> DataFrame:
     """Find each author's most used nouns."""
-    nouns = filter_by_lexicon(_word_counts(spark, data_dir), build_lexicon(read_table(spark, data_dir, "synsets")))
+    nouns = filter_by_lexicon(_word_counts(spark, data_dir), read_nouns(spark, data_dir, nouns_dir))
     return most_frequent(nouns, k, ["author"])
 
 
@@ -46,9 +46,9 @@ def author_top_word_pairs(spark: SparkSession, data_dir: str, *, k: int = 10) ->
     return top.select("author", "rank", "first_word", "second_word", "n")
 
 
-def author_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_vocabulary(spark: SparkSession, data_dir: str, *, nouns_dir: str | None = None) -> DataFrame:
     """Compare authors by word total, vocabulary size, words used once, mean word length and share of nouns."""
-    lexicon = build_lexicon(read_table(spark, data_dir, "synsets"))
+    lexicon = read_nouns(spark, data_dir, nouns_dir)
     counts = lookup_join(_word_counts(spark, data_dir), lexicon, ["word"], "left")
     vocabulary = counts.groupBy("author").agg(
         F.expr("sum(n) AS n_words"),

@@ -10,7 +10,6 @@ from tallymill.operators.language import detect_language
 from tallymill.operators.ranking import rank_rows, top_per_group
 from tallymill.operators.sketches import frequent_words, vocabulary_sketches
 from tallymill.operators.words import (
-    build_lexicon,
     count_words,
     count_words_and_books,
     filter_by_lexicon,
@@ -18,7 +17,8 @@ from tallymill.operators.words import (
     most_frequent,
 )
 from tallymill.sources.keyed_table import KeyedTable
-from tallymill.sources.tables import read_spread, read_table, write_table
+from tallymill.sources.lexicon import read_nouns
+from tallymill.sources.tables import read_spread, write_table
 from tallymill.sources.workspace import materialize, measure, output_folder
 
 
@@ -38,9 +38,11 @@ def normalize_book_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def noun_lexicon(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Build the noun list from the dictionary's word senses and write it to ``nouns``."""
-    lexicon = build_lexicon(read_table(spark, data_dir, "synsets"))
-    return write_table(lexicon, f"{output_folder(spark, out_dir)}/nouns")
+    """Build the noun list from the dictionary's word senses and write it to ``nouns``.
+
+    The noun jobs take that folder as ``nouns_dir``; without it they build the list themselves.
+    """
+    return write_table(read_nouns(spark, data_dir), f"{output_folder(spark, out_dir)}/nouns")
 
 
 def word_frequencies(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -56,18 +58,20 @@ def word_frequencies(spark: SparkSession, data_dir: str, *, out_dir: str | None
     return write_table(table, f"{output_folder(spark, out_dir)}/frequencies")
 
 
-def noun_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def noun_frequencies(spark: SparkSession, data_dir: str, *, nouns_dir: str | None = None) -> DataFrame:
     """Rank every dictionary noun that the library uses."""
     counts = count_words(read_spread(spark, data_dir, "book_texts"), _words())
-    nouns = counts.join(build_lexicon(read_table(spark, data_dir, "synsets")), "word")
+    nouns = counts.join(read_nouns(spark, data_dir, nouns_dir), "word")
     return rank_rows(nouns.select("word", "n"), frequency_order())
 
 
-def noun_book_index(spark: SparkSession, data_dir: str, *, k: int = 5, out_dir: str | None = None) -> DataFrame:
+def noun_book_index(
+    spark: SparkSession, data_dir: str, *, k: int = 5, nouns_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Build a subject index from each noun to the books that use it most, and write it to ``noun_index``."""
     books = read_spread(spark, data_dir, "book_texts")
     words = books.select("book_id", F.posexplode(_words()).alias("place", "word"))
-    nouns = filter_by_lexicon(words, build_lexicon(read_table(spark, data_dir, "synsets")))
+    nouns = filter_by_lexicon(words, read_nouns(spark, data_dir, nouns_dir))
     uses = nouns.groupBy("book_id", "word").agg(F.count("*").alias("n"), (F.min("place") + 1).alias("first_position"))
     uses = materialize(uses)
     leading = top_per_group(uses, ["word"], frequency_order("book_id"), k)

@@ -13,7 +13,7 @@ from tallymill.functions.numbers import similarity
 from tallymill.functions.times import is_before
 from tallymill.operators.graphs import match_groups
 from tallymill.operators.neighbours import nearest_neighbours as find_neighbours
-from tallymill.operators.ratings import complete_ratings, highest_grades
+from tallymill.operators.ratings import complete_ratings, highest_grades, split_by_time
 from tallymill.operators.recommend import popular_titles_for_unmatched, recommend, refresh_matches, unseen_titles
 from tallymill.operators.voting import weighted_recommendations
 from tallymill.sources.keyed_table import KeyedTable
@@ -83,10 +83,9 @@ def recommendation_backtest(
     spark: SparkSession, data_dir: str, *, past_before: str = "2024-11-01", k: int = 5
 ) -> DataFrame:
     """Recommend from the past alone, and count per person how many of those titles they went on to rate."""
-    ratings = read_table(spark, data_dir, "ratings")
-    is_past = is_before(F.col("rated_at"), past_before)
-    past = materialize(highest_grades(ratings.where(is_past)))
-    new = materialize(unseen_titles(highest_grades(ratings.where(~is_past)), past))
+    past, future = map(highest_grades, split_by_time(read_table(spark, data_dir, "ratings"), past_before))
+    past = materialize(past)
+    new = materialize(unseen_titles(future, past))
     recommended = recommend(past, k, new).select("person", "title", "rank")
     outcomes = new.join(recommended, ["person", "title"], "full")
     counts = outcomes.groupBy("person").agg(

@@ -72,7 +72,7 @@ def title_influence(spark: SparkSession, data_dir: str, *, min_grade: int = 8, s
 
 def bias_adjusted_grades(spark: SparkSession, data_dir: str, *, sweeps: int = 10, shrinkage: float = 5.0) -> DataFrame:
     """Separate how good each title is from how generous each person is; both are given on the scale of grades."""
-    biases = fit_biases(materialize(_grades(spark, data_dir)), sweeps, shrinkage)
+    biases = fit_biases(_grades(spark, data_dir), sweeps, shrinkage)
     titles = biases.titles.selectExpr("'title' AS kind", "title AS name", "n_ratings", "bias")
     both = titles.union(biases.persons.selectExpr("'person'", "person", "n_ratings", "bias"))
     return both.withColumn("adjusted_grade", F.col("bias") + F.lit(biases.mean)).drop("bias")

@@ -19,7 +19,8 @@ from tallymill.operators.web import (
     extract_links,
     linked_book_texts,
 )
-from tallymill.operators.words import build_lexicon, category_counts, count_words, filter_by_lexicon, frequency_order
+from tallymill.operators.words import category_counts, count_words, filter_by_lexicon, frequency_order
+from tallymill.sources.lexicon import read_nouns
 from tallymill.sources.tables import read_spread, read_table, write_table
 from tallymill.sources.workspace import materialize, output_folder
 
@@ -87,6 +88,7 @@ def pdf_corpus_report(
     watermark: str = WATERMARK,
     n_words: int = 11,
     n_nouns: int = 3,
+    nouns_dir: str | None = None,
 ) -> DataFrame:
     """Report each author's most used words and nouns in their PDF books, with case and punctuation as printed.
 
@@ -97,7 +99,7 @@ def pdf_corpus_report(
     pages = balanced_join(materialize(read_table(spark, data_dir, "pdf_pages").distinct()), links, ["url"])
     words = drop_tokens(tokenize(F.col("page_text")), watermark)
     counts = materialize(count_words(pages, words, ["author"], weight="n_links"))
-    nouns = filter_by_lexicon(counts, build_lexicon(read_table(spark, data_dir, "synsets")))
+    nouns = filter_by_lexicon(counts, read_nouns(spark, data_dir, nouns_dir))
     report = _report(word=_ranked(counts, "word", n_words), noun=_ranked(nouns, "word", n_nouns))
     return report.withColumnRenamed("entry", "word")
 
@@ -111,6 +113,7 @@ def web_corpus_report(
     site_root: str = SITE_ROOT,
     n_words: int = 10,
     n_nouns: int = 3,
+    nouns_dir: str | None = None,
 ) -> DataFrame:
     """Report each author's word total and most used words and nouns in their web books.
 
@@ -119,7 +122,7 @@ def web_corpus_report(
     """
     pages = _index_pages(spark, data_dir, page_url, text_tag)
     counts = _linked_word_counts(spark, data_dir, extract_links(pages, ["online"], site_root))
-    nouns = filter_by_lexicon(counts, build_lexicon(read_table(spark, data_dir, "synsets")))
+    nouns = filter_by_lexicon(counts, read_nouns(spark, data_dir, nouns_dir))
     report = _report(
         total=_totals(pages, counts), word=_ranked(counts, "word", n_words), noun=_ranked(nouns, "word", n_nouns)
     )
@@ -136,6 +139,7 @@ def web_corpus_profile(
     n_links: int = 5,
     n_words: int = 10,
     n_nouns: int = 3,
+    nouns_dir: str | None = None,
 ) -> DataFrame:
     """Profile each author from the first ``n_links`` web books of every index page.
 
@@ -144,7 +148,7 @@ def web_corpus_profile(
     pages = _index_pages(spark, data_dir, page_url, text_tag)
     links = extract_links(pages, ["online"], site_root).where(F.col("link_no") <= n_links)
     counts = _linked_word_counts(spark, data_dir, links)
-    nouns = filter_by_lexicon(counts, build_lexicon(read_table(spark, data_dir, "synsets")))
+    nouns = filter_by_lexicon(counts, read_nouns(spark, data_dir, nouns_dir))
     letters = materialize(count_letters_of_words(counts, ["author"]))
     return _report(
         total=_totals(pages, counts),

@@ -1,15 +1,20 @@
 """CSV folders with a header line, quoted as in RFC 4180."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegralType, LongType, NumericType, StringType, StructField, StructType
 
+from tallymill.sources.filesystem import replacing
+
 # Spark's defaults escape quotes with a backslash and trim values on writing; both would alter the data.
 _FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv(rows: DataFrame, folder: str, *, replace: bool = False) -> None:
     """Write UTF-8 CSV files. An existing folder is an error unless ``replace`` is set."""
-    rows.write.mode("overwrite" if replace else "errorifexists").csv(folder, lineSep="\n", **_FORMAT)
+    with replacing(rows.sparkSession, folder) if replace else nullcontext(folder) as target:
+        rows.write.csv(target, mode="errorifexists", lineSep="\n", **_FORMAT)
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -1,6 +1,9 @@
-"""File metadata through Hadoop, so that every address Spark can read works here too."""
+"""File operations through Hadoop, so that every address Spark can read works here too."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +43,21 @@ def subfolders_with(spark: SparkSession, folder: str, marker: str) -> list[str]:
     # One string for all matches saves several calls into the JVM per match.
     matches = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(system.globStatus(pattern))
     return sorted(re.findall(f"/([^/]+)/{marker}", matches))
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new address to write to, whose content is at ``folder`` once the block ends.
+
+    Earlier output stays in place until the new one is complete. It is then kept in ``_replaced`` beside the folder, so
+    neither a failed rerun nor a mistaken path destroys data.
+    """
+    system, path = _locate(spark, folder)
+    if not system.exists(path):
+        yield folder
+        return
+    shelf = f"{system.makeQualified(path).getParent().toString()}/_replaced/{uuid.uuid4().hex}"
+    yield f"{shelf}/_incoming"
+    for source, target in ((folder, f"{shelf}/{path.getName()}"), (f"{shelf}/_incoming", folder)):
+        if not system.rename(_locate(spark, source)[1], _locate(spark, target)[1]):
+            raise OSError(f"Could not move {source} to {target}.")

@@ -1,10 +1,13 @@
 """The input tables, each a Parquet file or folder called ``<name>.parquet``, and plain Parquet output."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.session import size_setting
-from tallymill.sources.filesystem import is_folder, total_bytes
+from tallymill.sources.filesystem import is_folder, replacing, total_bytes
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -27,6 +30,9 @@ SCHEMAS = {
     "viewer_requests": "request_id bigint, person string, other_person string, requested_at timestamp_ntz",
 }
 
+# Less compressed text than this does not repay a task of its own.
+_BYTES_PER_TASK = 128 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema."""
@@ -34,43 +40,51 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table whose rows are costly to process, and spread it over all cores if it is too small to fill them.
+    """Scan a table whose rows are costly to process, and spread it over the cores if it is too small to fill them.
 
     A table with at least one full scan split per core is left as it is, so large inputs are never shuffled for this.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    split_bytes = size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    if total_bytes(spark, _table_path(data_dir, name)) >= cores * split_bytes:
-        return rows
-    return rows.repartition(cores, rows.columns[0])
+    return _spread(read_table(spark, data_dir, name), _table_path(data_dir, name))
+
 
+def read_arrivals(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, *, spread: bool = False
+) -> DataFrame:
+    """Stream the files of an input table as they arrive, at most ``files_per_batch`` in one micro-batch.
 
-def read_arrivals(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files of an input table as they arrive, at most ``files_per_batch`` in one micro-batch."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    ``spread`` has the effect of ``read_spread``.
+    """
+    # Files copied in with an old modification time would be ignored under the default age limit.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Files copied in with an old modification time would otherwise be ignored.
-    reader = reader.option("maxFileAge", "36500d")
     path = _table_path(data_dir, name)
     # The file source takes folders and patterns but no single file, so a file is named by a pattern.
-    return reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{name}}}.parquet")
+    rows = reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{name}}}.parquet")
+    return _spread(rows, path) if spread else rows
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as the Parquet table at ``folder``, in place of an earlier run's, and scan what was written."""
-    rows.write.mode("overwrite").parquet(folder)
+    with replacing(rows.sparkSession, folder) as target:
+        rows.write.parquet(target, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def write_with_quarantine(rows: DataFrame, folder: str, rejected: Column) -> tuple[DataFrame, DataFrame]:
     """Write each row to ``status=accepted`` or ``status=quarantined`` in one pass, and scan the two parts."""
     labelled = rows.withColumn("status", F.when(rejected, "quarantined").otherwise("accepted"))
-    labelled.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(folder)
-    stored = rows.sparkSession.read.schema(labelled.schema).parquet(folder)
+    stored = write_table(labelled, folder, ["status"])
     return stored.where("status = 'accepted'").drop("status"), stored.where("status = 'quarantined'").drop("status")
 
 
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    size, cores = total_bytes(spark, path), spark.sparkContext.defaultParallelism
+    if not _BYTES_PER_TASK < size < cores * size_setting(spark, "spark.sql.files.maxPartitionBytes"):
+        return rows
+    return rows.repartition(min(cores, math.ceil(size / _BYTES_PER_TASK)), rows.columns[0])
+
+
 def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

@@ -17,7 +17,7 @@ def stream_word_counts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep ``word_counts`` current: each word's occurrences, its books, and the day it first appeared."""
-    books = read_arrivals(spark, data_dir, "book_texts", files_per_batch)
+    books = read_arrivals(spark, data_dir, "book_texts", files_per_batch, spread=True)
     first_added = F.min("added_at").cast("date").alias("first_added")
     counts = count_words_and_books(books, clean_words(F.col("book_text")), first_added)
     return keep_current(counts, f"{output_folder(spark, out_dir)}/word_counts", ["word"])
@@ -27,7 +27,7 @@ def stream_author_language(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep ``author_languages`` current: each author's word total, letter signature and language guess."""
-    books = read_arrivals(spark, data_dir, "book_texts", files_per_batch).where("author IS NOT NULL")
+    books = read_arrivals(spark, data_dir, "book_texts", files_per_batch, spread=True).where("author IS NOT NULL")
     cleaned = books.select("author", normalize_text(F.col("book_text")).alias("text"))
     counted = cleaned.select(
         "author", F.size(split_words(F.col("text"))).alias("n_words"), letter_counts(F.col("text")).alias("letters")
@@ -44,7 +44,7 @@ def stream_book_page_counts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep ``page_counts`` current: per url and text tag the words of the newest download, whenever it arrived."""
-    downloads = read_arrivals(spark, data_dir, "book_pages", files_per_batch)
+    downloads = read_arrivals(spark, data_dir, "book_pages", files_per_batch, spread=True)
     n_words = F.size(split_words(clean_book_text(F.col("fragments")))).cast("bigint")
     counted = extract_elements(downloads, F.lit(list(TEXT_TAGS))).withColumn("n_words", n_words)
     newest = counted.groupBy("url", "tag").agg(

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from tallymill.plans import archives, feeds, sheets
 from tallymill.sources.csv_files import read_csv_typed, read_written_csv, write_csv
+from tallymill.sources.tables import write_table
 from tests.odd_tables import HEADER, ODD_ROWS
 from tests.support import assert_rows, table_rows
 
@@ -143,3 +144,14 @@ def test_pdf_pages_come_in_tree_order_and_bad_files_are_quarantined(spark, tmp_p
     pages = archives.pdf_text_extraction(spark, str(tmp_path), out_dir=f"{tmp_path}/out")
     assert_rows(pages.drop("url"), [(1, "The café\n(a) (b) \\ c"), (2, ""), (3, "Żżfi!")])
     assert spark.read.parquet(f"{tmp_path}/out/pages/status=quarantined").count() == 3
+
+
+def test_rerun_replaces_a_table_only_once_it_succeeds_and_deletes_nothing(spark, tmp_path):
+    folder = f"{tmp_path}/table"
+    write_table(spark.range(1), folder)
+    with pytest.raises(Exception, match="simulated crash"):
+        write_table(spark.range(2).where("raise_error('simulated crash') IS NULL"), folder)
+    assert spark.read.parquet(folder).count() == 1
+    assert write_table(spark.range(3), folder).count() == 3
+    (earlier,) = tmp_path.glob("_replaced/*/table")
+    assert spark.read.parquet(str(earlier)).count() == 1

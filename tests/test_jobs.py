@@ -3,7 +3,8 @@
 import pytest
 
 from tallymill.cli import jobs
-from tests.support import assert_matches_sql, job_sql
+from tests.odd_tables import ODD_ROWS
+from tests.support import add_rows, assert_matches_sql, job_sql
 
 
 @pytest.mark.parametrize("name", job_sql())
@@ -17,3 +18,10 @@ def test_job_agrees_with_its_sql(spark, data_dir, odd_dir, name):
 def test_job_runs_on_empty_tables(spark, empty_dir, name):
     totals = {"archive_word_sum": [(0, 0, 0, 0)], "approx_vocabulary_size": [("all", "", 0, 0)]}
     assert jobs()[name](spark, empty_dir).collect() == totals.get(name, [])
+
+
+def test_noun_jobs_can_use_the_stored_lexicon(spark, odd_dir, tmp_path):
+    jobs()["noun_lexicon"](spark, odd_dir, out_dir=str(tmp_path))
+    books_only = add_rows(tmp_path, "book_texts", ODD_ROWS["book_texts"])
+    result = jobs()["author_top_nouns"](spark, books_only, nouns_dir=f"{tmp_path}/nouns")
+    assert_matches_sql(result, job_sql()["author_top_nouns"], odd_dir)

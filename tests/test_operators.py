@@ -15,6 +15,7 @@ from tallymill.operators.vectors import nearest_points
 from tallymill.plans import library, states, titles
 from tallymill.plans.library_sql import WORDS
 from tallymill.plans.states_sql import MEASURE_VALUES, REPORTS
+from tallymill.sources.workspace import measure
 from tests.support import add_rows, assert_rows, plan_of, run_sql, settings
 
 
@@ -52,9 +53,9 @@ def test_key_that_is_hot_on_both_sides_is_spread_over_the_tasks(spark, without_b
         assert_rows(joined, left.join(right, "key").collect())
 
 
-def test_repeated_join_spreads_a_hot_key_and_releases_its_cache(spark):
+def test_repeated_join_spreads_a_hot_key_and_releases_its_cache(spark, without_broadcasts):
     rows, lookup = skewed(spark, 60_000, "a"), spark.range(60_000).selectExpr("id AS key", "-id AS b")
-    with settings(spark, {"spark.sql.shuffle.partitions": "32"}), repeated_join(rows, ["key"]) as join:
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}), repeated_join(measure(rows), ["key"]) as join:
         assert largest_task_share(join(lookup)) < 0.15
         assert_rows(join(lookup), rows.join(lookup, "key").collect())
     assert "InMemory" not in plan_of(join(lookup))
