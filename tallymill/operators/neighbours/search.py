@@ -26,8 +26,8 @@ from tallymill.operators.ranking import top_per_group
 from tallymill.operators.ratings import co_ratings, pair_distances, ratings_of_titles
 from tallymill.sources.workspace import Measured, materialize, measure
 
-# With fewer seekers than this per rating, it pays to discard the titles that none of them rated.
-_FEW_SEEKERS = 0.001
+# With fewer persons than this per rating on one side, it pays to discard the titles that none of them rated.
+_FEW_PERSONS = 0.001
 
 
 def nearest_neighbours(
@@ -48,12 +48,13 @@ def nearest_neighbours(
     that share of the seekers needs it; these may then get worse neighbours than their true ones.
     """
     titles = count_titles(grades, limits)
-    if seekers is not None:
-        chosen = measure(seekers.select("person").distinct())
-        seekers = chosen.rows
-        if chosen.n_rows < _FEW_SEEKERS * titles.totals["n_ratings"]:
-            grades = materialize(ratings_of_titles(grades, lookup_join(grades, chosen, ["person"], "left_semi")))
-    roles = {"seeks": seekers, "offers": None if among is None else among.select("person").distinct()}
+    roles = {"seeks": seekers, "offers": among}
+    for role, persons in roles.items():
+        if persons is not None:
+            chosen = measure(persons.select("person").distinct())
+            roles[role] = chosen.rows
+            if chosen.n_rows < _FEW_PERSONS * titles.totals["n_ratings"]:
+                grades = materialize(ratings_of_titles(grades, lookup_join(grades, chosen, ["person"], "left_semi")))
     return _Search(grades, titles, roles, k, min_common, limits).run(unproven_share)
 
 

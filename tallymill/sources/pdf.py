@@ -2,7 +2,7 @@
 
 This covers files whose objects stand in the clear, whose page contents are raw or Flate-compressed, and whose fonts
 use Windows-1252 or carry a ToUnicode map. Any other file, such as an encrypted one or one with object streams, is
-reported with an error instead of being guessed at.
+reported with an error instead of being guessed at. Text in images, forms and annotations is not read.
 """
 
 import codecs
@@ -62,6 +62,8 @@ def _entry(objects: _Objects, body: str, key: str) -> str:
 
 def _stream(objects: _Objects, number: str) -> str:
     body, data = objects[number]
+    if body.lstrip().startswith("["):
+        return "\n".join(_stream(objects, part) for part in _LINK.findall(body))
     filters = re.findall(r"/(\w+)Decode\b", body)
     if filters not in ([], ["Flate"]):
         raise ValueError(f"unsupported filters {filters}")
@@ -80,6 +82,8 @@ def _page_texts(objects: _Objects, node: str, resources: str) -> Iterator[str]:
 
 def _character_map(objects: _Objects, font: str) -> dict[bytes, str]:
     source = "".join(_stream(objects, number) for number in _links(font, "ToUnicode"))
+    if not source and ("/Type0" in font or "/Differences" in _entry(objects, font, "Encoding")):
+        raise ValueError("a font has an encoding of its own but no ToUnicode map")
     singles = re.findall(r"<(\w+)>\s*<(\w+)>", "".join(re.findall(r"(?s)beginbfchar(.*?)endbfchar", source)))
     ranges = "".join(re.findall(r"(?s)beginbfrange(.*?)endbfrange", source))
     for first, last, start, listed in re.findall(r"<(\w{2,4})>\s*<(\w{2,4})>\s*(?:<(\w+)>|\[([^\]]*)\])", ranges):

@@ -138,12 +138,13 @@ def test_pdf_pages_come_in_tree_order_and_bad_files_are_quarantined(spark, tmp_p
     ]
     book = b"%PDF-1.4\n" + b"".join(b"%d 0 obj\n%b\nendobj\n" % entry for entry in enumerate(objects, 1))
     files = {"book": book, "cut": book[:300], "locked": book + b"trailer<</Encrypt 13 0 R>>", "empty": b""}
+    files["unmapped"] = book.replace(b"/ToUnicode 11 0 R", b"/Subtype/Type0")
     (tmp_path / "pdf_books").mkdir()
     for name, content in files.items():
         (tmp_path / "pdf_books" / f"{name}.pdf").write_bytes(content)
     pages = archives.pdf_text_extraction(spark, str(tmp_path), out_dir=f"{tmp_path}/out")
     assert_rows(pages.drop("url"), [(1, "The café\n(a) (b) \\ c"), (2, ""), (3, "Żżfi!")])
-    assert spark.read.parquet(f"{tmp_path}/out/pages/status=quarantined").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/out/pages/status=quarantined").count() == 4
 
 
 def test_rerun_replaces_a_table_only_once_it_succeeds_and_deletes_nothing(spark, tmp_path):

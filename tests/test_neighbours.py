@@ -82,6 +82,13 @@ def test_seekers_and_pool_can_be_limited(spark, limits):
     assert_rows(found, brute_force(rated, 2, seekers=seekers, among=among))
 
 
+@pytest.mark.parametrize("role", ["seekers", "among"])
+def test_search_for_or_among_a_single_person(spark, role):
+    rated = random_grades(seed=6, n_persons=400)
+    found = nearest_neighbours(as_table(spark, rated), 2, **{role: names(spark, ["twin7"])})
+    assert_rows(found, brute_force(rated, 2, **{role: ["twin7"]}))
+
+
 def test_extreme_grades_do_not_overflow(spark):
     rated = random_grades(seed=2, n_persons=40, grades=(-(2**31), 2**31 - 1, 2**31 - 2))
     assert_rows(nearest_neighbours(as_table(spark, rated), 30, 2, limits=CROWDED), brute_force(rated, 30, 2))
@@ -98,10 +105,11 @@ def test_unproven_results_stay_within_their_share(spark):
 
 def test_incremental_refresh_equals_a_full_search(spark):
     rated = random_grades(seed=4)
+    rated["unmatched so far"] = {"rarity": 3}
     stored = nearest_neighbours(as_table(spark, rated))
     changed = ["newcomer", "twin0", *sorted(rated)[::30]]
     for person in changed:
-        rated[person] |= {"hit0": 4, "hit1": 9}
+        rated[person] |= {"hit0": 4, "hit1": 9, "rarity": 2}
     refreshed = refresh_matches(stored, as_table(spark, rated), names(spark, changed), full_above=1.0)
     assert_rows(refreshed, [(person, *rest) for person, _, *rest in brute_force(rated)])
 
