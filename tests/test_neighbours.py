@@ -33,6 +33,12 @@ def random_grades(seed, n_persons=150, grades=(1, 2, 3, 4)):
     return rated
 
 
+def separate_world(seed):
+    """Random grades with names and titles of their own, so that one search can try many such worlds."""
+    rated = random_grades(seed, n_persons=(20, 150, 250)[seed % 3], grades=range(2 + seed % 7))
+    return {f"{name}/{seed}": {f"{title}/{seed}": rated[name][title] for title in rated[name]} for name in rated}
+
+
 def as_table(spark, rated):
     rows = [(person, title, grade) for person, titles in rated.items() for title, grade in titles.items()]
     return materialize(spark.createDataFrame(rows, "person string, title string, grade int"))
@@ -62,9 +68,10 @@ def brute_force(rated, k=1, min_common=1, seekers=None, among=None):
     ids=["lists", "cells", "few crowds", "small tiles"],
 )
 def test_every_route_is_exact(spark, limits, k, min_common):
-    rated = random_grades(seed=k + limits.crowd)
-    found = nearest_neighbours(as_table(spark, rated), k, min_common, limits=limits)
-    assert_rows(found, brute_force(rated, k, min_common))
+    worlds = [separate_world(seed) for seed in range(k * limits.crowd, k * limits.crowd + 20)]
+    everything = {person: titles for rated in worlds for person, titles in rated.items()}
+    found = nearest_neighbours(as_table(spark, everything), k, min_common, limits=limits)
+    assert_rows(found, [row for rated in worlds for row in brute_force(rated, k, min_common)])
 
 
 def test_search_is_exact_without_broadcasts(spark, without_broadcasts):
