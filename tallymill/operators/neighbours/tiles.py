@@ -54,7 +54,8 @@ class _Tile:
         lengths = pc.list_value_length(lists["ids"]).to_numpy()
         list_keys, is_own = lists["key"].to_numpy(), lists["own"].to_numpy()
         self.ids, self.grades, self.offers = flat["ids"], flat["grades"], flat["offers"]
-        self.profile_starts, self.profile_grades = _starts(flat["profile_sizes"]), flat["profile_grades"]
+        self.profile_sizes, self.profile_grades = flat["profile_sizes"], flat["profile_grades"]
+        self.profile_starts = _starts(self.profile_sizes)
 
         reads_own = flat["seeks"] & is_own.repeat(lengths) & (self.ids % n_tiles == lists["tile"][0].as_py())
         sources = {"id": self.ids, "probed": list_keys.repeat(lengths), "grade": self.grades}
@@ -62,7 +63,7 @@ class _Tile:
         order = seekers.argsort()
         self.seekers, self.keys = seekers[order], keys[order]
         self.firsts = _starts(lengths)[list_keys.searchsorted(self.keys, "left")]
-        self.ends = _starts(lengths)[list_keys.searchsorted(self.keys, "right")]
+        self.lengths = _starts(lengths)[list_keys.searchsorted(self.keys, "right")] - self.firsts
 
         # Python integers take over where a sum of squares could overflow 64 bits.
         spread = int(np.ptp(np.concatenate([grades, self.grades, self.profile_grades], dtype=np.int64)))
@@ -80,34 +81,39 @@ class _Tile:
         borders = [*_run_starts(self.seekers).tolist(), len(self.seekers)]
         for low, high in zip(borders, borders[1:]):
             met, n_common, distance = self._distances(low, high)
-            others = self.ids[met]
-            best = ((n_common >= min_common) & self.offers[met] & (others != self.seekers[low])).nonzero()[0]
+            best = ((n_common >= min_common) & self.offers[met]).nonzero()[0]
             if len(best) > k:
-                best = best[distance[best] <= np.partition(distance[best], k - 1)[k - 1]]
+                # One more than k, as the seeker may be among them.
+                distances = distance[best]
+                best = best[distances <= np.partition(distances, k)[k]]
+            best = best[self.ids[met[best]] != self.seekers[low]]
             best = best[(-n_common[best]).argsort(kind="stable")]
             best = best[distance[best].argsort(kind="stable")[:k]]
-            found.append((self.seekers[low].repeat(len(best)), others[best], n_common[best], distance[best]))
+            found.append((self.seekers[low].repeat(len(best)), self.ids[met[best]], n_common[best], distance[best]))
         columns = [np.concatenate(parts).tolist() for parts in zip(*found)]
         return pa.table(columns, schema=_FOUND) if found else _FOUND.empty_table()
 
     def _distances(self, low: int, high: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For one seeker's probes: an entry of each person met, by ascending id, the common titles and the distance."""
-        entry, probe = _expand(self.firsts[low:high], self.ends[low:high])
-        order = self.ids[entry].argsort()
-        entry, probe = entry[order], probe[order] + low
-        persons = _run_starts(self.ids[entry])
-        is_graded = self.keys[probe] >= 0
-        n_common = np.add.reduceat(is_graded, persons, dtype=np.int64)
-        distance = np.add.reduceat(((self.own_grades[probe] - self.grades[entry]) * is_graded) ** 2, persons)
-        met = entry[persons]
+        lengths = self.lengths[low:high]
+        entries = _positions(self.firsts[low:high], lengths)
+        is_graded = (self.keys[low:high] >= 0).repeat(lengths)
+        differences = (self.own_grades[low:high].repeat(lengths) - self.grades[entries]) * is_graded
+        ids = self.ids[entries]
+        order = ids.argsort()
+        persons = _run_starts(ids[order])
+        n_common = np.add.reduceat(is_graded[order], persons, dtype=np.int64)
+        distance = np.add.reduceat(differences[order] ** 2, persons)
+        met = entries[order[persons]]
         if len(self.profile_slots) and self.probe_slots[low:high].max() >= 0:
             self.latest_probe[self.probe_slots[low:high]] = np.arange(low, high)
-            rating, person = _expand(self.profile_starts[met], self.profile_starts[met + 1])
-            probe = self.latest_probe[self.profile_slots[rating]]
-            shared = (probe >= low).nonzero()[0]
-            differences = self.own_grades[probe[shared]] - self.profile_grades[rating[shared]]
-            np.add.at(n_common, person[shared], 1)
-            np.add.at(distance, person[shared], differences**2)
+            sizes = self.profile_sizes[met]
+            ratings = _positions(self.profile_starts[met], sizes)
+            probes = self.latest_probe[self.profile_slots[ratings]]
+            shared = (probes >= low).nonzero()[0]
+            owners = np.arange(len(met)).repeat(sizes)[shared]
+            np.add.at(n_common, owners, 1)
+            np.add.at(distance, owners, (self.own_grades[probes[shared]] - self.profile_grades[ratings[shared]]) ** 2)
         return met, n_common, distance
 
 
@@ -122,8 +128,7 @@ def _run_starts(ordered: np.ndarray) -> np.ndarray:
     return is_start.nonzero()[0]
 
 
-def _expand(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All positions of the ranges ``[start, end)``, and for each the number of its range."""
-    lengths = ends - starts
-    owners = np.arange(len(lengths)).repeat(lengths)
-    return np.arange(len(owners)) + (ends - lengths.cumsum())[owners], owners
+def _positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the given stretches, one stretch after the other."""
+    shifts = (starts + lengths - lengths.cumsum()).repeat(lengths)
+    return shifts + np.arange(len(shifts))

@@ -38,23 +38,25 @@ def weighted_recommendations(
 
     long_grades = materialize(lookup_join(grades, long, ["person"], "left_semi"))
     panels = _Panels(voters, long, long_grades, shortlist)
-    best = materialize(_best(panels.add_votes(_tally(_by_person(ballots.unionByName(panels.shortlists())))), k))
+    tallies = _tally(_by_person(ballots.unionByName(panels.shortlists())))
+    tallies = tallies.join(panels.seated.rows.hint("shuffle_hash"), "person", "left")
+    best = materialize(_best(panels.add_votes(tallies), k))
 
     # Persons with a long history of their own are served again too, as no ballot struck out what they have seen.
     again = measure(panels.unproven(best.where(F.col("rank") == k)).union(long.rows).distinct())
     ballots = lookup_join(ballots, again, ["person"], "left_semi").unionByName(panels.all_titles(again))
-    tallies = panels.add_votes(unseen_titles(_tally(ballots), long_grades))
-    return lookup_join(best, again, ["person"], "left_anti").union(_best(tallies, k))
+    tallies = lookup_join(unseen_titles(_tally(ballots), long_grades), panels.seated, ["person"], "left", costly=True)
+    return lookup_join(best, again, ["person"], "left_anti").union(_best(panels.add_votes(tallies), k))
 
 
 class _Panels:
-    """Each person's long-history neighbours, and each distinct such panel's grades per title."""
+    """Each person's ``panel`` and its members' weights in ``seated``, and each distinct panel's grades per title."""
 
     def __init__(self, voters: DataFrame, long: Measured, long_grades: DataFrame, shortlist: int):
         seated = lookup_join(voters, long.select("person AS other_person"), ["other_person"], "left_semi")
         seated = seated.groupBy("person").agg(F.expr("sort_array(collect_list(struct(other_person, weight))) AS seats"))
-        self._seated = measure(seated.selectExpr("person", "seats.other_person AS panel", "seats.weight AS seats"))
-        members = self._seated.rows.select("panel").distinct().selectExpr("*", "posexplode(panel) AS (seat, person)")
+        self.seated = measure(seated.selectExpr("person", "seats.other_person AS panel", "seats.weight AS seats"))
+        members = self.seated.rows.select("panel").distinct().selectExpr("*", "posexplode(panel) AS (seat, person)")
         titles = balanced_join(members, long_grades, ["person"]).groupBy("panel", "title")
         self._titles = measure(titles.agg(F.expr("sort_array(collect_list(struct(grade, seat))) AS given")))
 
@@ -68,16 +70,15 @@ class _Panels:
         """Ballots that offer each person the shortlist of their panel."""
         titles = lookup_join(self._titles.rows, self._bars, ["panel"], "left")
         hopeful = titles.where(f"bar IS NULL OR {_place('array_max(given.grade)', 'size(given)')} <= bar")
-        return _offers(self._seated.rows, hopeful)
+        return _offers(self.seated.rows, hopeful)
 
     def all_titles(self, persons: Measured) -> DataFrame:
         """Ballots that offer the persons every title of their panel."""
-        return _offers(lookup_join(self._seated.rows, persons, ["person"], "left_semi"), self._titles.rows)
+        return _offers(lookup_join(self.seated.rows, persons, ["person"], "left_semi"), self._titles.rows)
 
     def add_votes(self, tallies: DataFrame) -> DataFrame:
-        """Add the panels' grades to the tallies."""
-        seated = lookup_join(tallies, self._seated, ["person"], "left", costly=True)
-        return lookup_join(seated, self._titles, ["panel", "title"], "left", costly=True).selectExpr(
+        """Add the panels' grades to tallies that have been joined with ``seated``."""
+        return lookup_join(tallies, self._titles, ["panel", "title"], "left", costly=True).selectExpr(
             "person",
             "title",
             "coalesce(aggregate(given, points, (sum, vote) -> sum + seats[vote.seat] * vote.grade), points) AS points",
@@ -87,7 +88,7 @@ class _Panels:
 
     def unproven(self, last_places: DataFrame) -> DataFrame:
         """The persons whose last place is open or could go to a title off the shortlist."""
-        compared = lookup_join(self._seated.rows, self._bars, ["panel"]).join(last_places, "person", "left")
+        compared = lookup_join(self.seated.rows, self._bars, ["panel"]).join(last_places, "person", "left")
         below_bar = f"title IS NULL OR {_place('round(predicted_grade, 6)', 'int(n_neighbours)')} > bar"
         return compared.where(below_bar).select("person")
 

@@ -61,6 +61,11 @@ def test_repeated_join_spreads_a_hot_key_and_releases_its_cache(spark, without_b
     assert "InMemory" not in plan_of(join(lookup))
 
 
+def test_measure_counts_kept_rows_and_totals_all(spark):
+    measured = measure(spark.range(10), keep=F.col("id") > 6, total=F.sum("id"))
+    assert (measured.rows.count(), measured.n_rows, measured.n_bytes, measured.totals) == (3, 3, 24, {"total": 45})
+
+
 def test_top_k_is_cut_before_the_shuffle(spark):
     assert "Partial" in plan_of(top_per_group(skewed(spark, 100, "a"), ["key"], ["a"], 3))
 
