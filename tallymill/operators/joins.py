@@ -22,6 +22,9 @@ _KEY_SAMPLE = 0.02
 # Spark's broadcast threshold is meant for the size of compressed files, which is a fraction of that in memory.
 _COMPRESSION = 4
 
+# However many rows of a table this short match one row, a task can bear them.
+_TINY_ROWS = 5000
+
 _BUNDLE_ROWS = 1024
 _PARTS = ("_left_part", "_right_part")
 
@@ -43,12 +46,20 @@ def lookup_join(
     return _grid_join(rows, lookup.rows.hint("merge"), on, how, _frequent_keys(rows, on))
 
 
-def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def balanced_join(
+    left: DataFrame, right: DataFrame | Measured, on: Sequence[str], *, costly: bool = False
+) -> DataFrame:
     """Inner join of many rows to many, in which no key loads a task with more than its share of input and output.
 
     The rows of a hot key are laid out on a grid: each left row picks a grid row, each right row a grid column, and
-    every cell is a join key of its own. Both inputs are read twice, so materialize those that are costly to compute.
+    every cell is a join key of its own. Finding hot keys takes an extra pass over both sides, so a ``costly`` left side
+    is materialized first. None of this is needed for a right side that was measured as tiny: it is broadcast.
     """
+    if isinstance(right, Measured):
+        if right.n_rows <= _TINY_ROWS and _is_small(right):
+            return left.join(F.broadcast(right.rows), list(on))
+        right = right.rows
+    left = materialize(left) if costly else left
     sides = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
     counts = sides.groupBy(*on).agg(
         F.expr("double(count_if(_is_left)) AS _left"), F.expr("double(count_if(NOT _is_left)) AS _right")

@@ -88,7 +88,7 @@ class _Search:
             return self._named(self._first_pass(reading, lists))
         lists = materialize(lists)
         index = CellIndex(self._persons.rows, self._k, self._min_common, self._k + self._limits.spare_heads)
-        found = self._first_pass(reading + index.first_reading(), lists)
+        found = materialize(self._first_pass(reading + index.first_reading(), lists))
         doubts = materialize(index.doubts(found))
         doubters = self._persons.rows.where(self._fits_tile).join(doubts.select("id").distinct(), "id")
         doubters = measure(doubters.select("id", "person"))
@@ -127,14 +127,14 @@ class _Search:
         if self._totals["longest"] > self._limits.history:
             long = self._persons.rows.where(f"seeks AND NOT ({self._fits_tile})")
             candidates = candidates.unionByName(self._by_join(long))
-        return materialize(closest(candidates, self._k, "id", "other_id"))
+        return closest(candidates, self._k, "id", "other_id")
 
     def _second_pass(self, found: DataFrame, doubters: Measured, reading: Reading, lists: DataFrame) -> DataFrame:
         """Improve on what was found for the doubters, who this time probe the lists of their ordinary titles."""
         rated = lookup_join(self._ordinary_grades, doubters, ["person"]).join(lists.select("title", "key"), "title")
         reading = Reading(lookup_join(reading.probes, doubters.select("id"), ["id"], "left_semi"), reading.lists)
         more = self._score(reading + Reading(rated.select("key", "id", "grade"), lists.drop("title")))
-        return materialize(closest(found.drop("rank").unionByName(more).distinct(), self._k, "id", "other_id"))
+        return closest(found.drop("rank").unionByName(more).distinct(), self._k, "id", "other_id")
 
     def _score(self, reading: Reading, own_lists: DataFrame | None = None, own_work: float = 0) -> DataFrame:
         """Candidates from tiles, and from a join for any seeker whose probes would fill more than half a tile."""
@@ -154,7 +154,7 @@ class _Search:
     def _by_join(self, seekers: DataFrame) -> DataFrame:
         """The nearest of a few seekers, from their distances to everyone with whom they share a title."""
         own = lookup_join(self._grades, seekers.select("person"), ["person"], "left_semi")
-        distances = pair_distances(co_ratings(materialize(own), self._grades))
+        distances = pair_distances(co_ratings(own, self._grades))
         distances = distances.where(F.col("n_common") >= self._min_common)
         others = self._persons.select("person AS other_person", "id AS other_id", "offers")
         best = closest(lookup_join(distances, others, ["other_person"], costly=True).where("offers"), self._k)
@@ -163,9 +163,11 @@ class _Search:
     def _named(self, found: DataFrame) -> DataFrame:
         """Give surplus twins the result of their stand-in, and turn ids back into names."""
         if self._twins is not None:
+            found = materialize(found)
             served = found.withColumnRenamed("id", "stand_in")
             served = served.join(self._twins.select("stand_in").distinct(), "stand_in")
             found = found.unionByName(lookup_join(self._twins, served, ["stand_in"]).drop("stand_in"))
-        named = lookup_join(found, self._everyone.select("id AS other_id", "person AS other_person"), ["other_id"])
+        others = self._everyone.select("id AS other_id", "person AS other_person")
+        named = lookup_join(found, others, ["other_id"], costly=True)
         named = lookup_join(named, self._everyone.select("id", "person"), ["id"], costly=True)
         return named.select("person", "rank", "other_person", "n_common", "distance")

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallymill.operators.joins import balanced_join
 from tallymill.operators.neighbours.lists import PACKED, Reading
 from tallymill.session import shuffle_partitions
-from tallymill.sources.workspace import materialize
+from tallymill.sources.workspace import measure
 
 _FOUND = pa.schema({"id": pa.int64(), "other_id": pa.int64(), "n_common": pa.int64(), "distance": pa.decimal128(31)})
 
@@ -32,7 +32,7 @@ def score_tiles(reading: Reading, own_lists: DataFrame | None, k: int, min_commo
         tiles = f"array_compact(array_distinct(zip_with(ids, seeks, (id, seeks) -> if(seeks, {tile}, NULL))))"
         deliveries.append(own_lists.selectExpr(f"explode({tiles}) AS tile", "true AS own", "key", *PACKED))
     if reading.lists is not None:
-        needs = materialize(probes.selectExpr("probed AS key", "probe_tile AS tile").distinct())
+        needs = measure(probes.selectExpr("probed AS key", "probe_tile AS tile").distinct())
         needed = balanced_join(reading.lists, needs, ["key"])
         deliveries.append(needed.selectExpr("tile", "false AS own", "key", *PACKED))
     lists = reduce(DataFrame.union, deliveries)

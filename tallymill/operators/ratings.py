@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import squared_difference
 from tallymill.functions.times import is_before
 from tallymill.operators.joins import balanced_join, lookup_join
-from tallymill.sources.workspace import materialize, measure
+from tallymill.sources.workspace import measure
 
 PAIR = ["person", "other_person"]
 
@@ -47,9 +47,9 @@ def other_persons(grades: DataFrame, person: str | None) -> DataFrame:
 
 
 def co_ratings(grades: DataFrame, other_grades: DataFrame) -> DataFrame:
-    """Each grade beside the ``other_grade`` of every ``other_person`` who rated the title. Meant for a few persons."""
+    """A few persons' grades, each beside the ``other_grade`` of every ``other_person`` who rated the title."""
     others = other_grades.selectExpr("person AS other_person", "title", "grade AS other_grade")
-    return balanced_join(grades.select("person", "title", "grade"), others, ["title"]).where("person != other_person")
+    return balanced_join(others, measure(grades), ["title"]).where("person != other_person")
 
 
 def common_titles(pairs: DataFrame, grades: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def common_titles(pairs: DataFrame, grades: DataFrame) -> DataFrame:
     )
     shorter = grades.selectExpr("person AS shorter", "title", "grade AS shorter_grade")
     longer = grades.selectExpr("person AS longer", "title", "grade AS longer_grade")
-    shared = balanced_join(materialize(oriented), shorter, ["shorter"]).join(longer, ["longer", "title"])
+    shared = balanced_join(shorter, measure(oriented), ["shorter"]).join(longer, ["longer", "title"])
     return shared.selectExpr(
         "if(swapped, longer, shorter) AS person",
         "if(swapped, shorter, longer) AS other_person",
@@ -80,7 +80,7 @@ def common_titles(pairs: DataFrame, grades: DataFrame) -> DataFrame:
 
 def unshared_titles(pairs: DataFrame, grades: DataFrame) -> DataFrame:
     """Each row of ``pairs`` with every ``title`` and ``grade`` that ``person`` has and ``other_person`` lacks."""
-    listed = balanced_join(pairs, grades.select("person", "title", "grade"), ["person"])
+    listed = balanced_join(grades.select("person", "title", "grade"), measure(pairs), ["person"])
     return listed.join(grades.selectExpr("person AS other_person", "title"), ["other_person", "title"], "left_anti")
 
 

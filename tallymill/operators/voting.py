@@ -57,7 +57,7 @@ class _Panels:
         seated = seated.groupBy("person").agg(F.expr("sort_array(collect_list(struct(other_person, weight))) AS seats"))
         self.seated = measure(seated.selectExpr("person", "seats.other_person AS panel", "seats.weight AS seats"))
         members = self.seated.rows.select("panel").distinct().selectExpr("*", "posexplode(panel) AS (seat, person)")
-        titles = balanced_join(members, long_grades, ["person"]).groupBy("panel", "title")
+        titles = balanced_join(long_grades, measure(members), ["person"]).groupBy("panel", "title")
         self._titles = measure(titles.agg(F.expr("sort_array(collect_list(struct(grade, seat))) AS given")))
 
         # Whatever the weights, a title's mean lies between its lowest and highest grade. A panel's bar is the place
@@ -99,7 +99,7 @@ def _place(grade: str, n_neighbours: str) -> str:
 
 
 def _offers(persons: DataFrame, titles: DataFrame) -> DataFrame:
-    offers = balanced_join(persons.select("person", "panel"), titles.select("panel", "title"), ["panel"])
+    offers = balanced_join(persons.select("person", "panel"), measure(titles.select("panel", "title")), ["panel"])
     return offers.selectExpr("person", "0D AS weight", "array(struct(title, int(NULL) AS grade)) AS votes")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.markup import anchors, element_texts, is_text
 from tallymill.functions.text import normalize_text
+from tallymill.operators.joins import lookup_join
 
 # The default address to which the links of an index page are appended.
 SITE_ROOT = "https://books.example/"
@@ -42,14 +43,19 @@ def clean_book_text(fragments: Column) -> Column:
     return F.array_join(F.transform(F.filter(fragments, is_text), lambda fragment: normalize_text(fragment)), "")
 
 
-def linked_book_texts(links: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The ``fetch_id`` and ``clean_text`` of the newest download of each linked ``book_url`` and ``text_tag``.
+def follow_links(links: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Each distinct linked ``book_url`` and ``text_tag`` with the ``fetch_id`` of its newest download.
 
-    The downloads to read are chosen on ids alone, and each is parsed once however many links lead to it.
+    This works on ids alone, so that later each page is moved and parsed once, however many links lead to it.
     """
     newest = downloads.groupBy(F.col("url").alias("book_url")).agg(F.max("fetch_id").alias("fetch_id"))
-    wanted = links.select("book_url", "text_tag").distinct().join(newest, "book_url")
-    books = extract_elements(downloads.select("fetch_id", "html").join(wanted, "fetch_id"), F.array("text_tag"))
+    return links.select("book_url", "text_tag").distinct().join(newest, "book_url")
+
+
+def downloaded_texts(wanted: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Add the ``clean_text`` to the rows of ``follow_links``."""
+    pages = lookup_join(downloads.select("fetch_id", "html"), wanted, ["fetch_id"])
+    books = extract_elements(pages, F.array("text_tag"))
     return books.select("book_url", "text_tag", "fetch_id", clean_book_text(F.col("fragments")).alias("clean_text"))
 
 

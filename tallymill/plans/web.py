@@ -15,14 +15,15 @@ from tallymill.operators.web import (
     SITE_ROOT,
     TEXT_TAGS,
     assemble_text,
+    downloaded_texts,
     extract_elements,
     extract_links,
-    linked_book_texts,
+    follow_links,
 )
 from tallymill.operators.words import category_counts, count_words, filter_by_lexicon, frequency_order
 from tallymill.sources.lexicon import read_nouns
 from tallymill.sources.tables import read_spread, read_table, write_table
-from tallymill.sources.workspace import materialize, output_folder
+from tallymill.sources.workspace import materialize, measure, output_folder
 
 # The text that the site stamps on every page of a PDF book.
 WATERMARK = "www.books.example"
@@ -68,8 +69,7 @@ def web_book_texts(
     """Write ``corpus``: the normalized text of each downloaded web book, once per index page that links it."""
     links = extract_links(read_spread(spark, data_dir, "author_pages"), ["online"], site_root)
     links = materialize(links.select("page_url", "author", "book_url", "text_tag").distinct())
-    books = linked_book_texts(links, read_spread(spark, data_dir, "book_pages"))
-    corpus = lookup_join(links, books, ["book_url", "text_tag"])
+    corpus = lookup_join(links, _linked_books(spark, data_dir, links), ["book_url", "text_tag"])
     corpus = corpus.select("page_url", "book_url", "author", "fetch_id", "clean_text")
     return write_table(corpus, f"{output_folder(spark, out_dir)}/corpus")
 
@@ -95,13 +95,12 @@ def pdf_corpus_report(
     ``page_url`` limits the report to one index page. A book counts once per link to it.
     """
     links = extract_links(_index_pages(spark, data_dir, page_url), ["pdf"], site_root)
-    links = materialize(links.groupBy("author", F.col("book_url").alias("url")).agg(F.count("*").alias("n_links")))
-    pages = balanced_join(materialize(read_table(spark, data_dir, "pdf_pages").distinct()), links, ["url"])
+    links = measure(links.groupBy("author", F.col("book_url").alias("url")).agg(F.count("*").alias("n_links")))
+    pages = balanced_join(read_spread(spark, data_dir, "pdf_pages", distinct=True), links, ["url"], costly=True)
     words = drop_tokens(tokenize(F.col("page_text")), watermark)
     counts = materialize(count_words(pages, words, ["author"], weight="n_links"))
     nouns = filter_by_lexicon(counts, read_nouns(spark, data_dir, nouns_dir))
-    report = _report(word=_ranked(counts, "word", n_words), noun=_ranked(nouns, "word", n_nouns))
-    return report.withColumnRenamed("entry", "word")
+    return _report(word=(counts, n_words), noun=(nouns, n_nouns)).withColumnRenamed("entry", "word")
 
 
 def web_corpus_report(
@@ -123,9 +122,7 @@ def web_corpus_report(
     pages = _index_pages(spark, data_dir, page_url, text_tag)
     counts = _linked_word_counts(spark, data_dir, extract_links(pages, ["online"], site_root))
     nouns = filter_by_lexicon(counts, read_nouns(spark, data_dir, nouns_dir))
-    report = _report(
-        total=_totals(pages, counts), word=_ranked(counts, "word", n_words), noun=_ranked(nouns, "word", n_nouns)
-    )
+    report = _report(total=(_totals(pages, counts), 1), word=(counts, n_words), noun=(nouns, n_nouns))
     return report.withColumnRenamed("entry", "word")
 
 
@@ -151,12 +148,12 @@ def web_corpus_profile(
     nouns = filter_by_lexicon(counts, read_nouns(spark, data_dir, nouns_dir))
     letters = materialize(count_letters_of_words(counts, ["author"]))
     return _report(
-        total=_totals(pages, counts),
-        word=_ranked(counts, "word", n_words),
-        noun=_ranked(nouns, "word", n_nouns),
-        category=_ranked(category_counts(counts, ["author"]), "category", len(LENGTH_CLASSES) + 1),
-        letter=_ranked(letters, "letter", len(ALPHABET)),
-        language=_languages(pages, letters),
+        total=(_totals(pages, counts), 1),
+        word=(counts, n_words),
+        noun=(nouns, n_nouns),
+        category=(category_counts(counts, ["author"]), len(LENGTH_CLASSES) + 1),
+        letter=(letters, len(ALPHABET)),
+        language=(_languages(pages, letters), 1),
     )
 
 
@@ -167,30 +164,36 @@ def _index_pages(spark: SparkSession, data_dir: str, page_url: str | None, text_
     return pages if text_tag is None else pages.withColumn("text_tag", F.lit(text_tag))
 
 
-def _linked_word_counts(spark: SparkSession, data_dir: str, links: DataFrame) -> DataFrame:
-    links = materialize(links.groupBy("author", "book_url", "text_tag").agg(F.count("*").alias("n_links")))
-    books = materialize(linked_book_texts(links, read_spread(spark, data_dir, "book_pages")))
-    read = balanced_join(books, links, ["book_url", "text_tag"])
-    return materialize(count_words(read, split_words(F.col("clean_text")), ["author"], weight="n_links"))
+def _linked_books(spark: SparkSession, data_dir: str, links: DataFrame) -> DataFrame:
+    wanted = follow_links(links, read_table(spark, data_dir, "book_pages"))
+    return downloaded_texts(wanted, read_spread(spark, data_dir, "book_pages"))
 
 
-def _ranked(counts: DataFrame, entry: str, k: int) -> DataFrame:
-    return top_per_group(counts, ["author"], frequency_order(entry), k).withColumnRenamed(entry, "entry")
+def _linked_word_counts(spark: SparkSession, data_dir: str, links: DataFrame) -> DataFrame:
+    links = measure(links.groupBy("author", "book_url", "text_tag").agg(F.count("*").alias("n_links")))
+    read = balanced_join(_linked_books(spark, data_dir, links.rows), links, ["book_url", "text_tag"], costly=True)
+    return materialize(count_words(read, split_words(F.col("clean_text")), ["author"], weight="n_links"))
 
 
 def _totals(pages: DataFrame, counts: DataFrame) -> DataFrame:
     everyone = counts.select("author", "n").union(pages.selectExpr("author", "0L"))
     totals = everyone.groupBy("author").agg(F.sum("n").alias("n"))
-    return totals.selectExpr("*", "1 AS rank", "CAST(NULL AS string) AS entry")
+    return totals.selectExpr("*", "CAST(NULL AS string) AS entry")
 
 
 def _languages(pages: DataFrame, letters: DataFrame) -> DataFrame:
     everyone = letters.unionByName(pages.select("author"), allowMissingColumns=True)
     counts = everyone.groupBy("author").agg(gather_letter_counts().alias("letters"))
     guessed = detect_language(counts.withColumn("signature", letter_signature(F.col("letters"))))
-    return guessed.selectExpr("author", "1 AS rank", "guess AS entry", "CAST(NULL AS bigint) AS n")
-
-
-def _report(**sections: DataFrame) -> DataFrame:
-    labelled = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
-    return reduce(DataFrame.union, (rows.select("author", "section", "rank", "entry", "n") for rows in labelled))
+    return guessed.selectExpr("author", "guess", "CAST(NULL AS bigint) AS n")
+
+
+def _report(**sections: tuple[DataFrame, int]) -> DataFrame:
+    """Rank all sections at once. Each is a table of ``author``, ``n`` and an entry, with the number of rows to keep."""
+    parts = []
+    for name, (rows, k) in sections.items():
+        (entry,) = set(rows.columns) - {"author", "n"}
+        parts.append(rows.selectExpr("author", f"'{name}' AS section", f"{entry} AS entry", "n", f"{k} AS k"))
+    longest = max(k for _, k in sections.values())
+    ranked = top_per_group(reduce(DataFrame.union, parts), ["author", "section"], frequency_order("entry"), longest)
+    return ranked.where("rank <= k").select("author", "section", "rank", "entry", "n")

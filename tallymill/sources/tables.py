@@ -39,12 +39,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_spread(spark: SparkSession, data_dir: str, name: str, *, distinct: bool = False) -> DataFrame:
     """Scan a table whose rows are costly to process, and spread it over the cores if it is too small to fill them.
 
     A table with at least one full scan split per core is left as it is, so large inputs are never shuffled for this.
+    Rows are spread by their first column, which must be unique unless ``distinct`` asks for copies to be dropped.
     """
-    return _spread(read_table(spark, data_dir, name), _table_path(data_dir, name))
+    rows, path = read_table(spark, data_dir, name), _table_path(data_dir, name)
+    return _spread(rows.distinct(), path, rows.columns) if distinct else _spread(rows, path, rows.columns[:1])
 
 
 def read_arrivals(
@@ -61,7 +63,7 @@ def read_arrivals(
     path = _table_path(data_dir, name)
     # The file source takes folders and patterns but no single file, so a file is named by a pattern.
     rows = reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{name}}}.parquet")
-    return _spread(rows, path) if spread else rows
+    return _spread(rows, path, rows.columns[:1]) if spread else rows
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -78,12 +80,12 @@ def write_with_quarantine(rows: DataFrame, folder: str, rejected: Column) -> tup
     return stored.where("status = 'accepted'").drop("status"), stored.where("status = 'quarantined'").drop("status")
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
+def _spread(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     size, cores = total_bytes(spark, path), spark.sparkContext.defaultParallelism
     if not _BYTES_PER_TASK < size < cores * size_setting(spark, "spark.sql.files.maxPartitionBytes"):
         return rows
-    return rows.repartition(min(cores, math.ceil(size / _BYTES_PER_TASK)), rows.columns[0])
+    return rows.repartition(min(cores, math.ceil(size / _BYTES_PER_TASK)), *by)
 
 
 def _table_path(data_dir: str, name: str) -> str:

@@ -135,6 +135,10 @@ def test_web_corpus_report(spark, data_dir):
     assert_rows(web.web_corpus_report(spark, data_dir), web_report(data_dir)[1])
 
 
+def test_web_corpus_report_with_shuffle_joins(spark, odd_dir, without_broadcasts):
+    assert_rows(web.web_corpus_report(spark, odd_dir), web_report(odd_dir)[1])
+
+
 def test_web_corpus_profile(spark, data_dir):
     counts, expected = web_report(data_dir, n_links=5)
     names = ["Tiny"] + ["Small"] * 3 + ["Medium"] * 5 + ["Big"]
