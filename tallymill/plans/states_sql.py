@@ -16,9 +16,12 @@ RISK = """
     round(1e6 * death / nullif(positive, 0)) / 1e4 AS death_per_positive,
     round(1e6 * round(death_per_test * 1e4) / nullif(round(death_per_positive * 1e4), 0)) / 1e4 AS score"""
 
-MOMENTS = """
+# The variance comes from exact sums of thousandths, because var_samp can land just beside an exact half.
+_UNITS = "(value * 1000)::HUGEINT"
+MOMENTS = f"""
     round(100 * sum(value) / count(value)) / 100 AS mean_value, round(stddev_samp(value), 2) AS stddev_value,
-    round(var_samp(value), 2) AS variance_value"""
+    (2 * (count(value) * sum({_UNITS} * {_UNITS}) - sum({_UNITS}) * sum({_UNITS}))
+        // nullif(10000 * count(value) * (count(value) - 1), 0) + 1) // 2 / 100 AS variance_value"""
 
 _STATISTICS = f"count(value) AS n_values, min(value) AS min_value, max(value) AS max_value, {MOMENTS}"
 
