@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
-from tallymill.operators.ranking import first_per_group, top_per_group
+from tallymill.operators.products import highest_sums
 from tallymill.sources.tables import write_table
-from tallymill.sources.workspace import measure
+from tallymill.sources.workspace import materialize, measure
 
 _SCHEMA = "feature string, label string, weight bigint"
 
@@ -29,11 +29,11 @@ class Classifier:
     weights: DataFrame
 
     @classmethod
-    def fit(cls, counts: DataFrame, *, own_share: float, discount: float, labels_per_feature: int) -> "Classifier":
+    def fit(cls, counts: DataFrame, *, own_share: float, discount: float) -> "Classifier":
         """Learn from rows of ``(label, feature, n)``; a text without features has one row with a null feature.
 
         ``own_share`` is the label's part in the mixture. ``discount`` is taken off every count, which mutes features
-        seen once. A feature speaks only for the ``labels_per_feature`` labels it is most typical of.
+        seen once.
         """
         sums = counts.groupBy("label", "feature").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
         sums = measure(sums, total=F.sum("n"))
@@ -44,9 +44,8 @@ class Classifier:
         own = own_share * (F.col("n") - discount) / F.col("of_label")
         common = (1 - own_share) * (F.col("of_feature") + 2) / F.lit(sums.totals["total"])
         weighted = pairs.withColumn("weight", F.ceil(F.log1p(own / common) * 1e6))
-        kept = top_per_group(weighted, ["feature"], [F.desc("weight"), "label"], labels_per_feature)
         commonest = labels.rows.orderBy(F.desc("of_label"), "label").limit(1)
-        return cls(kept.select("feature", "label", "weight").union(commonest.selectExpr("NULL", "label", "0L")))
+        return cls(weighted.select("feature", "label", "weight").union(commonest.selectExpr("NULL", "label", "0L")))
 
     def save(self, folder: str) -> "Classifier":
         """Write the model and return it as read from there."""
@@ -57,10 +56,14 @@ class Classifier:
         """Read a saved model."""
         return cls(spark.read.schema(_SCHEMA).parquet(folder))
 
-    def predict(self, counts: DataFrame, by: Sequence[str]) -> DataFrame:
-        """The likeliest ``label`` of each text, given rows of ``(*by, feature, n)``; no rows if nothing was learnt."""
+    def predict(self, counts: DataFrame, by: Sequence[str], depth: int = 64) -> DataFrame:
+        """The likeliest ``label`` of each text, given its distinct ``(*by, feature, n)``; none if nothing was learnt.
+
+        Every weight counts, yet a text meets only the ``depth`` most typical labels of each of its features, unless
+        those leave its best label in doubt.
+        """
         default = self.weights.where("feature IS NULL").select("label").first()
-        clues = lookup_join(counts, self.weights, ["feature"], "left", costly=True)
-        scores = clues.groupBy(*by, "label").agg(F.sum(F.col("n") * F.col("weight")).alias("score"))
-        best = first_per_group(scores, by, [F.desc_nulls_last("score"), "label"]).select(*by, "label")
-        return best.fillna(default.label, ["label"]) if default else best.limit(0)
+        counts = materialize(counts)
+        best = highest_sums(counts.dropna(subset="feature"), self.weights.dropna(), by, 1, depth=depth)
+        labelled = counts.select(*by).distinct().join(best, list(by), "left").select(*by, "label")
+        return labelled.fillna(default.label, ["label"]) if default else labelled.limit(0)

@@ -17,8 +17,8 @@ def k_means(
     """Add a ``cluster`` from 1 to ``k``. Features are divided by their standard deviation; a constant one is ignored.
 
     Lloyd's steps start from equal-sized groups by the first feature, so the result is never worse than that split.
-    They end once ``settled_share`` of the rows are nearest to their own cluster's mean. A step is one aggregation, of
-    which only the ``k`` centres are collected.
+    They end once ``settled_share`` of the rows are nearest to their own cluster's mean; it is an error if that takes
+    more than ``max_steps``. A step is one aggregation, of which only the ``k`` centres are collected.
     """
     spreads = {name: F.expr(f"if(min({name}) < max({name}), stddev_samp({name}), NULL)") for name in features}
     measured = measure(rows, **spreads)
@@ -29,7 +29,9 @@ def k_means(
 
     assigned = F.expr(f"int((rank - 1) * {k} div {measured.n_rows or 1}) + 1")
     centres = dict(points.groupBy(assigned).agg(mean).collect())
-    for _ in range(max_steps if centres else 0):
+    for step in range(max_steps + 1 if centres else 0):
+        if step == max_steps:
+            raise RuntimeError(f"The clusters have not settled after {max_steps} steps.")
         refilled = _refill(points, key, centres, k)
         proposed = _nearest(centres)["cluster"]
         clusters = points.groupBy(proposed.alias("number")).agg(mean, F.count_if(proposed == assigned).alias("stayed"))

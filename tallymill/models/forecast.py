@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from tallymill.operators.reports import days_earlier
 from tallymill.sources.workspace import measure
 
-# A pace that changes by more than this factor from one period to the next comes from a faulty report.
-_MAX_CHANGE = 3
 
-
-def forecast_totals(history: DataFrame, total: str, horizon: int) -> DataFrame:
+def forecast_totals(history: DataFrame, total: str, horizon: int, max_change: float = 3.0) -> DataFrame:
     """Add to each of the ``daily_reports`` that has the total its ``forecast`` for ``horizon`` days later.
 
     A state's *pace* is its daily growth over the last period, and its *momentum* that pace divided by the one before.
     One regression over all states and days learns how momentum carries into the next period. A state without a usable
-    pace grows at the median relative pace.
+    pace grows at the median relative pace. A pace that changes by more than the factor ``max_change`` from one period
+    to the next is taken for a faulty report, and is not learnt from.
     """
     # These windows hold one row per calendar day.
     by_day = Window.partitionBy("state_code").orderBy(F.unix_date("report_date"))
@@ -30,8 +28,8 @@ def forecast_totals(history: DataFrame, total: str, horizon: int) -> DataFrame:
     carried = F.try_divide(days_earlier(total, -horizon).cast("double") - F.col(total), F.col("pace") * horizon)
     examples = paced.withColumns(
         {
-            "momentum": F.when(momentum.between(1 / _MAX_CHANGE, _MAX_CHANGE), momentum).otherwise(1.0),
-            "carried": F.when((F.col("pace") > 0) & carried.between(1 / _MAX_CHANGE, _MAX_CHANGE), carried),
+            "momentum": F.when(momentum.between(1 / max_change, max_change), momentum).otherwise(1.0),
+            "carried": F.when((F.col("pace") > 0) & carried.between(1 / max_change, max_change), carried),
         }
     )
     examples = measure(

@@ -10,31 +10,25 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.words import count_words, most_frequent
+from tallymill.operators.words import count_words
 from tallymill.sources.workspace import Measured, materialize
 
-_MIN_BATCH = 200
 
-
-def fit_topics(
-    books: Measured, lexicon: DataFrame, n_topics: int, max_nouns: int = 5000, steps: int = 20
-) -> PipelineModel | None:
+def fit_topics(books: Measured, lexicon: DataFrame, n_topics: int, steps: int = 20) -> PipelineModel | None:
     """Learn topics from the books' arrays of ``words``; None if they hold no noun.
 
-    The vocabulary is the ``max_nouns`` nouns that occur in most books. Their counts are weighted by how rare the noun
-    is among books, or the commonest nouns would lead every topic. The online fit passes over the books about twice, in
-    mini-batches.
+    The vocabulary is every dictionary noun that occurs, so the dictionary bounds the model. Counts are weighted by how
+    rare the noun is among books, or the commonest nouns would lead every topic. Each step is a pass over all books.
     """
     spread = count_words(books.rows, F.array_distinct("words")).join(lexicon.select("word"), "word")
-    nouns = sorted(most_frequent(spread, max_nouns).collect())
+    nouns = sorted(spread.collect(), key=lambda noun: (-noun.n, noun.word))
     if not nouns:
         return None
     counter = CountVectorizerModel.from_vocabulary([noun.word for noun in nouns], inputCol="words", outputCol="counts")
     rarity = Vectors.dense([math.log((books.n_rows + 1) / noun.n) for noun in nouns])
     weigher = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
     features = materialize(weigher.transform(counter.transform(books.rows)).select("features"))
-    batch_share = min(1.0, max(2 / steps, _MIN_BATCH / books.n_rows))
-    allocation = LDA(k=n_topics, maxIter=steps, subsamplingRate=batch_share, learningOffset=4.0, seed=0)
+    allocation = LDA(k=n_topics, maxIter=steps, subsamplingRate=1.0, learningOffset=4.0, seed=0)
     return PipelineModel([counter, weigher, allocation.fit(features)])
 
 

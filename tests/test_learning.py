@@ -1,6 +1,6 @@
 """The models by their accuracy on held-out data, and by what must hold for any input."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -8,7 +8,7 @@ import pytest
 
 from tallymill.models.classifier import Classifier
 from tallymill.models.clusters import k_means
-from tallymill.models.next_titles import NextTitleModel
+from tallymill.models.next_titles import NextTitleModel, companion_counts
 from tallymill.models.tastes import TasteModel
 from tallymill.plans import learning
 from tests.odd_tables import HEADER, NOON
@@ -38,9 +38,33 @@ def test_language_classifier_is_accurate_on_later_books(spark, sample_dir, tmp_p
 
 
 def test_author_attribution_is_accurate_on_later_books(spark, sample_dir, tmp_path):
-    learning.author_attribution(spark, sample_dir, out_dir=str(tmp_path))
-    assert metrics(spark, tmp_path).n_judged >= 20
-    assert metrics(spark, tmp_path).accuracy >= 0.7
+    predicted = dict(learning.author_attribution(spark, sample_dir, out_dir=str(tmp_path)).collect())
+    books = table_rows(sample_dir, "book_texts")
+    n_training = Counter(book[1] for book in books if book[0] not in predicted)
+    long = [book for book in books if book[0] in predicted and len(book[5] or "") >= 1000]
+    judged = [book for book in long if n_training[book[1]] >= 3]
+    right = [predicted[book_id] == author for book_id, author, *_ in judged]
+    assert metrics(spark, tmp_path) == (len(right), pytest.approx(np.mean(right)))
+    assert len(right) >= 20 and np.mean(right) >= 0.7
+
+
+def test_label_that_is_only_fourth_for_every_word_can_win(spark):
+    rows = [(f"{word} fan {number}", word, 9) for word in "abcd" for number in range(3)]
+    rows += [("all", word, 9) for word in "abcd"]
+    model = Classifier.fit(spark.createDataFrame(rows, ["label", "feature", "n"]), own_share=0.5, discount=0)
+    assert model.weights.dropna().count() == len(rows)
+    text = spark.createDataFrame([(1, word, 1) for word in "abcd"], ["book_id", "feature", "n"])
+    assert model.predict(text, ["book_id"], depth=2).collect() == [(1, "all")]
+
+
+@pytest.mark.parametrize("stretch", [5, 512, 10_000])
+def test_long_history_gives_the_same_pairs_split_or_whole(spark, stretch):
+    histories = {"a": range(7), "long": np.random.default_rng(0).permutation(2000).tolist(), "z": range(3)}
+    rows = [(person, str(title), time) for person, titles in histories.items() for time, title in enumerate(titles)]
+    near = [pair for titles in histories.values() for gap in range(1, 6) for pair in zip(titles, titles[gap:])]
+    expected = Counter((str(a), str(b)) for pair in near for a, b in (pair, pair[::-1]))
+    counts = companion_counts(spark.createDataFrame(rows, ["person", "title", "seen_at"]), 5, stretch)
+    assert_rows(counts, [(*pair, n) for pair, n in expected.items()])
 
 
 @pytest.mark.parametrize(("job", "label"), [(learning.author_attribution, 1), (learning.language_classifier, 3)])
@@ -108,6 +132,15 @@ def test_topics_recover_planted_subjects(spark, tmp_path):
     assert all(set(row.leading_nouns.split(", ")) <= set(subjects[row.book_id % 3]) for row in leading)
 
 
+def test_noun_beyond_the_five_thousand_most_widespread_can_lead_a_topic(spark, tmp_path):
+    common = [f"n{number}" for number in range(5100)]
+    texts = [" ".join(common)] * 3 + ["zebra " * 9000]
+    add_rows(tmp_path, "synsets", [(f"{noun}.n.01", "n") for noun in [*common, "zebra"]])
+    data_dir = add_rows(tmp_path, "book_texts", [(n, None, "a.txt", None, NOON, text) for n, text in enumerate(texts)])
+    topics = learning.book_topics(spark, data_dir, n_topics=2, n_nouns=1)
+    assert topics.where("book_id = 3 AND share > 0.5").first().leading_nouns == "zebra"
+
+
 def test_every_book_has_topic_shares_that_sum_to_one(spark, odd_dir):
     totals = learning.book_topics(spark, odd_dir).groupBy("book_id").sum("share")
     assert_rows(totals, [(book[0], 1.0) for book in table_rows(odd_dir, "book_texts")])
@@ -135,6 +168,11 @@ def test_clusters_with_a_constant_feature(spark, values):
     assert_good_clusters(k_means(points, "key", ["x", "y"], 4).collect())
 
 
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        k_means(spark.range(100).selectExpr("id", "pow(id, 6) AS x"), "id", ["x"], 4, max_steps=1)
+
+
 def test_forecast_beats_no_change_and_ignores_later_reports(spark, sample_dir, tmp_path):
     result = learning.state_positive_forecast(spark, sample_dir)
     last, actual, predicted = np.array([row[2:] for row in result.dropna().collect()]).T
