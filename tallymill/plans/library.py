@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.letters import letter_counts, letter_signature
 from tallymill.functions.text import clean_words, normalize_text
 from tallymill.functions.times import is_before, period_start
+from tallymill.operators.joins import lookup_join
 from tallymill.operators.language import detect_language
 from tallymill.operators.ranking import rank_rows, top_per_group
 from tallymill.operators.sketches import frequent_words, vocabulary_sketches
@@ -110,8 +111,8 @@ def word_count_merge(
 ) -> DataFrame:
     """Keep the stored table ``word_counts`` current by merging in later books, one calendar month per batch.
 
-    ``n_before`` is a word's count in the first load. A month that the table has taken in is skipped when it is
-    delivered again, so the job can be rerun after a stop at any point.
+    ``n_before`` is a word's count in the first load. Every batch is committed with the ids of its books, and a run
+    merges just the books that no batch has. So books may come late or twice, and the job may stop at any point.
     """
     schema = "word string, n_before bigint, n bigint, n_books bigint"
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/word_counts", ["word"], schema)
@@ -120,14 +121,16 @@ def word_count_merge(
     first_load = f"before-{first_load_before}"
     if not table.batches():
         early = count_words_and_books(books.where(is_early), _words())
-        table.upsert(early.withColumn("n_before", F.col("n")), first_load)
+        table.upsert(early.withColumn("n_before", F.col("n")), first_load, books.where(is_early).select("book_id"))
     elif not table.has_batch(first_load):
         raise ValueError(f"The stored table starts with the batch {table.batches()[0]}, not with {first_load}.")
-    later = books.where(~is_early)
-    for (month,) in sorted(later.select(period_start(F.col("added_at"), "month")).distinct().collect()):
-        if not table.has_batch(str(month)):
-            batch = later.where((F.col("added_at") >= month) & (F.col("added_at") < F.add_months(F.lit(month), 1)))
-            table.upsert(_added_up(count_words_and_books(batch, _words()), table.read()), str(month))
+    months = books.select("book_id", period_start(F.col("added_at"), "month").alias("month"))
+    new = materialize(months.join(table.read_receipts("book_id bigint"), "book_id", "left_anti"))
+    for (month,) in sorted(new.select("month").distinct().collect()):
+        ids = new.where(F.col("month") == month).select("book_id")
+        of_month = books.where((F.col("added_at") >= month) & (F.col("added_at") < F.add_months(F.lit(month), 1)))
+        batch = lookup_join(of_month, ids, ["book_id"], "left_semi")
+        table.upsert(_added_up(count_words_and_books(batch, _words()), table.read()), str(month), ids)
     return table.read()
 
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,15 +43,18 @@ class KeyedTable:
 
     def batches(self) -> list[str]:
         """The names of all committed upserts, oldest first."""
-        return [version.batch for version in self._versions() if version.kind == "batch"]
+        return [version.batch for version in self._versions if version.kind == "batch"]
 
     def has_batch(self, batch: str) -> bool:
         """Whether an upsert of this name has been committed."""
         return batch in self.batches()
 
-    def upsert(self, rows: DataFrame, batch: str = "unnamed") -> None:
-        """Replace or insert the rows, which hold each key at most once."""
-        self._commit(rows, "batch", batch)
+    def upsert(self, rows: DataFrame, batch: str = "unnamed", receipts: DataFrame | None = None) -> None:
+        """Replace or insert the rows, which hold each key at most once.
+
+        ``receipts`` says which input the rows stand for, and is committed with them or not at all.
+        """
+        self._commit(rows, "batch", batch, receipts)
         base, *changes = self._current_versions()
         if len(changes) < self._compact_after:
             return
@@ -71,22 +75,33 @@ class KeyedTable:
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that the upsert of this name brought."""
-        upserts = (version for version in self._versions() if version.kind == "batch")
+        upserts = (version for version in self._versions if version.kind == "batch")
         return self._scan([version for version in upserts if version.batch == batch])
 
-    def _commit(self, rows: DataFrame, kind: str, batch: str) -> None:
-        number = max((int(version.number) + 1 for version in self._versions()), default=0)
-        path = self._path(_Version(f"{number:010d}", uuid.uuid4().hex[:8], kind, batch))
+    def read_receipts(self, schema: str) -> DataFrame:
+        """The receipts of all upserts, each of which must have brought some."""
+        upserts = (version for version in self._versions if version.kind == "batch")
+        return self._spark.read.schema(schema).parquet(*map(self._receipts_path, upserts))
+
+    def _commit(self, rows: DataFrame, kind: str, batch: str, receipts: DataFrame | None = None) -> None:
+        number = max((int(version.number) + 1 for version in self._versions), default=0)
+        version = _Version(f"{number:010d}", uuid.uuid4().hex[:8], kind, batch)
+        path = self._path(version)
         rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema)).write.parquet(path)
+        if receipts is not None:
+            receipts.write.parquet(self._receipts_path(version))
         touch(self._spark, f"{path}/{_MARKER}")
+        self._versions.append(version)
 
+    @cached_property
     def _versions(self) -> list[_Version]:
+        """The committed folders. They are listed once, since only this object adds to them."""
         return [_Version(*name.split("-", 3)) for name in subfolders_with(self._spark, self._folder, _MARKER)]
 
     def _current_versions(self) -> list[_Version]:
         """The base, followed by the changes to it."""
         current = []
-        for version in self._versions():
+        for version in self._versions:
             current = {"base": [], "folded": current[:1], "batch": current}[version.kind] + [version]
         return current
 
@@ -104,3 +119,6 @@ class KeyedTable:
 
     def _path(self, version: _Version) -> str:
         return f"{self._folder}/{'-'.join(version)}"
+
+    def _receipts_path(self, version: _Version) -> str:
+        return f"{self._folder}/receipts/{'-'.join(version)}"
