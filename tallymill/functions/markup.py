@@ -1,15 +1,16 @@
 """Anchors and element texts of untidy HTML.
 
 Nesting cannot be expressed with built-in functions, so one pass over each page runs in Python. Tag names ignore case.
-Comments, scripts and styles hold neither elements nor text. An unclosed element ends with its parent or the page, and
+Comments and scripts hold neither elements nor text. An unclosed element ends with its parent or the page, and
 an end tag that closes nothing is ignored.
 """
 
 import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from html import unescape
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -24,7 +25,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
-            | (?P<raw>script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)
+            | script(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</script\s*>|\Z)
             | (?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>
             | [a-z/!?][^>]*+>?
          )""",
@@ -64,12 +65,25 @@ def element_texts(html: Column, tags: Column, container: str = "div") -> Column:
     """
 
     def find(pages: pa.Array, wanted: pa.Array) -> pa.Array:
-        found = [_texts(page or "", names, container) for page, names in zip(pages.to_pylist(), wanted.to_pylist())]
+        found = [
+            list(zip(names, _texts(page or "", names, container) or repeat([])))
+            for page, names in zip(pages.to_pylist(), wanted.to_pylist())
+        ]
         return pa.array(found, pa.list_(pa.struct({"tag": pa.string(), "fragments": pa.list_(pa.string())})))
 
     return F.arrow_udf(find, "array<struct<tag:string,fragments:array<string>>>")(html, tags)
 
 
+def fragments_by_tag(html: Column, tags: Sequence[str], container: str = "div") -> Column:
+    """The fragments of ``element_texts`` as one array for each of the tags; null if the page has no ``container``."""
+
+    def find(pages: pa.Array) -> pa.Array:
+        found = [_texts(page or "", tags, container) for page in pages.to_pylist()]
+        return pa.array(found, pa.list_(pa.list_(pa.string())))
+
+    return F.arrow_udf(find, "array<array<string>>")(html)
+
+
 def is_text(fragment: Column) -> Column:
     """Whether a fragment is free of ``MARKUP_SIGNS``."""
     return ~fragment.rlike(f"[{MARKUP_SIGNS}]")
@@ -84,14 +98,16 @@ def _anchors(page: str) -> list[tuple[str, str]]:
     return found
 
 
-def _texts(page: str, tags: list[str], container: str) -> list[tuple[str, list[str]]]:
+def _texts(page: str, tags: Sequence[str], container: str) -> list[list[str]] | None:
     fragments = {tag.lower(): [] for tag in tags}
     elements, pieces = _scan(page, {container, *fragments})
     box = next((element for element in elements if element.name == container), None)
-    for element in elements if box else ():
+    if box is None:
+        return None
+    for element in elements:
         if element.name in fragments and box.start < element.start < (box.end or len(page)):
             fragments[element.name].append("".join(map(unescape, pieces[element.first_piece : element.end_piece])))
-    return [(tag, fragments[tag.lower()]) for tag in tags]
+    return [fragments[tag.lower()] for tag in tags]
 
 
 def _scan(page: str, names: Collection[str]) -> tuple[list[_Element], list[str]]:
@@ -100,7 +116,7 @@ def _scan(page: str, names: Collection[str]) -> tuple[list[_Element], list[str]]
     for token in _TOKEN.finditer(page):
         pieces.append(page[position : token.start()])
         position = token.end()
-        _, is_end, name, attributes = token.groups()
+        is_end, name, attributes = token.groups()
         if name is None or (name := name.lower()) in _VOID:
             continue
         if not is_end:

@@ -9,9 +9,11 @@ _OPERAND = "decimal(21,6)"
 def percentage(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` to four decimals, exact halves away from zero; null if undefined.
 
-    The division is decimal. Only operands of more than 15 digits fall back to doubles.
+    The division is decimal. Operands that a decimal would alter, by their 16th digit or 7th place, divide as doubles.
     """
-    exact = F.round(F.try_divide(part.try_cast(_OPERAND), whole.try_cast(_OPERAND)), 6) * 100
+    fixed_part, fixed_whole = part.try_cast(_OPERAND), whole.try_cast(_OPERAND)
+    is_lossless = (fixed_part == part) & (fixed_whole == whole)
+    exact = F.when(is_lossless, F.round(F.try_divide(fixed_part, fixed_whole), 6) * 100)
     return F.coalesce(exact.cast("double"), F.round(F.try_divide(part * 100.0, whole), 4))
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The number of lines of title and imprint that a plain-text book starts with.
 HEADER_LINES = 8
 
+# The relative name of a plain-text book: a .txt file outside any subfolder.
+BOOK_FILE = r"[^/]*\.txt"
+
 # Unicode white space and the four ASCII separator controls, as the inside of a Java character class.
 WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
@@ -76,4 +79,4 @@ def length_category(word: Column) -> Column:
 
 def is_book_file(name: Column) -> Column:
     """Whether a relative file name is that of a ``.txt`` file outside any subfolder."""
-    return name.endswith(".txt") & ~name.contains("/")
+    return name.rlike(rf"\A{BOOK_FILE}\z")

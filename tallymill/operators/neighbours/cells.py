@@ -5,16 +5,22 @@ at distance 0 share the cell of exactly their common titles, and among its membe
 nearly always enough to read the first few members of one's own cells, and it is easy to tell when it was not.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import balanced_join, lookup_join
 from tallymill.operators.neighbours.lists import Reading, name_list_key, pack, pack_in_chunks
 from tallymill.operators.ranking import top_per_group
-from tallymill.sources.workspace import materialize
+from tallymill.sources.workspace import materialize, measure
 
 _ENTRY = ("key", "id", "0 AS grade", "profile", "seeks", "offers")
 _PROBE = ("key", "id", "0 AS grade")
+_PERSON = ("id", "profile", "seeks", "offers")
+
+# Cells grow by this many titles between two checks of who still shares them.
+_SIZES_PER_PASS = 4
 
 
 class CellIndex:
@@ -24,12 +30,7 @@ class CellIndex:
         self._k = k
         self._min_common = min_common
         self._n_heads = n_heads
-        subsets = persons.where(F.size("profile") >= min_common).selectExpr(
-            "id", "profile", "seeks", "offers", "explode(sequence(1, shiftleft(1, size(profile)) - 1)) AS bits"
-        )
-        cells = subsets.where(F.bit_count("bits") >= min_common)
-        cells = cells.withColumn("cell", F.expr("filter(profile, (rating, place) -> bit_get(bits, place) = 1)"))
-        cells = materialize(cells.withColumn("key", F.expr(name_list_key("cell"))).drop("bits"))
+        cells = _cells(persons.where(F.size("profile") >= min_common), min_common)
         self._own, self._members = cells.where("seeks"), cells.where("offers")
         heads = top_per_group(self._members.selectExpr(*_ENTRY), ["key"], ["id"], n_heads)
         self._heads = materialize(pack(heads, "key"))
@@ -68,3 +69,28 @@ class CellIndex:
         sizes = sizes.join(probes.select("key").distinct(), "key")
         members = lookup_join(self._members.selectExpr(*_ENTRY), sizes, ["key"])
         return Reading(probes, pack_in_chunks(members, chunk_size))
+
+
+def _cells(persons: DataFrame, min_common: int) -> DataFrame:
+    """All cells of ``min_common`` titles, and at least those larger ones that have two or more members."""
+    level, size, passes = persons.select(*_PERSON, F.lit(0).alias("bits")), 0, []
+    while True:
+        levels = []
+        while len(levels) < _SIZES_PER_PASS:
+            level, size = _extended(level), size + 1
+            if size >= min_common:
+                levels.append(level)
+        cell = "filter(profile, (rating, place) -> bit_get(bits, place) = 1) AS cell"
+        cells = reduce(DataFrame.union, levels).selectExpr("*", cell).withColumn("key", F.expr(name_list_key("cell")))
+        cells = measure(cells, longest=F.expr("coalesce(max(size(profile)), 0)"))
+        passes.append(cells.rows.drop("bits"))
+        if cells.totals["longest"] <= size:
+            return reduce(DataFrame.union, passes)
+        largest = cells.rows.where(F.size("cell") == size)
+        level = lookup_join(largest, largest.groupBy("key").count().where("count > 1"), ["key"], "left_semi")
+
+
+def _extended(cells: DataFrame) -> DataFrame:
+    """Each set of ``bits`` of a profile with one more bit above its highest, so that no set arises twice."""
+    higher = "filter(transform(profile, (rating, place) -> shiftleft(1, place)), bit -> bit > bits)"
+    return cells.selectExpr(*_PERSON, f"explode(transform({higher}, bit -> bits + bit)) AS bits")

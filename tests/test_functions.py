@@ -71,6 +71,7 @@ def test_percentages_take_exact_halves_away_from_zero(spark, pairs):
 def test_percentages_of_odd_operands(spark):
     parts, wholes = [1.0, None, 1.0, 0.0001, 3e20], [0.0, 1.0, None, 200.0, 4e20]
     assert evaluate(spark, percentage, parts, wholes) == [None, None, None, 0.0001, 75.0]
+    assert evaluate(spark, percentage, [0.0000014], [0.000002]) == [70.0]
 
 
 def test_statistics_of_halves_fine_fractions_and_huge_values(spark):

@@ -34,7 +34,7 @@ class Tree(HTMLParser):
             del self.path[depths[-1] :]
 
     def handle_data(self, data):
-        if self.path[-1].tag not in ("script", "style"):
+        if self.path[-1].tag != "script":
             SubElement(self.path[-1], "text").text = data
 
 
@@ -175,7 +175,7 @@ def test_report_for_one_index_page_with_another_tag(spark, odd_dir):
         ("<div><span>&amp;lt; &am<b>p; 1 < 2</span></div>", ["&lt; &amp; 1 < 2"]),
         ("<body><div><span>a</body><span>b</span>", ["a"]),
         ("<div><span it's>a</span><span>isn't<!-- open", ["a", "isn't"]),
-        ("<div><span>a<style>b</style><scripture>c</span><span>cut<spa", ["ac", "cut"]),
+        ("<div><span>a<style>b</style><scripture>c</span><span>cut<spa", ["abc", "cut"]),
         ("<div>" + "<span>" * 2000 + "deep", ["deep"] * 2000),
     ],
     ids=["nested", "self-closing", "entities", "parent closed", "stray quote", "cut off", "deep"],
