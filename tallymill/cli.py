@@ -4,26 +4,40 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from tallymill.plans import archives, authors, feeds, learning, library, matches, pairs, sheets, states, titles, web
+from tallymill.plans import (
+    archives,
+    authors,
+    corpus,
+    feeds,
+    learning,
+    library,
+    matches,
+    pairs,
+    sheets,
+    states,
+    titles,
+    web,
+)
 from tallymill.session import build_session
 from tallymill.streaming import books as book_streams
 from tallymill.streaming import ratings as rating_streams
 from tallymill.streaming import states as state_streams
 
-_BATCH_MODULES = (archives, web, library, authors, feeds, states, sheets, pairs, titles, matches, learning)
+_BATCH_MODULES = (archives, web, corpus, library, authors, feeds, states, sheets, pairs, titles, matches, learning)
 _STREAM_MODULES = (book_streams, state_streams, rating_streams)
+_MODULES = _BATCH_MODULES + _STREAM_MODULES
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules that start with ``(spark, data_dir)``."""
     return {
         name: function
-        for module in (*_BATCH_MODULES, *_STREAM_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -32,11 +46,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
+    """The parser for the jobs of the modules."""
     parser = argparse.ArgumentParser(prog="tallymill", description="Run one job and show or save its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.partition("\n")[0], description=text)
         command.set_defaults(job=job)
@@ -48,9 +62,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     job, n_rows, target = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)

@@ -12,7 +12,6 @@ from tallymill.functions.csv_text import (
     parse_number,
 )
 from tallymill.operators.reports import MEASURES
-from tallymill.sources.workspace import materialize
 
 # The header under which the downloads carry each stored column.
 FEED_HEADERS = {
@@ -29,6 +28,7 @@ SNAPSHOT_SCHEMA = (
     "feed_id bigint, line_no int, state_code string, report_date date, positive double, negative double, "
     "death double, total_test_results double, data_quality_grade string"
 )
+CELLS_SCHEMA = "feed_id bigint, line_no int, state_code string, column_no int, column_name string, value string"
 
 
 def parse_feeds(feeds: DataFrame, *, require_date: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -55,14 +55,27 @@ def parse_feeds(feeds: DataFrame, *, require_date: bool = False) -> tuple[DataFr
     problem = F.when(~F.col("fits"), "wrong_width").when(F.isnull("state_code"), "no_state")
     if require_date:
         problem = problem.when(F.isnull("report_date"), "no_date")
-    judged = typed.withColumn("problem", problem).withColumn("line", F.expr("if(problem IS NULL, NULL, line)"))
-    judged = materialize(judged)
+    judged = typed.withColumn("problem", problem)
     return (
         judged.where("problem IS NULL").select("feed_id", "line_no", *FEED_HEADERS),
         judged.where("problem IS NOT NULL").select("feed_id", "line_no", "problem", "line"),
     )
 
 
+def feed_cells(feeds: DataFrame) -> DataFrame:
+    """Every field of the lines that ``parse_feeds`` accepts, unchanged, as rows of ``CELLS_SCHEMA``."""
+    state_place = F.array_position("header", FEED_HEADERS["state_code"]).cast("int") - 1
+    lines = _lines(_with_header(feeds).withColumn("state_place", state_place), "line_no > 1 AND line != ''")
+    cells = lines.selectExpr("*", "get(fields, state_place) AS state_code").selectExpr(
+        "feed_id",
+        "line_no",
+        "state_code",
+        "posexplode(if(size(fields) = size(header) AND state_code != '', arrays_zip(header, fields), NULL))",
+    )
+    named = "pos + 1 AS column_no", "col.header AS column_name", "col.fields AS value"
+    return cells.selectExpr("feed_id", "line_no", "state_code", *named)
+
+
 def feed_layouts(feeds: DataFrame) -> DataFrame:
     """Each distinct ``header`` with the needed columns it is ``missing`` and the number and id range of its feeds."""
     layouts = _with_header(feeds).groupBy("header")

@@ -47,20 +47,21 @@ def lookup_join(
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame | Measured, on: Sequence[str], *, costly: bool = False
+    left: DataFrame, right: DataFrame | Measured, on: Sequence[str], *, left_keys: DataFrame | None = None
 ) -> DataFrame:
     """Inner join of many rows to many, in which no key loads a task with more than its share of input and output.
 
     The rows of a hot key are laid out on a grid: each left row picks a grid row, each right row a grid column, and
-    every cell is a join key of its own. Finding hot keys takes an extra pass over both sides, so a ``costly`` left side
-    is materialized first. None of this is needed for a right side that was measured as tiny: it is broadcast.
+    every cell is a join key of its own. Finding hot keys takes an extra pass over both sides; a left side that is
+    costly to compute can be stood in for by ``left_keys``, any table with about its keys. None of this is needed for a
+    right side that was measured as tiny: it is broadcast.
     """
     if isinstance(right, Measured):
         if right.n_rows <= _TINY_ROWS and _is_small(right):
             return left.join(F.broadcast(right.rows), list(on))
         right = right.rows
-    left = materialize(left) if costly else left
-    sides = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
+    left_keys = left if left_keys is None else left_keys
+    sides = left_keys.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
     counts = sides.groupBy(*on).agg(
         F.expr("double(count_if(_is_left)) AS _left"), F.expr("double(count_if(NOT _is_left)) AS _right")
     )
@@ -133,8 +134,12 @@ def _grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, g
 
 
 def _salted(rows: DataFrame, grid: Measured, on: Sequence[str], own_part: str, other_part: str) -> DataFrame:
-    """Give each row one part of its own side, by a hash so that retries agree, and copy it to all of the other's."""
-    sized = rows.join(F.broadcast(grid.rows), list(on), "left")
+    """Give each row one part of its own side, by a hash so that retries agree, and copy it to all of the other's.
+
+    Null keys match nothing, but a left join keeps their rows, so they are salted like any other.
+    """
+    hot = grid.rows.withColumnsRenamed({name: f"_hot_{name}" for name in on})
+    sized = rows.join(F.broadcast(hot), [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in on], "left")
     return sized.select(
         *rows.columns,
         F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col(f"{own_part}s")), F.lit(0)).alias(own_part),

@@ -33,6 +33,24 @@ def measure_statistics(values: DataFrame, by: Sequence[str], *more: Column) -> D
     return statistics.withColumns(spread).drop("variance")
 
 
+def unrounded_statistics(values: DataFrame, by: Sequence[str], entity: str) -> DataFrame:
+    """Per group that has values: their count, the extremes and who holds them, mean, sample deviation and variance."""
+    value = F.col("value")
+    mean, variance = mean_and_variance(value)
+    # Equal values can leave a variance of floating-point noise.
+    variance = F.when(F.min(value) < F.max(value), variance).when(F.count(value) > 1, 0.0)
+    return values.where(value.isNotNull()).groupBy(*by).agg(
+        F.count(value).alias("n_values"),
+        F.min(value).alias("min_value"),
+        holder_of_least(value, entity).alias("min_holder"),
+        F.max(value).alias("max_value"),
+        holder_of_least(-value, entity).alias("max_holder"),
+        mean.alias("mean_value"),
+        F.sqrt(variance).alias("stddev_value"),
+        variance.alias("variance_value"),
+    )
+
+
 def holder_of_least(value: Column, entity: str) -> Column:
     """Aggregate for the entity with the least non-null value; ties go to the smallest entity."""
     return F.min(F.when(value.isNotNull(), F.struct(value.alias("value"), entity)))[entity]

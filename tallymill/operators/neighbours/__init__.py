@@ -1,10 +1,12 @@
 """Exact nearest neighbours by grades, without pairing all raters of a popular title.
 
 ``search`` holds the method and its entry point, ``census`` the counts and ids it starts from, ``lists`` the rater
-lists, ``tiles`` their scoring, and ``cells`` the index for titles with too many raters to list.
+lists, ``tiles`` their scoring, and ``cells`` the index for titles with too many raters to list. ``approximate`` trades
+exactness for a bounded cost per person.
 """
 
+from tallymill.operators.neighbours.approximate import approximate_best_matches, assured_share
 from tallymill.operators.neighbours.census import SearchLimits
 from tallymill.operators.neighbours.search import closest, nearest_neighbours
 
-__all__ = ["SearchLimits", "closest", "nearest_neighbours"]
+__all__ = ["SearchLimits", "approximate_best_matches", "assured_share", "closest", "nearest_neighbours"]

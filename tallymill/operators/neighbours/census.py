@@ -10,7 +10,7 @@ from tallymill.operators.ranking import top_per_group
 from tallymill.sources.workspace import Measured, materialize, measure
 
 _MAX_PROFILE = 20
-_NO_PROFILE = "CAST(array() AS array<struct<key:bigint,grade:int>>)"
+NO_PROFILE = "CAST(array() AS array<struct<key:bigint,grade:int>>)"
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def number_persons(
             persons = persons.join(chosen.withColumn(role, F.lit(True)), "person", "left").fillna(False, [role])
     persons = persons.where(f"n_titles >= {min_common} AND (seeks OR offers)")
     if crowd_grades is None:
-        persons = persons.selectExpr("* EXCEPT (digest)", "false AS wide", f"{_NO_PROFILE} AS profile")
+        persons = persons.selectExpr("* EXCEPT (digest)", "false AS wide", f"{NO_PROFILE} AS profile")
     else:
         profiles = top_per_group(crowd_grades, ["person"], ["key"], _MAX_PROFILE + 1).groupBy("person")
         profiles = profiles.agg(
@@ -67,7 +67,7 @@ def number_persons(
             F.expr("sort_array(collect_list(struct(key, grade))) AS profile"),
         )
         persons = persons.join(profiles, "person", "left").withColumns(
-            {"wide": F.expr("wide IS TRUE"), "profile": F.expr(f"if(wide IS FALSE, profile, {_NO_PROFILE})")}
+            {"wide": F.expr("wide IS TRUE"), "profile": F.expr(f"if(wide IS FALSE, profile, {NO_PROFILE})")}
         )
     return measure(
         persons.orderBy("person").withColumn("id", F.monotonically_increasing_id()),

@@ -27,7 +27,7 @@ from tallymill.operators.ratings import co_ratings, pair_distances, ratings_of_t
 from tallymill.sources.workspace import Measured, materialize, measure
 
 # With fewer persons than this per rating on one side, it pays to discard the titles that none of them rated.
-_FEW_PERSONS = 0.001
+_FEW_PERSONS = 0.005
 
 
 def nearest_neighbours(
@@ -37,25 +37,23 @@ def nearest_neighbours(
     *,
     seekers: DataFrame | None = None,
     among: DataFrame | None = None,
-    unproven_share: float = 0.0,
     limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
     """Each person's ``k`` nearest others as ``(person, rank, other_person, n_common, distance)``.
 
     ``grades`` is materialized and has one row per person and title. Neighbours share at least ``min_common`` titles;
     ties go to more shared titles, then to the smaller name. ``seekers`` and ``among`` are tables with a ``person``
-    column that limit who is served and who may be found. With ``unproven_share`` the second pass is skipped if at most
-    that share of the seekers needs it; these may then get worse neighbours than their true ones.
+    column that limit who is served and who may be found. If either holds few persons, ``grades`` is only scanned, and
+    just the ratings of their titles are shuffled.
     """
-    titles = count_titles(grades, limits)
     roles = {"seeks": seekers, "offers": among}
     for role, persons in roles.items():
         if persons is not None:
             chosen = measure(persons.select("person").distinct())
             roles[role] = chosen.rows
-            if chosen.n_rows < _FEW_PERSONS * titles.totals["n_ratings"]:
+            if chosen.n_rows < _FEW_PERSONS * grades.count():
                 grades = materialize(ratings_of_titles(grades, lookup_join(grades, chosen, ["person"], "left_semi")))
-    return _Search(grades, titles, roles, k, min_common, limits).run(unproven_share)
+    return _Search(grades, count_titles(grades, limits), roles, k, min_common, limits).run()
 
 
 def closest(distances: DataFrame, k: int, seeker: str = "person", other: str = "other_person") -> DataFrame:
@@ -81,7 +79,7 @@ class _Search:
             self._twins = surplus_twins(self._everyone.rows, k)
             self._persons = measure(self._everyone.rows.join(self._twins, "id", "left_anti").drop("digest"))
 
-    def run(self, unproven_share: float) -> DataFrame:
+    def run(self) -> DataFrame:
         """The result of ``nearest_neighbours``."""
         lists, reading = self._title_lists(), self._crowd_reading()
         if not self._totals["any_cells"]:
@@ -92,8 +90,7 @@ class _Search:
         doubts = materialize(index.doubts(found))
         doubters = self._persons.rows.where(self._fits_tile).join(doubts.select("id").distinct(), "id")
         doubters = measure(doubters.select("id", "person"))
-        tolerated = unproven_share * found.where("rank = 1").count() if unproven_share else 0
-        if doubters.n_rows > tolerated:
+        if doubters.n_rows:
             reading += index.second_reading(doubts, self._limits.crowd)
             found = self._second_pass(found, doubters, reading, lists)
         return self._named(found)

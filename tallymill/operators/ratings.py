@@ -4,6 +4,8 @@
 comparisons read it several times, so pass it materialized.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,13 @@ def split_by_time(ratings: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
     return ratings.where(is_past), ratings.where(~is_past)
 
 
+def named_persons(ratings: DataFrame, persons: DataFrame | Sequence[str] | None) -> DataFrame | None:
+    """One name or a list of names as a table with a ``person`` column. A table or None stays as it is."""
+    if isinstance(persons, Sequence):
+        return ratings.where(F.col("person").isin(persons if isinstance(persons, str) else list(persons)))
+    return persons
+
+
 def ratings_of_persons(ratings: DataFrame, persons: DataFrame) -> DataFrame:
     """The ratings whose ``person`` occurs in ``persons``."""
     return lookup_join(ratings, persons.select("person").distinct(), ["person"], "left_semi")

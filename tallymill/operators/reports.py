@@ -26,6 +26,21 @@ def current_reports(reports: DataFrame) -> DataFrame:
     return first_per_group(_with_state(reports), ["state_code"], [F.desc("report_date"), F.desc("report_id")])
 
 
+def reports_as_known(reports: DataFrame) -> DataFrame:
+    """For every day on which anything was received, as ``known_on``: the ``current_reports`` by that day's end."""
+    received = _with_state(reports).withColumn("known_on", F.col("received_at").cast("date"))
+    arrivals = first_per_group(received, ["state_code", "known_on"], [F.desc("report_date"), F.desc("report_id")])
+    # The window and the list of days hold one entry per calendar day.
+    history = Window.partitionBy("state_code").orderBy("known_on")
+    report = F.struct("report_date", "report_id", *reports.drop("report_date", "report_id").columns)
+    days = received.select(F.collect_set("known_on")).scalar()
+    spans = arrivals.select(
+        "known_on", F.lead("known_on").over(history).alias("until"), F.max(report).over(history).alias("report")
+    )
+    covered = "filter(days, day -> day >= known_on AND (day < until OR until IS NULL))"
+    return spans.withColumn("days", days).selectExpr(f"explode({covered}) AS known_on", "report.*")
+
+
 def days_earlier(measure: str, days: int) -> Column:
     """On ``daily_reports``: the state's measure exactly that many days before, or null.
 

@@ -12,16 +12,16 @@ def unpivot_ratings(sheets: DataFrame) -> DataFrame:
     """One row ``(line_id, file_name, pair_no, person, title, grade_text, grade, problem)`` per pair of a line.
 
     Titles are lower-cased; nothing is trimmed. ``problem`` is null for a good pair, which has a person, a title and a
-    whole number of at most nine digits as its grade.
+    whole number of at most nine digits as its grade. Lines from files also keep their ``line_no``.
     """
+    origin = [name for name in ("line_id", "file_name", "line_no") if name in sheets.columns]
     lines = sheets.withColumn("line", strip_byte_order_mark(F.col("csv_line")))
     records = lines.withColumn("fields", csv_fields(F.col("line")))
     titles = F.filter("fields", lambda _, place: place % 2 == 1).alias("title")
     grades = F.filter("fields", lambda _, place: (place > 0) & (place % 2 == 0)).alias("grade")
-    paired = records.select("line_id", "file_name", F.expr("fields[0] AS person"), titles, grades)
+    paired = records.select(*origin, F.expr("fields[0] AS person"), titles, grades)
     pairs = paired.selectExpr("*", "posexplode(arrays_zip(title, grade)) AS (place, pair)").selectExpr(
-        "line_id",
-        "file_name",
+        *origin,
         "place + 1 AS pair_no",
         "person",
         "lower(pair.title) AS title",

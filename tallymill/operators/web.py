@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.markup import anchors, element_texts, is_text
-from tallymill.functions.text import normalize_text
-from tallymill.operators.joins import lookup_join
+from tallymill.functions.markup import anchors, element_texts, fragments_by_tag, is_text
+from tallymill.functions.text import normalize_text, split_words
+from tallymill.operators.joins import balanced_join, lookup_join
+from tallymill.sources.workspace import measure
 
 # The default address to which the links of an index page are appended.
 SITE_ROOT = "https://books.example/"
@@ -15,6 +16,9 @@ SITE_ROOT = "https://books.example/"
 # The elements in which web books keep their text.
 TEXT_TAGS = ("span", "a")
 
+# The text that the site stamps on every page of a PDF book.
+WATERMARK = "www.books.example"
+
 
 def extract_links(index_pages: DataFrame, markers: Sequence[str], site_root: str = SITE_ROOT) -> DataFrame:
     """One row per page, ``marker`` and anchor whose markup contains it, with ``link_no`` from 1 and the ``book_url``.
@@ -43,20 +47,51 @@ def clean_book_text(fragments: Column) -> Column:
     return F.array_join(F.transform(F.filter(fragments, is_text), lambda fragment: normalize_text(fragment)), "")
 
 
+def read_saved_pages(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by a ``status``, the ``text_tag`` that gives the most words, and what that tag gives.
+
+    That is ``n_words``, the ``n_dropped`` fragments that look like markup, and the ``clean_text``. The earlier of
+    ``TEXT_TAGS`` wins a tie. The status is ``failed``, ``no_div``, ``no_words`` or ``ok``.
+    """
+
+    def read(fragments: Column, place: Column) -> Column:
+        dropped = F.size(F.filter(fragments, lambda fragment: ~is_text(fragment))).alias("n_dropped")
+        return F.struct(place.alias("place"), dropped, clean_book_text(fragments).alias("text"))
+
+    def rank(reading: Column) -> Column:
+        return F.struct((-F.size(split_words(reading["text"]))).alias("lack"), reading.alias("reading"))
+
+    parsed = pages.withColumn("fragments", fragments_by_tag(F.col("html"), TEXT_TAGS))
+    chosen = parsed.withColumn("best", F.array_min(F.transform(F.transform("fragments", read), rank)))
+    status = F.when(F.isnull("html"), "failed").when(F.isnull("best"), "no_div")
+    return chosen.select(
+        *pages.drop("html").columns,
+        status.when(F.col("best.lack") == 0, "no_words").otherwise("ok").alias("status"),
+        F.lit(list(TEXT_TAGS))[F.expr("coalesce(best.reading.place, 0)")].alias("text_tag"),
+        F.expr("coalesce(-best.lack, 0L) AS n_words"),
+        F.expr("coalesce(best.reading.n_dropped, 0L) AS n_dropped"),
+        F.expr("coalesce(best.reading.text, '') AS clean_text"),
+    )
+
+
+def newest_downloads(downloads: DataFrame) -> DataFrame:
+    """The download with the highest ``fetch_id`` of each url."""
+    return lookup_join(downloads, _newest_ids(downloads).select("fetch_id"), ["fetch_id"], "left_semi")
+
+
 def follow_links(links: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Each distinct linked ``book_url`` and ``text_tag`` with the ``fetch_id`` of its newest download.
+    """The links whose ``book_url`` was downloaded, with the ``fetch_id`` of its newest download.
 
-    This works on ids alone, so that later each page is moved and parsed once, however many links lead to it.
+    This works on ids alone, so that a page knows its authors before it is read, and its text need not move again.
     """
-    newest = downloads.groupBy(F.col("url").alias("book_url")).agg(F.max("fetch_id").alias("fetch_id"))
-    return links.select("book_url", "text_tag").distinct().join(newest, "book_url")
+    return lookup_join(links, _newest_ids(downloads), ["book_url"], costly=True)
 
 
 def downloaded_texts(wanted: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Add the ``clean_text`` to the rows of ``follow_links``."""
-    pages = lookup_join(downloads.select("fetch_id", "html"), wanted, ["fetch_id"])
+    """Add the ``clean_text`` of their ``text_tag`` to the rows of ``follow_links``."""
+    pages = balanced_join(downloads.select("fetch_id", "html"), measure(wanted), ["fetch_id"])
     books = extract_elements(pages, F.array("text_tag"))
-    return books.select("book_url", "text_tag", "fetch_id", clean_book_text(F.col("fragments")).alias("clean_text"))
+    return books.select(*wanted.columns, clean_book_text(F.col("fragments")).alias("clean_text"))
 
 
 def assemble_text(pages: DataFrame, separator: str = " ") -> DataFrame:
@@ -73,3 +108,7 @@ def assemble_text(pages: DataFrame, separator: str = " ") -> DataFrame:
         (F.coalesce(F.array_max(numbers), F.lit(0)) - F.size(numbers)).cast("bigint").alias("n_gaps"),
         F.array_join("pages.page_text", separator).alias("book_text"),
     )
+
+
+def _newest_ids(downloads: DataFrame) -> DataFrame:
+    return downloads.groupBy(F.col("url").alias("book_url")).agg(F.max("fetch_id").alias("fetch_id"))

@@ -1,13 +1,12 @@
-"""Books that arrive as files: in ZIP archives, as plain text or as PDF."""
+"""Books that arrive as files: in ZIP archives or as plain text."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import decode_utf8, is_book_file
+from tallymill.functions.text import is_book_file
 from tallymill.operators.words import document_word_counts
-from tallymill.sources.archives import unpack_archives
-from tallymill.sources.folders import read_archive_folder, read_raw_documents, read_text_corpus
-from tallymill.sources.pdf import decode_pdf_pages
+from tallymill.sources.archives import unpack_archives, unpack_books
+from tallymill.sources.folders import read_archive_folder, read_text_corpus
 from tallymill.sources.tables import read_spread, write_table, write_with_quarantine
 from tallymill.sources.workspace import materialize, output_folder
 
@@ -17,18 +16,13 @@ def expand_archives(
 ) -> DataFrame:
     """Unpack ZIP archives into a table of member files, and list each member's size and SHA-256.
 
-    Reads ``text_archives`` or the ZIP files in ``folder``. Writes ``members`` with the unpacked bytes; unreadable
-    archives go to its ``status=quarantined`` part.
+    Reads ``text_archives`` or the ZIP files in ``folder``. Writes ``members`` with the unpacked bytes, those of a
+    large member in several rows by ``chunk_no``; unreadable archives go to its ``status=quarantined`` part.
     """
     unpacked = unpack_archives(_archives(spark, data_dir, folder)).where("member_no IS NOT NULL OR error IS NOT NULL")
     members, _ = write_with_quarantine(unpacked, f"{output_folder(spark, out_dir)}/members", F.isnotnull("error"))
-    return members.select(
-        "archive_id",
-        "member_no",
-        "member_name",
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        F.sha2("content", 256).alias("content_sha256"),
-    )
+    firsts = members.where("chunk_no = 1")
+    return firsts.select("archive_id", "member_no", "member_name", "size_bytes", "content_sha256")
 
 
 def archive_word_total(
@@ -39,15 +33,11 @@ def archive_word_total(
     Books are the top-level ``.txt`` members. Of several with one name the last counts, as it would after extraction.
     An unreadable archive gets null counts and is written to ``quarantine`` with the reason.
     """
-    members = unpack_archives(_archives(spark, data_dir, folder))
-    is_book = is_book_file(F.col("member_name"))
-    counted = document_word_counts(members, F.when(is_book, decode_utf8(F.col("content"))))
+    chunks = unpack_books(_archives(spark, data_dir, folder))
+    counted = document_word_counts(chunks, F.col("content").cast("string"), header_lines=0)
     archive = ["archive_id", "file_path", "error"]
-    books = counted.groupBy(*archive, F.when(is_book, F.col("member_name")).alias("book")).agg(
-        F.coalesce(F.max_by("n_words", "member_no"), F.lit(0)).alias("n_words")
-    )
-    totals = books.groupBy(*archive).agg(F.count("book").alias("n_books"), F.sum("n_words").alias("n_words"))
-    totals = materialize(totals)
+    n_books = F.expr("count_if(chunk_no = 1) AS n_books")
+    totals = materialize(counted.groupBy(*archive).agg(n_books, F.sum("n_words").alias("n_words")))
     readable = F.isnull("error")
     write_table(totals.where(~readable).select(*archive), f"{output_folder(spark, out_dir)}/quarantine")
     counts = (F.when(readable, F.col(name)).alias(name) for name in ("n_books", "n_words"))
@@ -76,23 +66,5 @@ def text_folder_word_counts(spark: SparkSession, data_dir: str, *, folder: str |
     return counted.select("book_id", "file_name", "n_words", "n_dropped")
 
 
-def pdf_text_extraction(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, out_dir: str | None = None
-) -> DataFrame:
-    """Decode the PDF books in ``folder``, by default ``pdf_books`` beside the tables, into one text per page.
-
-    Writes ``pages`` with each file's path as its ``url``; unreadable files go to its ``status=quarantined`` part.
-    """
-    files = read_raw_documents(spark, folder or f"{data_dir}/pdf_books", "*.[pP][dD][fF]")
-    return store_pdf_pages(files.withColumnRenamed("path", "url"), out_dir)
-
-
-def store_pdf_pages(files: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """The work of ``pdf_text_extraction`` for a table of ``(url, content)``."""
-    folder = f"{output_folder(files.sparkSession, out_dir)}/pages"
-    pages, _ = write_with_quarantine(decode_pdf_pages(files), folder, F.isnotnull("error"))
-    return pages.drop("error")
-
-
 def _archives(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
     return read_archive_folder(spark, folder) if folder else read_spread(spark, data_dir, "text_archives")

@@ -3,11 +3,22 @@
 Every job reads ``state_feeds``, or the CSV files in ``folder`` if that is given.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.feeds import FEED_HEADERS, SNAPSHOT_SCHEMA, feed_layouts, infer_column_types, parse_feeds
-from tallymill.operators.measures import holder_of_least, measure_statistics, stack_measures
+from tallymill.functions.csv_text import parse_number
+from tallymill.operators.feeds import (
+    CELLS_SCHEMA,
+    FEED_HEADERS,
+    SNAPSHOT_SCHEMA,
+    feed_cells,
+    feed_layouts,
+    infer_column_types,
+    parse_feeds,
+)
+from tallymill.operators.measures import holder_of_least, measure_statistics, stack_measures, unrounded_statistics
 from tallymill.operators.ranking import first_per_group
 from tallymill.operators.reports import MEASURES, daily_reports, lowest_risk
 from tallymill.sources.csv_files import read_written_csv, write_csv
@@ -18,7 +29,7 @@ from tallymill.sources.workspace import output_folder
 
 _HISTORY_SCHEMA = (
     "state_code string, report_date date, positive double, negative double, death double, "
-    "total_test_results double, data_quality_grade string, outcome string"
+    "total_test_results double, data_quality_grade string, outcome string, feed_id bigint, line_no int"
 )
 
 
@@ -84,6 +95,30 @@ def state_metric_report(
     )
 
 
+def feed_column_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    measures: Sequence[str] | None = None,
+    folder: str | None = None,
+    out_dir: str | None = None,
+    stored: bool = False,
+) -> DataFrame:
+    """Report five statistics and the extreme states for the named ``measures``, or for every column that has numbers.
+
+    The snapshots are first written with all their columns to ``cells``. With ``stored``, an earlier run's are used.
+    """
+    path = f"{output_folder(spark, out_dir)}/cells"
+    if not stored:
+        write_table(feed_cells(_feeds(spark, data_dir, folder)), path)
+    cells = spark.read.schema(CELLS_SCHEMA).parquet(path)
+    if measures is not None:
+        cells = cells.where(F.col("column_name").isin(*measures))
+    values = cells.withColumn("value", parse_number(F.col("value")))
+    statistics = unrounded_statistics(values, ["feed_id", "column_no", "column_name"], "state_code")
+    return statistics.withColumnsRenamed({"min_holder": "min_state", "max_holder": "max_state"})
+
+
 def state_report_upsert(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
@@ -91,26 +126,30 @@ def state_report_upsert(
 
     The first run loads the table from ``state_reports``. The last line of the newest snapshot replaces a stored row
     whole, and ``outcome`` tells how the row compares with that first load. Lines without a state or date go to
-    ``quarantine``. A rerun leaves the same table.
+    ``quarantine``. A rerun leaves the same table, and a snapshot that comes late never replaces a newer one.
     """
     out_dir = output_folder(spark, out_dir)
     key = ["state_code", "report_date"]
     table = KeyedTable(spark, f"{out_dir}/history", key, _HISTORY_SCHEMA)
     if not table.has_batch("first"):
         stored = daily_reports(read_table(spark, data_dir, "state_reports"))
-        table.upsert(stored.withColumn("outcome", F.lit("kept")), "first")
-    lines, rejected = parse_feeds(_feeds(spark, data_dir, folder), require_date=True)
+        table.upsert(stored.selectExpr("*", "'kept' AS outcome", "NULL AS feed_id", "NULL AS line_no"), "first")
+    lines, rejected = parse_feeds(_feeds(spark, data_dir, folder, lasting_ids=True), require_date=True)
     write_table(rejected, f"{out_dir}/quarantine")
     incoming = first_per_group(lines, key, [F.desc("feed_id"), F.desc("line_no")])
+    merged = table.read().where("feed_id IS NOT NULL").selectExpr(*key, "(feed_id, line_no) AS merged")
+    incoming = incoming.join(merged, key, "left").where("merged IS NULL OR (feed_id, line_no) > merged")
     values = F.struct(*MEASURES, "data_quality_grade")
     compared = incoming.join(table.read_batch("first").select(*key, values.alias("stored")), key, "left")
     outcome = F.when(F.isnull("stored"), "inserted").when(F.col("stored") == values, "kept").otherwise("updated")
     table.upsert(compared.withColumn("outcome", outcome))
-    return table.read()
+    return table.read().drop("feed_id", "line_no")
 
 
-def _feeds(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
-    return read_feed_folder(spark, folder) if folder else read_spread(spark, data_dir, "state_feeds")
+def _feeds(spark: SparkSession, data_dir: str, folder: str | None, lasting_ids: bool = False) -> DataFrame:
+    if folder:
+        return read_feed_folder(spark, folder, lasting_ids=lasting_ids)
+    return read_spread(spark, data_dir, "state_feeds")
 
 
 def _stored_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -94,3 +94,15 @@ SELECT * EXCLUDE (incoming, measures),
         ELSE 'updated' END AS outcome
 FROM compared WINDOW day_of_state AS (PARTITION BY state_code, report_date ORDER BY incoming)
 QUALIFY lead(incoming) OVER day_of_state IS NULL"""
+
+FEED_COLUMN_STATISTICS = f"""
+WITH {_LINES},
+cells AS (
+    SELECT feed_id, v[1] AS state, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name,
+        unnest(fields) AS text
+    FROM lines WHERE fits AND v[1] IS NOT NULL)
+SELECT feed_id, column_no, column_name, count(*) AS n_values,
+    min(value) AS min_value, first(state ORDER BY value, state) AS min_state,
+    max(value) AS max_value, first(state ORDER BY value DESC, state) AS max_state,
+    avg(value) AS mean_value, stddev_samp(value) AS stddev_value, var_samp(value) AS variance_value
+FROM (SELECT *, try_cast(text AS DOUBLE) AS value FROM cells WHERE regexp_full_match(text, {_NUMBER})) GROUP BY ALL"""

@@ -1,9 +1,11 @@
 """Similar persons and titles in the stored ratings, and the recommendations that follow.
 
 A person's highest grade per title is what counts. ``score`` is ``1 / (1 + d)`` for the Euclidean distance ``d`` over
-the shared titles; it is not scaled by their number, so one equal grade scores 1.
+the shared titles; it is not scaled by their number, so one equal grade scores 1. A job with ``ratings_csv`` reads that
+long file in place of the table.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,20 +14,27 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import similarity
 from tallymill.functions.times import is_before
 from tallymill.operators.graphs import match_groups
+from tallymill.operators.neighbours import approximate_best_matches, assured_share
 from tallymill.operators.neighbours import nearest_neighbours as find_neighbours
-from tallymill.operators.ratings import complete_ratings, highest_grades, split_by_time
+from tallymill.operators.ratings import complete_ratings, highest_grades, named_persons, split_by_time
 from tallymill.operators.recommend import popular_titles_for_unmatched, recommend, refresh_matches, unseen_titles
 from tallymill.operators.voting import weighted_recommendations
 from tallymill.sources.keyed_table import KeyedTable
+from tallymill.sources.long_ratings import read_ratings
 from tallymill.sources.tables import read_table, write_table
 from tallymill.sources.workspace import materialize, output_folder
 
+logger = logging.getLogger(__name__)
+
 _MATCHES_SCHEMA = "person string, other_person string, n_common bigint, distance decimal(31,0)"
 
 
-def best_match_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every person's most similar other person."""
-    matches = find_neighbours(_grades(spark, data_dir))
+def best_match_all(
+    spark: SparkSession, data_dir: str, *, persons: Sequence[str] | None = None, ratings_csv: str | None = None
+) -> DataFrame:
+    """Find the most similar other person of everyone, or of the named persons."""
+    grades = _grades(spark, data_dir, ratings_csv)
+    matches = find_neighbours(grades, seekers=named_persons(grades, persons))
     return matches.select("person", F.col("other_person").alias("best_match"), "n_common", _score())
 
 
@@ -36,13 +45,18 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 10, min_c
 
 
 def approx_best_match(
-    spark: SparkSession, data_dir: str, *, min_common: int = 3, unproven_share: float = 0.1
+    spark: SparkSession, data_dir: str, *, min_common: int = 3, min_share: float = 0.9, n_audited: int = 300
 ) -> DataFrame:
-    """Find the best match for all but ``unproven_share`` of the persons, and a good one for most of the rest.
+    """Find one of the three best matches for most persons, from hashed sets of titles and grades.
 
-    It saves the search among persons who share nothing but very popular titles and grade them differently.
+    The raters of a popular title are never compared with each other. An audit of ``n_audited`` persons checks that at
+    least ``min_share`` are served that well; on ratings where they are not, the exact search takes over.
     """
-    matches = find_neighbours(_grades(spark, data_dir), 1, min_common, unproven_share=unproven_share)
+    grades = _grades(spark, data_dir)
+    matches = materialize(approximate_best_matches(grades, min_common))
+    if (share := assured_share(matches, grades, min_common, 3, n_audited)) < min_share:
+        logger.warning("Only %.0f%% of the hashed matches are sure to be near-best; searching exactly.", 100 * share)
+        matches = find_neighbours(grades, 1, min_common)
     return matches.select("person", F.col("other_person").alias("neighbour"), "n_common", _score())
 
 
@@ -59,10 +73,11 @@ def recommend_all(
     *,
     persons: Sequence[str] | None = None,
     k: int = 5,
+    ratings_csv: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write ``recommendations``: the best unseen titles of each person's best match, for all or the named persons."""
-    recommended = recommend(_grades(spark, data_dir), k, persons)
+    recommended = recommend(_grades(spark, data_dir, ratings_csv), k, persons)
     return write_table(recommended, f"{output_folder(spark, out_dir)}/recommendations")
 
 
@@ -123,8 +138,8 @@ def taste_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_groups(everyone.selectExpr("person", "coalesce(other_person, person) AS target"))
 
 
-def _grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(highest_grades(read_table(spark, data_dir, "ratings")))
+def _grades(spark: SparkSession, data_dir: str, ratings_csv: str | None = None) -> DataFrame:
+    return materialize(highest_grades(read_ratings(spark, data_dir, ratings_csv)))
 
 
 def _score() -> Column:

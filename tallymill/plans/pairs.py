@@ -1,4 +1,9 @@
-"""Answers to viewers' requests to see their ratings or to be compared with someone."""
+"""Answers to viewers' requests to see their ratings or to be compared with someone.
+
+A job with a ``pair`` argument answers a single request for those two names, number 1, in place of ``viewer_requests``.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +30,16 @@ def requested_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.select("rating_id", "person", "title", "grade").distinct()
 
 
-def pair_common_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_common_titles(spark: SparkSession, data_dir: str, *, pair: Sequence[str] | None = None) -> DataFrame:
     """List for each requested pair the titles that both rated, with both grades."""
-    requests, grades = _comparisons(spark, data_dir)
+    requests, grades = _comparisons(spark, data_dir, pair)
     shared = balanced_join(requests, materialize(common_titles(requests, grades)), PAIR)
     return shared.select("request_id", "title", "grade", "other_grade")
 
 
-def pair_differing_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_differing_titles(spark: SparkSession, data_dir: str, *, pair: Sequence[str] | None = None) -> DataFrame:
     """List for each requested pair the titles that only one of the two rated."""
-    requests, grades = _comparisons(spark, data_dir)
+    requests, grades = _comparisons(spark, data_dir, pair)
     both_ways = requests.where("person != other_person").selectExpr(
         "request_id",
         "stack(2, 'person', person, other_person, 'other', other_person, person) AS (rated_by, person, other_person)",
@@ -42,9 +47,9 @@ def pair_differing_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return unshared_titles(both_ways, grades).select("request_id", "title", "rated_by", "grade")
 
 
-def pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_similarity(spark: SparkSession, data_dir: str, *, pair: Sequence[str] | None = None) -> DataFrame:
     """Score how alike each requested pair grades: 1 for equal grades on all shared titles, 0 if none is shared."""
-    requests, grades = _comparisons(spark, data_dir)
+    requests, grades = _comparisons(spark, data_dir, pair)
     scored = lookup_join(requests, pair_distances(common_titles(requests, grades)), PAIR, "left")
     return scored.select("request_id", "n_common", similarity(F.col("distance")).alias("score")).fillna(0)
 
@@ -62,9 +67,12 @@ def person_similarities(spark: SparkSession, data_dir: str, *, person: str | Non
     return scored.select(chosen.alias("person"), "other_person", "n_common", score).fillna(0)
 
 
-def _comparisons(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _comparisons(spark: SparkSession, data_dir: str, pair: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
     """The requests that name two persons, and the grades of those persons."""
-    requests = read_table(spark, data_dir, "viewer_requests").select("request_id", *PAIR)
+    if pair is None:
+        requests = read_table(spark, data_dir, "viewer_requests").select("request_id", *PAIR)
+    else:
+        requests = spark.range(1, 2).toDF("request_id").withColumns(dict(zip(PAIR, map(F.lit, pair), strict=True)))
     requests = requests.where("person IS NOT NULL AND other_person IS NOT NULL")
     return requests, materialize(highest_grades(_ratings_of_named(spark, data_dir, requests)))
 

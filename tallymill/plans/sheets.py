@@ -8,30 +8,26 @@ from pyspark.sql import functions as F
 from tallymill.operators.catalogue import enrich_titles
 from tallymill.operators.ratings import highest_grades
 from tallymill.operators.recommend import recommend
-from tallymill.operators.sheets import bad_pairs, good_pairs, unpivot_ratings
-from tallymill.sources.csv_files import read_written_csv, write_csv
+from tallymill.operators.sheets import good_pairs, unpivot_ratings
+from tallymill.sources.csv_files import read_written_csv
 from tallymill.sources.folders import read_sheet_folder
 from tallymill.sources.keyed_table import KeyedTable
-from tallymill.sources.tables import read_spread, read_table, write_table
+from tallymill.sources.long_ratings import GRADES_SCHEMA, read_ratings, write_long_ratings
+from tallymill.sources.tables import read_spread, read_table, write_with_quarantine
 from tallymill.sources.workspace import materialize, output_folder
 
-# The header of the long ratings file: person, title and grade in Polish.
-LONG_HEADER = ("Osoba", "Tytuł", "Ocena")
-
-_GRADES_SCHEMA = "person string, title string, grade int"
-
 
 def rating_sheet_unpivot(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Turn wide lines into one row per person, title and grade.
 
-    Writes them to the CSV folder ``long_ratings`` and the bad pairs to ``quarantine``, both in place of an earlier
-    run's.
+    Writes them to the CSV folder ``long_ratings``. The table ``pairs`` has the bad pairs, with file, line and pair
+    number, in its ``status=quarantined`` part. Both take the place of an earlier run's.
     """
     out_dir = output_folder(spark, out_dir)
     ratings = _screened_ratings(_sheets(spark, data_dir, folder), out_dir)
-    write_csv(ratings.select("person", "title", "grade").toDF(*LONG_HEADER), f"{out_dir}/long_ratings", replace=True)
+    write_long_ratings(ratings, f"{out_dir}/long_ratings")
     return ratings
 
 
@@ -52,15 +48,21 @@ def recommendation_report(
     persons: Sequence[str] | None = None,
     k: int = 5,
     folder: str | None = None,
+    ratings_csv: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Recommend the best unseen titles of each person's best match in the sheets, with their catalogue details.
 
-    Serves everyone, or only the named ``persons``. The ratings are those that ``rating_sheet_unpivot`` writes.
+    Serves everyone, or only the named ``persons``. The ratings are those that ``rating_sheet_unpivot`` writes, or
+    those of the existing long file ``ratings_csv``.
     """
-    out_dir = output_folder(spark, out_dir)
-    rating_sheet_unpivot(spark, data_dir, folder=folder, out_dir=out_dir)
-    grades = materialize(highest_grades(read_written_csv(spark, f"{out_dir}/long_ratings", _GRADES_SCHEMA)))
+    if ratings_csv:
+        ratings = read_ratings(spark, data_dir, ratings_csv)
+    else:
+        out_dir = output_folder(spark, out_dir)
+        rating_sheet_unpivot(spark, data_dir, folder=folder, out_dir=out_dir)
+        ratings = read_written_csv(spark, f"{out_dir}/long_ratings", GRADES_SCHEMA)
+    grades = materialize(highest_grades(ratings))
     return enrich_titles(recommend(grades, k, persons), read_table(spark, data_dir, "movies"))
 
 
@@ -70,11 +72,11 @@ def rating_upsert(
     """Merge the sheets into the stored table ``grades``, which keeps each person's highest grade per title.
 
     The first run loads the table from ``ratings``, and ``outcome`` tells how a row compares with that load. Bad pairs
-    go to ``quarantine``. A rerun leaves the same table.
+    are quarantined in ``pairs``. A rerun leaves the same table.
     """
     out_dir = output_folder(spark, out_dir)
     key = ["person", "title"]
-    table = KeyedTable(spark, f"{out_dir}/grades", key, f"{_GRADES_SCHEMA}, outcome string")
+    table = KeyedTable(spark, f"{out_dir}/grades", key, f"{GRADES_SCHEMA}, outcome string")
     if not table.has_batch("first"):
         stored = highest_grades(read_table(spark, data_dir, "ratings"))
         table.upsert(stored.withColumn("outcome", F.lit("kept")), "first")
@@ -90,6 +92,5 @@ def _sheets(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame
 
 
 def _screened_ratings(sheets: DataFrame, out_dir: str) -> DataFrame:
-    pairs = materialize(unpivot_ratings(sheets))
-    write_table(bad_pairs(pairs), f"{out_dir}/quarantine")
-    return good_pairs(pairs)
+    accepted, _ = write_with_quarantine(unpivot_ratings(sheets), f"{out_dir}/pairs", F.isnotnull("problem"))
+    return good_pairs(accepted)

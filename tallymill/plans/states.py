@@ -16,6 +16,7 @@ from tallymill.operators.reports import (
     find_problems,
     is_well_graded,
     lowest_risk,
+    reports_as_known,
     risk_scores,
 )
 from tallymill.sources.tables import read_table, write_with_quarantine
@@ -71,6 +72,15 @@ def daily_lowest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return lowest_risk(daily_reports(read_table(spark, data_dir, "state_reports")), ["report_date"])
 
 
+def state_snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every state's current report as it was known at each day's end, and mark that day's lowest risk."""
+    known = reports_as_known(read_table(spark, data_dir, "state_reports"))
+    lowest = lowest_risk(known, ["known_on"]).selectExpr("known_on", "state_code AS lowest")
+    return lookup_join(risk_scores(known), lowest, ["known_on"], "left").selectExpr(
+        "known_on", "state_code", "report_id", "report_date", "score", "state_code <=> lowest AS is_lowest"
+    )
+
+
 def state_outliers(spark: SparkSession, data_dir: str, *, limit: float = 2.0) -> DataFrame:
     """Flag the states whose share of positive tests lies more than ``limit`` deviations from the day's mean."""
     daily = daily_reports(read_table(spark, data_dir, "state_reports"))

@@ -92,3 +92,14 @@ SELECT a.state_code, a.report_date, a.positive - b.positive AS new_positive, a.d
     a.total_test_results - b.total_test_results AS new_tests,
     if(new_tests > 0, 100 * new_positive::DOUBLE / new_tests, NULL) AS positivity
 FROM daily a JOIN daily b ON a.state_code = b.state_code AND a.report_date = b.report_date + 7"""
+
+STATE_SNAPSHOT_REPLAY = f"""
+WITH reports AS (SELECT * FROM state_reports WHERE state_code IS NOT NULL),
+known AS (
+    SELECT * FROM (SELECT DISTINCT received_at::DATE AS known_on FROM reports)
+    JOIN reports ON received_at < known_on + 1
+    QUALIFY row_number() OVER (PARTITION BY known_on, state_code ORDER BY report_date DESC, report_id DESC) = 1),
+scored AS (SELECT *, {RISK}, score IS NOT NULL AND coalesce(data_quality_grade, '') IN ('A', 'A+') AS ranks FROM known)
+SELECT known_on, state_code, report_id, report_date, score,
+    ranks AND row_number() OVER (PARTITION BY known_on, ranks ORDER BY score, state_code) = 1 AS is_lowest
+FROM scored"""

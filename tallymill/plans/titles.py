@@ -10,8 +10,9 @@ from tallymill.operators.graphs import title_page_rank
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import top_per_group
 from tallymill.operators.ratings import highest_grades, title_statistics
+from tallymill.sources.long_ratings import read_ratings, write_long_ratings
 from tallymill.sources.tables import read_table
-from tallymill.sources.workspace import materialize
+from tallymill.sources.workspace import materialize, output_folder
 
 
 def person_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,25 @@ def title_spelling_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown.join(nearest_spellings(unknown, catalogue), "title", "left")
 
 
+def ratings_title_repair(
+    spark: SparkSession, data_dir: str, *, ratings_csv: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Give misspelt titles their catalogue spelling, and keep each person's highest grade per resulting title.
+
+    Reads ``ratings`` or the long file ``ratings_csv``. Writes the CSV folder ``long_ratings``, which the recommending
+    jobs take as their ``ratings_csv``.
+    """
+    catalogue = materialize(movies_by_title(read_table(spark, data_dir, "movies").select("movie_id", "title")))
+    grades = materialize(highest_grades(read_ratings(spark, data_dir, ratings_csv)))
+    unknown = grades.select("title").distinct().join(catalogue, "title", "left_anti")
+    spellings = catalogue.unionByName(nearest_spellings(unknown, catalogue).drop("distance"))
+    matched = lookup_join(grades, spellings, ["title"], "left")
+    titles = matched.groupBy("person", F.expr("coalesce(lower(movie_title), title) AS title"), "movie_id")
+    repaired = materialize(titles.agg(F.max("grade").alias("grade"), F.count("*").alias("n_spellings")))
+    write_long_ratings(repaired, f"{output_folder(spark, out_dir)}/long_ratings")
+    return repaired
+
+
 def genre_top_titles(spark: SparkSession, data_dir: str, *, k: int = 10, min_raters: int = 5) -> DataFrame:
     """Chart each genre's best-graded titles among those with at least ``min_raters`` raters."""
     titles = title_statistics(_grades(spark, data_dir)).where(F.col("n_raters") >= min_raters)

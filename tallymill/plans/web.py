@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tallymill.functions.letters import ALPHABET, letter_signature
 from tallymill.functions.markup import is_text
 from tallymill.functions.text import LENGTH_CLASSES, drop_tokens, split_words, tokenize
-from tallymill.operators.joins import balanced_join, lookup_join
+from tallymill.operators.joins import balanced_join
 from tallymill.operators.language import count_letters_of_words, detect_language, gather_letter_counts
 from tallymill.operators.ranking import top_per_group
 from tallymill.operators.web import (
     SITE_ROOT,
     TEXT_TAGS,
+    WATERMARK,
     assemble_text,
     downloaded_texts,
     extract_elements,
@@ -25,9 +26,6 @@ from tallymill.sources.lexicon import read_nouns
 from tallymill.sources.tables import read_spread, read_table, write_table
 from tallymill.sources.workspace import materialize, measure, output_folder
 
-# The text that the site stamps on every page of a PDF book.
-WATERMARK = "www.books.example"
-
 
 def book_links(spark: SparkSession, data_dir: str, *, site_root: str = SITE_ROOT) -> DataFrame:
     """List the web and PDF book links of every index page in page order."""
@@ -68,8 +66,7 @@ def web_book_texts(
 ) -> DataFrame:
     """Write ``corpus``: the normalized text of each downloaded web book, once per index page that links it."""
     links = extract_links(read_spread(spark, data_dir, "author_pages"), ["online"], site_root)
-    links = materialize(links.select("page_url", "author", "book_url", "text_tag").distinct())
-    corpus = lookup_join(links, _linked_books(spark, data_dir, links), ["book_url", "text_tag"])
+    corpus = _linked_books(spark, data_dir, links.select("page_url", "author", "book_url", "text_tag").distinct())
     corpus = corpus.select("page_url", "book_url", "author", "fetch_id", "clean_text")
     return write_table(corpus, f"{output_folder(spark, out_dir)}/corpus")
 
@@ -96,7 +93,8 @@ def pdf_corpus_report(
     """
     links = extract_links(_index_pages(spark, data_dir, page_url), ["pdf"], site_root)
     links = measure(links.groupBy("author", F.col("book_url").alias("url")).agg(F.count("*").alias("n_links")))
-    pages = balanced_join(read_spread(spark, data_dir, "pdf_pages", distinct=True), links, ["url"], costly=True)
+    pages = read_spread(spark, data_dir, "pdf_pages", distinct=True)
+    pages = balanced_join(pages, links, ["url"], left_keys=read_table(spark, data_dir, "pdf_pages"))
     words = drop_tokens(tokenize(F.col("page_text")), watermark)
     counts = materialize(count_words(pages, words, ["author"], weight="n_links"))
     nouns = filter_by_lexicon(counts, read_nouns(spark, data_dir, nouns_dir))
@@ -170,8 +168,8 @@ def _linked_books(spark: SparkSession, data_dir: str, links: DataFrame) -> DataF
 
 
 def _linked_word_counts(spark: SparkSession, data_dir: str, links: DataFrame) -> DataFrame:
-    links = measure(links.groupBy("author", "book_url", "text_tag").agg(F.count("*").alias("n_links")))
-    read = balanced_join(_linked_books(spark, data_dir, links.rows), links, ["book_url", "text_tag"], costly=True)
+    links = links.groupBy("author", "book_url", "text_tag").agg(F.count("*").alias("n_links"))
+    read = _linked_books(spark, data_dir, links)
     return materialize(count_words(read, split_words(F.col("clean_text")), ["author"], weight="n_links"))
 
 

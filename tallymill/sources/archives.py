@@ -1,26 +1,41 @@
-"""ZIP archives as a table of their member files."""
+"""ZIP archives as a table of their member files.
 
+Members are streamed and leave a task in chunks, so they may have any size. Every archive is accounted for: one without
+members has a single row without a member, and so has an unreadable one, whose ``error`` says what is wrong.
+"""
+
+import hashlib
 import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-_BATCH_BYTES = 32 * 1024 * 1024
+from tallymill.functions.text import BOOK_FILE, HEADER_LINES
+
+# Parquet writers and readers hold thousands of values at once, so a value must be small.
+CHUNK_BYTES = 64 * 1024
+
+_BATCH_BYTES = 8 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 256
-_MAX_VALUE_BYTES = 2**31 - 2 * _BATCH_BYTES
-_MEMBERS = pa.schema(
+_CHUNKS = pa.schema(
     {
         "archive_id": pa.int64(),
         "file_path": pa.string(),
         "error": pa.string(),
         "member_no": pa.int32(),
         "member_name": pa.string(),
+        "size_bytes": pa.int64(),
+        "content_sha256": pa.string(),
+        "chunk_no": pa.int32(),
         "content": pa.binary(),
     }
 )
@@ -37,44 +52,82 @@ _UNREADABLE = (
     ValueError,
 )
 
+_Choose = Callable[[list[zipfile.ZipInfo]], set[zipfile.ZipInfo]]
+_Cut = Callable[[IO[bytes]], Iterator[bytes]]
+
 
-def unpack_archives(archives: DataFrame) -> DataFrame:
-    """One row ``(archive_id, file_path, error, member_no, member_name, content)`` per file in each archive.
+def unpack_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Every file's ``content`` in one or more rows by ``chunk_no``, each with the whole file's size and SHA-256."""
+    return _unpack(archives, set, partial(_even_chunks, size=chunk_bytes))
 
-    Every archive is accounted for: one without files has a single row without a member, and so has an unreadable one,
-    whose ``error`` says what is wrong. Members leave the task in batches of bounded size.
+
+def unpack_books(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Like ``unpack_archives`` for the books alone, without their headers and in chunks that split no word.
+
+    Books are the top-level ``.txt`` members. Of several with one name the last counts, as it would after extraction.
+    Other members are only checked.
     """
-    return archives.select("archive_id", "file_path", "zip_bytes").mapInArrow(_unpack, from_arrow_schema(_MEMBERS))
+    return _unpack(archives, _books, partial(_body_chunks, size=chunk_bytes))
+
 
+def _unpack(archives: DataFrame, choose: _Choose, cut: _Cut) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for batch in batches:
+            for archive in batch.to_pylist():
+                for chunk in _chunks(archive.pop("zip_bytes"), choose, cut):
+                    rows.append(archive | chunk)
+                    size += _ROW_OVERHEAD_BYTES + len(chunk.get("content", b""))
+                    if size >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, _CHUNKS)
+                        rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, _CHUNKS)
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, size = [], 0
-    for batch in batches:
-        for archive in batch.to_pylist():
-            for member in _members(archive.pop("zip_bytes")):
-                rows.append(archive | member)
-                size += _ROW_OVERHEAD_BYTES + len(member.get("content", b""))
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
-                    rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
+    return archives.select("archive_id", "file_path", "zip_bytes").mapInArrow(unpack, from_arrow_schema(_CHUNKS))
 
 
-def _members(zip_bytes: bytes | None) -> Iterator[dict]:
+def _chunks(zip_bytes: bytes | None, choose: _Choose, cut: _Cut) -> Iterator[dict]:
+    digests = {}
     try:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes or b""))
         # All checksums are verified before the first member leaves, so a damaged archive gives no members at all.
         for entry in archive.infolist():
-            if entry.file_size > _MAX_VALUE_BYTES:
-                raise ValueError(f"{entry.filename} is larger than a Spark value can be")
             with archive.open(entry) as stream:
-                while stream.read(_BATCH_BYTES):
-                    pass
+                digests[entry] = hashlib.file_digest(stream, "sha256").hexdigest()
     except _UNREADABLE as error:
         yield {"error": f"{type(error).__name__}: {error}"}
         return
     files = [entry for entry in archive.infolist() if not entry.orig_filename.endswith("/")]
+    chosen = choose(files)
     for number, entry in enumerate(files, 1):
-        yield {"member_no": number, "member_name": entry.orig_filename, "content": archive.read(entry)}
-    if not files:
+        if entry in chosen:
+            member = {"member_no": number, "member_name": entry.orig_filename, "size_bytes": entry.file_size}
+            with archive.open(entry) as stream:
+                for chunk_no, content in enumerate(cut(stream), 1):
+                    yield member | {"content_sha256": digests[entry], "chunk_no": chunk_no, "content": content}
+    if not chosen:
         yield {}
+
+
+def _books(files: list[zipfile.ZipInfo]) -> set[zipfile.ZipInfo]:
+    return set({entry.orig_filename: entry for entry in files if re.fullmatch(BOOK_FILE, entry.orig_filename)}.values())
+
+
+def _even_chunks(stream: IO[bytes], size: int) -> Iterator[bytes]:
+    yield stream.read(size)
+    yield from iter(partial(stream.read, size), b"")
+
+
+def _body_chunks(stream: IO[bytes], size: int) -> Iterator[bytes]:
+    text = io.TextIOWrapper(stream, "utf-8", "replace")
+    for _ in range(HEADER_LINES):
+        while (line := text.readline(size)) and not line.endswith("\n"):
+            pass
+    held = [text.read(size)]
+    while block := text.read(size):
+        last_word, *rest = re.split(r"\s", block, maxsplit=1)
+        held.append(last_word)
+        if rest:
+            yield "".join(held).encode()
+            held = rest
+    yield "".join(held).encode()

@@ -25,6 +25,11 @@ def read_written_csv(spark: SparkSession, folder: str, schema: StructType | str)
     return spark.read.csv(folder, schema=schema, lineSep="\n", multiLine=True, mode="FAILFAST", **_FORMAT)
 
 
+def read_foreign_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read CSV files from any tool, with either kind of line end. A value that does not fit its type becomes null."""
+    return spark.read.csv(path, schema=schema, multiLine=True, **_FORMAT)
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files of one layout and let Spark infer the column types, at the cost of an extra pass."""
     return spark.read.csv(path, inferSchema=True, **_FORMAT)

@@ -1,11 +1,11 @@
 """File operations through Hadoop, so that every address Spark can read works here too."""
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, address: str):
@@ -31,6 +31,11 @@ def full_uri(spark: SparkSession, address: str) -> str:
     return system.makeQualified(path).toUri().toASCIIString()
 
 
+def arrow_location(spark: SparkSession, address: str) -> tuple[fs.FileSystem, str]:
+    """The address as an Arrow file system and a path, which tasks can use. An error if Arrow cannot open the store."""
+    return fs.FileSystem.from_uri(full_uri(spark, address).replace("s3a://", "s3://", 1))
+
+
 def touch(spark: SparkSession, address: str) -> None:
     """Create an empty file."""
     system, path = _locate(spark, address)
@@ -41,8 +46,24 @@ def subfolders_with(spark: SparkSession, folder: str, marker: str) -> list[str]:
     """The sorted names of the folder's subfolders that hold a file called ``marker``."""
     system, pattern = _locate(spark, f"{folder}/*/{marker}")
     # One string for all matches saves several calls into the JVM per match.
-    matches = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(system.globStatus(pattern))
-    return sorted(re.findall(f"/([^/]+)/{marker}", matches))
+    matches = spark._jvm.java.lang.String.join("\0", _addresses(spark, system.globStatus(pattern)))
+    return sorted(address.split("/")[-2] for address in matches.split("\0") if address)
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of everything directly in the folder. The listing stays in the JVM, like that of any scan."""
+    system, path = _locate(spark, folder)
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = spark._jsparkSession.createDataset(_addresses(spark, system.listStatus(path)), strings)
+    return DataFrame(listing.toDF(), spark).toDF("path")
+
+
+def _addresses(spark: SparkSession, statuses):
+    """A Java list of the paths in an array of file statuses."""
+    jvm, guava = spark._jvm, spark._jvm.com.google.common
+    paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+    paths = jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(paths)
+    return jvm.java.util.ArrayList(guava.collect.Collections2.transform(paths, guava.base.Functions.toStringFunction()))
 
 
 @contextmanager

@@ -1,92 +1,139 @@
-"""Folders of landed files, read into the shape of the matching input table."""
+"""Folders of landed files, read into the shape of the matching input table. Subfolders are not entered.
 
-import logging
-import re
-from collections.abc import Iterator
-from fnmatch import fnmatchcase
+Spark's own scan passes over empty files and names that start with ``.`` or ``_``. But an empty download must be
+reported, and a book may have any name. So a folder is listed once into a table of paths, which executors read through
+Arrow. On a store that only Spark can open, its scan is used after all, and a file that it would miss is an error.
+"""
+
+import io
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.functions.text import decode_utf8
+from tallymill.functions.text import BOOK_FILE, decode_utf8
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import rank_rows
-from tallymill.sources.filesystem import full_uri
+from tallymill.session import shuffle_partitions
+from tallymill.sources.filesystem import arrow_location, list_folder
 
-logger = logging.getLogger(__name__)
+_CSV_FILE = r"(?i).*\.csv"
+_FILE_NAME = "substring_index(path, '/', -1)"
+_BLOCK_BYTES = 8 * 1024 * 1024
+_FILES = pa.schema(
+    {
+        "path": pa.string(),
+        "modificationTime": pa.timestamp("us", "UTC"),
+        "length": pa.int64(),
+        "content": pa.binary(),
+        "lines_before": pa.int64(),
+    }
+)
 
-# The file names that Spark takes for hidden.
-_HIDDEN = re.compile(r"\.|_[^=]*$")
+# Given a way to open a file, yields its content in one or more blocks, each with the number of lines before it.
+_Load = Callable[[Callable[[], pa.NativeFile]], Iterator[tuple[bytes, int]]]
 
 
-def read_raw_documents(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row ``(path, modificationTime, length, content)`` per file directly in the folder that fits the pattern.
+def read_raw_documents(spark: SparkSession, folder: str, pattern: str = ".*") -> DataFrame:
+    """One row ``(path, modificationTime, length, content)`` per file whose whole name fits the regular expression."""
+    return _read(spark, folder, pattern, _whole).drop("lines_before")
 
-    Spark's scan passes over empty files and names that start with ``.`` or ``_``. An empty download must be reported
-    and a book may have any name, so those files are found and read through Arrow's file systems.
-    """
-    scanned = _scan_top_level(spark, "binaryFile", folder, pattern)
-    try:
-        system, root = fs.FileSystem.from_uri(full_uri(spark, folder).replace("s3a://", "s3://", 1))
-        files = system.get_file_info(fs.FileSelector(root))
-    except (OSError, pa.ArrowException) as error:
-        logger.warning("Empty and hidden files in %s are left out, because Arrow cannot list it: %s", folder, error)
-        return scanned
-    passed_over = [
-        (file.path, file.mtime, file.size)
-        for file in files
-        if file.is_file and fnmatchcase(file.base_name, pattern) and (not file.size or _HIDDEN.match(file.base_name))
-    ]
-    if not passed_over:
-        return scanned
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, path in enumerate(batch["path"].to_pylist()):
-                with system.open_input_file(path) as file:
-                    yield batch.slice(row, 1).append_column("content", pa.array([file.read()], pa.binary()))
 
-    listing = spark.createDataFrame(passed_over, scanned.drop("content").schema)
-    return scanned.unionByName(listing.mapInArrow(load, scanned.schema))
+def read_lines(spark: SparkSession, folder: str, pattern: str = ".*") -> DataFrame:
+    """One row ``(file_name, line_no, line)`` per non-empty line. Files are streamed, so they may have any size."""
+    blocks = _read(spark, folder, pattern, partial(_line_blocks, size=_BLOCK_BYTES))
+    lines = F.posexplode(F.split(decode_utf8(F.col("content")), r"\r\n?|\n")).alias("place", "line")
+    numbered = blocks.select("path", "lines_before", lines).where("line != ''")
+    return numbered.selectExpr(f"{_FILE_NAME} AS file_name", "lines_before + place + 1 AS line_no", "line")
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's ``.zip`` files as ``text_archives`` rows. The id is a hash of the path, so it survives reruns."""
-    return read_raw_documents(spark, folder, "*.[zZ][iI][pP]").selectExpr(
+    return read_raw_documents(spark, folder, r"(?i).*\.zip").selectExpr(
         "xxhash64(path) AS archive_id", "path AS file_path", "content AS zip_bytes"
     )
 
 
 def read_text_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's ``.txt`` files as ``(book_id, file_name, book_text)``; subfolders are not entered."""
-    return read_raw_documents(spark, folder, "*.txt").select(
-        F.xxhash64("path").alias("book_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        decode_utf8(F.col("content")).alias("book_text"),
-    )
+    """The folder's ``.txt`` files as ``(book_id, file_name, book_text)``."""
+    return _texts(spark, folder, BOOK_FILE).toDF("book_id", "file_name", "book_text")
+
 
+def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's saved HTML and MHT pages as ``(fetch_id, url, html)``, with the file name as the ``url``."""
+    return _texts(spark, folder, r"(?i).*\.(html?|mht|mhtml)").toDF("fetch_id", "url", "html")
 
-def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's ``.csv`` files as ``(feed_id, csv_text)``, numbered from 1 by modification time, then path."""
-    files = read_raw_documents(spark, folder, "*.csv")
-    numbers = rank_rows(files.select("path", "modificationTime"), ["modificationTime", "path"])
-    numbered = lookup_join(files, numbers.selectExpr("path", "rank AS feed_id"), ["path"])
+
+def read_feed_folder(spark: SparkSession, folder: str, *, lasting_ids: bool = False) -> DataFrame:
+    """The folder's ``.csv`` files as ``(feed_id, csv_text)``, numbered from 1 by modification time, then path.
+
+    ``lasting_ids`` start with that time, so that they also order the files of different deliveries.
+    """
+    ranked = rank_rows(_read(spark, folder, _CSV_FILE, _nothing).drop("content"), ["modificationTime", "path"])
+    feed_id = "unix_millis(modificationTime) * 1000000 + rank" if lasting_ids else "rank"
+    numbers = ranked.selectExpr("path", f"{feed_id} AS feed_id")
+    numbered = lookup_join(read_raw_documents(spark, folder, _CSV_FILE), numbers, ["path"], costly=True)
     return numbered.select("feed_id", decode_utf8(F.col("content")).alias("csv_text"))
 
 
 def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the folder's ``.csv`` files, of any width, as ``(line_id, file_name, csv_line)``."""
-    return _scan_top_level(spark, "text", folder, "*.csv").select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.make_valid_utf8("value").alias("csv_line"),
-    )
+    """The lines of the folder's ``.csv`` files, of any width, as ``(line_id, file_name, line_no, csv_line)``.
+
+    The id is a hash of the file name and the line number, so it does not change when other files are added.
+    """
+    lines = read_lines(spark, folder, _CSV_FILE)
+    return lines.selectExpr("xxhash64(file_name, line_no) AS line_id", "file_name", "line_no", "line AS csv_line")
+
+
+def _texts(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    files = read_raw_documents(spark, folder, pattern)
+    return files.select(F.xxhash64("path"), F.expr(_FILE_NAME), decode_utf8(F.col("content")))
+
+
+def _read(spark: SparkSession, folder: str, pattern: str, load: _Load) -> DataFrame:
+    paths = list_folder(spark, folder).where(F.expr(_FILE_NAME).rlike(rf"(?s)\A(?:{pattern})\z"))
+    try:
+        system, root = arrow_location(spark, folder)
+    except (OSError, pa.ArrowException) as error:
+        scanned = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        if missed := paths.join(scanned, "path", "left_anti").first():
+            raise OSError(f"Spark passes over {missed.path}, and Arrow cannot open that store.") from error
+        return lookup_join(scanned, paths, ["path"], "left_semi").selectExpr("*", "0L AS lines_before")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, size = [], 0
+            for path in batch["path"].to_pylist():
+                file = system.get_file_info(f"{root}/{path.rpartition('/')[2]}")
+                if file.type == fs.FileType.Directory:
+                    continue
+                for block in load(partial(system.open_input_file, file.path)):
+                    rows.append(dict(zip(_FILES.names, (path, file.mtime, file.size, *block))))
+                    size += len(block[0])
+                    if size >= _BLOCK_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, _FILES)
+                        rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, _FILES)
+
+    return paths.repartition(shuffle_partitions(spark), "path").mapInArrow(read, from_arrow_schema(_FILES))
+
+
+def _nothing(open_file: Callable[[], pa.NativeFile]) -> Iterator[tuple[bytes, int]]:
+    yield b"", 0
+
+
+def _whole(open_file: Callable[[], pa.NativeFile]) -> Iterator[tuple[bytes, int]]:
+    with open_file() as file:
+        yield file.read(), 0
 
 
-def _scan_top_level(spark: SparkSession, file_format: str, folder: str, pattern: str) -> DataFrame:
-    """Scan the files directly in the folder. The recursive lookup keeps subfolders from being taken for partitions."""
-    files = spark.read.load(folder, file_format, pathGlobFilter=pattern, recursiveFileLookup=True)
-    depth = len(re.findall("[^/]+", full_uri(spark, folder)))
-    return files.where(F.regexp_count("_metadata.file_path", F.lit("[^/]+")) == depth + 1)
+def _line_blocks(open_file: Callable[[], pa.NativeFile], size: int) -> Iterator[tuple[bytes, int]]:
+    with io.TextIOWrapper(open_file(), "utf-8", "replace") as text:
+        before = 0
+        while lines := text.readlines(size):
+            yield "".join(lines).encode(), before
+            before += len(lines)

@@ -1,17 +1,20 @@
-"""Archives, folders, CSV and PDF files. The damaged files are made up for the tests."""
+"""Archives, folders and CSV files. The damaged files are made up for the tests."""
 
 import hashlib
 import io
 import os
+import uuid
 import zipfile
-import zlib
+from collections import defaultdict
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from tallymill.plans import archives, feeds, sheets
+from tallymill.sources import folders
+from tallymill.sources.archives import unpack_archives, unpack_books
 from tallymill.sources.csv_files import read_csv_typed, read_written_csv, write_csv
-from tallymill.sources.tables import write_table
+from tallymill.sources.tables import read_table, write_table
 from tests.odd_tables import HEADER, ODD_ROWS
 from tests.support import assert_rows, table_rows
 
@@ -98,8 +101,54 @@ def test_sheet_folder_becomes_a_long_file_that_a_rerun_replaces(spark, odd_dir,
     sheets.rating_sheet_unpivot(spark, "unused", folder=str(tmp_path / "in"), out_dir=out_dir)
     (written,) = (tmp_path / "out" / "long_ratings").glob("*.csv")
     assert written.read_text("utf-8") == 'Osoba,Tytuł,Ocena\nu1,"beta, two",6\n u2 ,żółw,10\n u2 ,1984,3\n'
-    rejected = spark.read.parquet(f"{out_dir}/quarantine").select("file_name", "pair_no", "title", "problem")
-    assert rejected.collect() == [("a.csv", 2, "007", "bad_grade")]
+    rejected = spark.read.parquet(f"{out_dir}/pairs/status=quarantined")
+    rejected = rejected.select("file_name", "line_no", "pair_no", "title", "problem")
+    assert rejected.collect() == [("a.csv", 2, 2, "007", "bad_grade")]
+
+
+def test_sheet_files_of_any_name_keep_their_line_numbers_across_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_BLOCK_BYTES", 5)
+    names = ["_x.csv", ".x.csv", "X.CSV"]
+    for name in names:
+        (tmp_path / name).write_bytes(b"one\r\n\nthree and more\rfour\xff\nfive")
+    lines = [(1, "one"), (3, "three and more"), (4, "four\ufffd"), (5, "five")]
+    found = folders.read_sheet_folder(spark, str(tmp_path))
+    assert_rows(found.drop("line_id"), [(name, *line) for name in names for line in lines])
+    assert found.select("line_id").distinct().count() == 12
+
+
+@pytest.mark.parametrize(("name", "content"), [("_b.txt", "hidden"), ("b.txt", "")])
+def test_store_that_only_spark_can_open_gives_all_files_or_an_error(spark, tmp_path, name, content):
+    store = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./in", tmp_path.as_uri())
+    (tmp_path / "a.txt").write_text("plain")
+    assert_rows(folders.read_text_corpus(spark, f"viewfs://{store}/in").drop("book_id"), [("a.txt", "plain")])
+    (tmp_path / name).write_text(content)
+    with pytest.raises(OSError, match=name):
+        folders.read_text_corpus(spark, f"viewfs://{store}/in")
+
+
+def test_member_beyond_two_gigabytes_is_streamed(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "a.zip", "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        archive.writestr("a.txt", HEADER + "three words here")
+        with archive.open("scan.bin", "w", force_zip64=True) as member:
+            for _ in range(129):
+                member.write(bytes(2**24))
+    assert archives.archive_word_sum(spark, "unused", folder=str(tmp_path)).collect() == [(1, 0, 1, 3)]
+    listed = archives.expand_archives(spark, "unused", folder=str(tmp_path))
+    assert_rows(listed.where("member_no = 2").select("member_name", "size_bytes"), [("scan.bin", 129 * 2**24)])
+
+
+def test_chunks_add_up_to_the_members_and_split_no_word(spark, odd_dir):
+    table = read_table(spark, odd_dir, "text_archives").where("archive_id = 1")
+    files, joined, n_words = members(table.first().zip_bytes), defaultdict(bytes), defaultdict(int)
+    for chunk in unpack_archives(table, chunk_bytes=7).orderBy("member_no", "chunk_no").collect():
+        joined[chunk.member_no] += chunk.content
+    assert list(joined.values()) == [content for _, content in files]
+    for chunk in unpack_books(table, chunk_bytes=3).collect():
+        n_words[chunk.member_name] += len(chunk.content.decode().split())
+    books = ("a.txt", ".hidden.txt", "empty.txt", "żółw.txt")
+    assert n_words == {name: count_words(dict(files)[name]) for name in books}
 
 
 def test_csv_storage_changes_no_value(spark, tmp_path):
@@ -118,35 +167,6 @@ def test_inferred_types_are_narrowed(spark, tmp_path):
     assert_rows(typed, [(1, 16777217.5, "2024-03-01", "true"), (None, 2.0, "2024-03-02", "false")])
 
 
-def test_pdf_pages_come_in_tree_order_and_bad_files_are_quarantined(spark, tmp_path):
-    def stream(content, entries=b""):
-        return b"<< %b >>\nstream\n%b\nendstream" % (entries, content)
-
-    objects = [
-        b"<</Type/Catalog/Pages 2 0 R>>",
-        b"<</Type/Pages/Kids[4 0 R 3 0 R]/Resources 8 0 R>>",
-        b"<</Type/Page/Contents[6 0 R]>>",
-        b"<</Type/Pages/Kids[5 0 R 12 0 R]>>",
-        b"<</Type/Page/Contents 7 0 R>>",
-        stream(zlib.compress(b"BT /G 9 Tf <0001 0002 0003 0004> Tj ET"), b"/Filter/FlateDecode"),
-        stream(rb"BT /F 9 Tf 9 9 Td [(Th)20(e)-300(caf\351)] TJ 0 -12 Td (\(a\) (b) \\ c) Tj ET"),
-        b"<</Font<</F 9 0 R/G 10 0 R>>>>",
-        b"<</Type/Font/BaseFont/Helvetica>>",
-        b"<</Type/Font/ToUnicode 11 0 R>>",
-        stream(b"2 beginbfrange <0001> <0002> <017b> <0003> <0004> [<00660069> <0021>] endbfrange"),
-        b"<</Type/Page>>",
-    ]
-    book = b"%PDF-1.4\n" + b"".join(b"%d 0 obj\n%b\nendobj\n" % entry for entry in enumerate(objects, 1))
-    files = {"book": book, "cut": book[:300], "locked": book + b"trailer<</Encrypt 13 0 R>>", "empty": b""}
-    files["unmapped"] = book.replace(b"/ToUnicode 11 0 R", b"/Subtype/Type0")
-    (tmp_path / "pdf_books").mkdir()
-    for name, content in files.items():
-        (tmp_path / "pdf_books" / f"{name}.pdf").write_bytes(content)
-    pages = archives.pdf_text_extraction(spark, str(tmp_path), out_dir=f"{tmp_path}/out")
-    assert_rows(pages.drop("url"), [(1, "The café\n(a) (b) \\ c"), (2, ""), (3, "Żżfi!")])
-    assert spark.read.parquet(f"{tmp_path}/out/pages/status=quarantined").count() == 4
-
-
 def test_rerun_replaces_a_table_only_once_it_succeeds_and_deletes_nothing(spark, tmp_path):
     folder = f"{tmp_path}/table"
     write_table(spark.range(1), folder)

@@ -14,7 +14,7 @@ def test_job_agrees_with_its_sql(spark, data_dir, odd_dir, name):
     assert_matches_sql(jobs()[name](spark, data_dir), job_sql()[name], data_dir, magnitude)
 
 
-@pytest.mark.parametrize("name", [name for name in jobs() if name != "pdf_text_extraction"])
+@pytest.mark.parametrize("name", jobs())
 def test_job_runs_on_empty_tables(spark, empty_dir, name):
     totals = {"archive_word_sum": [(0, 0, 0, 0)], "approx_vocabulary_size": [("all", "", 0, 0)]}
     assert jobs()[name](spark, empty_dir).collect() == totals.get(name, [])

@@ -1,13 +1,14 @@
 """The neighbour search and what builds on it, against comparing all pairs. Tiny limits force every route."""
 
+import math
 import random
 from collections import defaultdict
 
 import pytest
 
 from tallymill.operators.graphs import match_groups
-from tallymill.operators.neighbours import SearchLimits, nearest_neighbours
-from tallymill.operators.recommend import favourite_titles, refresh_matches
+from tallymill.operators.neighbours import SearchLimits, assured_share, nearest_neighbours
+from tallymill.operators.recommend import favourite_titles, recommend, refresh_matches
 from tallymill.operators.voting import weighted_recommendations
 from tallymill.plans import matches, matches_sql, sheets
 from tallymill.sources.workspace import materialize
@@ -101,13 +102,54 @@ def test_extreme_grades_do_not_overflow(spark):
     assert_rows(nearest_neighbours(as_table(spark, rated), 30, 2, limits=CROWDED), brute_force(rated, 30, 2))
 
 
-def test_unproven_results_stay_within_their_share(spark):
-    rated = random_grades(seed=3)
-    found = nearest_neighbours(as_table(spark, rated), 1, 3, unproven_share=0.9, limits=CROWDED).collect()
-    exact = brute_force(rated, 1, 3)
-    true_pairs = {(person, *rest) for person, _, *rest in brute_force(rated, len(rated), 3)}
-    assert all((person, *rest) in true_pairs for person, _, *rest in found)
-    assert 0.1 * len(exact) <= len(set(found) & set(exact)) < len(exact)
+def crowded_grades():
+    """Most persons share nothing but a few of 25 titles with hundreds of raters, graded from 1 to 10."""
+    chance, rated = random.Random(0), {}
+    for number in range(900):
+        titles = {f"hit{hit}" for hit in range(25) if chance.random() < (0.7 if number % 30 == 0 else 0.2)}
+        titles |= {f"tail{chance.randrange(900)}" for _ in range(4)}
+        rated[f"p{number}"] = {title: chance.randint(1, 10) for title in sorted(titles)}
+    return rated
+
+
+def test_hashed_matches_are_exactly_scored_and_near_best_for_nine_in_ten(spark, tmp_path, caplog):
+    rated = crowded_grades()
+    rows = [(number, *row, None) for number, row in enumerate(as_table(spark, rated).collect())]
+    found = matches.approx_best_match(spark, add_rows(tmp_path, "ratings", rows)).collect()
+    assert "searching exactly" not in caplog.text
+    candidates = defaultdict(dict)
+    for person, _, other, n_common, distance in brute_force(rated, len(rated), 3):
+        candidates[person][other] = (n_common, 1 / (1 + math.sqrt(distance)))
+    assert len({row.person for row in found}) == len(found)
+    assert all(candidates[row.person][row.neighbour] == (row.n_common, row.score) for row in found)
+    near_best = [row for row in found if sum(score > row.score for _, score in candidates[row.person].values()) <= 2]
+    assert len(near_best) >= 0.9 * len(candidates)
+
+
+def test_audit_tells_good_matches_from_bad_ones(spark):
+    grades = as_table(spark, crowded_grades())
+    exact = materialize(nearest_neighbours(grades, 1, 3))
+    assert assured_share(exact, grades, 3, 3, 50) == 1
+    assert assured_share(exact.selectExpr("person", "distance + 500 AS distance"), grades, 3, 3, 50) < 0.1
+
+
+def test_answering_one_request_shuffles_a_fraction_of_the_ratings(spark):
+    def shuffled_rows():
+        status = spark.sparkContext._jsc.sc()
+        status.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        stages = {stage for job in tracker.getJobIdsForGroup("request") for stage in tracker.getJobInfo(job).stageIds}
+        return sum(status.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    title = "string(id * id % 100003 + id % 10 * 200000) AS title"
+    columns = "string(id div 10) AS person", title, "int(id % 7) AS grade"
+    grades = materialize(spark.range(300_000).selectExpr(*columns))
+    spark.sparkContext.setJobGroup("request", "")
+    try:
+        assert len(recommend(grades, 5, names(spark, ["77", "78"])).collect()) == 10
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < shuffled_rows() < 3000
 
 
 def test_incremental_refresh_equals_a_full_search(spark):

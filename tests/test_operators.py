@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import balanced_join, lookup_join, repeated_join
+from tallymill.operators.products import highest_sums
 from tallymill.operators.ranking import rank_rows, top_per_group
 from tallymill.operators.sketches import frequent_words
 from tallymill.operators.vectors import nearest_points
@@ -38,6 +39,41 @@ def test_salted_lookup_equals_a_plain_join(spark, without_broadcasts, how):
     assert_rows(joined, rows.join(lookup, "key", how).collect())
 
 
+def test_hot_null_key_of_a_left_join_is_spread_over_the_tasks(spark, without_broadcasts):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, NULL, id) AS key", "id AS a")
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = lookup_join(rows, spark.range(60_000).selectExpr("id AS key", "-id AS b"), ["key"], "left")
+        assert joined.count() == 60_000 and largest_task_share(joined) < 0.15
+
+
+@pytest.mark.parametrize(("k", "depth"), [(1, 1), (4, 12), (4, 1000)])
+def test_highest_sums_equal_those_of_the_full_product(spark, k, depth):
+    chance = np.random.default_rng(0)
+    counts = chance.integers(1, 4, (80, 30)) * (chance.random((80, 30)) < 0.1)
+    weights = chance.zipf(2, (30, 60)) * (chance.random((30, 60)) < chance.random((30, 1)))
+    barred = chance.random((80, 60)) < 0.3
+
+    def table(matrix, *names):
+        rows = [(*cell, int(matrix[*cell])) for cell in np.argwhere(matrix).tolist()]
+        return spark.createDataFrame(rows, list(names))
+
+    found = highest_sums(
+        table(counts, "owner", "feature", "n"),
+        table(weights, "feature", "label", "weight"),
+        ["owner"],
+        k,
+        depth=depth,
+        barred=table(barred, "owner", "label", "flag"),
+    )
+    expected = [
+        (owner, label, scores[label], rank)
+        for owner, scores in enumerate((counts @ weights * ~barred).tolist())
+        for rank, label in enumerate(sorted(range(60), key=lambda label: -scores[label])[:k], 1)
+        if scores[label]
+    ]
+    assert_rows(found, expected)
+
+
 def test_lookup_is_broadcast_only_if_it_fits(spark):
     rows, lookup = spark.range(10), spark.range(2000).selectExpr("id", "repeat('x', 400) AS text")
     assert "BroadcastHashJoin" in plan_of(lookup_join(rows, lookup, ["id"], "left"))

@@ -1,6 +1,8 @@
 """Stored tables and streams across batches, reruns and crashes."""
 
+import os
 import random
+from datetime import datetime
 
 import pytest
 
@@ -42,6 +44,36 @@ def test_word_counts_refuse_a_different_first_load(spark, odd_dir, tmp_path):
         jobs()["word_count_merge"](spark, odd_dir, out_dir=str(tmp_path))
 
 
+def test_word_counts_take_in_late_books_of_merged_periods(spark, tmp_path):
+    def deliver(*books):
+        rows = [(book_id, None, "a.txt", None, datetime(2024, month, day), text) for book_id, month, day, text in books]
+        return add_rows(tmp_path, "book_texts", rows)
+
+    merge, out_dir = jobs()["word_count_merge"], f"{tmp_path}/out"
+    merge(spark, deliver((1, 3, 1, "cat"), (2, 10, 2, "cat dog")), out_dir=out_dir)
+    data_dir = deliver((3, 10, 20, "cat emu emu"), (4, 3, 2, "dog"))
+    for after_marker in (False, True):
+        with crash_at_commit(1, after_marker=after_marker):
+            merge(spark, data_dir, out_dir=out_dir)
+    assert_rows(merge(spark, data_dir, out_dir=out_dir), [("cat", 1, 3, 3), ("dog", 0, 2, 2), ("emu", 0, 2, 1)])
+
+
+@pytest.mark.parametrize("as_files", [False, True])
+def test_older_feed_delivered_later_replaces_nothing_newer(spark, tmp_path, as_files):
+    def deliver(feed_id, *states):
+        text = "state,date,positive\n" + "".join(f"{state},20240501,{feed_id}\n" for state in states)
+        add_rows(tmp_path / str(feed_id), "state_reports", [])
+        data_dir = add_rows(tmp_path / str(feed_id), "state_feeds", [(feed_id, datetime(2024, 5, 1), text)])
+        (tmp_path / str(feed_id) / "feed.csv").write_text(text)
+        os.utime(f"{data_dir}/feed.csv", (feed_id, feed_id))
+        folder = data_dir if as_files else None
+        return jobs()["state_report_upsert"](spark, data_dir, folder=folder, out_dir=f"{tmp_path}/out")
+
+    deliver(9, "AA")
+    deliver(3, "AA", "BB", "CC")
+    assert_rows(deliver(5, "CC").select("state_code", "positive"), [("AA", 9.0), ("BB", 3.0), ("CC", 5.0)])
+
+
 @pytest.mark.parametrize("name", ["word_count_merge", "state_report_upsert", "rating_upsert", "best_match_refresh"])
 def test_merge_gives_the_same_table_after_crashes(spark, odd_dir, tmp_path, name):
     job = jobs()[name]
@@ -76,7 +108,7 @@ def test_stream_is_unaffected_by_arrival_order_batching_and_crashes(spark, odd_d
 def test_stream_quarantines_the_same_pairs_as_the_batch_job(spark, odd_dir, tmp_path):
     for name in ("rating_upsert", "stream_sheet_ratings", "stream_sheet_ratings"):
         jobs()[name](spark, odd_dir, out_dir=str(tmp_path))
-    quarantined = spark.read.parquet(f"{tmp_path}/quarantine").collect()
+    quarantined = spark.read.parquet(f"{tmp_path}/pairs/status=quarantined").drop("grade").collect()
     places = sorted((row.line_id, row.pair_no) for row in quarantined)
     assert places == [*((5, n) for n in range(5, 10)), (6, 5), (7, 1)]
     assert_rows(spark.read.parquet(f"{tmp_path}/bad_pairs"), quarantined)
