@@ -45,7 +45,8 @@ def render(html: str) -> tuple[str | None, str]:
 
 
 def _render_pages(pages: pa.Array) -> pa.Array:
-    rendered = [render(page.as_buffer().to_pybytes().decode(errors="replace")) if page.is_valid else None for page in pages]
+    contents = (page.as_py() for page in pages.cast(pa.large_binary()))
+    rendered = [None if content is None else render(content.decode(errors="replace")) for content in contents]
     return pa.array(rendered, pa.struct({"title": pa.string(), "text": pa.string()}))
 
 

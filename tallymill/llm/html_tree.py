@@ -27,11 +27,12 @@ _IGNORED = frozenset("body colgroup head html".split())
 # Tags close nothing outside the nearest of these.
 _TABLE_SCOPE = frozenset("table template".split())
 _SCOPE = _TABLE_SCOPE | CELLS | {"button", "caption", "noscript", "object"}
-_ITEM_SCOPE = (_SCOPE | BLOCKS) - {"address", "div", "p"}
+_INLINE_SCOPE = _SCOPE | BLOCKS
+_ITEM_SCOPE = _INLINE_SCOPE - {"address", "div", "p"}
 
 # For a start tag: the open elements that it closes, and the scope in which it looks for them.
 _CLOSES = {
-    "a": ({"a"}, _SCOPE | BLOCKS),
+    "a": ({"a"}, _INLINE_SCOPE),
     "li": ({"li"}, _ITEM_SCOPE),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _ITEM_SCOPE)),
     **dict.fromkeys(("optgroup", "option"), ({"option"}, _SCOPE)),
@@ -101,8 +102,7 @@ class TreeBuilder(HTMLParser):
         elif tag == "br":
             self.handle_starttag(tag, [])
         else:
-            scope = _TABLE_SCOPE if tag in _TABLE_PARTS or tag == "table" else _SCOPE
-            closed = self._close(HEADINGS if tag in HEADINGS else {tag}, () if tag in _UNRENDERED else scope)
+            closed = self._close(HEADINGS if tag in HEADINGS else {tag}, _end_tag_scope(tag))
             if tag == "p" and not closed:
                 self._open(tag, {})
                 self._unwind(len(self._stack) - 1)
@@ -164,5 +164,13 @@ class TreeBuilder(HTMLParser):
                 element.children.append(Element("div"))
 
 
+def _end_tag_scope(tag: str) -> frozenset[str]:
+    if tag in _UNRENDERED:
+        return frozenset()
+    if tag in _TABLE_PARTS or tag == "table":
+        return _TABLE_SCOPE
+    return _SCOPE if tag in _INLINE_SCOPE else _INLINE_SCOPE
+
+
 def _shows(parent: Element, child_tag: str | None) -> bool:
     return parent.rendered and (parent.tag != "details" or child_tag == "summary" or "open" in parent.attributes)

@@ -96,7 +96,7 @@ class Predictor:
         return _pack_updates(self.weights - start, examples)
 
     def _forward(self, events: Events) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For all class decisions, then all member decisions: weight rows, odds, their sums and the true odds' places."""
+        """For the class decisions, then the member decisions: weight rows, odds, their sums, the true odds' places."""
         half = len(self.weights) // 2
         classes, members = np.divmod(events.outcomes, WIDTH)
         rows = np.hstack([events.contexts & (half - 1), half + ((events.contexts >> 32) + classes & (half - 1))])

@@ -173,7 +173,7 @@ def _entries(values: np.ndarray, partitions: list[list[int]], thresholds: np.nda
         buckets = number << 32 | _project(values, bits)
         yield rows(buckets, values, False)
         for radius in range(thresholds[number].max(initial=-1) + 1):
-            flips = np.array([sum(1 << bit for bit in chosen) for chosen in combinations(range(len(bits)), radius)], int)
+            flips = np.array([sum(1 << bit for bit in some) for some in combinations(range(len(bits)), radius)], int)
             asking = thresholds[number] >= radius
             yield rows((buckets[asking, None] ^ flips).ravel(), np.repeat(values[asking], len(flips)), True)
 

@@ -6,9 +6,9 @@ is a quantile of the whole corpus's strengths.
 """
 
 import math
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ from tallymill.operators.joins import lookup_join
 from tallymill.sources.workspace import materialize
 
 # The kinds of bytes whose shares are features. One more kind holds control bytes and all beyond ASCII.
-_BYTE_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,", "!?", "|", ":;'\"()-")
-_SYMBOLS = "".join(sorted(set(string.punctuation).difference(*_BYTE_KINDS)))
+_BYTE_KINDS = (ascii_lowercase, ascii_uppercase, digits, " \t", "\r\n", ".,", "!?", "|", ":;'\"()-")
+_SYMBOLS = "".join(sorted(set(punctuation).difference(*_BYTE_KINDS)))
 _BATCH_BYTES = 2 << 20
 
 # Strengths are tallied in this many steps between the lowest and the highest that the features allow.
@@ -39,7 +39,7 @@ class Ranker:
 
     @classmethod
     def fit(cls, winners: np.ndarray, losers: np.ndarray, penalty: float = 1e-4) -> "Ranker":
-        """Minimize the mean logistic loss of the pairs' feature differences, with a ridge penalty, by Newton's method."""
+        """Minimize the logistic loss of the pairs' feature differences, plus a ridge penalty, by Newton's method."""
         differences = winners - losers
         weights = np.zeros(differences.shape[1])
         for _ in range(100 if len(differences) else 0):
@@ -77,7 +77,7 @@ def text_features(docs: DataFrame) -> DataFrame:
 
 
 def fit_to_preferences(features: DataFrame, preferences: DataFrame, max_pairs: int = 100_000) -> Ranker:
-    """Learn from ``(winner, loser)`` ids: from all pairs up to ``max_pairs``, and beyond that from a sample so large."""
+    """Learn from ``(winner, loser)`` ids: from all pairs, or from a sample if there are more than ``max_pairs``."""
     pairs = preferences.select("winner", "loser").distinct()
     for side in ("winner", "loser"):
         described = features.dropna().selectExpr(f"doc_id AS {side}", f"features AS {side}_features")
@@ -91,7 +91,8 @@ def fit_to_labels(labelled: DataFrame, max_examples: int = 20_000, n_pairs: int
 
     At most ``max_examples`` documents of either kind are used. If one kind is missing, all strengths are equal.
     """
-    good, bad = (_matrix(_sample(labelled.where(kind), ["doc_id"], max_examples)["features"]) for kind in ("good", "!good"))
+    samples = (_sample(labelled.where(kind), ["doc_id"], max_examples) for kind in ("good", "NOT good"))
+    good, bad = (_matrix(sample["features"]) for sample in samples)
     if not len(good) or not len(bad):
         return Ranker(())
     picker = np.random.default_rng(0)

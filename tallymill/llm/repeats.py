@@ -31,8 +31,13 @@ from tallymill.llm.tables import column_names
 from tallymill.llm.words import Words, window_hashes
 from tallymill.session import shuffle_partitions
 
-_SPANS = ArrayType(StructType().add("start", "long").add("length", "long"))
-_RESULT = StructType().add("text", "string").add("n_words", "long").add("n_removed", "long").add("removed_spans", _SPANS)
+_RESULT = (
+    StructType()
+    .add("text", "string")
+    .add("n_words", "long")
+    .add("n_removed", "long")
+    .add("removed_spans", ArrayType(StructType().add("start", "long").add("length", "long")))
+)
 _ANSWERS = "shard int, bucket int, flags binary"
 _SHARD_BYTES = 3 << 20
 _ROW_BYTES = 64

@@ -47,7 +47,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10, b
     the query's own id is passed over, one that shares no term scores 0, ties go to the smaller id, and a repeated row
     counts once. Scores are exact; weights so large that one might not fit 64 bits raise an error.
     """
-    columns = "bigint(vec_id) AS vec_id", "CAST(terms AS array<long>) AS terms", "CAST(weights AS array<long>) AS weights"
+    columns = ["bigint(vec_id) AS vec_id", *(f"CAST({name} AS array<long>) AS {name}" for name in ("terms", "weights"))]
     queries, candidates = (side.selectExpr(*columns).dropna() for side in (queries, candidates))
     tasks = shuffle_partitions(queries.sparkSession)
     query_blocks = max(math.ceil(queries.count() / block_rows), 1)

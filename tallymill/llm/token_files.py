@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from tallymill.llm.tables import document_texts
 from tallymill.llm.tokens import Encoder, Pieces, share_tokenizer
-from tallymill.sources.filesystem import full_uri
+from tallymill.sources.filesystem import arrow_location
 from tallymill.sources.tables import write_table
 
 _SUFFIXES = {"input_ids": "npy", "position_ids": "npy.zst", "cu_seqlens": "npy"}
@@ -50,7 +50,7 @@ def write_token_files(
     last, and only the matrices it names belong to the result. ``folder`` must be on a store that Arrow can write to.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
-    system, root = fs.FileSystem.from_uri(full_uri(docs.sparkSession, f"{folder}/matrices"))
+    system, root = arrow_location(docs.sparkSession, f"{folder}/matrices")
     system.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -152,7 +152,8 @@ def _splits_at_word_borders(tokenizer: Tokenizer) -> bool:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
         and all(
-            re.fullmatch(r"[\w<|>/]+", token.content, re.ASCII) and not (token.lstrip or token.rstrip or token.single_word)
+            re.fullmatch(r"[\w<|>/]+", token.content, re.ASCII)
+            and not (token.lstrip or token.rstrip or token.single_word)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )

@@ -20,10 +20,11 @@ from tests.support import assert_rows
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Names that the operators use for results and intermediate columns, and one that needs quoting.
-CLASHING = (
-    "a", "bucket", "component_id", "count", "features", "fingerprint", "first", "label", "n", "n_removed", "n_words",
-    "number", "offset", "others", "position", "rank", "record", "row", "score", "sequence_id", "shard", "words", "x.y z",
-)
+CLASHING = [
+    *"a bucket component_id count features fingerprint first label n n_removed n_words number offset others".split(),
+    *"position rank record row score sequence_id shard words".split(),
+    "x.y z",
+]
 
 
 def prose(seed, n_words) -> str:
@@ -50,7 +51,8 @@ ODD_DOCUMENTS = [
 
 
 def documents(spark, rows, partitions=3):
-    table = pa.table([[row[0] for row in rows], [row[1] for row in rows]], pa.schema({"doc_id": "int64", "text": "string"}))
+    schema = pa.schema({"doc_id": "int64", "text": "string"})
+    table = pa.table([[row[0] for row in rows], [row[1] for row in rows]], schema=schema)
     return spark.createDataFrame(table).repartition(partitions)
 
 

@@ -54,7 +54,8 @@ def test_texts_of_two_words_and_items_of_many_lengths(spark, broadcast_limit):
     rows = [(i, " ".join(picker.choices("aB", k=picker.randrange(120)))) for i in range(200)]
     items = [(i, "-".join(picker.choices("Ab", k=i))) for i in range(7, 30)]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        assert_rows(benchmark_overlap(documents(spark, rows), spark.createDataFrame(items, ITEMS)), brute_force(rows, items))
+        result = benchmark_overlap(documents(spark, rows), spark.createDataFrame(items, ITEMS))
+        assert_rows(result, brute_force(rows, items))
 
 
 def test_odd_documents_and_items(spark):

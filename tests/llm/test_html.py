@@ -32,7 +32,8 @@ LAYOUTS = {
     "<table><tr><td colspan=2>wide head<td>z<tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e": (
         "wide head  z\na  b       c\n   d       e"
     ),
-    "<table><caption>cap</caption>stray<tfoot><td>f<thead><td>h<tbody><td>b</table>after": "cap\nstray\nh\nb\nf\n\nafter",
+    "<table><caption>cap</caption>stray<tfoot><td>f<thead><td>h<tbody><td>b</table>z": "cap\nstray\nh\nb\nf\n\nz",
+    "<b><p>one</b> line</p>": "one line",
     "<table><td>a<td><table><td>b<td>c<tr><td>d</table><td>e": "a  b  c  e\n   d",
     "<table><td>a</div></p><td>b</table><td>c<td>d": "a  b\n\ncd",
     "<head><style>p{}</style><script>x = '</p>'</script><!-- no --></head><noscript><p>no</noscript>yes": "yes",
@@ -75,7 +76,8 @@ def test_sample_pages_keep_every_visible_character(spark, sample_dir):
 
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (None, "<title> A\n b </title>c"), (4, "x"), (4, "x"), (5, "<p>" + "long " * 100_000)]
-    result = extract_text(with_clashing_columns(spark.createDataFrame([(*row, 0) for row in rows], "page long, html string, text int")))
+    pages = spark.createDataFrame([(*row, 0) for row in rows], "page long, html string, text int")
+    result = extract_text(with_clashing_columns(pages))
     expected = [(1, None, None), (2, None, ""), (None, "A b", "c"), (4, None, "x"), (4, None, "x")]
     assert_rows(result.where("row = 'mine'").select("page", "title", "text"), [*expected, (5, None, rows[-1][1][3:-1])])
     assert plan_of(result).count("_render_pages") == 1

@@ -9,7 +9,16 @@ import pytest
 
 from tallymill.llm import jobs
 from tallymill.llm.language_model import LanguageModel
-from tests.llm.support import LOWER, ODD_DOCUMENTS, documents, prose, read_rows, with_clashing_columns, with_ids, words_of
+from tests.llm.support import (
+    LOWER,
+    ODD_DOCUMENTS,
+    documents,
+    prose,
+    read_rows,
+    with_clashing_columns,
+    with_ids,
+    words_of,
+)
 from tests.support import assert_rows
 
 

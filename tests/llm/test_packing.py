@@ -113,13 +113,14 @@ def test_sequences_hold_every_id_of_odd_documents(spark):
         parts = np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths))
         found.update(zip(row.doc_ids, map(tuple, parts)))
     texts = [(doc_id, token_ids(text)) for doc_id, text in with_ids(ODD_DOCUMENTS)]
-    assert found == Counter((i, tuple(ids[max(end - 64, 0) : end])) for i, ids in texts for end in range(len(ids), 0, -64))
+    cut = [(i, tuple(ids[max(end - 64, 0) : end])) for i, ids in texts for end in range(len(ids), 0, -64)]
+    assert found == Counter(cut)
 
 
 def test_packing_does_not_depend_on_partitioning(spark):
     rows = [(i, prose(i, i % 9)) for i in range(900)]
-    one, many = (sorted(pack_pieces(token_pieces(documents(spark, rows, n), capacity=32), 32).collect()) for n in (1, 5))
-    assert one == many
+    one, many = (pack_pieces(token_pieces(documents(spark, rows, n), capacity=32), 32) for n in (1, 5))
+    assert sorted(one.collect()) == sorted(many.collect())
 
 
 def test_sample_documents_are_packed_tightly(spark, sample_dir):

@@ -16,20 +16,23 @@ MARKS = [(i, int(i % 4 > 0)) for i in range(100, 180)]
 
 
 def test_held_out_labels_of_the_samples_are_predicted(spark, sample_dir):
-    rows, labels = jobs.document_quality(spark, sample_dir).collect(), dict(read_rows(sample_dir, "labels", "doc_id", "quality"))
+    rows = jobs.document_quality(spark, sample_dir).collect()
+    labels = dict(read_rows(sample_dir, "labels", "doc_id", "quality"))
     assert sorted((row.doc_id,) for row in rows) == sorted(read_rows(sample_dir, "documents", "doc_id"))
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        judged = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in judged]) > 0.9
 
 
 def test_ranker_recovers_the_weights_behind_noisy_preferences():
     picker, weights = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
     one, other = picker.random((2, 50_000, 3))
     wins = (picker.random(50_000) < 1 / (1 + np.exp((other - one) @ weights)))[:, None]
-    assert quality.Ranker.fit(np.where(wins, one, other), np.where(wins, other, one)).weights == pytest.approx(weights, abs=0.1)
+    ranker = quality.Ranker.fit(np.where(wins, one, other), np.where(wins, other, one))
+    assert ranker.weights == pytest.approx(weights, abs=0.1)
 
 
 def test_ranker_learns_from_a_table_of_preferences(spark):
@@ -47,7 +50,8 @@ def test_threshold_is_a_quantile_of_all_documents(spark, share, n_rejected):
 
 def test_odd_documents_and_labels(spark):
     marks = [*MARKS, *MARKS, (None, 1), (181, None), (182, 7), (183, 0), (183, 1), (999, 0), (2, 1)]
-    docs, labels = map(with_clashing_columns, (documents(spark, ODD_DOCUMENTS + MIXED), spark.createDataFrame(marks, LABELS)))
+    docs = with_clashing_columns(documents(spark, ODD_DOCUMENTS + MIXED))
+    labels = with_clashing_columns(spark.createDataFrame(marks, LABELS))
     rows = quality.quality_scores(docs, labels).collect()
     assert sorted(row.doc_id for row in rows) == sorted(doc_id for doc_id, _ in with_ids(ODD_DOCUMENTS + MIXED))
     assert {row.doc_id for row in rows if row.score == 0} == {1, 2, 3}

@@ -22,7 +22,8 @@ def assert_like_brute_force(result, rows, width):
     first, expected = {}, []
     for doc_id, text in sorted(with_ids(rows)):
         words = words_of(text)
-        starts = [i for i in range(len(words) - width + 1) if first.setdefault(tuple(words[i : i + width]), doc_id) < doc_id]
+        windows = [tuple(words[i : i + width]) for i in range(len(words) - width + 1)]
+        starts = [i for i, window in enumerate(windows) if first.setdefault(window, doc_id) < doc_id]
         removed = {i for start in starts for i in range(start, start + width)}
         edges = sorted(removed ^ {i + 1 for i in removed})
         spans = [(start, end - start) for start, end in zip(edges[::2], edges[1::2])]

@@ -42,7 +42,8 @@ def test_odd_vectors(spark):
         (5, []), (6, [0.5]), (7, [0.0, 1.0, 9.0]),
     ]
     table = quantize(with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<float>")))
-    assert_rows(top_inner_products(table.where("vec_id < 5"), table), [(0, 1, 6, 524288), (0, 2, 5, 0), (0, 3, 7, -1024)])
+    expected = [(0, 1, 6, 524288), (0, 2, 5, 0), (0, 3, 7, -1024)]
+    assert_rows(top_inner_products(table.where("vec_id < 5"), table), expected)
 
 
 def test_scores_that_could_overflow_are_refused(spark):
