@@ -201,6 +201,8 @@ def _word_features(words: Words) -> Iterator[np.ndarray]:
     yield per_word(words.data[words.starts] - ord("A") < 26)
     yield per_word(np.isin(words.data[words.ends - 1], list(b".,")))
     hashes = words.hashes()
+    pairs = words.window_starts(2)
+    yield per_word(hashes[pairs] == hashes[pairs + 1], owners[pairs])
     for width in (1, 2, 5):
         starts = words.window_starts(width)
         grams = owners[starts] << 40 | (window_hashes(hashes, starts, width) >> 24).view(np.int64)
