@@ -2,8 +2,8 @@
 
 A window of words contains several k-grams, and its fingerprint is the one with the smallest hash. That choice depends
 on nothing outside the window, so a document that contains a benchmark window picks the same k-gram: no shared window is
-missed. Neighbouring windows mostly agree, so only about a fifth of a document's k-grams reach the join. Each hit is
-then extended to the whole window and compared word for word, so hash collisions cannot cause a false match.
+missed. Neighbouring windows mostly agree, so only about a fifth of a document's k-grams reach the join, and they carry
+no text. Each hit is then extended to the whole window and compared word for word, so collisions cause no false match.
 """
 
 from functools import reduce
@@ -60,12 +60,12 @@ def _is_contaminated(one_word_in: int) -> Column:
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
     """``(doc_id, n_words, n_hit, hit_spans, item_ids)`` of the documents in which some window occurs."""
     windows = measure(_benchmark_windows(benchmark, window_words), spans=F.collect_set("span"))
-    texts = document_texts(docs).select("doc_id", _words().alias("words"))
-    candidates = [
-        _candidates(texts, windows.rows.where(F.col("span") == span), span, min(gram_words, span), window_words)
+    texts = document_texts(docs)
+    seeds = [
+        _seeds(texts, windows.rows.where(F.col("span") == span), span, min(gram_words, span))
         for span in sorted(windows.totals["spans"] or [window_words])
     ]
-    found = lookup_join(reduce(DataFrame.union, candidates), windows, ["phrase"], costly=True)
+    found = lookup_join(_extend(texts, reduce(DataFrame.union, seeds)), windows, ["phrase"], costly=True)
     per_document = found.groupBy("doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"),
         F.expr("sort_array(array_distinct(flatten(collect_list(sequence(start, start + length - 1))))) AS places"),
@@ -75,7 +75,8 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words:
         filter(places, (place, i) -> NOT get(places, i - 1) <=> place - 1),
         filter(places, (place, i) -> NOT get(places, i + 1) <=> place + 1),
         (first, last) -> named_struct('start', bigint(first), 'length', bigint(last - first + 1)))"""
-    return per_document.selectExpr("doc_id", "n_words", "bigint(size(places)) AS n_hit", f"{spans} AS hit_spans", "item_ids")
+    n_hit = "bigint(size(places)) AS n_hit"
+    return per_document.selectExpr("doc_id", "n_words", n_hit, f"{spans} AS hit_spans", "item_ids")
 
 
 def _words() -> Column:
@@ -101,23 +102,25 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return windows.groupBy("phrase", "span").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
-def _candidates(texts: DataFrame, windows: DataFrame, span: int, gram_words: int, window_words: int) -> DataFrame:
-    """Join the fingerprints of both sides, and extend each hit to the ``phrase`` that a window would cover there."""
+def _seeds(texts: DataFrame, windows: DataFrame, span: int, gram_words: int) -> DataFrame:
+    """Join the fingerprints of both sides. Each hit says at which ``start`` a window of some ``length`` may lie."""
     phrases = windows.select(F.split("phrase", " ").alias("words"))
     leading = phrases.selectExpr("size(words) AS length", f"slice(words, 1, {span}) AS words")
     # However many windows share a fingerprint, it can lie in only a few places of them.
     anchors = winnow(leading, span, gram_words).selectExpr("fingerprint", "place AS lead", "length").distinct()
-    first = f"greatest(place - {span - gram_words}, 0)"
-    prints = winnow(texts, span, gram_words).selectExpr(
-        "doc_id",
-        "size(words) AS n_words",
-        "fingerprint",
-        "place",
-        f"slice(words, {first} + 1, {span - gram_words + window_words}) AS context",
-    )
-    hits = lookup_join(prints, anchors, ["fingerprint"]).withColumn("start", F.expr("place - lead"))
-    phrase = f"array_join(slice(context, greatest(start - {first}, 0) + 1, length), ' ') AS phrase"
-    return hits.where("start >= 0 AND start + length <= n_words").selectExpr("doc_id", "n_words", "start", "length", phrase)
+    prints = winnow(texts.select("doc_id", _words().alias("words")), span, gram_words).drop("words")
+    hits = lookup_join(prints, anchors, ["fingerprint"], costly=True)
+    return hits.where("place >= lead").selectExpr("doc_id", "place - lead AS start", "length")
+
+
+def _extend(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The ``phrase`` that stands at each seed. Only documents with seeds are cut into words again."""
+    by_document = seeds.groupBy("doc_id").agg(F.expr("collect_set(struct(start, length)) AS seeds"))
+    seeded = lookup_join(texts, by_document, ["doc_id"]).select("doc_id", "seeds", _words().alias("words"))
+    phrases = """transform(filter(seeds, seed -> seed.start + seed.length <= size(words)), seed -> named_struct(
+        'start', seed.start, 'length', seed.length, 'phrase', array_join(slice(words, seed.start + 1, seed.length), ' ')
+    ))"""
+    return seeded.selectExpr("doc_id", "size(words) AS n_words", f"inline({phrases})")
 
 
 def winnow(rows: DataFrame, span: int, gram_words: int) -> DataFrame:
