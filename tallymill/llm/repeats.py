@@ -39,13 +39,13 @@ _RESULT = (
     .add("removed_spans", ArrayType(StructType().add("start", "long").add("length", "long")))
 )
 _ANSWERS = "shard int, bucket int, flags binary"
-_SHARD_BYTES = 3 << 20
+_MIN_SHARD_BYTES, _MAX_SHARD_BYTES = 3 << 20, 48 << 20
 _ROW_BYTES = 64
 _SHARDS_PER_BUCKET = 4
 _ROUTING_BASE = 0xD1342543DE82EF95
 
 
-def remove_repeats(docs: DataFrame, *, min_words: int = 50, shard_bytes: int = _SHARD_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, min_words: int = 50, shard_bytes: int | None = None) -> DataFrame:
     """Remove every word inside ``min_words`` consecutive words that also occur in a document with a smaller id.
 
     Words are compared unchanged, whatever white space lies between them, and always on the input. Repeats within a
@@ -53,23 +53,24 @@ def remove_repeats(docs: DataFrame, *, min_words: int = 50, shard_bytes: int = _
     stays null if it was. Added are ``n_words``, ``n_removed`` and ``removed_spans``, the maximal runs of removed words
     as ``(start, length)``. Other columns pass through.
 
-    A task needs about 40 times ``shard_bytes`` of memory. Raise it with the corpus, as larger shards make fewer and
-    fuller packets.
+    A task needs about 40 times ``shard_bytes`` of memory. By default that grows from 3 to 48 MB with the root of the
+    corpus's size, which keeps some dozen hashes in a packet.
     """
     return _cut(docs, min_words, shard_bytes).select("others.*", *_RESULT.names)
 
 
-def drop_repeats(docs: DataFrame, *, min_words: int = 50, shard_bytes: int = _SHARD_BYTES) -> DataFrame:
+def drop_repeats(docs: DataFrame, *, min_words: int = 50, shard_bytes: int | None = None) -> DataFrame:
     """``remove_repeats`` with just the given columns, and without the documents that lose every word."""
     boxed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
     left = _cut(boxed, min_words, shard_bytes).where("n_removed = 0 OR n_removed < n_words")
     return left.select("others.row.*", "text").select(column_names(docs))
 
 
-def _cut(docs: DataFrame, min_words: int, shard_bytes: int) -> DataFrame:
+def _cut(docs: DataFrame, min_words: int, shard_bytes: int | None) -> DataFrame:
     others = f"struct({', '.join(column_names(docs.drop(*_RESULT.names)))}) AS others"
     rows = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", others)
     size = rows.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES})").first()[0] or 0
+    shard_bytes = shard_bytes or min(max(math.sqrt(50 * size), _MIN_SHARD_BYTES), _MAX_SHARD_BYTES)
     tasks = shuffle_partitions(docs.sparkSession)
     n_shards = max(tasks, math.ceil(size / shard_bytes))
     plan = _Plan(min_words, n_buckets=max(tasks, n_shards // _SHARDS_PER_BUCKET))
@@ -178,10 +179,13 @@ class _Shard:
 
     def _packets(self, **columns: tuple[np.ndarray, np.ndarray]) -> pa.Table:
         """One row per bucket that the first column has values for; a column is its ascending buckets and its values."""
-        limits = np.arange(self.plan.n_buckets + 1, dtype=np.uint64)
-        packed = {name: pack_bytes(values, np.searchsorted(to, limits)) for name, (to, values) in columns.items()}
-        address = {"shard": pa.repeat(self.table["shard"][0], len(limits) - 1), "bucket": limits[:-1].astype(np.int32)}
-        return pa.table(address | packed).filter(pc.binary_length(pc.field(next(iter(columns)))) > 0)
+        buckets = pc.unique(next(iter(columns.values()))[0]).to_numpy()
+        packed = {
+            name: pack_bytes(values, np.append(np.searchsorted(to, buckets), len(to)))
+            for name, (to, values) in columns.items()
+        }
+        address = {"shard": pa.repeat(self.table["shard"][0], len(buckets)), "bucket": buckets.astype(np.int32)}
+        return pa.table(address | packed)
 
     def _texts_without(self, starts: np.ndarray, ends: np.ndarray, per_text: np.ndarray) -> pa.Array:
         data, original = self.words.data, self.table["text"]
