@@ -7,6 +7,7 @@ emit one row per point.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +24,19 @@ TIE_DECIMALS = 10
 # Covers the error of distances taken from dot products, and distances that count as tied.
 _SLACK = 1e-6
 
+_SAMPLE_PER_CELL = 16
+_CENTRING_STEPS = 5
+_ROWS_AT_ONCE = 256
 
-def nearest_points(points: DataFrame, tile_size: int = 2048) -> DataFrame:
+
+def nearest_points(points: DataFrame, tile_size: int = 16384) -> DataFrame:
     """For each ``(name, vector)`` the ``nearest`` other name and its Euclidean ``distance``.
 
     Distances that are equal at ``TIE_DECIMALS`` decimals tie, and the smaller name wins. The slack in the pruning
     bounds assumes coordinates of order one or less.
     """
     points = measure(points)
-    n_cells = min(MAX_CELLS, math.ceil(math.sqrt(points.n_rows) / 4))
-    chosen = points.rows.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(n_cells).collect()
-    pivots = np.array([row.vector for row in chosen])
+    pivots = _pivots(points.rows, math.ceil(min(MAX_CELLS, points.n_rows / 16, 16 + math.sqrt(points.n_rows) / 4)))
     placed = materialize(_place(points.rows, pivots))
     # Of any number of equal vectors, only the two smallest names can be someone's nearest.
     targets = materialize(top_per_group(placed, ["vector"], ["name"], 2).drop("rank"))
@@ -54,6 +57,17 @@ def nearest_points(points: DataFrame, tile_size: int = 2048) -> DataFrame:
     return first_per_group(found, ["name"], [F.round("distance", TIE_DECIMALS), "nearest"])
 
 
+def _pivots(points: DataFrame, n_cells: int) -> np.ndarray:
+    """Cluster centres of a sample of the points. They steer the pruning, never the result."""
+    distinct = points.select("vector").distinct().orderBy(F.xxhash64("vector"))
+    sample = np.array([row.vector for row in distinct.limit(n_cells * _SAMPLE_PER_CELL).collect()])
+    pivots = sample[:n_cells]
+    for _ in range(_CENTRING_STEPS if len(sample) else 0):
+        cells = np.array([row.argmin() for row in _distance_rows(sample, pivots)])
+        pivots = np.array([sample[cells == cell].mean(axis=0) for cell in np.unique(cells)])
+    return pivots
+
+
 def _place(points: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Add the ``cell`` of the nearest pivot and the ``radius``, the distance to it."""
 
@@ -103,7 +117,7 @@ def _nearest_in_tile(visitors: pa.Table, targets: pa.Table) -> pa.Table:
         names = targets["name"].to_pylist()
         places = {name: place for place, name in enumerate(names)}
         points, others = _matrix(visitors["vector"].combine_chunks()), _matrix(targets["vector"].combine_chunks())
-        for name, point, rough in zip(visitors["name"].to_pylist(), points, _distances(points, others)):
+        for name, point, rough in zip(visitors["name"].to_pylist(), points, _distance_rows(points, others)):
             if name in places:
                 rough[places[name]] = np.inf
             close = np.flatnonzero(rough < rough.min() + _SLACK)
@@ -119,6 +133,11 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def _distance_rows(points: np.ndarray, others: np.ndarray) -> Iterator[np.ndarray]:
+    for start in range(0, len(points), _ROWS_AT_ONCE):
+        yield from _distances(points[start : start + _ROWS_AT_ONCE], others)
+
+
 def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     squares = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * points @ others.T
     return np.sqrt(np.maximum(squares, 0))
