@@ -104,5 +104,8 @@ cells AS (
 SELECT feed_id, column_no, column_name, count(*) AS n_values,
     min(value) AS min_value, first(state ORDER BY value, state) AS min_state,
     max(value) AS max_value, first(state ORDER BY value DESC, state) AS max_state,
-    avg(value) AS mean_value, stddev_samp(value) AS stddev_value, var_samp(value) AS variance_value
-FROM (SELECT *, try_cast(text AS DOUBLE) AS value FROM cells WHERE regexp_full_match(text, {_NUMBER})) GROUP BY ALL"""
+    avg(value) AS mean_value, stddev_samp(excess) AS stddev_value, var_samp(excess) AS variance_value
+FROM (
+    SELECT *, try_cast(text AS DOUBLE) AS value, value - min(value) OVER (PARTITION BY feed_id, column_no) AS excess
+    FROM cells WHERE regexp_full_match(text, {_NUMBER}))
+GROUP BY ALL"""

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task may keep a file open for each part of a table, instead of sorting its rows by part first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Iterations and micro-batches repeat their plans; with room for them, their generated code stays compiled.
     "spark.sql.codegen.cache.maxEntries": "3000",
     # Recording a Python call site for every column expression makes plans several times slower to build.
