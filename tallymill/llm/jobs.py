@@ -76,8 +76,9 @@ def token_matrices(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write all documents as packed matrices of token ids, and return the index of where each piece lies."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return write_token_files(docs, output_folder(spark, out_dir), capacity=capacity, tokenizer_file=tokenizer_file)
+    docs, folder = read_corpus_table(spark, data_dir, "documents"), output_folder(spark, out_dir)
+    index = write_token_files(docs, folder, capacity=capacity, tokenizer_file=tokenizer_file)
+    return index.withColumn("folder", F.lit(folder))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
