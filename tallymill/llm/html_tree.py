@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from tallymill.llm.html_styles import HIDING_VALUES, Styles
+
 # Groups of elements from the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -42,8 +44,6 @@ _CLOSES = {
 # Deeper elements become siblings, as in browsers, which bounds the recursion of whoever walks the tree.
 _MAX_DEPTH = 150
 
-_STYLE = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
-
 
 @dataclass(slots=True)
 class Element:
@@ -61,15 +61,16 @@ class Element:
 class TreeBuilder(HTMLParser):
     """Builds ``root`` and ``title`` from a page. Hidden elements are tracked, but never attached to the tree.
 
-    An element is hidden by its kind, the ``hidden`` attribute, an inline ``display`` or ``visibility`` style, or by
-    being a closed dialog or the body of closed details. Style sheets are not applied.
+    An element is hidden by its kind, the ``hidden`` attribute, its ``display`` or ``visibility`` style, or by being a
+    closed dialog or the body of closed details. Of several titles the first counts.
     """
 
     def __init__(self, html: str):
         super().__init__()
-        self.root, self.title = Element("html"), None
+        self.root, self.title, self._title_element = Element("html"), None, None
         self._stack, self._depths = [self.root], defaultdict(list)
         text = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+        self._styles = Styles(text)
         # Browsers read marked sections as comments; the standard tokenizer would reject the unknown ones.
         self.feed(text.replace("<![", "<! ["))
         # What is still unread is the last text, or a tag or comment in which the download was cut off.
@@ -109,7 +110,7 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         parent = self._stack[-1]
-        if parent.tag == "title" and not self._depths["svg"]:
+        if parent is self._title_element:
             self.title = (self.title or "") + data
         elif _shows(parent, None) and parent.visible and (parent.tag not in _TABLE_FRAME or data.strip()):
             if parent.tag in _PREFORMATTED and not parent.children:
@@ -118,18 +119,20 @@ class TreeBuilder(HTMLParser):
 
     def _open(self, tag: str, attributes: dict) -> None:
         parent = self._stack[-1]
-        style = dict(_STYLE.findall(attributes["style"].lower())) if attributes.get("style") else {}
+        style = self._styles.of(tag, attributes)
         hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         element = Element(tag, attributes, display=style.get("display", "none" if hidden else None))
         element.white_space = style.get("white-space", "pre" if tag in _PREFORMATTED else parent.white_space)
         element.rendered = _shows(parent, tag) and tag not in _UNRENDERED and element.display != "none"
         visibility = style.get("visibility")
-        element.visible = visibility == "visible" or (parent.visible and visibility not in ("hidden", "collapse"))
+        element.visible = visibility == "visible" or (parent.visible and visibility not in HIDING_VALUES)
         if element.rendered and len(self._stack) > _MAX_DEPTH:
             parent.children.append(Element("div" if tag in _TABLE_PARTS else tag, display=element.display))
             element.children = parent.children
         elif element.rendered:
             parent.children.append(element)
+        if tag == "title" and not (self._title_element or self._depths["svg"] or self._depths["template"]):
+            self._title_element = element
         self._depths[tag].append(len(self._stack))
         self._stack.append(element)
 

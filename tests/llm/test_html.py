@@ -44,6 +44,24 @@ LAYOUTS = {
     "cut <a href='x": "cut",
 }
 
+STYLED_PAGE = "<b class='x y'>a</b><b class=x id=z>b</b><i class=Y style='display:inline'>c</i>"
+STYLE_SHEETS = {
+    ".x { color: red; display: none }": "c",
+    ".x.y, .other { display: none }": "bc",
+    "B#z { visibility: hidden }": "ac",
+    ".y { display: none } /* .x { display: none } */": "bc",
+    "#z { display: inline } .x { display: none }": "bc",
+    ".x { display: none } .y { display: block }": "a\nc",
+    "* { display: none }": "c",
+    "i { display: none !important }": "ab",
+    "@import 'other.css'; b { display: none }": "c",
+    "@media print { b { display: none } } .y { display: none }": "bc",
+    "p .x, .x:hover, b[title], .x::after, :not(p, b) { display: none }": "abc",
+    "b { display: none } body > .y { display: inline }": "ac",
+    "b { display: none } @media (min-width: 9em) { #z { display: inline } }": "bc",
+    "} { display: none } , { display: none } b { display: none": "abc",
+}
+
 TAGS = "b blockquote caption dd div h1 li ol p pre table tbody td th tr ul".split()
 SOUP = st.lists(st.sampled_from(["x", "y z", "<br>", *(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS)]))
 
@@ -53,6 +71,35 @@ def test_layout(page):
     assert render(page) == (None, LAYOUTS[page])
 
 
+@pytest.mark.parametrize("sheet", STYLE_SHEETS)
+def test_style_sheet_applies_wherever_it_stands(sheet):
+    assert render(f"<style>{sheet}</style>{STYLED_PAGE}")[1] == STYLE_SHEETS[sheet]
+    assert render(f"{STYLED_PAGE}<STYLE media='screen'>{sheet}</STYLE>")[1] == STYLE_SHEETS[sheet]
+
+
+@pytest.mark.parametrize(
+    "place",
+    [
+        "<!-- <style>%s</style> -->",
+        "<script>'<style>%s</style>'</script>",
+        "<noscript><style>%s</style></noscript>",
+        "<style media=print>%s</style>",
+    ],
+)
+def test_style_sheet_without_effect_hides_nothing(place):
+    assert render(place % "b { display: none }" + STYLED_PAGE)[1] == "abc"
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([*"{}[]();:,.#*@> b", "/*", "*/", "display:inline", "visibility:visible"])))
+def test_broken_style_sheets_cost_no_text(parts):
+    assert render(f"<style>{''.join(parts)}</style>{STYLED_PAGE}")[1] == "abc"
+
+
+def test_first_title_counts():
+    assert render("<template><title>no</title></template><title>a &amp; b</title><title>no</title>c") == ("a & b", "c")
+
+
 @settings(deadline=None, max_examples=500)
 @given(SOUP, st.sampled_from([0, 147, 148, 149, 150]))
 def test_no_nesting_of_tags_loses_or_repeats_text(parts, depth):
