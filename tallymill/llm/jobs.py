@@ -74,10 +74,11 @@ def token_matrices(
     capacity: int = 1024,
     tokenizer_file: str | None = None,
     out_dir: str | None = None,
+    as_table: bool = False,
 ) -> DataFrame:
     """Write all documents as packed matrices of token ids, and return the index of where each piece lies."""
     docs, folder = read_corpus_table(spark, data_dir, "documents"), output_folder(spark, out_dir)
-    index = write_token_files(docs, folder, capacity=capacity, tokenizer_file=tokenizer_file)
+    index = write_token_files(docs, folder, capacity=capacity, tokenizer_file=tokenizer_file, as_table=as_table)
     return index.withColumn("folder", F.lit(folder))
 
 

@@ -8,6 +8,10 @@ is three files in ``matrices``:
 - ``<matrix>.cu_seqlens.npy``: the cumulative lengths of the segments of the flattened matrix, from 0.
 
 A segment is one piece of a document, or the padding at the end of a sequence.
+
+Tasks cannot create such files on a store that only Spark opens. There, or on request, ``matrices`` is a Parquet table
+with the same content in one row per sequence: ``matrix``, ``sequence``, ``input_ids`` and ``position_ids`` as
+little-endian bytes, its cumulative segment lengths as ``segment_ends``, and its rows of the index as ``pieces``.
 """
 
 import hashlib
@@ -15,12 +19,16 @@ import io
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.llm.arrays import offsets_of, pack_bytes, unpack_bytes
 from tallymill.llm.tables import document_texts
 from tallymill.llm.tokens import Encoder, Pieces, share_tokenizer
 from tallymill.sources.filesystem import arrow_location
@@ -28,6 +36,10 @@ from tallymill.sources.tables import write_table
 
 _SUFFIXES = {"input_ids": "npy", "position_ids": "npy.zst", "cu_seqlens": "npy"}
 _INDEX = "doc_id long, piece int, start long, length long, matrix string, sequence long, offset long"
+_SEQUENCES = (
+    "matrix string, sequence long, input_ids binary, position_ids binary, segment_ends array<int>, "
+    f"pieces array<struct<{_INDEX}>>"
+)
 
 
 def write_token_files(
@@ -39,6 +51,7 @@ def write_token_files(
     pad_id: int = 0,
     matrix_tokens: int = 1 << 22,
     tokenizer_file: str | None = None,
+    as_table: bool = False,
 ) -> DataFrame:
     """Write the matrices and the Parquet table ``index`` below ``folder``, and return the index.
 
@@ -47,30 +60,32 @@ def write_token_files(
     alone. A matrix is closed once it has ``matrix_tokens`` ids.
 
     Files are named after their content and appear by a rename, so a repeated task does no harm. The index is committed
-    last, and only the matrices it names belong to the result. ``folder`` must be on a store that Arrow can write to.
+    last, and only the matrices it names belong to the result. With ``as_table``, or if Arrow cannot open the store, the
+    matrices are a Parquet table instead of files.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_file)
-    system, root = arrow_location(docs.sparkSession, f"{folder}/matrices")
-    system.create_dir(root)
+    spark, texts = docs.sparkSession, document_texts(docs)
+    definition = share_tokenizer(spark, tokenizer_file)
+    location = None if as_table else _folder_for_tasks(spark, f"{folder}/matrices")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
         dtype = "<u2" if max(encoder.n_ids - 1, end_id, pad_id, capacity - 1) < 1 << 16 else "<u4"
         for group in _gather(encoder.pieces(batches, capacity, end_id), matrix_tokens):
-            rows = pa.Table.from_batches(pieces.rows for pieces in group)
-            ids = [part for pieces in group for part in np.split(pieces.ids, pieces.offsets[1:-1])]
-            sequences, offsets = best_fit_decreasing(rows["length"].to_numpy(), capacity)
-            blank = np.full((sequences.max() + 1, capacity), pad_id, dtype)
-            name = _save(system, root, _fill(blank, ids, sequences * capacity + offsets))
-            places = {"matrix": pa.repeat(name, len(rows)), "sequence": sequences, "offset": offsets}
-            yield from pa.table(dict(zip(rows.column_names, rows.columns)) | places).to_batches()
+            matrix = _Matrix.pack(group, capacity, pad_id, dtype)
+            yield matrix.save(*location) if location else matrix.sequences()
 
-    return write_table(document_texts(docs).mapInArrow(write, _INDEX), f"{folder}/index")
+    if location:
+        index = texts.mapInArrow(write, _INDEX)
+    else:
+        index = write_table(texts.mapInArrow(write, _SEQUENCES), f"{folder}/matrices").selectExpr("inline(pieces)")
+    return write_table(index, f"{folder}/index")
 
 
 def load_matrix(folder: str, matrix: str) -> dict[str, np.ndarray]:
-    """The three arrays of a matrix that the index names. This is for the trainer, and needs no Spark session."""
+    """The three arrays of a matrix that the index names, from files or a table. This needs no Spark session."""
     system, root = fs.FileSystem.from_uri(f"{folder}/matrices")
+    if not system.get_file_info(f"{root}/{matrix}.input_ids.npy").is_file:
+        return _from_sequences(pq.read_table(root, filesystem=system, filters=pc.field("matrix") == matrix))
     arrays = {}
     for kind, suffix in _SUFFIXES.items():
         with system.open_input_stream(f"{root}/{matrix}.{kind}.{suffix}") as stream:
@@ -124,6 +139,69 @@ class GapTree:
             node, largest = node // 2, max(largest, self._largest[node ^ 1])
 
 
+@dataclass(frozen=True)
+class _Matrix:
+    """The three arrays of a matrix, and its rows of the index."""
+
+    name: str
+    arrays: dict[str, np.ndarray]
+    index: pa.RecordBatch
+
+    @classmethod
+    def pack(cls, group: list[Pieces], capacity: int, pad_id: int, dtype: str) -> "_Matrix":
+        rows = pa.Table.from_batches(pieces.rows for pieces in group).combine_chunks().to_batches()[0]
+        ids = [part for pieces in group for part in np.split(pieces.ids, pieces.offsets[1:-1])]
+        sequences, offsets = best_fit_decreasing(rows["length"].to_numpy(), capacity)
+        blank = np.full((sequences.max() + 1, capacity), pad_id, dtype)
+        arrays = _fill(blank, ids, sequences * capacity + offsets)
+        name = _content_name(arrays)
+        places = {"matrix": pa.repeat(name, len(rows)), "sequence": sequences, "offset": offsets}
+        return cls(name, arrays, pa.record_batch(dict(zip(rows.column_names, rows.columns)) | places))
+
+    def save(self, system: fs.FileSystem, root: str) -> pa.RecordBatch:
+        """Write the files, and return the rows of the index."""
+        for kind, array in self.arrays.items():
+            draft = f"{root}/_{uuid.uuid4().hex}.{_SUFFIXES[kind]}"
+            with system.open_output_stream(draft) as stream:
+                np.save(stream, array)
+            system.move(draft, f"{root}/{self.name}.{kind}.{_SUFFIXES[kind]}")
+        return self.index
+
+    def sequences(self) -> pa.RecordBatch:
+        """One row per sequence."""
+        n, capacity = self.arrays["input_ids"].shape
+        edges, ends = np.arange(n + 1) * capacity, self.arrays["cu_seqlens"][1:]
+        pieces = self.index.sort_by("sequence")
+        return pa.record_batch({
+            "matrix": pa.repeat(self.name, n),
+            "sequence": np.arange(n),
+            "input_ids": pack_bytes(self.arrays["input_ids"].ravel(), edges),
+            "position_ids": pack_bytes(self.arrays["position_ids"].ravel(), edges),
+            "segment_ends": pa.ListArray.from_arrays(np.searchsorted(ends, edges, "right"), (ends - 1) % capacity + 1),
+            "pieces": pa.ListArray.from_arrays(offsets_of(np.bincount(pieces["sequence"])), pieces.to_struct_array()),
+        })
+
+
+def _from_sequences(rows: pa.Table) -> dict[str, np.ndarray]:
+    """The arrays of one matrix from its rows in the table. Repeated input can have stored a matrix twice."""
+    rows = rows.take(np.unique(rows["sequence"].to_numpy(), return_index=True)[1])
+    ends, owners = (part(rows["segment_ends"]).to_numpy() for part in (pc.list_flatten, pc.list_parent_indices))
+    capacity = int(ends[-1])
+    dtype = f"<u{len(rows['input_ids'][0].as_py()) // capacity}"
+    arrays = {kind: unpack_bytes(rows[kind], dtype)[0].reshape(-1, capacity) for kind in ("input_ids", "position_ids")}
+    return arrays | {"cu_seqlens": np.append(0, owners * capacity + ends).astype("<i4")}
+
+
+def _folder_for_tasks(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str] | None:
+    """Create the folder and return it as tasks can use it; None if Arrow cannot open its store."""
+    try:
+        system, root = arrow_location(spark, folder)
+        system.create_dir(root)
+    except (OSError, pa.ArrowException):
+        return None
+    return system, root
+
+
 def _gather(batches: Iterable[Pieces], n_tokens: int) -> Iterator[list[Pieces]]:
     group = []
     for pieces in batches:
@@ -148,14 +226,8 @@ def _fill(input_ids: np.ndarray, pieces: list[np.ndarray], places: np.ndarray) -
     return dict(zip(_SUFFIXES, (input_ids, position_ids, borders)))
 
 
-def _save(system: fs.FileSystem, root: str, arrays: dict[str, np.ndarray]) -> str:
+def _content_name(arrays: dict[str, np.ndarray]) -> str:
     digest = hashlib.sha256(repr(arrays["input_ids"].shape).encode())
     digest.update(arrays["input_ids"])
     digest.update(arrays["cu_seqlens"])
-    name = digest.hexdigest()[:32]
-    for kind, array in arrays.items():
-        draft = f"{root}/_{uuid.uuid4().hex}.{_SUFFIXES[kind]}"
-        with system.open_output_stream(draft) as stream:
-            np.save(stream, array)
-        system.move(draft, f"{root}/{name}.{kind}.{_SUFFIXES[kind]}")
-    return name
+    return digest.hexdigest()[:32]

@@ -156,11 +156,27 @@ def read_back(index, folder, capacity):
     return sorted((doc_id, ids) for (doc_id, _), ids in texts.items())
 
 
-def test_token_files_give_back_odd_documents(spark, tmp_path):
-    index = write_token_files(with_clashing_columns(documents(spark, ODD_DOCUMENTS)), str(tmp_path), capacity=100)
+@pytest.mark.parametrize("as_table", [False, True])
+def test_token_files_give_back_odd_documents(spark, tmp_path, as_table):
+    docs = with_clashing_columns(documents(spark, ODD_DOCUMENTS))
+    index = write_token_files(docs, str(tmp_path), capacity=100, as_table=as_table)
+    assert any(tmp_path.glob("matrices/*.npy")) != as_table
     assert read_back(index, str(tmp_path), 100) == [(i, token_ids(text)) for i, text in with_ids(ODD_DOCUMENTS)]
 
 
+def test_matrices_reach_a_store_that_only_spark_opens(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tokens.link./store", tmp_path.as_uri())
+    index = write_token_files(documents(spark, ODD_DOCUMENTS), "viewfs://tokens/store/out", capacity=100)
+    assert read_back(index, f"{tmp_path}/out", 100) == [(i, token_ids(text)) for i, text in with_ids(ODD_DOCUMENTS)]
+
+
+def test_matrix_that_two_tasks_put_in_the_table_is_loaded_once(spark, tmp_path):
+    docs = spark.range(2, numPartitions=2).selectExpr("1 AS doc_id", "'one text twice' AS text")
+    index = write_token_files(docs, str(tmp_path), capacity=3, as_table=True)
+    assert read_back(index, str(tmp_path), 3) == [(1, token_ids("one text twice"))] * 2
+    assert write_token_files(docs.limit(0), f"{tmp_path}/none", as_table=True).collect() == []
+
+
 def test_token_files_give_back_the_samples_and_a_rerun_adds_none(spark, sample_dir, tmp_path):
     jobs.token_matrices(spark, sample_dir, out_dir=str(tmp_path))
     files = sorted((tmp_path / "matrices").iterdir())
@@ -170,6 +186,7 @@ def test_token_files_give_back_the_samples_and_a_rerun_adds_none(spark, sample_d
     assert read_back(index, str(tmp_path), 1024) == expected
 
 
-def test_ids_beyond_16_bits_widen_the_matrix(spark, tmp_path):
-    index = write_token_files(documents(spark, [(1, "")]), str(tmp_path), capacity=3, end_id=70_000)
+@pytest.mark.parametrize("as_table", [False, True])
+def test_ids_beyond_16_bits_widen_the_matrix(spark, tmp_path, as_table):
+    index = write_token_files(documents(spark, [(1, "")]), str(tmp_path), capacity=3, end_id=70_000, as_table=as_table)
     assert load_matrix(str(tmp_path), index.first().matrix)["input_ids"].tolist() == [[70_000, 0, 0]]
