@@ -6,6 +6,7 @@ score array per query and keeps the best ``k``; Spark merges those lists.
 """
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,21 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.llm.arrays import offsets_of
+from tallymill.llm.arrays import ranges
 from tallymill.operators.ranking import top_per_group
 from tallymill.session import shuffle_partitions
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
+# Queries are served together while their score arrays fit the processor's cache.
+_SCORES_AT_ONCE = 1 << 17
+
+# A term that at least one row in this many has is added to all scores, which is cheaper than addressing single ones.
+_DENSE_ONE_IN = 8
+_ALL_ROWS = slice(None)
+
+_Posting = tuple[np.ndarray | slice, np.ndarray]
+
 
 def quantize(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     """Turn ``(vec_id, embedding)`` into sparse rows ``(vec_id, terms, weights)`` with weights ``floor(scale * x)``.
@@ -68,46 +78,75 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10, b
 
 
 class _SparseRows:
-    """The distinct rows of a block in the order of their ids, as flat arrays with one element per entry."""
+    """Rows as flat arrays with one element per entry."""
 
     def __init__(self, table: pa.Table):
-        self.ids, firsts = np.unique(table["vec_id"].to_numpy(), return_index=True)
-        table = table.take(firsts)
-        lengths = pc.list_value_length(table["terms"]).to_numpy()
-        self.offsets, self.rows = offsets_of(lengths), np.repeat(np.arange(len(lengths)), lengths)
+        self.ids = table["vec_id"].to_numpy()
+        self.rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).to_numpy())
         self.terms, self.weights = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "weights"))
-        self.longest = math.sqrt(np.bincount(self.rows, self.weights.astype(float) ** 2).max(initial=0))
 
-    def postings(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """For each term the rows that have it, and their weights."""
+    def longest(self) -> float:
+        """The greatest Euclidean length of a row, and at least 1."""
+        return math.sqrt(np.bincount(self.rows, self.weights.astype(float) ** 2).max(initial=1))
+
+    def postings(self, dtype: type) -> dict[int, _Posting]:
+        """For each term the rows that have it, and their weights. A frequent term is padded with zeros to all rows."""
         order = np.argsort(self.terms, kind="stable")
         terms, starts = np.unique(self.terms[order], return_index=True)
-        lists = zip(np.split(self.rows[order], starts[1:]), np.split(self.weights[order], starts[1:]))
-        return dict(zip(terms.tolist(), lists))
+        all_rows, all_weights, postings = self.rows[order], self.weights[order].astype(dtype), {}
+        for term, (start, end) in zip(terms.tolist(), pairwise([*starts.tolist(), len(order)])):
+            rows, weights = all_rows[start:end], all_weights[start:end]
+            if len(rows) * _DENSE_ONE_IN >= len(self.ids):
+                padded = np.zeros(len(self.ids), dtype)
+                padded[rows] = weights
+                rows, weights = _ALL_ROWS, padded
+            postings[term] = rows, weights
+        return postings
 
 
 def _search_tile(query_table: pa.Table, candidate_table: pa.Table, k: int) -> pa.Table:
     if not len(query_table) or not len(candidate_table):
         return _HITS.empty_table()
-    queries, candidates = _SparseRows(query_table), _SparseRows(candidate_table)
-    if queries.longest * candidates.longest >= 2**63:
+    query_table, candidates = _distinct_by_id(query_table), _SparseRows(_distinct_by_id(candidate_table))
+    # No partial sum of an inner product exceeds the product of the two lengths.
+    bound = _SparseRows(query_table).longest() * candidates.longest()
+    if bound >= 2**63:
         raise OverflowError("The weights are too large for 64-bit scores.")
-    postings, hits = candidates.postings(), []
-    for query_id, start, end in zip(queries.ids, queries.offsets, queries.offsets[1:]):
-        scores = np.zeros(len(candidates.ids), np.int64)
-        for term, weight in zip(queries.terms[start:end].tolist(), queries.weights[start:end].tolist()):
+    dtype = np.int32 if bound < 2**30 else np.int64
+    postings, hits = candidates.postings(dtype), []
+    step = max(_SCORES_AT_ONCE // len(candidates.ids), 1)
+    for first in range(0, len(query_table), step):
+        queries = _SparseRows(query_table.slice(first, step))
+        scores = np.zeros((len(queries.ids), len(candidates.ids)), dtype)
+        for term, asked in queries.postings(dtype).items():
             if term in postings:
-                rows, weights = postings[term]
-                np.add.at(scores, rows, weight * weights)
-        best = _select(scores, np.flatnonzero(candidates.ids != query_id), k)
-        hits.append([np.full(len(best), query_id), candidates.ids[best], scores[best]])
+                _scatter(scores, asked, postings[term])
+        askers, rows = _select(scores, queries.ids[:, None] != candidates.ids, k)
+        hits.append([queries.ids[askers], candidates.ids[rows], scores[askers, rows]])
     return pa.table(list(np.concatenate(hits, axis=1)), schema=_HITS)
 
 
-def _select(scores: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
-    """The ``k`` of the rows with the highest scores, the earliest of tied ones, by partitioning instead of sorting."""
-    if len(rows) <= k:
-        return rows
-    values = scores[rows]
-    last = np.partition(values, -k)[-k]
-    return np.concatenate([rows[values > last], rows[values == last]])[:k]
+def _distinct_by_id(table: pa.Table) -> pa.Table:
+    return table.take(np.unique(table["vec_id"].to_numpy(), return_index=True)[1])
+
+
+def _scatter(scores: np.ndarray, asked: _Posting, held: _Posting) -> None:
+    """Add one term's products to the scores of the queries that ask for it and the candidates that hold it."""
+    (askers, factors), (rows, weights) = asked, held
+    if askers is _ALL_ROWS:
+        scores[:, rows] += factors[:, None] * weights
+    else:
+        for asker, factor in zip(askers.tolist(), factors.tolist()):
+            scores[asker][rows] += factor * weights
+
+
+def _select(scores: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of each query's ``k`` highest eligible scores, the earliest of tied ones.
+
+    Partitioning finds the last score that counts, and only those that reach it are sorted.
+    """
+    place = max(scores.shape[1] - k, 0)
+    last = np.partition(np.where(eligible, scores, np.iinfo(scores.dtype).min), place)[:, place, None]
+    askers, rows = np.divmod(np.flatnonzero(eligible & (scores >= last)), scores.shape[1])
+    best = np.lexsort((-scores[askers, rows], askers))[ranges(0, np.bincount(askers)) < k]
+    return askers[best], rows[best]

@@ -36,6 +36,16 @@ def test_sparse_rows_with_many_ties(spark, block_rows):
     assert_rows(result, brute_force(vectors, range(-18, 130, 3), 7))
 
 
+@pytest.mark.parametrize("largest_weight", [3, 2**29])
+def test_rare_and_frequent_terms_with_small_and_large_weights(spark, largest_weight):
+    picker = random.Random(2)
+    terms = {i: {*picker.sample(range(4), 2), *picker.sample(range(4, 200), 3)} for i in range(3000)}
+    vectors = {i: {term: picker.randint(-largest_weight, largest_weight) for term in terms[i]} for i in terms}
+    table = spark.createDataFrame([(i, list(vector), list(vector.values())) for i, vector in vectors.items()], SPARSE)
+    result = top_inner_products(table.where("vec_id % 15 = 0"), table)
+    assert_rows(result, brute_force(vectors, range(0, 3000, 15), 10))
+
+
 def test_odd_vectors(spark):
     rows = [
         (0, [1.0, -0.0001]), (1, None), (2, [None, 1.0]), (3, [math.nan]), (4, [-math.inf]), (None, [1.0]),
