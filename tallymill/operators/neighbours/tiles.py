@@ -2,6 +2,7 @@
 
 import math
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,11 @@ from tallymill.sources.workspace import measure
 
 _FOUND = pa.schema({"id": pa.int64(), "other_id": pa.int64(), "n_common": pa.int64(), "distance": pa.decimal128(31)})
 
+# Seekers are scored together while the entries they read fit the processor's cache, and their title slots a few MB.
+_ENTRIES_AT_ONCE = 1 << 14
+_SEEKERS_AT_ONCE = 1 << 8
+_SLOTS_AT_ONCE = 1 << 20
+
 
 def score_tiles(reading: Reading, own_lists: DataFrame | None, k: int, min_common: int, n_tiles: float) -> DataFrame:
     """Each seeker's ``k`` nearest among the persons on their lists, as ``(id, other_id, n_common, distance)``.
@@ -54,6 +60,8 @@ class _Tile:
         lengths = pc.list_value_length(lists["ids"]).to_numpy()
         list_keys, is_own = lists["key"].to_numpy(), lists["own"].to_numpy()
         self.ids, self.grades, self.offers = flat["ids"], flat["grades"], flat["offers"]
+        persons, self.id_ranks = np.unique(self.ids, return_inverse=True)
+        self.rank_bits = len(persons).bit_length()
         self.profile_sizes, self.profile_grades = flat["profile_sizes"], flat["profile_grades"]
         self.profile_starts = _starts(self.profile_sizes)
 
@@ -69,52 +77,76 @@ class _Tile:
         spread = int(np.ptp(np.concatenate([grades, self.grades, self.profile_grades], dtype=np.int64)))
         self.own_grades = grades[order].astype(np.int64 if spread**2 * len(keys) < 2**63 else object)
 
-        # Leads from a title in some profile to its most recent probe; the spare last slot takes all other probes.
+        # Leads from a seeker of the batch and a title in some profile to their most recent probe. The spare last slot
+        # takes all other probes.
         titles = pa.array(flat["profile_keys"]).dictionary_encode()
-        self.latest_probe = np.full(len(titles.dictionary) + 1, -1)
+        n_slots = len(titles.dictionary) + 1
+        self.latest_probe = np.full((min(math.ceil(_SLOTS_AT_ONCE / n_slots), _SEEKERS_AT_ONCE), n_slots), -1)
         self.profile_slots = titles.indices.to_numpy()
         self.probe_slots = pc.index_in(self.keys, titles.dictionary).fill_null(-1).to_numpy()
 
     def score(self, k: int, min_common: int) -> pa.Table:
         """Each seeker's ``k`` nearest: by distance, then by more common titles, then by the smaller id."""
         found = []
-        borders = [*_run_starts(self.seekers).tolist(), len(self.seekers)]
-        for low, high in zip(borders, borders[1:]):
-            met, n_common, distance = self._distances(low, high)
-            best = ((n_common >= min_common) & self.offers[met]).nonzero()[0]
-            if len(best) > k:
-                # One more than k, as the seeker may be among them.
-                distances = distance[best]
-                best = best[distances <= np.partition(distances, k)[k]]
-            best = best[self.ids[met[best]] != self.seekers[low]]
-            best = best[(-n_common[best]).argsort(kind="stable")]
-            best = best[distance[best].argsort(kind="stable")[:k]]
-            found.append((self.seekers[low].repeat(len(best)), self.ids[met[best]], n_common[best], distance[best]))
+        for low, high in pairwise(self._batch_borders()):
+            ids, numbers = np.unique(self.seekers[low:high], return_inverse=True)
+            seeker, met, n_common, distance = self._distances(low, high, numbers)
+            valid = ((n_common >= min_common) & self.offers[met] & (self.ids[met] != ids[seeker])).nonzero()[0]
+            best = valid[_nearest(seeker[valid], n_common[valid], distance[valid], k)]
+            found.append((ids[seeker[best]], self.ids[met[best]], n_common[best], distance[best]))
         columns = [np.concatenate(parts).tolist() for parts in zip(*found)]
         return pa.table(columns, schema=_FOUND) if found else _FOUND.empty_table()
 
-    def _distances(self, low: int, high: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For one seeker's probes: an entry of each person met, by ascending id, the common titles and the distance."""
+    def _batch_borders(self) -> list[int]:
+        """The probes at which batches of whole seekers begin, and the end. A batch fits ``latest_probe``."""
+        firsts = _run_starts(self.seekers)
+        loads = np.maximum(np.add.reduceat(self.lengths, firsts), math.ceil(_ENTRIES_AT_ONCE / len(self.latest_probe)))
+        return [*firsts[_run_starts(_starts(loads)[:-1] // _ENTRIES_AT_ONCE)].tolist(), len(self.seekers)]
+
+    def _distances(self, low: int, high: int, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The pairs that some probes make, by seeker and ascending other id; ``numbers`` counts their seekers from 0.
+
+        A pair is the seeker's number, an entry of the person met, their common titles and their distance.
+        """
         lengths = self.lengths[low:high]
         entries = _positions(self.firsts[low:high], lengths)
         is_graded = (self.keys[low:high] >= 0).repeat(lengths)
         differences = (self.own_grades[low:high].repeat(lengths) - self.grades[entries]) * is_graded
-        ids = self.ids[entries]
-        order = ids.argsort()
-        persons = _run_starts(ids[order])
-        n_common = np.add.reduceat(is_graded[order], persons, dtype=np.int64)
-        distance = np.add.reduceat(differences[order] ** 2, persons)
-        met = entries[order[persons]]
+        pairs, order = _sort((numbers << self.rank_bits).repeat(lengths) | self.id_ranks[entries])
+        firsts = _run_starts(pairs)
+        n_common = _run_sums(is_graded[order], firsts)
+        distance = _run_sums(differences[order] ** 2, firsts)
+        seeker, met = pairs[firsts] >> self.rank_bits, entries[order[firsts]]
         if len(self.profile_slots) and self.probe_slots[low:high].max() >= 0:
-            self.latest_probe[self.probe_slots[low:high]] = np.arange(low, high)
+            self.latest_probe[numbers, self.probe_slots[low:high]] = np.arange(low, high)
             sizes = self.profile_sizes[met]
             ratings = _positions(self.profile_starts[met], sizes)
-            probes = self.latest_probe[self.profile_slots[ratings]]
+            slots = (seeker * self.latest_probe.shape[1]).repeat(sizes) + self.profile_slots[ratings]
+            probes = self.latest_probe.take(slots)
             shared = (probes >= low).nonzero()[0]
             owners = np.arange(len(met)).repeat(sizes)[shared]
             np.add.at(n_common, owners, 1)
             np.add.at(distance, owners, (self.own_grades[probes[shared]] - self.profile_grades[ratings[shared]]) ** 2)
-        return met, n_common, distance
+        return seeker, met, n_common, distance
+
+
+def _nearest(seeker: np.ndarray, n_common: np.ndarray, distance: np.ndarray, k: int) -> np.ndarray:
+    """Where each seeker's ``k`` best pairs are; they come by seeker, and of tied ones the first wins."""
+    # One sort of plain numbers leaves only the few pairs that are as near as a seeker's k-th to be ordered exactly.
+    rough = seeker << 32 | np.minimum(distance, 2**32 - 1).astype(np.int64)
+    borders = np.append(_run_starts(seeker), len(seeker))
+    bars = np.sort(rough)[np.minimum(borders[:-1] + k, borders[1:]) - 1]
+    best = (rough <= bars.repeat(np.diff(borders))).nonzero()[0]
+    for key in (-n_common, distance, seeker):
+        best = best[key[best].argsort(kind="stable")]
+    return best[np.arange(len(best)) - seeker[best].searchsorted(seeker[best]) < k]
+
+
+def _sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted values and where each was. Carrying the places in spare low bits is far faster than ``argsort``."""
+    place_bits = len(values).bit_length()
+    placed = np.sort(values << place_bits | np.arange(len(values)))
+    return placed >> place_bits, placed & ((1 << place_bits) - 1)
 
 
 def _starts(lengths: np.ndarray) -> np.ndarray:
@@ -128,6 +160,10 @@ def _run_starts(ordered: np.ndarray) -> np.ndarray:
     return is_start.nonzero()[0]
 
 
+def _run_sums(values: np.ndarray, run_starts: np.ndarray) -> np.ndarray:
+    return np.diff(np.append(0, values.cumsum())[np.append(run_starts, len(values))])
+
+
 def _positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of the given stretches, one stretch after the other."""
     shifts = (starts + lengths - lengths.cumsum()).repeat(lengths)
