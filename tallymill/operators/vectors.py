@@ -117,10 +117,11 @@ def _nearest_in_tile(visitors: pa.Table, targets: pa.Table) -> pa.Table:
         names = targets["name"].to_pylist()
         places = {name: place for place, name in enumerate(names)}
         points, others = _matrix(visitors["vector"].combine_chunks()), _matrix(targets["vector"].combine_chunks())
-        for name, point, rough in zip(visitors["name"].to_pylist(), points, _distance_rows(points, others)):
+        for name, point, (floors, base) in zip(visitors["name"].to_pylist(), points, _square_floors(points, others)):
             if name in places:
-                rough[places[name]] = np.inf
-            close = np.flatnonzero(rough < rough.min() + _SLACK)
+                floors[places[name]] = np.inf
+            reach = np.linalg.norm(others[floors.argmin()] - point) + 2 * 10.0**-TIE_DECIMALS
+            close = np.flatnonzero(floors <= float(reach**2 - base))
             if len(close):
                 exact = np.linalg.norm(others[close] - point, axis=1)
                 best = exact.round(TIE_DECIMALS).argmin()
@@ -129,6 +130,20 @@ def _nearest_in_tile(visitors: pa.Table, targets: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(found, schema)
 
 
+def _square_floors(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+    """For each point a row and a number whose sums lie just below its squared distances to the others.
+
+    The rows come from one product in single precision. Shortening the squared lengths outweighs its rounding errors.
+    """
+    centre, shortened = others.mean(axis=0), 1 - 2 * (others.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    points, others = points - centre, others - centre
+    left = np.column_stack([points, np.ones(len(points))]).astype(np.float32)
+    right = np.column_stack([-2 * others, shortened * (others**2).sum(axis=1)]).astype(np.float32)
+    for start in range(0, len(points), _ROWS_AT_ONCE):
+        some = slice(start, start + _ROWS_AT_ONCE)
+        yield from zip(left[some] @ right.T, shortened * (points[some] ** 2).sum(axis=1))
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 

@@ -130,6 +130,17 @@ def test_nearest_points_equal_those_of_comparing_all_pairs(spark, n_points, dime
     assert_rows(nearest_points(points, tile_size), expected if n_points > 1 else [])
 
 
+def test_nearest_points_are_told_apart_beyond_single_precision(spark):
+    chance = np.random.default_rng(0)
+    vectors = chance.random((5, 50)).repeat(40, axis=0) + chance.normal(0, 1e-8, (200, 50))
+    vectors[::20] = chance.random((10, 50))
+    names = [f"p{number:03d}" for number in range(200)]
+    distances = np.linalg.norm(vectors[:, None] - vectors, axis=2) + np.diag([np.inf] * 200)
+    expected = [(name, names[other]) for name, other in zip(names, distances.round(10).argmin(axis=1))]
+    points = spark.createDataFrame(list(zip(names, vectors.tolist())), "name string, vector array<double>")
+    assert_rows(nearest_points(points).select("name", "nearest"), expected)
+
+
 def edit_distance(first, second):
     row = list(range(len(second) + 1))
     for place, letter in enumerate(first, 1):
