@@ -43,7 +43,7 @@ class Styles:
     """The rules of all ``style`` elements of a page, wherever in it they stand."""
 
     def __init__(self, html: str):
-        self._by_name, self._numbers = defaultdict(list), count()
+        self._by_name, self._numbers = defaultdict(dict), count()
         for tag, attributes, content in _RAW_SECTION.findall(html):
             if tag.lower() == "style":
                 for selectors, block, is_nested in _rules(content):
@@ -55,7 +55,8 @@ class Styles:
         if self._by_name:
             classes = (f".{name}" for name in (attributes.get("class") or "").split())
             names = {"*", tag, f"#{attributes.get('id') or ''}", *classes}
-            found += (each for name in names for each in self._by_name.get(name, ()) if each.names <= names)
+            for name in names & self._by_name.keys():
+                found += (each for each in self._by_name[name].values() if each.names <= names)
         if attributes.get("style"):
             found += self._declarations(attributes["style"])
         style = {}
@@ -78,11 +79,16 @@ class Styles:
             names = frozenset(name if name[0] in ".#" else name.lower() for name in subject)
             n_tags = sum(name[0] not in ".#*" for name in _NAME.findall(selector))
             specificity = (0, selector.count("#"), selector.count(".") + selector.count("?"), n_tags)
-            is_plain = "".join(subject) == selector.strip()
-            self._by_name[min(names)] += (
-                each._replace(specificity=specificity, names=names, certain=certain and is_plain)
-                for each in declarations
-            )
+            is_certain = certain and "".join(subject) == selector.strip()
+            for each in declarations:
+                if is_certain or each.value not in HIDING_VALUES:
+                    self._keep_strongest(each._replace(specificity=specificity, names=names, certain=is_certain))
+
+    def _keep_strongest(self, declaration: _Declaration) -> None:
+        """Of declarations for the same elements only one can win, so a long sheet does not slow every element."""
+        known = self._by_name[min(declaration.names)]
+        key = declaration.names, declaration.attribute, declaration.certain
+        known[key] = max(known.get(key, declaration), declaration)
 
 
 def _rules(sheet: str) -> Iterator[tuple[str, str, bool]]:

@@ -52,6 +52,8 @@ STYLE_SHEETS = {
     ".y { display: none } /* .x { display: none } */": "bc",
     "#z { display: inline } .x { display: none }": "bc",
     ".x { display: none } .y { display: block }": "a\nc",
+    ".x { display: none !important } .x { display: inline }": "c",
+    ".x { display: none } .x { display: inline }": "abc",
     "* { display: none }": "c",
     "i { display: none !important }": "ab",
     "@import 'other.css'; b { display: none }": "c",
