@@ -15,6 +15,7 @@ from tallymill.llm.repeats import drop_repeats
 from tallymill.llm.simhash import drop_near_duplicates
 from tallymill.llm.tables import is_held_out, read_corpus_table
 from tallymill.llm.tokens import token_pieces
+from tallymill.sources.filesystem import subfolders_with
 from tallymill.sources.tables import write_table
 from tallymill.sources.workspace import output_folder
 
@@ -55,9 +56,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the ``documents`` in ``sf_dir``. Each result is a Parquet table that the next stage reads."""
-    folder, docs = output_folder(spark, out_dir), read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, after: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` in ``sf_dir``. Each result is a Parquet table that the next stage reads.
+
+    ``after`` names a stage that an earlier run completed in ``out_dir``; only the later ones then run. That continues
+    an interrupted run, or applies a new benchmark without deduplicating again.
+    """
+    folder, names = output_folder(spark, out_dir), [name for name, _ in STAGES]
+    if after is None:
+        docs, stages = read_corpus_table(spark, sf_dir, "documents"), STAGES
+    elif after in names and after in subfolders_with(spark, folder, "_SUCCESS"):
+        docs, stages = spark.read.parquet(f"{folder}/{after}"), STAGES[names.index(after) + 1 :]
+    else:
+        raise ValueError(f"{folder} holds no completed stage called {after}.")
+    for name, stage in stages:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
