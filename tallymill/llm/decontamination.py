@@ -6,6 +6,7 @@ missed. Neighbouring windows mostly agree, so only about a fifth of a document's
 no text. Each hit is then extended to the whole window and compared word for word, so collisions cause no false match.
 """
 
+from collections.abc import Collection
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
@@ -16,8 +17,9 @@ from tallymill.llm.tables import document_texts, without_documents
 from tallymill.operators.joins import lookup_join
 from tallymill.sources.workspace import measure
 
-# Words are runs of digits, ASCII letters and all characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of digits, ASCII letters and all characters beyond ASCII. The separators are listed one by one, since
+# Java looks such a class up in a table but tries ranges one after the other, which takes several times as long.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]++"
 
 
 def benchmark_overlap(
@@ -61,11 +63,8 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words:
     """``(doc_id, n_words, n_hit, hit_spans, item_ids)`` of the documents in which some window occurs."""
     windows = measure(_benchmark_windows(benchmark, window_words), spans=F.collect_set("span"))
     texts = document_texts(docs)
-    seeds = [
-        _seeds(texts, windows.rows.where(F.col("span") == span), span, min(gram_words, span))
-        for span in sorted(windows.totals["spans"] or [window_words])
-    ]
-    found = lookup_join(_extend(texts, reduce(DataFrame.union, seeds)), windows, ["phrase"], costly=True)
+    seeds = _seeds(texts, windows.rows, sorted(windows.totals["spans"] or [window_words]), gram_words)
+    found = lookup_join(_extend(texts, seeds), windows, ["phrase"], costly=True)
     per_document = found.groupBy("doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"),
         F.expr("sort_array(array_distinct(flatten(collect_list(sequence(start, start + length - 1))))) AS places"),
@@ -90,7 +89,7 @@ def _words() -> Column:
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """The distinct windows as ``phrase``, with their ``item_ids`` and the ``span`` of leading words that is winnowed.
 
-    Documents are winnowed once per span in use. Short items round theirs down to a power of two, so there are few.
+    Documents are winnowed for every span in use. Short items round theirs down to a power of two, so there are few.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _words().alias("words"))
     starts = f"explode(sequence(1, greatest(size(words) - {window_words - 1}, 1))) AS start"
@@ -102,13 +101,14 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return windows.groupBy("phrase", "span").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
-def _seeds(texts: DataFrame, windows: DataFrame, span: int, gram_words: int) -> DataFrame:
+def _seeds(texts: DataFrame, windows: DataFrame, spans: Collection[int], gram_words: int) -> DataFrame:
     """Join the fingerprints of both sides. Each hit says at which ``start`` a window of some ``length`` may lie."""
-    phrases = windows.select(F.split("phrase", " ").alias("words"))
-    leading = phrases.selectExpr("size(words) AS length", f"slice(words, 1, {span}) AS words")
+    phrases = windows.select("span", F.split("phrase", " ").alias("words"))
+    leading = phrases.selectExpr("span", "size(words) AS length", "slice(words, 1, span) AS words")
+    picks = reduce(DataFrame.union, (winnow(leading.where(f"span = {span}"), [span], gram_words) for span in spans))
     # However many windows share a fingerprint, it can lie in only a few places of them.
-    anchors = winnow(leading, span, gram_words).selectExpr("fingerprint", "place AS lead", "length").distinct()
-    prints = winnow(texts.select("doc_id", _words().alias("words")), span, gram_words).drop("words")
+    anchors = picks.selectExpr("fingerprint", "place AS lead", "length").distinct()
+    prints = winnow(texts.select("doc_id", _words().alias("words")), spans, gram_words)
     hits = lookup_join(prints, anchors, ["fingerprint"], costly=True)
     return hits.where("place >= lead").selectExpr("doc_id", "place - lead AS start", "length")
 
@@ -123,17 +123,25 @@ def _extend(texts: DataFrame, seeds: DataFrame) -> DataFrame:
     return seeded.selectExpr("doc_id", "size(words) AS n_words", f"inline({phrases})")
 
 
-def winnow(rows: DataFrame, span: int, gram_words: int) -> DataFrame:
-    """A row per distinct ``fingerprint`` and ``place`` of the smallest k-gram hash in every ``span`` of ``words``.
+def winnow(rows: DataFrame, spans: Collection[int], gram_words: int) -> DataFrame:
+    """Replace ``words`` by a row per distinct ``fingerprint`` and ``place``: the smallest k-gram hash of every span.
 
-    Of equal hashes the leftmost is taken. Rows with fewer words give nothing.
+    All ``spans`` are served in one pass. One below ``gram_words`` is a single gram. Of equal hashes the leftmost is
+    taken, and rows with fewer words than any span give nothing.
     """
-    # A hash in the upper half of a number and its place in the lower half are selected by one minimum.
-    gram = f"shiftleft(bigint(hash(slice(words, i + 1, {gram_words}))), 32) + i"
-    grams = f"if(size(words) >= {span}, transform(sequence(0, size(words) - {gram_words}), i -> {gram}), NULL)"
-    reach = span - gram_words + 1
-    minima = f"transform(sequence(1, size(words) - {span - 1}), i -> array_min(slice(grams, i, {reach})))"
+    kept = [name for name in rows.columns if name != "words"]
+    # The smallest gram of a span is also the smallest of some shorter span inside it.
+    shortest = {min(gram_words, span): span for span in sorted(spans, reverse=True)}
+    grams, picks = [], []
+    for width, span in shortest.items():
+        # A hash in the upper half of a number and its place in the lower half are selected by one minimum.
+        gram = f"shiftleft(bigint(hash(slice(words, i + 1, {width}))), 32) + i"
+        hashed, name = f"transform(sequence(0, size(words) - {width}), i -> {gram})", f"grams_{width}"
+        grams.append(f"if(size(words) >= {span}, {hashed}, NULL) AS {name}")
+        reach = span - width + 1
+        minima = f"transform(sequence(1, size({name}) - {reach - 1}), i -> array_min(slice({name}, i, {reach})))"
+        picks.append(f"if({name} IS NULL, array(), {f'array_distinct({minima})' if reach > 1 else name})")
     # The outer form keeps the optimizer from copying these expressions into a filter of its own.
-    picked = f"explode_outer(if(grams IS NULL, NULL, array_distinct({minima}))) AS picked"
-    picks = rows.withColumn("grams", F.expr(grams)).selectExpr(*rows.columns, picked).where("picked IS NOT NULL")
-    return picks.selectExpr(*rows.columns, "shiftright(picked, 32) AS fingerprint", "int(picked & 4294967295) AS place")
+    picked = rows.selectExpr(*kept, *grams).selectExpr(*kept, f"explode_outer(concat({', '.join(picks)})) AS gram")
+    halves = "shiftright(gram, 32) AS fingerprint", "int(gram & 4294967295) AS place"
+    return picked.where("gram IS NOT NULL").selectExpr(*kept, *halves)

@@ -72,4 +72,28 @@ def test_odd_documents_and_items(spark):
 
 def test_winnowing_keeps_about_a_fifth_of_the_grams(spark):
     words = spark.createDataFrame([(prose(0, 5000).split(),)], "words array<string>")
-    assert 900 < winnow(words, 13, 5).count() < 1100
+    assert 900 < winnow(words, [13], 5).count() < 1100
+
+
+@pytest.mark.parametrize("spans", [[13], [8, 13], [1, 2, 4, 13]])
+def test_winnowing_reports_the_smallest_gram_of_every_span_once(spark, spans):
+    picker = random.Random(0)
+    lengths = [0, 1, 4, 12, 13, 14, 255, 256, 257, 268, 269, 512, 700]
+    rows = spark.createDataFrame([(n, picker.choices("ab", k=n)) for n in lengths], "id int, words array<string>")
+    expected = set()
+    for span in spans:
+        width = min(span, 5)
+        every_gram = winnow(rows, [width], width).orderBy("place").collect()
+        for n in lengths:
+            grams = [tuple(gram) for gram in every_gram if gram.id == n]
+            assert [place for *_, place in grams] == list(range(n - width + 1))
+            expected |= {min(grams[start : start + span - width + 1]) for start in range(n - span + 1)}
+    assert_rows(winnow(rows, spans, 5), expected)
+
+
+def test_items_of_every_length_are_found_anywhere_in_a_long_document(spark):
+    items = [(n, " ".join(f"item{n}word{i}" for i in range(n))) for n in range(1, 16)]
+    quoted = " and ".join(text for _, text in items)
+    rows = [(n, f"{prose(n, n)} {quoted}") for n in range(110, 260)]
+    result = benchmark_overlap(documents(spark, rows), spark.createDataFrame(items, ITEMS))
+    assert_rows(result, brute_force(rows, items))
