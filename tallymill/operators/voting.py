@@ -3,20 +3,24 @@
 Listing every neighbour's history for every person would let one shared account multiply the work by its size. So the
 neighbours with long histories form a person's *panel*, and each distinct panel is tallied once. A person is offered
 the titles of their other neighbours and a shortlist of the panel's best, and the panel's grades are looked up for
-these. The result is complete if it is at least as good as any title off the shortlist could be; the few persons for
-whom it is not are offered all of their panel's titles.
+those that can still win. The result is complete if it is at least as good as any title off the shortlist could be; the
+few persons for whom it is not are offered all of their panel's titles.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import similarity
 from tallymill.operators.joins import balanced_join, lookup_join
 from tallymill.operators.ranking import top_per_group
 from tallymill.operators.recommend import unseen_titles
-from tallymill.session import shuffle_partitions
+from tallymill.session import tasks_for
 from tallymill.sources.workspace import Measured, materialize, measure
 
+# A ballot holds one array of each.
+_VOTE = ("title", "grade", "low", "high", "n_long")
+_TALLY_BYTES = 150
+
 
 def weighted_recommendations(
     neighbours: DataFrame, grades: DataFrame, k: int = 5, long_history: int = 1000, shortlist: int = 32
@@ -27,20 +31,46 @@ def weighted_recommendations(
     neighbours and then the smaller title win. ``long_history`` and ``shortlist`` affect the cost only.
     """
     long = measure(grades.groupBy("person").count().where(F.col("count") > long_history).select("person"))
+    titles = _number_titles(grades, long)
+    numbered = lookup_join(grades, titles, ["title"]).selectExpr("person", "number AS title", *_VOTE[1:])
+    voters = measure(neighbours.select("person", "other_person", similarity(F.col("distance")).alias("weight")))
+    best = _vote(voters, materialize(numbered), long, k, shortlist).withColumnRenamed("title", "number")
+    named = lookup_join(best, titles.select("number", "title"), ["number"], costly=True)
+    return named.select("person", "rank", "title", "predicted_grade", "n_neighbours")
+
+
+def _number_titles(grades: DataFrame, long: Measured) -> Measured:
+    """Each ``title`` with a ``number`` that ascends with it, and the range and count of long histories' grades."""
+    marked = lookup_join(grades, long.select("person", "true AS is_long"), ["person"], "left")
+    grade = F.when(F.col("is_long"), F.col("grade"))
+    titles = marked.groupBy("title").agg(
+        F.min(grade).alias("low"), F.max(grade).alias("high"), F.count(grade).cast("int").alias("n_long")
+    )
+    return measure(titles.orderBy("title").withColumn("number", F.monotonically_increasing_id()))
+
+
+def _vote(voters: Measured, grades: DataFrame, long: Measured, k: int, shortlist: int) -> DataFrame:
+    """The result of ``weighted_recommendations`` for grades whose titles are numbered."""
     short_grades = lookup_join(grades, long, ["person"], "left_anti")
-    histories = measure(short_grades.groupBy("person").agg(F.expr("collect_list(struct(title, grade)) AS votes")))
-    voters = materialize(neighbours.select("person", "other_person", similarity(F.col("distance")).alias("weight")))
-    ballots = lookup_join(voters, histories.select("person AS other_person", "votes"), ["other_person"])
+    histories = short_grades.groupBy("person").agg(F.collect_list(F.struct(*_VOTE)).alias("votes"))
+    histories = measure(
+        histories.select("person", *(f"votes.{name}" for name in _VOTE)),
+        length=F.expr("coalesce(sum(pow(size(title), 2)) / sum(size(title)), 0)"),
+    )
+    ballots = lookup_join(voters.rows, histories.select("person AS other_person", *_VOTE), ["other_person"])
     # A person's own history comes as a ballot without weight, which strikes its titles out.
     ballots = ballots.drop("other_person").unionByName(histories.rows, allowMissingColumns=True)
+    n_votes = (voters.n_rows + histories.n_rows) * histories.totals["length"]
+    tasks = tasks_for(grades.sparkSession, n_votes * _TALLY_BYTES)
+    # A person's few, bounded ballots are brought together while they are still arrays; tallying then needs no shuffle.
     if not long.n_rows:
-        return _best(_tally(_by_person(ballots)), k)
+        return _best(_tally(ballots.repartition(tasks, "person")), k)
 
-    long_grades = materialize(lookup_join(grades, long, ["person"], "left_semi"))
-    panels = _Panels(voters, long, long_grades, shortlist)
-    tallies = _tally(_by_person(ballots.unionByName(panels.shortlists())))
-    tallies = tallies.join(panels.seated.rows.hint("shuffle_hash"), "person", "left")
-    best = materialize(_best(panels.add_votes(tallies), k))
+    long_grades = materialize(lookup_join(grades.select("person", "title", "grade"), long, ["person"], "left_semi"))
+    panels = _Panels(voters.rows, long, long_grades, shortlist)
+    seated = panels.seated.rows.repartition(tasks, "person").hint("shuffle_hash")
+    tallies = _tally(ballots.unionByName(panels.shortlists()).repartition(tasks, "person"))
+    best = materialize(_best(panels.add_votes(_contenders(tallies, seated, k).join(seated, "person", "left")), k))
 
     # Persons with a long history of their own are served again too, as no ballot struck out what they have seen.
     again = measure(panels.unproven(best.where(F.col("rank") == k)).union(long.rows).distinct())
@@ -99,26 +129,57 @@ def _place(grade: str, n_neighbours: str) -> str:
 
 
 def _offers(persons: DataFrame, titles: DataFrame) -> DataFrame:
-    offers = balanced_join(persons.select("person", "panel"), measure(titles.select("panel", "title")), ["panel"])
-    return offers.selectExpr("person", "0D AS weight", "array(struct(title, int(NULL) AS grade)) AS votes")
-
-
-def _by_person(ballots: DataFrame) -> DataFrame:
-    """Bring each person's few, bounded ballots together while they are still arrays; tallying then needs no shuffle."""
-    return ballots.repartition(shuffle_partitions(ballots.sparkSession), "person")
+    titles = titles.selectExpr(
+        "panel",
+        "title",
+        "int(NULL) AS grade",
+        "array_min(given.grade) AS low",
+        "array_max(given.grade) AS high",
+        "size(given) AS n_long",
+    )
+    offers = balanced_join(persons.select("person", "panel"), measure(titles), ["panel"])
+    return offers.selectExpr("person", "0D AS weight", *(f"array({name}) AS {name}" for name in _VOTE))
 
 
 def _tally(ballots: DataFrame) -> DataFrame:
-    votes = ballots.selectExpr("person", "weight", "inline_outer(votes)")
+    votes = ballots.select("person", "weight", F.inline_outer(F.arrays_zip(*_VOTE)))
     tallies = votes.groupBy("person", "title").agg(
         F.expr("sum(weight * coalesce(grade, 0)) AS points"),
         F.expr("sum(weight) AS weights"),
         F.expr("count(grade) AS n_neighbours"),
         F.expr("any(weight IS NULL) AS seen"),
+        F.expr("max(low) AS low"),
+        F.expr("min(high) AS high"),
+        F.expr("min(n_long) AS n_long"),
     )
     return tallies.where("NOT seen").drop("seen")
 
 
+def _contenders(tallies: DataFrame, seated: DataFrame, k: int) -> DataFrame:
+    """The tallies that the panel's votes could leave among a person's best ``k``.
+
+    At most the panel's whole weight pulls a mean, and no further than to the grades that long histories give the title.
+    """
+    powers = seated.selectExpr("person", "aggregate(seats, 0D, (sum, seat) -> sum + seat) AS pull", "size(seats) AS n")
+    mean = "try_divide(points, weights)"
+    # The margin covers the rounding errors of summing in another order.
+    margin = f"1e-6 * greatest(abs({mean}), abs(double(low)), abs(double(high)))"
+    lowest = f"rint(least({mean}, (points + pull * low) / (weights + pull)) * 1e6 - {margin})"
+    highest = f"rint(greatest({mean}, (points + pull * high) / (weights + pull)) * 1e6 + {margin})"
+    columns = ["person", "title", "points", "weights", "n_neighbours"]
+    bounded = tallies.join(powers, "person", "left").selectExpr(
+        *columns,
+        f"{lowest} AS lowest",
+        f"{highest} AS highest",
+        "greatest(n_neighbours, 1) AS fewest",
+        "n_neighbours + least(coalesce(n, 0), n_long) AS most",
+    )
+    by_worst = Window.partitionBy("person").orderBy(F.desc("lowest"), F.desc("fewest"), "title")
+    whole = by_worst.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    barred = bounded.withColumn("bar", F.nth_value(F.expr(_place("lowest", "fewest")), k).over(whole))
+    return barred.where(f"bar IS NULL OR {_place('highest', 'most')} <= bar").select(*columns)
+
+
 def _best(tallies: DataFrame, k: int) -> DataFrame:
     predicted = tallies.selectExpr("person", "title", "points / weights AS predicted_grade", "n_neighbours")
     order = [F.expr("rint(predicted_grade * 1e6)").desc(), F.desc("n_neighbours"), "title"]

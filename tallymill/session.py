@@ -1,5 +1,6 @@
 """The session settings that the jobs are tuned for."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TASK_BYTES = 64 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with ``SETTINGS`` and the given overrides; without ``master``, spark-submit decides."""
@@ -31,6 +34,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_bytes: float) -> int:
+    """The number of tasks that can sort or aggregate so many bytes without spilling, ``shuffle_partitions`` or more."""
+    return max(shuffle_partitions(spark), math.ceil(n_bytes / _TASK_BYTES))
+
+
 def size_setting(spark: SparkSession, key: str) -> int:
     """The value in bytes of a setting written like ``10MB``, ``134217728b`` or ``-1``."""
     value = spark.conf.get(key).strip().lower().removesuffix("b")
