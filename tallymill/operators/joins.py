@@ -54,12 +54,15 @@ def balanced_join(
     The rows of a hot key are laid out on a grid: each left row picks a grid row, each right row a grid column, and
     every cell is a join key of its own. Finding hot keys takes an extra pass over both sides; a left side that is
     costly to compute can be stood in for by ``left_keys``, any table with about its keys. None of this is needed for a
-    right side that was measured as tiny: it is broadcast.
+    right side that was measured as tiny: it is broadcast. Unless it was measured as small, neither side is.
     """
-    if isinstance(right, Measured):
-        if right.n_rows <= _TINY_ROWS and _is_small(right):
+    if isinstance(right, Measured) and _is_small(right):
+        if right.n_rows <= _TINY_ROWS:
             return left.join(F.broadcast(right.rows), list(on))
         right = right.rows
+    else:
+        # Spark takes exploded rows to be as few as their source, and would collect them on the driver to broadcast.
+        right = (right.rows if isinstance(right, Measured) else right).hint("merge")
     left_keys = left if left_keys is None else left_keys
     sides = left_keys.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
     counts = sides.groupBy(*on).agg(
