@@ -56,7 +56,8 @@ def ratings_title_repair(
     """
     catalogue = materialize(movies_by_title(read_table(spark, data_dir, "movies").select("movie_id", "title")))
     grades = materialize(highest_grades(read_ratings(spark, data_dir, ratings_csv)))
-    unknown = grades.select("title").distinct().join(catalogue, "title", "left_anti")
+    # Judged by the size of its compressed file, even a large catalogue would be broadcast through the driver.
+    unknown = grades.select("title").distinct().join(catalogue.hint("merge"), "title", "left_anti")
     spellings = catalogue.unionByName(nearest_spellings(unknown, catalogue).drop("distance"))
     matched = lookup_join(grades, spellings, ["title"], "left")
     titles = matched.groupBy("person", F.expr("coalesce(lower(movie_title), title) AS title"), "movie_id")

@@ -21,3 +21,8 @@ def assert_spares_the_driver(spark, folder, job, expected):
 def test_suggesting_spellings_keeps_the_index_off_the_driver(spark, tmp_path):
     expected = [(f"{name}!", 1, number, name, 1) for number, name in enumerate(NAMES[:1000])]
     assert_spares_the_driver(spark, tmp_path, titles.title_spelling_matches, expected)
+
+
+def test_repairing_titles_keeps_the_index_off_the_driver(spark, tmp_path):
+    expected = [("Ann", name, number, 5, 1) for number, name in enumerate(NAMES[:1000])]
+    assert_spares_the_driver(spark, tmp_path, titles.ratings_title_repair, expected)
