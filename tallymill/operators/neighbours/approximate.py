@@ -16,10 +16,10 @@ from tallymill.operators.joins import lookup_join
 from tallymill.operators.neighbours.census import NO_PROFILE, SearchLimits, count_titles
 from tallymill.operators.neighbours.lists import Reading, name_list_key, pack
 from tallymill.operators.neighbours.search import closest, nearest_neighbours
-from tallymill.operators.neighbours.tiles import score_tiles
+from tallymill.operators.neighbours.tiles import Load, score_tiles
 from tallymill.operators.ranking import top_per_group
-from tallymill.operators.ratings import common_titles, pair_distances
-from tallymill.sources.workspace import materialize, measure
+from tallymill.operators.ratings import PAIR, common_titles, pair_distances
+from tallymill.sources.workspace import Measured, materialize, measure
 
 # Grades hash alike if they are equal after adding the shift and dividing by the width: as (width, shift).
 _GRADE_BANDS = ((1, 0), (3, 0), (3, 1), (2**33, 2**31))
@@ -36,8 +36,11 @@ def approximate_best_matches(
     """At most one ``(person, other_person, n_common, distance)`` per person; the figures are exact for that pair."""
     titles = count_titles(grades, limits)
     crowd_grades = lookup_join(grades, titles, ["title"])
-    sketches = top_per_group(crowd_grades, ["person"], [F.desc("n_raters"), "title"], sketch_titles).groupBy("person")
-    profiles = sketches.agg(F.expr("sort_array(collect_list(struct(key, grade))) AS profile"))
+    sketches = top_per_group(crowd_grades, ["person"], [F.desc("n_raters"), "title"], sketch_titles + 1)
+    profiles = sketches.groupBy("person").agg(
+        F.expr(f"sort_array(collect_list(struct(key, grade)) FILTER (WHERE rank <= {sketch_titles})) AS profile"),
+        F.expr(f"max(rank) > {sketch_titles} AS is_cut"),
+    )
     sizes = grades.groupBy("person").count().where(F.col("count") >= min_common)
     persons = measure(
         sizes.join(profiles, "person", "left")
@@ -48,23 +51,28 @@ def approximate_best_matches(
             f"count <= {limits.history} AS seeks",
             "true AS offers",
             f"coalesce(profile, {NO_PROFILE}) AS profile",
-        )
+            "is_cut IS TRUE AS is_cut",
+            "count",
+        ),
+        most_titles=F.expr("coalesce(max(count), 0)"),
     )
     ordinary = lookup_join(grades, titles.select("title"), ["title"], "left_anti")
     lists = pack(lookup_join(ordinary, persons, ["person"]), "title")
     buckets = measure(_buckets(persons.rows, sketch_titles, min_common))
-    heads = pack(top_per_group(buckets.rows, ["key"], ["id"], n_candidates), "key").where("size(ids) > 1")
-    probes = persons.rows.selectExpr("id", "inline(profile)").unionByName(buckets.rows.select("id", "key", "grade"))
+    firsts = top_per_group(buckets.rows, ["key"], ["id"], n_candidates)
+    firsts = firsts.withColumn("size", F.expr("count(*) OVER (PARTITION BY key)")).where("size > 1")
+    members = persons.select("id", "0 AS grade", "profile", "seeks", "offers")
+    heads = materialize(pack(lookup_join(firsts.select("key", "id"), members, ["id"], costly=True), "key"))
+    shared = lookup_join(buckets.rows, heads.select("key"), ["key"], "left_semi").withColumn("grade", F.lit(0))
+    probes = materialize(persons.rows.selectExpr("id", "inline(profile)").unionByName(shared))
     found = score_tiles(
-        Reading(probes, materialize(heads)),
-        lists.withColumn("key", F.monotonically_increasing_id() * 2),
+        Reading(probes, heads),
+        materialize(lists.withColumn("key", F.monotonically_increasing_id() * 2)),
         n_candidates,
         min_common,
-        (titles.totals["work"] + buckets.n_rows * n_candidates) / limits.tile_entries,
+        Load(titles.totals["work"] + buckets.n_rows * n_candidates, persons.totals["most_titles"], limits.tile_entries),
     )
-    pairs = lookup_join(found, persons.select("id", "person"), ["id"], costly=True)
-    pairs = lookup_join(pairs, persons.select("id AS other_id", "person AS other_person"), ["other_id"], costly=True)
-    return closest(pair_distances(common_titles(pairs, grades)), 1).drop("rank")
+    return closest(_scored_exactly(closest(found, n_candidates, "id", "other_id"), persons, grades), 1).drop("rank")
 
 
 def assured_share(matches: DataFrame, grades: DataFrame, min_common: int, among_best: int, n_audited: int) -> float:
@@ -81,12 +89,22 @@ def assured_share(matches: DataFrame, grades: DataFrame, min_common: int, among_
     return (n_good - 2 * math.sqrt(n_good * (n - n_good) / n)) / n if n else 1.0
 
 
+def _scored_exactly(found: DataFrame, persons: Measured, grades: DataFrame) -> DataFrame:
+    """The pairs by name. Their figures are exact already unless a sketch is cut or the seeker read no title's list."""
+    pairs = lookup_join(found, persons.select("id", "person", "is_cut OR NOT seeks AS is_cut"), ["id"], costly=True)
+    others = persons.select("id AS other_id", "person AS other_person", "is_cut AS other_is_cut")
+    pairs = lookup_join(pairs, others, ["other_id"], costly=True)
+    pairs = materialize(pairs.selectExpr(*PAIR, "n_common", "distance", "is_cut OR other_is_cut AS is_cut"))
+    rescored = pair_distances(common_titles(pairs.where("is_cut"), grades))
+    return pairs.where("NOT is_cut").drop("is_cut").unionByName(rescored)
+
+
 def _buckets(persons: DataFrame, sketch_titles: int, min_common: int) -> DataFrame:
-    """An entry for every person, set of ``min_common`` sketched titles, and band of grades."""
+    """A ``(key, id)`` for every person, set of ``min_common`` sketched titles, and band of grades."""
     sets = [sum(1 << place for place in places) for places in combinations(range(sketch_titles), min_common)]
     own_sets = f"filter(array({', '.join(map(str, sets))}), bits -> bits < shiftleft(1L, size(profile)))"
     chosen = persons.withColumn("bits", F.expr(f"explode({own_sets})"))
     banded = chosen.selectExpr("*", f"inline(array({', '.join(map(str, _GRADE_BANDS))})) AS (width, shift)")
     ratings = "filter(profile, (rating, place) -> bit_get(bits, place) = 1)"
     content = f"width, shift, transform({ratings}, rating -> (rating.key, (rating.grade + shift) div width))"
-    return banded.selectExpr(f"{name_list_key(content)} AS key", "id", "0 AS grade", "profile", "seeks", "offers")
+    return banded.selectExpr(f"{name_list_key(content)} AS key", "id")

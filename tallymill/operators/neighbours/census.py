@@ -22,7 +22,7 @@ class SearchLimits:
     history: int = 10_000
     """A seeker with more titles is not given to a single task."""
     tile_entries: int = 4_000_000
-    """About how many list entries one tile reads."""
+    """About how many list entries and probes one task holds."""
     spare_heads: int = 16
     """How many members of a cell the first pass reads beyond the number of neighbours wanted."""
 
@@ -73,6 +73,7 @@ def number_persons(
         persons.orderBy("person").withColumn("id", F.monotonically_increasing_id()),
         n_sought=F.expr("coalesce(sum(if(seeks, n_titles, 0)), 0)"),
         longest=F.expr("coalesce(max(if(seeks, n_titles, 0)), 0)"),
+        most_titles=F.expr("coalesce(max(n_titles), 0)"),
         n_wide=F.expr("count(if(wide, 1, NULL))"),
         any_cells=F.expr(f"any(size(profile) >= {min_common})"),
     )

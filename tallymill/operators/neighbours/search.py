@@ -14,6 +14,8 @@ Every route yields exact distances, and none drops a candidate that could win. T
 long as wide persons are few; where most persons are wide it approaches that of the self-join, but stays balanced.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from tallymill.operators.joins import lookup_join
 from tallymill.operators.neighbours.cells import CellIndex
 from tallymill.operators.neighbours.census import SearchLimits, count_titles, number_persons, surplus_twins
 from tallymill.operators.neighbours.lists import Reading, name_list_key, pack, pack_in_chunks
-from tallymill.operators.neighbours.tiles import score_tiles
+from tallymill.operators.neighbours.tiles import Load, score_tiles
 from tallymill.operators.ranking import top_per_group
 from tallymill.operators.ratings import co_ratings, pair_distances, ratings_of_titles
 from tallymill.sources.workspace import Measured, materialize, measure
@@ -81,10 +83,9 @@ class _Search:
 
     def run(self) -> DataFrame:
         """The result of ``nearest_neighbours``."""
-        lists, reading = self._title_lists(), self._crowd_reading()
+        lists, reading = materialize(self._title_lists()), self._crowd_reading()
         if not self._totals["any_cells"]:
             return self._named(self._first_pass(reading, lists))
-        lists = materialize(lists)
         index = CellIndex(self._persons.rows, self._k, self._min_common, self._k + self._limits.spare_heads)
         found = materialize(self._first_pass(reading + index.first_reading(), lists))
         doubts = materialize(index.doubts(found))
@@ -136,15 +137,16 @@ class _Search:
     def _score(self, reading: Reading, own_lists: DataFrame | None = None, own_work: float = 0) -> DataFrame:
         """Candidates from tiles, and from a join for any seeker whose probes would fill more than half a tile."""
         tile_entries = self._limits.tile_entries
+        load = Load(own_work, self._totals["most_titles"], tile_entries)
         if reading.lists is None:
-            return score_tiles(reading, own_lists, self._k, self._min_common, own_work / tile_entries)
+            return score_tiles(reading, own_lists, self._k, self._min_common, load)
         reading = Reading(materialize(reading.probes), materialize(reading.lists))
         overloaded = reading.overloaded(tile_entries // 2)
-        n_tiles = (own_work + overloaded.totals["other_work"]) / tile_entries
+        load = replace(load, work=own_work + overloaded.totals["other_work"])
         if not overloaded.n_rows:
-            return score_tiles(reading, own_lists, self._k, self._min_common, n_tiles)
+            return score_tiles(reading, own_lists, self._k, self._min_common, load)
         reading = Reading(lookup_join(reading.probes, overloaded, ["id"], "left_anti"), reading.lists)
-        found = score_tiles(reading, own_lists, self._k, self._min_common, n_tiles)
+        found = score_tiles(reading, own_lists, self._k, self._min_common, load)
         joined = self._by_join(self._persons.rows.join(overloaded.rows, "id"))
         return lookup_join(found, overloaded, ["id"], "left_anti", costly=True).unionByName(joined)
 

@@ -1,8 +1,9 @@
 """Scoring seekers against the lists they read, in tiles of bounded size."""
 
 import math
-from functools import reduce
-from itertools import pairwise
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,27 +11,71 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallymill.operators.blocks import Block, count_blocks, pair_blocks, store_blocks
 from tallymill.operators.joins import balanced_join
 from tallymill.operators.neighbours.lists import PACKED, Reading
-from tallymill.session import shuffle_partitions
+from tallymill.operators.stretches import (
+    among_first,
+    batches,
+    positions,
+    run_starts,
+    run_sums,
+    sort_with_places,
+    starts_of,
+)
+from tallymill.session import tasks_for
 from tallymill.sources.workspace import measure
 
 _FOUND = pa.schema({"id": pa.int64(), "other_id": pa.int64(), "n_common": pa.int64(), "distance": pa.decimal128(31)})
 
 # Seekers are scored together while the entries they read fit the processor's cache, and their title slots a few MB.
 _ENTRIES_AT_ONCE = 1 << 14
-_SEEKERS_AT_ONCE = 1 << 8
+_SEEKERS_AT_ONCE = 1 << 10
 _SLOTS_AT_ONCE = 1 << 20
 
+# What shuffling one entry and what opening a pair of blocks cost, in entries read from a stored block.
+_SHUFFLE_COST = 16
+_PAIR_COST = 20_000
+_ENTRY_BYTES = 32
 
-def score_tiles(reading: Reading, own_lists: DataFrame | None, k: int, min_common: int, n_tiles: float) -> DataFrame:
-    """Each seeker's ``k`` nearest among the persons on their lists, as ``(id, other_id, n_common, distance)``.
 
-    ``own_lists`` are read by their own members. Seekers are dealt into at least ``n_tiles`` tiles. A tile receives
-    each of its lists once and emits only the winners, so no row per pair of persons ever exists.
+@dataclass(frozen=True)
+class Load:
+    """How many entries all seekers read together, the longest history, and how many entries one task may hold."""
+
+    work: float
+    most_titles: int
+    tile_entries: int
+
+
+def score_tiles(reading: Reading, own_lists: DataFrame | None, k: int, min_common: int, load: Load) -> DataFrame:
+    """Rows of ``(id, other_id, n_common, distance)`` that include each seeker's ``k`` nearest on their lists.
+
+    All lists are materialized; ``own_lists`` are read by their own members. A tile emits only its winners, so no row
+    per pair of persons ever exists. Where that is cheaper, a tile is a stored block of seekers with one of the persons
+    on offer, and no list is copied. Otherwise it is a set of seekers that is sent a copy of each of its lists.
     """
-    tasks = shuffle_partitions(reading.probes.sparkSession)
-    n_tiles = tasks * max(1, math.ceil(n_tiles / tasks))
+    # A block holds all entries of its persons.
+    if load.work > load.tile_entries >= load.most_titles:
+        spark, probes = reading.probes.sparkSession, reading.probes.select("key", "id", "grade")
+        if own_lists is not None:
+            members = own_lists.selectExpr("key", "inline(arrays_zip(ids, grades, seeks)) AS (id, grade, seeks)")
+            probes = probes.union(members.where("seeks").drop("seeks"))
+        parts = [part.select("key", *PACKED).drop("seeks") for part in (own_lists, reading.lists) if part is not None]
+        lists = reduce(DataFrame.union, parts)
+        sizes = lists.selectExpr("0L AS probes", "size(ids) + size(profile_keys) div 2 AS entries")
+        n_probes, n_entries = (n or 0 for n in sizes.union(probes.selectExpr("1L", "0L")).groupBy().sum().first())
+        n_held, n_passing = (count_blocks(spark, n, math.ceil(load.tile_entries / 2)) for n in (n_probes, n_entries))
+        if n_held * n_entries + n_passing * n_probes + n_held * n_passing * _PAIR_COST <= _SHUFFLE_COST * load.work:
+            seekers = store_blocks(probes, "id", n_held, _index_probes)
+            offered = store_blocks(lists, "id", n_passing, _index_entries, _entries)
+            return pair_blocks(seekers, offered, partial(_score, k=k, min_common=min_common), from_arrow_schema(_FOUND))
+    return _score_copies(reading, own_lists, k, min_common, load)
+
+
+def _score_copies(reading: Reading, own_lists: DataFrame | None, k: int, min_common: int, load: Load) -> DataFrame:
+    tasks = tasks_for(reading.probes.sparkSession, load.work * _ENTRY_BYTES)
+    n_tiles = tasks * max(1, math.ceil(load.work / load.tile_entries / tasks))
     tile = f"int(id % {n_tiles})"
     probes = reading.probes.selectExpr(f"{tile} AS probe_tile", "key AS probed", "id", "grade")
     deliveries = []
@@ -44,89 +89,156 @@ def score_tiles(reading: Reading, own_lists: DataFrame | None, k: int, min_commo
     lists = reduce(DataFrame.union, deliveries)
 
     def score(tile_probes: pa.Table, tile_lists: pa.Table) -> pa.Table:
-        return _Tile(tile_probes, tile_lists, n_tiles).score(k, min_common) if tile_lists else _FOUND.empty_table()
+        if not tile_lists:
+            return _FOUND.empty_table()
+        entries = _entries(tile_lists)
+        is_own = tile_lists["own"].to_numpy().repeat(pc.list_value_length(tile_lists["ids"]).to_numpy())
+        is_here = entries["id"].to_numpy() % n_tiles == tile_lists["tile"][0].as_py()
+        seeks = pc.list_flatten(tile_lists["seeks"]).to_numpy()
+        own = entries.select(["key", "id", "grade"]).filter(is_own & is_here & seeks)
+        sent = pa.table(tile_probes.select(["probed", "id", "grade"]).columns, schema=own.schema)
+        return _score(_index_probes(pa.concat_tables([sent, own])), [_index_entries(entries)], k, min_common)
 
     seekers = probes.repartitionById(tasks, "probe_tile").groupBy("probe_tile")
     grouped = seekers.cogroup(lists.repartitionById(tasks, "tile").groupBy("tile"))
     return grouped.applyInArrow(score, from_arrow_schema(_FOUND))
 
 
+def _entries(lists: pa.Table) -> pa.Table:
+    """One row per entry of the packed lists."""
+    flat = {name: pc.list_flatten(lists[name]) for name in PACKED if name != "seeks"}
+    keys = lists["key"].to_numpy().repeat(pc.list_value_length(lists["ids"]).to_numpy())
+    entries = {"key": keys, "id": flat["ids"], "grade": flat["grades"], "offers": flat["offers"]}
+    offsets = starts_of(flat["profile_sizes"].to_numpy()).astype(np.int32)
+    for name in ("profile_keys", "profile_grades"):
+        entries[name] = pa.ListArray.from_arrays(offsets, flat[name].combine_chunks())
+    return pa.table(entries)
+
+
+def _ranked(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and the place of each value among them."""
+    coded = values.combine_chunks().dictionary_encode()
+    distinct, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places.astype(np.int32)[coded.indices.to_numpy()]
+
+
+def _narrowed(grades: pa.ChunkedArray) -> np.ndarray:
+    """The grades in one byte each, if they fit."""
+    wide = grades.to_numpy()
+    narrow = wide.astype(np.int8)
+    return narrow if np.array_equal(narrow, wide) else wide
+
+
+def _index_probes(probes: pa.Table) -> Block:
+    """The probes by seeker. ``sizes`` counts those of each of the ``ids``; ``key`` is a place in ``keys``."""
+    (ids, seeker), (keys, key) = _ranked(probes["id"]), _ranked(probes["key"])
+    order = seeker.argsort()
+    grades = _narrowed(probes["grade"])[order]
+    return {"ids": ids, "keys": keys, "sizes": np.bincount(seeker), "key": key[order], "grade": grades}
+
+
+def _index_entries(entries: pa.Table) -> Block:
+    """The entries ordered by list. ``person`` is a place in ``ids``, beside which each profile is kept once."""
+    (ids, person), (keys, key) = _ranked(entries["id"]), _ranked(entries["key"])
+    order, samples = key.argsort(), np.empty(len(ids), np.int32)
+    samples[person] = np.arange(len(person), dtype=np.int32)
+    persons = entries.select(["offers", "profile_keys", "profile_grades"]).take(samples)
+    titles, slots = _ranked(pc.list_flatten(persons["profile_keys"]))
+    return {
+        "keys": keys,
+        "starts": starts_of(np.bincount(key)).astype(np.int32),
+        "person": person[order],
+        "grade": _narrowed(entries["grade"])[order],
+        "ids": ids,
+        "offers": persons["offers"].to_numpy(),
+        "profile_sizes": pc.list_value_length(persons["profile_keys"]).to_numpy(),
+        "profile_titles": titles,
+        "profile_slots": slots,
+        "profile_grades": _narrowed(pc.list_flatten(persons["profile_grades"])),
+    }
+
+
+def _score(probes: Block, offered: Iterable[Block], k: int, min_common: int) -> pa.Table:
+    """Each seeker's ``k`` nearest in all blocks: by distance, then by more common titles, then by the smaller id."""
+    best, bars = [np.empty(0, np.int64)] * 4, np.full(len(probes["ids"]), np.inf)
+    for entries in offered:
+        found = [best, *_Tile(probes, entries).score(k, min_common, bars)]
+        seeker, other, n_common, distance = found = [np.concatenate(parts) for parts in zip(*found)]
+        order = np.lexsort((other, seeker))
+        chosen = order[_nearest(seeker[order], n_common[order], distance[order], k)]
+        best, last = [values[chosen] for values in found], chosen[~among_first(seeker[chosen], k - 1)]
+        bars[seeker[last]] = distance[last]
+    seeker, other, n_common, distance = best
+    exact = _FOUND.field("distance").type
+    distance = pa.array(distance.tolist(), exact) if distance.dtype == object else pa.array(distance).cast(exact)
+    return pa.table([probes["ids"][seeker], other, n_common, distance], schema=_FOUND)
+
+
 class _Tile:
-    """A tile's entries, ordered by list, and its probes, ordered by seeker, as flat arrays."""
-
-    def __init__(self, probes: pa.Table, lists: pa.Table, n_tiles: int):
-        lists = lists.sort_by("key")
-        flat = {name: pc.list_flatten(lists[name]).to_numpy() for name in PACKED}
-        lengths = pc.list_value_length(lists["ids"]).to_numpy()
-        list_keys, is_own = lists["key"].to_numpy(), lists["own"].to_numpy()
-        self.ids, self.grades, self.offers = flat["ids"], flat["grades"], flat["offers"]
-        persons, self.id_ranks = np.unique(self.ids, return_inverse=True)
-        self.rank_bits = len(persons).bit_length()
-        self.profile_sizes, self.profile_grades = flat["profile_sizes"], flat["profile_grades"]
-        self.profile_starts = _starts(self.profile_sizes)
-
-        reads_own = flat["seeks"] & is_own.repeat(lengths) & (self.ids % n_tiles == lists["tile"][0].as_py())
-        sources = {"id": self.ids, "probed": list_keys.repeat(lengths), "grade": self.grades}
-        seekers, keys, grades = (np.append(probes[name].to_numpy(), own[reads_own]) for name, own in sources.items())
-        order = seekers.argsort()
-        self.seekers, self.keys = seekers[order], keys[order]
-        self.firsts = _starts(lengths)[list_keys.searchsorted(self.keys, "left")]
-        self.lengths = _starts(lengths)[list_keys.searchsorted(self.keys, "right")] - self.firsts
+    """A block of entries, and those probes of a block of seekers that concern it."""
+
+    def __init__(self, probes: Block, entries: Block):
+        self.entries, self.own_ids, self.rank_bits = entries, probes["ids"], len(entries["ids"]).bit_length()
+        self.profile_starts = starts_of(entries["profile_sizes"])
+        lists = np.minimum(entries["keys"].searchsorted(probes["keys"]), len(entries["keys"]) - 1)
+        firsts = entries["starts"][lists]
+        lengths = (entries["starts"][1:][lists] - firsts) * (entries["keys"][lists] == probes["keys"])
+        slots = pc.index_in(probes["keys"], pa.array(entries["profile_titles"])).fill_null(-1).to_numpy()
+        useful = ((lengths > 0) | (slots >= 0))[probes["key"]]
+        key, self.own_grades = probes["key"][useful], probes["grade"][useful]
+        self.seekers = np.arange(len(probes["ids"]), dtype=np.int32).repeat(probes["sizes"])[useful]
+        self.firsts, self.lengths, self.probe_slots = firsts[key], lengths[key], slots[key]
+        self.is_graded = key >= probes["keys"].searchsorted(0)
 
         # Python integers take over where a sum of squares could overflow 64 bits.
-        spread = int(np.ptp(np.concatenate([grades, self.grades, self.profile_grades], dtype=np.int64)))
-        self.own_grades = grades[order].astype(np.int64 if spread**2 * len(keys) < 2**63 else object)
+        grades = self.own_grades, entries["grade"], entries["profile_grades"]
+        spread = max(int(part.max(initial=0)) for part in grades) - min(int(part.min(initial=0)) for part in grades)
+        self.number = np.int64 if spread**2 * len(key) < 2**63 else object
 
         # Leads from a seeker of the batch and a title in some profile to their most recent probe. The spare last slot
         # takes all other probes.
-        titles = pa.array(flat["profile_keys"]).dictionary_encode()
-        n_slots = len(titles.dictionary) + 1
+        n_slots = len(entries["profile_titles"]) + 1
         self.latest_probe = np.full((min(math.ceil(_SLOTS_AT_ONCE / n_slots), _SEEKERS_AT_ONCE), n_slots), -1)
-        self.profile_slots = titles.indices.to_numpy()
-        self.probe_slots = pc.index_in(self.keys, titles.dictionary).fill_null(-1).to_numpy()
-
-    def score(self, k: int, min_common: int) -> pa.Table:
-        """Each seeker's ``k`` nearest: by distance, then by more common titles, then by the smaller id."""
-        found = []
-        for low, high in pairwise(self._batch_borders()):
-            ids, numbers = np.unique(self.seekers[low:high], return_inverse=True)
-            seeker, met, n_common, distance = self._distances(low, high, numbers)
-            valid = ((n_common >= min_common) & self.offers[met] & (self.ids[met] != ids[seeker])).nonzero()[0]
-            best = valid[_nearest(seeker[valid], n_common[valid], distance[valid], k)]
-            found.append((ids[seeker[best]], self.ids[met[best]], n_common[best], distance[best]))
-        columns = [np.concatenate(parts).tolist() for parts in zip(*found)]
-        return pa.table(columns, schema=_FOUND) if found else _FOUND.empty_table()
-
-    def _batch_borders(self) -> list[int]:
-        """The probes at which batches of whole seekers begin, and the end. A batch fits ``latest_probe``."""
-        firsts = _run_starts(self.seekers)
-        loads = np.maximum(np.add.reduceat(self.lengths, firsts), math.ceil(_ENTRIES_AT_ONCE / len(self.latest_probe)))
-        return [*firsts[_run_starts(_starts(loads)[:-1] // _ENTRIES_AT_ONCE)].tolist(), len(self.seekers)]
-
-    def _distances(self, low: int, high: int, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+
+    def score(self, k: int, min_common: int, bars: np.ndarray) -> Iterable[tuple[np.ndarray, ...]]:
+        """Batch by batch each seeker's ``k`` nearest within their bar: seeker, other id, common titles and distance."""
+        starts = run_starts(self.seekers)
+        least_load = math.ceil(_ENTRIES_AT_ONCE / len(self.latest_probe))
+        loads = np.maximum(np.add.reduceat(self.lengths, starts), least_load)
+        for batch in batches(starts, len(self.seekers), loads, _ENTRIES_AT_ONCE):
+            seekers, numbers = np.unique(self.seekers[batch], return_inverse=True)
+            number, met, n_common, distance = self._distances(batch, numbers)
+            near = ((n_common >= min_common) & (distance.astype(float) <= bars[seekers][number])).nonzero()[0]
+            is_other = self.entries["ids"][met[near]] != self.own_ids[seekers][number[near]]
+            valid = near[is_other & self.entries["offers"][met[near]]]
+            best = valid[_nearest(number[valid], n_common[valid], distance[valid], k)]
+            yield seekers[number[best]], self.entries["ids"][met[best]], n_common[best], distance[best]
+
+    def _distances(self, batch: slice, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
         """The pairs that some probes make, by seeker and ascending other id; ``numbers`` counts their seekers from 0.
 
-        A pair is the seeker's number, an entry of the person met, their common titles and their distance.
+        A pair is the seeker's number, the place of the person met, their common titles and their distance.
         """
-        lengths = self.lengths[low:high]
-        entries = _positions(self.firsts[low:high], lengths)
-        is_graded = (self.keys[low:high] >= 0).repeat(lengths)
-        differences = (self.own_grades[low:high].repeat(lengths) - self.grades[entries]) * is_graded
-        pairs, order = _sort((numbers << self.rank_bits).repeat(lengths) | self.id_ranks[entries])
-        firsts = _run_starts(pairs)
-        n_common = _run_sums(is_graded[order], firsts)
-        distance = _run_sums(differences[order] ** 2, firsts)
-        seeker, met = pairs[firsts] >> self.rank_bits, entries[order[firsts]]
-        if len(self.profile_slots) and self.probe_slots[low:high].max() >= 0:
-            self.latest_probe[numbers, self.probe_slots[low:high]] = np.arange(low, high)
-            sizes = self.profile_sizes[met]
-            ratings = _positions(self.profile_starts[met], sizes)
-            slots = (seeker * self.latest_probe.shape[1]).repeat(sizes) + self.profile_slots[ratings]
-            probes = self.latest_probe.take(slots)
-            shared = (probes >= low).nonzero()[0]
+        lengths, own_grades = self.lengths[batch], self.own_grades[batch].astype(self.number)
+        read = positions(self.firsts[batch], lengths)
+        is_graded = self.is_graded[batch].repeat(lengths)
+        differences = (own_grades.repeat(lengths) - self.entries["grade"][read]) * is_graded
+        pairs, order = sort_with_places((numbers << self.rank_bits).repeat(lengths) | self.entries["person"][read])
+        firsts = run_starts(pairs)
+        n_common = run_sums(is_graded[order], firsts)
+        distance = run_sums(differences[order] ** 2, firsts)
+        seeker, met = pairs[firsts] >> self.rank_bits, pairs[firsts] & ((1 << self.rank_bits) - 1)
+        if self.probe_slots[batch].max() >= 0:
+            self.latest_probe[numbers, self.probe_slots[batch]] = np.arange(batch.start, batch.stop)
+            sizes = self.entries["profile_sizes"][met]
+            ratings = positions(self.profile_starts[met], sizes)
+            slots = (seeker * self.latest_probe.shape[1]).repeat(sizes) + self.entries["profile_slots"][ratings]
+            probes = self.latest_probe.take(slots) - batch.start
+            shared = (probes >= 0).nonzero()[0]
             owners = np.arange(len(met)).repeat(sizes)[shared]
+            gaps = own_grades[probes[shared]] - self.entries["profile_grades"][ratings[shared]]
             np.add.at(n_common, owners, 1)
-            np.add.at(distance, owners, (self.own_grades[probes[shared]] - self.profile_grades[ratings[shared]]) ** 2)
+            np.add.at(distance, owners, gaps**2)
         return seeker, met, n_common, distance
 
 
@@ -134,37 +246,9 @@ def _nearest(seeker: np.ndarray, n_common: np.ndarray, distance: np.ndarray, k:
     """Where each seeker's ``k`` best pairs are; they come by seeker, and of tied ones the first wins."""
     # One sort of plain numbers leaves only the few pairs that are as near as a seeker's k-th to be ordered exactly.
     rough = seeker << 32 | np.minimum(distance, 2**32 - 1).astype(np.int64)
-    borders = np.append(_run_starts(seeker), len(seeker))
+    borders = np.append(run_starts(seeker), len(seeker))
     bars = np.sort(rough)[np.minimum(borders[:-1] + k, borders[1:]) - 1]
     best = (rough <= bars.repeat(np.diff(borders))).nonzero()[0]
     for key in (-n_common, distance, seeker):
         best = best[key[best].argsort(kind="stable")]
-    return best[np.arange(len(best)) - seeker[best].searchsorted(seeker[best]) < k]
-
-
-def _sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted values and where each was. Carrying the places in spare low bits is far faster than ``argsort``."""
-    place_bits = len(values).bit_length()
-    placed = np.sort(values << place_bits | np.arange(len(values)))
-    return placed >> place_bits, placed & ((1 << place_bits) - 1)
-
-
-def _starts(lengths: np.ndarray) -> np.ndarray:
-    """Where each of some consecutive stretches starts, followed by where the last one ends."""
-    return np.append(0, lengths.cumsum(dtype=np.int64))
-
-
-def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    is_start = np.ones(len(ordered), bool)
-    is_start[1:] = ordered[1:] != ordered[:-1]
-    return is_start.nonzero()[0]
-
-
-def _run_sums(values: np.ndarray, run_starts: np.ndarray) -> np.ndarray:
-    return np.diff(np.append(0, values.cumsum())[np.append(run_starts, len(values))])
-
-
-def _positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All positions of the given stretches, one stretch after the other."""
-    shifts = (starts + lengths - lengths.cumsum()).repeat(lengths)
-    return shifts + np.arange(len(shifts))
+    return best[among_first(seeker[best], k)]
