@@ -59,8 +59,7 @@ class Classifier:
     def predict(self, counts: DataFrame, by: Sequence[str], depth: int = 64) -> DataFrame:
         """The likeliest ``label`` of each text, given its distinct ``(*by, feature, n)``; none if nothing was learnt.
 
-        Every weight counts, yet a text meets only the ``depth`` most typical labels of each of its features, unless
-        those leave its best label in doubt.
+        Every weight counts. ``depth`` is that of ``highest_sums`` and affects the cost only.
         """
         default = self.weights.where("feature IS NULL").select("label").first()
         counts = materialize(counts)
