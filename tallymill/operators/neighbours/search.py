@@ -19,13 +19,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import balanced_join, lookup_join
 from tallymill.operators.neighbours.cells import CellIndex
 from tallymill.operators.neighbours.census import SearchLimits, count_titles, number_persons, surplus_twins
 from tallymill.operators.neighbours.lists import Reading, name_list_key, pack, pack_in_chunks
 from tallymill.operators.neighbours.tiles import Load, score_tiles
 from tallymill.operators.ranking import top_per_group
-from tallymill.operators.ratings import co_ratings, pair_distances, ratings_of_titles
+from tallymill.operators.ratings import pair_distances, ratings_of_titles
 from tallymill.sources.workspace import Measured, materialize, measure
 
 # With fewer persons than this per rating on one side, it pays to discard the titles that none of them rated.
@@ -80,10 +80,11 @@ class _Search:
         if self._totals["n_wide"] or self._totals["any_cells"]:
             self._twins = surplus_twins(self._everyone.rows, k)
             self._persons = measure(self._everyone.rows.join(self._twins, "id", "left_anti").drop("digest"))
+        self._lists = materialize(self._title_lists())
 
     def run(self) -> DataFrame:
         """The result of ``nearest_neighbours``."""
-        lists, reading = materialize(self._title_lists()), self._crowd_reading()
+        lists, reading = self._lists, self._crowd_reading()
         if not self._totals["any_cells"]:
             return self._named(self._first_pass(reading, lists))
         index = CellIndex(self._persons.rows, self._k, self._min_common, self._k + self._limits.spare_heads)
@@ -152,12 +153,21 @@ class _Search:
 
     def _by_join(self, seekers: DataFrame) -> DataFrame:
         """The nearest of a few seekers, from their distances to everyone with whom they share a title."""
-        own = lookup_join(self._grades, seekers.select("person"), ["person"], "left_semi")
-        distances = pair_distances(co_ratings(own, self._grades))
-        distances = distances.where(F.col("n_common") >= self._min_common)
-        others = self._persons.select("person AS other_person", "id AS other_id", "offers")
-        best = closest(lookup_join(distances, others, ["other_person"], costly=True).where("offers"), self._k)
-        return best.join(seekers, "person").select("id", "other_id", "n_common", "distance")
+        sought = measure(seekers.selectExpr("id AS person"))
+        members = self._lists.selectExpr("key", "inline(arrays_zip(ids, grades)) AS (person, grade)")
+        own = lookup_join(members, sought, ["person"], "left_semi")
+        shared = own.join(self._lists.hint("merge"), "key").selectExpr(
+            "person", "grade", "inline(arrays_zip(ids, grades, offers)) AS (other_person, other_grade, offers)"
+        )
+        if self._crowd_grades is not None:
+            persons = self._persons.select("person", "id", "offers")
+            rated = materialize(lookup_join(self._crowd_grades, persons, ["person"]).drop("person", "n_raters"))
+            own = lookup_join(rated.selectExpr("key", "id AS person", "grade"), sought, ["person"], "left_semi")
+            others = rated.selectExpr("key", "id AS other_person", "grade AS other_grade", "offers")
+            shared = shared.unionByName(balanced_join(others, measure(own), ["key"]).drop("key"))
+        distances = pair_distances(shared.where("offers AND person != other_person"))
+        best = closest(distances.where(F.col("n_common") >= self._min_common), self._k)
+        return best.selectExpr("person AS id", "other_person AS other_id", "n_common", "distance")
 
     def _named(self, found: DataFrame) -> DataFrame:
         """Give surplus twins the result of their stand-in, and turn ids back into names."""
