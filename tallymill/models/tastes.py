@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join, repeated_join
+from tallymill.operators.joins import clustered_join, lookup_join
 from tallymill.sources.tables import write_table
 from tallymill.sources.workspace import materialize, measure
 
@@ -41,7 +41,10 @@ class TasteModel:
         start = f"array(sum(excess) / (count(*) + {_BIAS_PENALTY}), {', '.join(noise)}) AS terms"
         titles = centred.rows.groupBy("title").agg(F.expr(start))
         penalties = [_BIAS_PENALTY] + [penalty] * n_tastes
-        with repeated_join(centred, ["person"]) as by_person, repeated_join(centred, ["title"]) as by_title:
+        with (
+            clustered_join(centred, "person", "title") as by_person,
+            clustered_join(centred, "title", "person") as by_title,
+        ):
             for _ in range(sweeps):
                 persons = materialize(_least_squares(by_title(titles), "person", penalties))
                 titles = _least_squares(by_person(persons), "title", penalties)

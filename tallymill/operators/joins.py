@@ -7,9 +7,13 @@ input size, not by the rows a key will produce. The joins here find the hot keys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallymill.operators.blocks import Block, count_blocks, pair_blocks, store_blocks
 from tallymill.session import shuffle_partitions, size_setting
 from tallymill.sources.workspace import Measured, materialize, measure
 
@@ -28,6 +32,10 @@ _TINY_ROWS = 5000
 _BUNDLE_ROWS = 1024
 _PARTS = ("_left_part", "_right_part")
 
+# With more blocks than this, reading a lookup once for each costs more than shuffling unmerged sums.
+_MAX_BLOCKS = 256
+_BLOCK_ROWS = 1_500_000
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner", *, costly: bool = False
@@ -99,6 +107,51 @@ def repeated_join(table: Measured, on: Sequence[str]) -> Iterator[Callable[[Data
         placed.unpersist()
 
 
+@contextmanager
+def clustered_join(table: Measured, on: str, by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``repeated_join``, for results that are next aggregated ``by`` another column. They lack the column ``on``.
+
+    The rows are stored in blocks by that other column, with hot values split, and each lookup is read past them. A task
+    so has many rows of few groups, and the aggregation shuffles a few sums per group instead of nearly one per row.
+    """
+    spark = table.rows.sparkSession
+    n_blocks = count_blocks(spark, table.n_rows, _BLOCK_ROWS)
+    if _is_small(table) or n_blocks > _MAX_BLOCKS:
+        with repeated_join(table, [on]) as plain_join:
+            yield lambda lookup: plain_join(lookup).drop(on)
+        return
+
+    def columns(rows: pa.Table) -> Block:
+        return {name: rows[name].combine_chunks() for name in rows.column_names}
+
+    def index(rows: pa.Table) -> Block:
+        keys = rows[on].combine_chunks().dictionary_encode()
+        return columns(rows.drop_columns(on)) | {"_keys": keys.dictionary, on: keys.indices}
+
+    grid = _frequent_keys(table.rows, [by])
+    rows = _salted(table.rows, grid, [by], *_PARTS) if grid else table.rows
+    rows = rows.select(*table.rows.columns, F.xxhash64(by, *(_PARTS if grid else ())).alias("_hash"))
+    held, own = store_blocks(rows, "_hash", n_blocks, index), table.rows.drop(on).schema
+    n_passing = count_blocks(spark, table.rows.select(F.approx_count_distinct(on)).first()[0], _BLOCK_ROWS)
+
+    def join(lookup: DataFrame) -> DataFrame:
+        added = lookup.drop(on).schema
+
+        def combine(block: Block, lookups: Iterator[Block]) -> pa.Table:
+            parts = []
+            for other in lookups:
+                places = pc.index_in(block["_keys"], other[on]).take(block[on])
+                values = [block[name].filter(places.is_valid()) for name in own.names]
+                values += [other[name].take(places.drop_null()) for name in added.names]
+                parts.append(pa.table(values, names=own.names + added.names))
+            return pa.concat_tables(parts)
+
+        passing = store_blocks(lookup.withColumn("_hash", F.xxhash64(on)), "_hash", n_passing, columns)
+        return pair_blocks(held, passing, combine, StructType([*own, *added]).toNullable())
+
+    yield join
+
+
 def _is_small(table: Measured) -> bool:
     threshold = size_setting(table.rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return table.n_bytes <= _COMPRESSION * threshold
