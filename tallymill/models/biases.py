@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import repeated_join
+from tallymill.operators.joins import clustered_join
 from tallymill.sources.workspace import materialize, measure
 
 _SWEEPS_PER_CHECKPOINT = 3
@@ -31,7 +31,7 @@ def fit_biases(grades: DataFrame, sweeps: int = 10, shrinkage: float = 5.0) -> B
     mean = grades.totals["mean"] or 0.0
     n_ratings = F.count("*").alias("n_ratings")
     bias = (F.sum(F.col("grade") - mean - F.col("bias")) / (shrinkage + F.count("*"))).alias("bias")
-    with repeated_join(grades, ["person"]) as by_person, repeated_join(grades, ["title"]) as by_title:
+    with clustered_join(grades, "person", "title") as by_person, clustered_join(grades, "title", "person") as by_title:
 
         def fit_persons(titles: DataFrame) -> DataFrame:
             return by_title(titles.select("title", "bias")).groupBy("person").agg(n_ratings, bias)

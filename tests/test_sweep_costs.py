@@ -1,5 +1,6 @@
 """The models that alternate between persons and titles must not shuffle a sum per rating in every sweep."""
 
+from tallymill.models.biases import fit_biases
 from tallymill.models.tastes import TasteModel
 from tests.costs import traffic
 from tests.support import assert_rows, settings
@@ -20,3 +21,8 @@ def assert_sweeps_shuffle_few_rows(spark, fit):
 def test_taste_sweeps_shuffle_few_sums_per_person_and_title(spark):
     terms = "kind", "coalesce(name, '')", "posexplode(transform(terms, term -> round(term, 8)))"
     assert_sweeps_shuffle_few_rows(spark, lambda grades: TasteModel.fit(grades, sweeps=1).terms.selectExpr(*terms))
+
+
+def test_bias_sweeps_shuffle_few_sums_per_person_and_title(spark):
+    biases = "person", "n_ratings", "round(bias, 8)"
+    assert_sweeps_shuffle_few_rows(spark, lambda grades: fit_biases(grades, sweeps=2).persons.selectExpr(*biases))
