@@ -120,11 +120,13 @@ def best_match_refresh(
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/matches", ["person"], _MATCHES_SCHEMA)
     ratings = complete_ratings(read_table(spark, data_dir, "ratings"))
     is_early = is_before(F.col("rated_at"), first_load_before)
+    grades = materialize(highest_grades(ratings, F.max(F.when(is_early, F.col("grade"))).alias("early_grade")))
     if not table.has_batch(first_load_before):
-        table.upsert(find_neighbours(materialize(highest_grades(ratings.where(is_early)))), first_load_before)
+        early = grades.selectExpr("person", "title", "early_grade AS grade").where("grade IS NOT NULL")
+        table.upsert(find_neighbours(early), first_load_before)
     first_load = table.read_batch(first_load_before)
     later = ratings.where(~is_early | F.isnull("rated_at"))
-    refreshed = materialize(refresh_matches(first_load, _grades(spark, data_dir), later))
+    refreshed = materialize(refresh_matches(first_load, grades.drop("early_grade"), later))
     table.upsert(refreshed.join(table.read(), refreshed.columns, "left_anti"))
     compared = refreshed.join(first_load.selectExpr("person", "other_person AS old_match"), "person", "left")
     changed = compared.where("NOT old_match <=> other_person")

@@ -10,6 +10,7 @@ from tests.costs import traffic
 from tests.support import add_rows, assert_matches_sql, job_sql, settings
 
 JOBS = [
+    "best_match_refresh",
     "best_match_all",
 ]
 
