@@ -12,6 +12,7 @@ from tests.support import add_rows, assert_matches_sql, job_sql, settings
 JOBS = [
     "best_match_refresh",
     "recommend_all",
+    "taste_groups",
     "best_match_all",
 ]
 
