@@ -14,6 +14,7 @@ JOBS = [
     "recommend_all",
     "taste_groups",
     "best_match_all",
+    "recommendation_backtest",
 ]
 
 
