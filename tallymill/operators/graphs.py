@@ -1,5 +1,7 @@
 """Iterative algorithms on the graphs that ratings span. Each cuts its lineage in the shared folder as it goes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ def match_groups(pointers: DataFrame) -> DataFrame:
 
     Every person points at their best match, or at themself. Distance is symmetric and ties follow one order, so every
     chain ends in two persons who point at each other. The smaller of them becomes the root, and pointer jumping takes
-    everyone there in a number of passes that is logarithmic in the longest chain.
+    everyone there in a number of passes that is logarithmic in the longest chain. A pass stores only those who moved.
     """
     pointers = materialize(pointers)
     ahead = lookup_join(pointers, pointers.selectExpr("person AS target", "target AS next"), ["target"])
@@ -22,15 +24,18 @@ def match_groups(pointers: DataFrame) -> DataFrame:
         "person", "if(next = person, least(person, target), target) AS target", "next = person AS arrived"
     )
     state = measure(start, on_the_way=F.count_if(~F.col("arrived")))
+    everyone, arrived = state, state.rows.where("arrived")
     while state.totals["on_the_way"]:
-        onward = state.select("person AS target", "target AS next", "arrived")
-        moved = lookup_join(state.rows.where("NOT arrived").drop("arrived"), onward, ["target"])
-        everyone = state.rows.where("arrived").union(moved.select("person", "next", "arrived"))
-        previous, state = state, measure(everyone.hint("rebalance"), on_the_way=F.count_if(~F.col("arrived")))
+        walking = state.rows.where("NOT arrived").drop("arrived")
+        moved = lookup_join(walking, everyone.select("person AS target", "target AS next", "arrived"), ["target"])
+        moved = moved.selectExpr("person", "next AS target", "arrived").hint("rebalance")
+        previous, state = state, measure(moved, on_the_way=F.count_if(~F.col("arrived")))
         if state.totals == previous.totals:
             raise ValueError("The pointers hold a cycle of more than two persons, so they are not best matches.")
-    groups = state.rows.groupBy("target").agg(F.min("person").alias("group_name"), F.count("*").alias("group_size"))
-    return lookup_join(state.rows, groups, ["target"]).select("person", "group_name", "group_size")
+        everyone = replace(everyone, rows=arrived.union(state.rows))
+        arrived = arrived.union(state.rows.where("arrived"))
+    groups = arrived.groupBy("target").agg(F.min("person").alias("group_name"), F.count("*").alias("group_size"))
+    return lookup_join(arrived, groups, ["target"]).select("person", "group_name", "group_size")
 
 
 def title_page_rank(links: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
