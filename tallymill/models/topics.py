@@ -10,8 +10,9 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.models.allocation import fit_allocation
 from tallymill.operators.words import count_words
-from tallymill.sources.workspace import Measured, materialize
+from tallymill.sources.workspace import Measured
 
 
 def fit_topics(books: Measured, lexicon: DataFrame, n_topics: int, steps: int = 20) -> PipelineModel | None:
@@ -27,9 +28,9 @@ def fit_topics(books: Measured, lexicon: DataFrame, n_topics: int, steps: int =
     counter = CountVectorizerModel.from_vocabulary([noun.word for noun in nouns], inputCol="words", outputCol="counts")
     rarity = Vectors.dense([math.log((books.n_rows + 1) / noun.n) for noun in nouns])
     weigher = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
-    features = materialize(weigher.transform(counter.transform(books.rows)).select("features"))
+    features = weigher.transform(counter.transform(books.rows))
     allocation = LDA(k=n_topics, maxIter=steps, subsamplingRate=1.0, learningOffset=4.0, seed=0)
-    return PipelineModel([counter, weigher, allocation.fit(features)])
+    return PipelineModel([counter, weigher, fit_allocation(allocation, features, len(nouns))])
 
 
 def leading_nouns(model: PipelineModel, n_nouns: int) -> list[list[str]]:
