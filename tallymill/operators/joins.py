@@ -162,6 +162,15 @@ def clustered_join(table: Measured, on: str, by: str) -> Iterator[Callable[[Data
     yield join
 
 
+def split_hot_keys(rows: DataFrame, key: str, by: str) -> tuple[DataFrame, list[str]]:
+    """The rows and the columns to shuffle them on: ``key``, and if any is hot a ``_part`` that follows from ``by``."""
+    grid = _frequent_keys(rows, [key])
+    if grid is None:
+        return rows, [key]
+    part = F.pmod(F.xxhash64(by), F.coalesce("_left_parts", F.lit(1))).alias("_part")
+    return rows.join(F.broadcast(grid.rows), key, "left").select(*rows.columns, part), [key, "_part"]
+
+
 def _is_small(table: Measured) -> bool:
     threshold = size_setting(table.rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return table.n_bytes <= _COMPRESSION * threshold

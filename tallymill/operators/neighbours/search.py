@@ -25,7 +25,7 @@ from tallymill.operators.neighbours.census import SearchLimits, count_titles, nu
 from tallymill.operators.neighbours.lists import Reading, name_list_key, pack, pack_in_chunks
 from tallymill.operators.neighbours.tiles import Load, score_tiles
 from tallymill.operators.ranking import top_per_group
-from tallymill.operators.ratings import pair_distances, ratings_of_titles
+from tallymill.operators.ratings import pair_distances, ratings_of_titles, spread_ratings
 from tallymill.sources.workspace import Measured, materialize, measure
 
 # With fewer persons than this per rating on one side, it pays to discard the titles that none of them rated.
@@ -100,7 +100,9 @@ class _Search:
     def _title_lists(self) -> DataFrame:
         """The packed raters of every ordinary title, under an even number as its key."""
         persons = self._persons.select("person", "id", f"{self._fits_tile} AS seeks", "offers", "profile")
-        lists = pack(lookup_join(self._ordinary_grades, persons, ["person"]), "title")
+        entries = lookup_join(self._ordinary_grades, persons, ["person"]).drop("person")
+        # A task holds few raters of any one title, so packing before the shuffle would only wrap single entries.
+        lists = pack(spread_ratings(entries, self._totals["n_ratings"], "title"), "title")
         useful = lists.where("size(ids) > 1 AND array_contains(offers, true)")
         return useful.withColumn("key", F.monotonically_increasing_id() * 2)
 

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import squared_difference
 from tallymill.functions.times import is_before
-from tallymill.operators.joins import balanced_join, lookup_join
-from tallymill.sources.workspace import measure
+from tallymill.operators.joins import balanced_join, lookup_join, split_hot_keys
+from tallymill.session import shuffle_partitions, tasks_for
+from tallymill.sources.workspace import materialize, measure
 
 PAIR = ["person", "other_person"]
 
+# About what one rating takes in a task's memory.
+_RATING_BYTES = 80
+
 
 def complete_ratings(ratings: DataFrame) -> DataFrame:
     """The ratings that have a person, a title and a grade."""
@@ -27,6 +31,25 @@ def highest_grades(ratings: DataFrame, *more: Column) -> DataFrame:
     return complete_ratings(ratings).groupBy("person", "title").agg(F.max("grade").alias("grade"), *more)
 
 
+def store_grades(ratings: DataFrame, *more: Column) -> DataFrame:
+    """``highest_grades``, materialized with each person's rows side by side; only huge histories are split.
+
+    Whatever is next aggregated per person then shuffles one row per person, however many tasks share the table.
+    """
+    parts, keys = split_hot_keys(complete_ratings(ratings), "person", "title")
+    placed = spread_ratings(parts, ratings.count(), *keys)
+    grades = placed.groupBy(*keys, "title").agg(F.max("grade").alias("grade"), *more)
+    return materialize(grades.drop("_part").sortWithinPartitions("person"))
+
+
+def spread_ratings(ratings: DataFrame, n_ratings: int, *by: str) -> DataFrame:
+    """Shuffle the ratings to enough tasks that each can group its share without spilling."""
+    spark = ratings.sparkSession
+    tasks = tasks_for(spark, n_ratings * _RATING_BYTES)
+    # Without a fixed count, adaptive execution merges the partitions of a small table.
+    return ratings.repartition(tasks, *by) if tasks > shuffle_partitions(spark) else ratings.repartition(*by)
+
+
 def split_by_time(ratings: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
     """The ratings before the ``yyyy-MM-dd`` day, and those from it on. Ratings without a time are in neither."""
     is_past = is_before(F.col("rated_at"), day)

@@ -16,7 +16,7 @@ from tallymill.functions.times import is_before
 from tallymill.operators.graphs import match_groups
 from tallymill.operators.neighbours import approximate_best_matches, assured_share
 from tallymill.operators.neighbours import nearest_neighbours as find_neighbours
-from tallymill.operators.ratings import complete_ratings, highest_grades, named_persons, split_by_time
+from tallymill.operators.ratings import complete_ratings, highest_grades, named_persons, split_by_time, store_grades
 from tallymill.operators.recommend import popular_titles_for_unmatched, recommend, refresh_matches, unseen_titles
 from tallymill.operators.voting import weighted_recommendations
 from tallymill.sources.keyed_table import KeyedTable
@@ -141,7 +141,7 @@ def taste_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grades(spark: SparkSession, data_dir: str, ratings_csv: str | None = None) -> DataFrame:
-    return materialize(highest_grades(read_ratings(spark, data_dir, ratings_csv)))
+    return store_grades(read_ratings(spark, data_dir, ratings_csv))
 
 
 def _score() -> Column:
