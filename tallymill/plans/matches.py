@@ -16,7 +16,7 @@ from tallymill.functions.times import is_before
 from tallymill.operators.graphs import match_groups
 from tallymill.operators.neighbours import approximate_best_matches, assured_share
 from tallymill.operators.neighbours import nearest_neighbours as find_neighbours
-from tallymill.operators.ratings import complete_ratings, highest_grades, named_persons, split_by_time, store_grades
+from tallymill.operators.ratings import complete_ratings, highest_grades, named_persons, store_grades
 from tallymill.operators.recommend import popular_titles_for_unmatched, recommend, refresh_matches, unseen_titles
 from tallymill.operators.voting import weighted_recommendations
 from tallymill.sources.keyed_table import KeyedTable
@@ -98,15 +98,16 @@ def recommendation_backtest(
     spark: SparkSession, data_dir: str, *, past_before: str = "2024-11-01", k: int = 5
 ) -> DataFrame:
     """Recommend from the past alone, and count per person how many of those titles they went on to rate."""
-    past, future = map(highest_grades, split_by_time(read_table(spark, data_dir, "ratings"), past_before))
-    past = materialize(past)
-    new = materialize(unseen_titles(future, past))
-    recommended = recommend(past, k, new).select("person", "title", "rank")
-    outcomes = new.join(recommended, ["person", "title"], "full")
-    counts = outcomes.groupBy("person").agg(
-        F.expr("count(grade) AS n_new"), F.expr("count(rank) AS n_recommended"), F.expr("count(grade, rank) AS n_hits")
-    )
-    return counts.join(past.select("person").distinct(), "person")
+    ratings = read_table(spark, data_dir, "ratings").where("rated_at IS NOT NULL")
+    ratings = ratings.withColumn("past_grade", F.when(is_before(F.col("rated_at"), past_before), F.col("grade")))
+    grades = store_grades(ratings, F.max("past_grade").alias("past_grade"))
+    past = grades.selectExpr("person", "title", "past_grade AS grade").where("grade IS NOT NULL")
+    sizes = grades.groupBy("person").agg(F.expr("count_if(past_grade IS NULL) AS n_new"), F.expr("count(*) AS n"))
+    tested = materialize(sizes.where("n_new > 0 AND n_new < n").drop("n"))
+    recommended = recommend(past, k, tested).select("person", "title")
+    outcomes = recommended.join(grades.where("past_grade IS NULL"), ["person", "title"], "left")
+    counts = outcomes.groupBy("person").agg(F.expr("count(*) AS n_recommended"), F.expr("count(grade) AS n_hits"))
+    return tested.join(counts, "person", "left").fillna(0)
 
 
 def best_match_refresh(
