@@ -8,7 +8,7 @@ numbers of blocks.
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import chain, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -72,17 +72,27 @@ def pair_blocks(
     """The rows that ``combine`` makes of each ``held`` block and each of a few shares of the ``passing`` ones."""
     n_shares = max(2, math.ceil(_wanted_tasks(held.sparkSession) / max(held.rdd.getNumPartitions(), 1)))
     shares = passing.selectExpr("content AS other_content").coalesce(n_shares)
+    # A held block is sent with the first row of a share only. The lower 33 bits of these ids count a share's rows.
+    shares = shares.selectExpr("*", f"monotonically_increasing_id() % {1 << 33} = 0 AS is_first")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for batch in batches for pair in zip(batch["block"], batch["content"], batch["other_content"]))
-        for _, rest in groupby(pairs, lambda pair: pair[0].as_py()):
-            _, content, first = next(rest)
-            others = map(_block, chain([first], (other for _, _, other in rest)))
-            yield from combine(_block(content), others).to_batches(1 << 16)
+        own = {}
+
+        def arrivals() -> Iterator[tuple[int, Block]]:
+            for batch in batches:
+                for block, content, other in zip(batch["block"].to_pylist(), batch["content"], batch["other_content"]):
+                    if content.is_valid:
+                        own[block] = _block(content)
+                    yield block, _block(other)
+
+        for block, pairs in groupby(arrivals(), lambda pair: pair[0]):
+            yield from combine(own[block], (other for _, other in pairs)).to_batches(1 << 16)
         pa.default_memory_pool().release_unused()
 
     # The product keeps a partition of its right side in memory and streams the left one.
-    return shares.crossJoin(held.hint("shuffle_replicate_nl")).mapInArrow(run, schema)
+    product = shares.crossJoin(held.hint("shuffle_replicate_nl"))
+    sent = product.selectExpr("block", "if(is_first, content, NULL) AS content", "other_content")
+    return sent.mapInArrow(run, schema)
 
 
 def _wanted_tasks(spark: SparkSession) -> int:
@@ -92,11 +102,13 @@ def _wanted_tasks(spark: SparkSession) -> int:
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting, n_bytes = [], 0
     for batch in batches:
-        waiting.append(batch)
-        n_bytes += batch.nbytes
-        if n_bytes >= _BYTES_DEALT_AT_ONCE:
-            yield pa.Table.from_batches(waiting)
-            waiting, n_bytes = [], 0
+        step = len(batch) * _BYTES_DEALT_AT_ONCE // max(batch.nbytes, 1) + 1
+        for start in range(0, len(batch), step):
+            waiting.append(batch.slice(start, step))
+            n_bytes += waiting[-1].nbytes
+            if n_bytes >= _BYTES_DEALT_AT_ONCE:
+                yield pa.Table.from_batches(waiting)
+                waiting, n_bytes = [], 0
     if waiting:
         yield pa.Table.from_batches(waiting)
 

@@ -33,6 +33,9 @@ _ENTRIES_AT_ONCE = 1 << 14
 _SEEKERS_AT_ONCE = 1 << 10
 _SLOTS_AT_ONCE = 1 << 20
 
+# A block is worked through in parts of about so many rows, which keeps the intermediate arrays small.
+_ROWS_AT_ONCE = 1 << 16
+
 # What shuffling one entry and what opening a pair of blocks cost, in entries read from a stored block.
 _SHUFFLE_COST = 16
 _PAIR_COST = 20_000
@@ -63,9 +66,12 @@ def score_tiles(reading: Reading, own_lists: DataFrame | None, k: int, min_commo
             probes = probes.union(members.where("seeks").drop("seeks"))
         parts = [part.select("key", *PACKED).drop("seeks") for part in (own_lists, reading.lists) if part is not None]
         lists = reduce(DataFrame.union, parts)
-        sizes = lists.selectExpr("0L AS probes", "size(ids) + size(profile_keys) div 2 AS entries")
-        n_probes, n_entries = (n or 0 for n in sizes.union(probes.selectExpr("1L", "0L")).groupBy().sum().first())
-        n_held, n_passing = (count_blocks(spark, n, math.ceil(load.tile_entries / 2)) for n in (n_probes, n_entries))
+        sizes = lists.selectExpr("bigint(NULL) AS id", "size(ids) + size(profile_keys) div 2 AS entries")
+        totals = "count(id)", "approx_count_distinct(id)", "coalesce(sum(entries), 0)"
+        n_probes, n_seekers, n_entries = sizes.union(probes.selectExpr("id", "0L")).selectExpr(*totals).first()
+        # Seekers with short histories have more winners to hold than probes.
+        n_kept = max(n_probes, min(k * n_seekers, math.ceil(load.work)))
+        n_held, n_passing = (count_blocks(spark, n, math.ceil(load.tile_entries / 2)) for n in (n_kept, n_entries))
         if n_held * n_entries + n_passing * n_probes + n_held * n_passing * _PAIR_COST <= _SHUFFLE_COST * load.work:
             seekers = store_blocks(probes, "id", n_held, _index_probes)
             offered = store_blocks(lists, "id", n_passing, _index_entries, _entries)
@@ -117,9 +123,18 @@ def _entries(lists: pa.Table) -> pa.Table:
 
 def _ranked(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and the place of each value among them."""
-    coded = values.combine_chunks().dictionary_encode()
-    distinct, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, places.astype(np.int32)[coded.indices.to_numpy()]
+    # Ranking all values at once would take several times their memory.
+    parts = [slice(start, start + _ROWS_AT_ONCE) for start in range(0, len(values), _ROWS_AT_ONCE)]
+    places, dictionaries = np.empty(len(values), np.int32), []
+    for part in parts:
+        dictionary, places[part] = np.unique(values[part].to_numpy(), return_inverse=True)
+        dictionaries.append(dictionary)
+    distinct = np.concatenate([np.empty(0, np.int64), *dictionaries])
+    distinct.sort()
+    distinct = distinct[run_starts(distinct)]
+    for part, dictionary in zip(parts, dictionaries):
+        places[part] = distinct.searchsorted(dictionary)[places[part]]
+    return distinct, places
 
 
 def _narrowed(grades: pa.ChunkedArray) -> np.ndarray:
@@ -160,80 +175,95 @@ def _index_entries(entries: pa.Table) -> Block:
 
 def _score(probes: Block, offered: Iterable[Block], k: int, min_common: int) -> pa.Table:
     """Each seeker's ``k`` nearest in all blocks: by distance, then by more common titles, then by the smaller id."""
-    best, bars = [np.empty(0, np.int64)] * 4, np.full(len(probes["ids"]), np.inf)
+    n_seekers = len(probes["ids"])
+    parts = list(batches(np.arange(n_seekers), n_seekers, probes["sizes"] + k, _ROWS_AT_ONCE))
+    best, bars = [[np.empty(0, np.int64)] * 4 for _ in parts], np.full(n_seekers, np.inf)
     for entries in offered:
-        found = [best, *_Tile(probes, entries).score(k, min_common, bars)]
-        seeker, other, n_common, distance = found = [np.concatenate(parts) for parts in zip(*found)]
-        order = np.lexsort((other, seeker))
-        chosen = order[_nearest(seeker[order], n_common[order], distance[order], k)]
-        best, last = [values[chosen] for values in found], chosen[~among_first(seeker[chosen], k - 1)]
-        bars[seeker[last]] = distance[last]
-    seeker, other, n_common, distance = best
+        tile = _Tile(probes, entries)
+        for place, part in enumerate(parts):
+            found = [best[place], *tile.score(part, k, min_common, bars)]
+            seeker, other, n_common, distance = found = [np.concatenate(column) for column in zip(*found)]
+            order = np.lexsort((other, seeker))
+            chosen = order[_nearest(seeker[order], n_common[order], distance[order], k)]
+            best[place], last = [values[chosen] for values in found], chosen[~among_first(seeker[chosen], k - 1)]
+            bars[seeker[last]] = distance[last]
+        del tile
+    return pa.Table.from_batches([_winners(probes["ids"], *best.pop(0)) for _ in parts], _FOUND)
+
+
+def _winners(
+    ids: np.ndarray, seeker: np.ndarray, other: np.ndarray, n_common: np.ndarray, distance: np.ndarray
+) -> pa.RecordBatch:
     exact = _FOUND.field("distance").type
     distance = pa.array(distance.tolist(), exact) if distance.dtype == object else pa.array(distance).cast(exact)
-    return pa.table([probes["ids"][seeker], other, n_common, distance], schema=_FOUND)
+    return pa.record_batch([ids[seeker], other, n_common, distance], schema=_FOUND)
 
 
 class _Tile:
-    """A block of entries, and those probes of a block of seekers that concern it."""
+    """A block of entries, and where each key that a block of seekers probes is found in it."""
 
     def __init__(self, probes: Block, entries: Block):
-        self.entries, self.own_ids, self.rank_bits = entries, probes["ids"], len(entries["ids"]).bit_length()
-        self.profile_starts = starts_of(entries["profile_sizes"])
+        self.probes, self.entries, self.rank_bits = probes, entries, len(entries["ids"]).bit_length()
+        self.probe_starts, self.profile_starts = starts_of(probes["sizes"]), starts_of(entries["profile_sizes"])
         lists = np.minimum(entries["keys"].searchsorted(probes["keys"]), len(entries["keys"]) - 1)
-        firsts = entries["starts"][lists]
-        lengths = (entries["starts"][1:][lists] - firsts) * (entries["keys"][lists] == probes["keys"])
-        slots = pc.index_in(probes["keys"], pa.array(entries["profile_titles"])).fill_null(-1).to_numpy()
-        useful = ((lengths > 0) | (slots >= 0))[probes["key"]]
-        key, self.own_grades = probes["key"][useful], probes["grade"][useful]
-        self.seekers = np.arange(len(probes["ids"]), dtype=np.int32).repeat(probes["sizes"])[useful]
-        self.firsts, self.lengths, self.probe_slots = firsts[key], lengths[key], slots[key]
-        self.is_graded = key >= probes["keys"].searchsorted(0)
+        self.firsts = entries["starts"][lists]
+        self.lengths = (entries["starts"][1:][lists] - self.firsts) * (entries["keys"][lists] == probes["keys"])
+        self.slots = pc.index_in(probes["keys"], pa.array(entries["profile_titles"])).fill_null(-1).to_numpy()
+        self.is_useful, self.is_graded = (self.lengths > 0) | (self.slots >= 0), probes["keys"] >= 0
 
         # Python integers take over where a sum of squares could overflow 64 bits.
-        grades = self.own_grades, entries["grade"], entries["profile_grades"]
+        grades = probes["grade"], entries["grade"], entries["profile_grades"]
         spread = max(int(part.max(initial=0)) for part in grades) - min(int(part.min(initial=0)) for part in grades)
-        self.number = np.int64 if spread**2 * len(key) < 2**63 else object
+        self.number = np.int64 if spread**2 * len(probes["key"]) < 2**63 else object
 
         # Leads from a seeker of the batch and a title in some profile to their most recent probe. The spare last slot
         # takes all other probes.
         n_slots = len(entries["profile_titles"]) + 1
         self.latest_probe = np.full((min(math.ceil(_SLOTS_AT_ONCE / n_slots), _SEEKERS_AT_ONCE), n_slots), -1)
+        self.n_probed = 0
+
+    def score(self, part: slice, k: int, min_common: int, bars: np.ndarray) -> Iterable[tuple[np.ndarray, ...]]:
+        """Batch by batch the ``k`` nearest within their bar, for a part of the seekers.
 
-    def score(self, k: int, min_common: int, bars: np.ndarray) -> Iterable[tuple[np.ndarray, ...]]:
-        """Batch by batch each seeker's ``k`` nearest within their bar: seeker, other id, common titles and distance."""
-        starts = run_starts(self.seekers)
+        Each is given as seeker, other id, common titles and distance.
+        """
+        own = slice(self.probe_starts[part.start], self.probe_starts[part.stop])
+        useful = self.is_useful[self.probes["key"][own]]
+        keys, grades = self.probes["key"][own][useful], self.probes["grade"][own][useful]
+        owners = np.arange(part.start, part.stop).repeat(self.probes["sizes"][part])[useful]
+        starts = run_starts(owners)
         least_load = math.ceil(_ENTRIES_AT_ONCE / len(self.latest_probe))
-        loads = np.maximum(np.add.reduceat(self.lengths, starts), least_load)
-        for batch in batches(starts, len(self.seekers), loads, _ENTRIES_AT_ONCE):
-            seekers, numbers = np.unique(self.seekers[batch], return_inverse=True)
-            number, met, n_common, distance = self._distances(batch, numbers)
+        loads = np.maximum(np.add.reduceat(self.lengths[keys], starts), least_load)
+        for batch in batches(starts, len(owners), loads, _ENTRIES_AT_ONCE):
+            seekers, numbers = np.unique(owners[batch], return_inverse=True)
+            number, met, n_common, distance = self._distances(keys[batch], grades[batch], numbers)
             near = ((n_common >= min_common) & (distance.astype(float) <= bars[seekers][number])).nonzero()[0]
-            is_other = self.entries["ids"][met[near]] != self.own_ids[seekers][number[near]]
+            is_other = self.entries["ids"][met[near]] != self.probes["ids"][seekers][number[near]]
             valid = near[is_other & self.entries["offers"][met[near]]]
             best = valid[_nearest(number[valid], n_common[valid], distance[valid], k)]
             yield seekers[number[best]], self.entries["ids"][met[best]], n_common[best], distance[best]
 
-    def _distances(self, batch: slice, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _distances(self, keys: np.ndarray, grades: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
         """The pairs that some probes make, by seeker and ascending other id; ``numbers`` counts their seekers from 0.
 
         A pair is the seeker's number, the place of the person met, their common titles and their distance.
         """
-        lengths, own_grades = self.lengths[batch], self.own_grades[batch].astype(self.number)
-        read = positions(self.firsts[batch], lengths)
-        is_graded = self.is_graded[batch].repeat(lengths)
+        lengths, own_slots, own_grades = self.lengths[keys], self.slots[keys], grades.astype(self.number)
+        read = positions(self.firsts[keys], lengths)
+        is_graded = self.is_graded[keys].repeat(lengths)
         differences = (own_grades.repeat(lengths) - self.entries["grade"][read]) * is_graded
         pairs, order = sort_with_places((numbers << self.rank_bits).repeat(lengths) | self.entries["person"][read])
         firsts = run_starts(pairs)
         n_common = run_sums(is_graded[order], firsts)
         distance = run_sums(differences[order] ** 2, firsts)
         seeker, met = pairs[firsts] >> self.rank_bits, pairs[firsts] & ((1 << self.rank_bits) - 1)
-        if self.probe_slots[batch].max() >= 0:
-            self.latest_probe[numbers, self.probe_slots[batch]] = np.arange(batch.start, batch.stop)
+        if own_slots.max() >= 0:
+            first_probe, self.n_probed = self.n_probed, self.n_probed + len(keys)
+            self.latest_probe[numbers, own_slots] = np.arange(first_probe, self.n_probed)
             sizes = self.entries["profile_sizes"][met]
             ratings = positions(self.profile_starts[met], sizes)
             slots = (seeker * self.latest_probe.shape[1]).repeat(sizes) + self.entries["profile_slots"][ratings]
-            probes = self.latest_probe.take(slots) - batch.start
+            probes = self.latest_probe.take(slots) - first_probe
             shared = (probes >= 0).nonzero()[0]
             owners = np.arange(len(met)).repeat(sizes)[shared]
             gaps = own_grades[probes[shared]] - self.entries["profile_grades"][ratings[shared]]

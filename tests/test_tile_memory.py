@@ -4,8 +4,12 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.types import StructType
 
-from tallymill.operators.neighbours import tiles
+from tallymill.operators.blocks import pair_blocks, store_blocks
+from tallymill.operators.neighbours import SearchLimits, nearest_neighbours, tiles
+from tests.support import assert_rows
+from tests.test_neighbours import as_table, brute_force
 
 
 def entries(block):
@@ -27,3 +31,58 @@ def test_memory_does_not_grow_with_the_entries_that_seekers_read():
         tracemalloc.stop()
         assert len(found) == 10 * 1000
     assert peaks[1] < 1.5 * peaks[0]
+
+
+def test_many_seekers_take_little_more_memory_than_their_winners():
+    seekers = [entries(block) for block in range(40)]
+    probes = tiles._index_probes(pa.concat_tables(seekers))
+    blocks = [tiles._index_entries(entries(block)[:1000]) for block in range(2)]
+    tracemalloc.start()
+    found = tiles._score(probes, blocks, 10, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 10 * 40_000
+    assert found == pa.concat_tables(tiles._score(tiles._index_probes(few), blocks, 10, 1) for few in seekers)
+    assert peak < 2 * found.nbytes
+
+
+def test_blocks_of_short_histories_leave_room_for_their_winners(spark, monkeypatch):
+    rated = {f"p{number}": {"hit": number % 10} for number in range(1000)}
+    k, limits, score = 60, SearchLimits(tile_entries=12_000), tiles._score
+
+    def bounded_score(*blocks, **options):
+        found = score(*blocks, **options)
+        if len(found) > limits.tile_entries:
+            raise MemoryError(f"One task holds {len(found)} winners.")
+        return found
+
+    monkeypatch.setattr(tiles, "_score", bounded_score)
+    assert_rows(nearest_neighbours(as_table(spark, rated), k, limits=limits), brute_force(rated, k))
+
+
+def test_a_held_block_is_sent_to_a_task_once(spark):
+    def combine(own, others):
+        return pa.Table.from_pylist([{"own": own["id"].min(), "other": other["id"].min()} for other in others])
+
+    held, passing = (
+        store_blocks(spark.range(n * 10_000), "id", n, lambda rows: {"id": rows["id"].to_numpy()}) for n in (4, 12)
+    )
+    pairs = pair_blocks(held, passing, combine, StructType.fromDDL("own long, other long"))
+    assert sorted(pairs.collect()) == [(own, other) for own in range(4) for other in range(12)]
+    sent = pairs._jdf.queryExecution().executedPlan().metrics().apply("pythonDataSent").value()
+    passing_bytes = 4 * 12 * 80_000
+    assert passing_bytes < sent < 1.5 * passing_bytes
+
+
+def test_a_large_batch_is_dealt_in_small_parts(spark):
+    def expand(rows):
+        return pa.table({"id": rows["id"], "dealt_bytes": np.full(len(rows), rows.nbytes)})
+
+    def build(rows):
+        if (most := rows["dealt_bytes"].to_numpy().max()) > 16 << 20:
+            raise MemoryError(f"{most} bytes were dealt at once.")
+        return {"id": rows["id"].combine_chunks()}
+
+    rows = spark.range(0, 4000, 1, 1).selectExpr("id", "array_repeat(id, 1000) AS members")
+    stored = pa.ipc.open_stream(store_blocks(rows, "id", 1, build, expand).first().content).read_all()
+    assert sorted(stored["id"][0].as_py()) == list(range(4000))
