@@ -7,12 +7,14 @@ those that can still win. The result is complete if it is at least as good as an
 few persons for whom it is not are offered all of their panel's titles.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import similarity
-from tallymill.operators.joins import balanced_join, lookup_join
-from tallymill.operators.ranking import top_per_group
+from tallymill.operators.joins import balanced_join, lookup_join, narrow_to_keys
+from tallymill.operators.ranking import rank_rows, top_per_group
 from tallymill.operators.recommend import unseen_titles
 from tallymill.session import tasks_for
 from tallymill.sources.workspace import Measured, materialize, measure
@@ -20,6 +22,7 @@ from tallymill.sources.workspace import Measured, materialize, measure
 # A ballot holds one array of each.
 _VOTE = ("title", "grade", "low", "high", "n_long")
 _TALLY_BYTES = 150
+_INTEGER_LIMITS = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31, "bigint": 2**63}
 
 
 def weighted_recommendations(
@@ -34,7 +37,7 @@ def weighted_recommendations(
     titles = _number_titles(grades, long)
     numbered = lookup_join(grades, titles, ["title"]).selectExpr("person", "number AS title", *_VOTE[1:])
     voters = measure(neighbours.select("person", "other_person", similarity(F.col("distance")).alias("weight")))
-    best = _vote(voters, materialize(numbered), long, k, shortlist).withColumnRenamed("title", "number")
+    best = _vote(voters, _narrowed(numbered), long, k, shortlist).withColumnRenamed("title", "number")
     named = lookup_join(best, titles.select("number", "title"), ["number"], costly=True)
     return named.select("person", "rank", "title", "predicted_grade", "n_neighbours")
 
@@ -46,20 +49,35 @@ def _number_titles(grades: DataFrame, long: Measured) -> Measured:
     titles = marked.groupBy("title").agg(
         F.min(grade).alias("low"), F.max(grade).alias("high"), F.count(grade).cast("int").alias("n_long")
     )
-    return measure(titles.orderBy("title").withColumn("number", F.monotonically_increasing_id()))
+    return measure(rank_rows(materialize(titles), ["title"]).withColumnRenamed("rank", "number"))
+
+
+def _narrowed(votes: DataFrame) -> DataFrame:
+    """The votes, materialized, with each number in the smallest type that holds all its values.
+
+    Every history is copied to all who have its person as a neighbour, and in arrays a narrow type takes less room.
+    """
+    # Inverting its bits turns a negative number into the one from 0 up that needs the same type.
+    largest = {name: F.expr(f"coalesce(max(greatest({name}, ~{name})), 0)") for name in _VOTE}
+    stored = measure(votes, **largest)
+    return stored.rows.withColumns({name: F.col(name).cast(_integer_type(n)) for name, n in stored.totals.items()})
+
+
+def _integer_type(largest: int) -> str:
+    return next(name for name, limit in _INTEGER_LIMITS.items() if largest < limit)
 
 
 def _vote(voters: Measured, grades: DataFrame, long: Measured, k: int, shortlist: int) -> DataFrame:
     """The result of ``weighted_recommendations`` for grades whose titles are numbered."""
     short_grades = lookup_join(grades, long, ["person"], "left_anti")
-    histories = short_grades.groupBy("person").agg(F.collect_list(F.struct(*_VOTE)).alias("votes"))
+    # This order puts equal values side by side, so that the copies of a history compress well.
+    votes = F.expr("sort_array(collect_list(struct(n_long, grade, low, high, title))) AS votes")
+    histories = short_grades.groupBy("person").agg(votes)
     histories = measure(
         histories.select("person", *(f"votes.{name}" for name in _VOTE)),
         length=F.expr("coalesce(sum(pow(size(title), 2)) / sum(size(title)), 0)"),
     )
-    ballots = lookup_join(voters.rows, histories.select("person AS other_person", *_VOTE), ["other_person"])
-    # A person's own history comes as a ballot without weight, which strikes its titles out.
-    ballots = ballots.drop("other_person").unionByName(histories.rows, allowMissingColumns=True)
+    ballots = _ballots(voters.rows, histories)
     n_votes = (voters.n_rows + histories.n_rows) * histories.totals["length"]
     tasks = tasks_for(grades.sparkSession, n_votes * _TALLY_BYTES)
     # A person's few, bounded ballots are brought together while they are still arrays; tallying then needs no shuffle.
@@ -69,16 +87,32 @@ def _vote(voters: Measured, grades: DataFrame, long: Measured, k: int, shortlist
     long_grades = materialize(lookup_join(grades.select("person", "title", "grade"), long, ["person"], "left_semi"))
     panels = _Panels(voters.rows, long, long_grades, shortlist)
     seated = panels.seated.rows.repartition(tasks, "person").hint("shuffle_hash")
-    tallies = _tally(ballots.unionByName(panels.shortlists()).repartition(tasks, "person"))
+    tallies = _tally(_with_offers(ballots, panels.shortlists()).repartition(tasks, "person"))
     best = materialize(_best(panels.add_votes(_contenders(tallies, seated, k).join(seated, "person", "left")), k))
 
     # Persons with a long history of their own are served again too, as no ballot struck out what they have seen.
     again = measure(panels.unproven(best.where(F.col("rank") == k)).union(long.rows).distinct())
-    ballots = lookup_join(ballots, again, ["person"], "left_semi").unionByName(panels.all_titles(again))
+    recalled = lookup_join(voters.rows, again, ["person"], "left_semi")
+    needed = narrow_to_keys(histories.rows, again.rows.union(recalled.select("other_person")))
+    ballots = lookup_join(_ballots(recalled, replace(histories, rows=needed)), again, ["person"], "left_semi")
+    ballots = _with_offers(ballots, panels.all_titles(again))
     tallies = lookup_join(unseen_titles(_tally(ballots), long_grades), panels.seated, ["person"], "left", costly=True)
     return lookup_join(best, again, ["person"], "left_anti").union(_best(panels.add_votes(tallies), k))
 
 
+def _ballots(voters: DataFrame, histories: Measured) -> DataFrame:
+    """For each ``person`` the history of every neighbour, with its ``weight``, and their own."""
+    ballots = lookup_join(voters, histories.select("person AS other_person", *_VOTE), ["other_person"])
+    # A person's own history comes as a ballot without weight or grades, which strikes its titles out.
+    own = histories.rows.selectExpr("person", "title", *(f"array() AS {name}" for name in _VOTE[1:]))
+    return ballots.drop("other_person").unionByName(own, allowMissingColumns=True)
+
+
+def _with_offers(ballots: DataFrame, offers: DataFrame) -> DataFrame:
+    """The ballots and the offers, in the types of the ballots, which a plain union would widen."""
+    return ballots.union(offers.select(*(F.col(name).cast(kind) for name, kind in ballots.dtypes)))
+
+
 class _Panels:
     """Each person's ``panel`` and its members' weights in ``seated``, and each distinct panel's grades per title."""
 

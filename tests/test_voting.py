@@ -2,10 +2,22 @@
 
 import random
 
+import pytest
+
+from tallymill.operators.neighbours import nearest_neighbours
 from tallymill.operators.voting import weighted_recommendations
+from tallymill.plans import matches, matches_sql
 from tests.costs import traffic
-from tests.support import assert_rows, settings
-from tests.test_neighbours import as_table
+from tests.support import add_rows, assert_matches_sql, assert_rows, settings
+from tests.test_neighbours import as_table, random_grades
+
+
+def untidy_ratings(rated):
+    """The grades as ratings, with redelivered and incomplete rows that are made up for the tests."""
+    views = [(person, *view) for person, titles in rated.items() for view in titles.items()]
+    views += [(None, "hit0", 1), ("shared", None, 1), ("ungraded", "hit0", None), ("", "", 1), ("", "hit0", 1)]
+    rows = [(number, *view, None) for number, view in enumerate(views)]
+    return rows + rows[::3]
 
 
 def test_votes_that_cannot_win_are_not_shuffled(spark):
@@ -23,3 +35,27 @@ def test_votes_that_cannot_win_are_not_shuffled(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}), traffic(spark) as cost:
         assert_rows(weighted_recommendations(neighbours, grades), expected)
     assert 0 < cost["shuffled_rows"] < 200 * 60 * 20 / 2
+
+
+def test_a_vote_takes_a_few_bytes_in_the_shuffle(spark, without_broadcasts):
+    chance, n_persons, n_neighbours, n_titles = random.Random(0), 200, 40, 100
+    rated = {
+        f"p{n}": {f"t{title}": chance.randint(1, 10) for title in chance.sample(range(5000), n_titles)}
+        for n in range(n_persons)
+    }
+    rated["shared"] = {f"t{title}": chance.randint(1, 10) for title in range(0, 5000, 2)}
+    links = [(f"p{n}", f"p{(n + step + 1) % n_persons}", 0) for n in range(n_persons) for step in range(n_neighbours)]
+    neighbours, grades = spark.createDataFrame(links, ["person", "other_person", "distance"]), as_table(spark, rated)
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}), traffic(spark) as cost:
+        assert len(weighted_recommendations(neighbours, grades).collect()) == 5 * n_persons
+    assert 0 < cost["shuffled_bytes"] < 9 * n_persons * n_neighbours * n_titles
+
+
+@pytest.mark.parametrize("given", [(-128, 0, 127), (-129, 5, 128), (-(2**31), 32768, 2**31 - 1)])
+def test_grades_of_any_size_and_untidy_rows_are_tallied_exactly(spark, tmp_path, given):
+    data_dir = add_rows(tmp_path, "ratings", untidy_ratings(random_grades(seed=3, n_persons=200, grades=given)))
+    grades = matches._grades(spark, data_dir)
+    # Means of huge grades are not exact to six decimals, so all candidates are compared instead of their ranks.
+    everything = weighted_recommendations(nearest_neighbours(grades, 10, 3), grades, k=500, long_history=12)
+    sql = matches_sql.NEIGHBOUR_WEIGHTED_RECOMMENDATIONS.replace("QUALIFY rank <= 5", "")
+    assert_matches_sql(everything.drop("rank"), f"SELECT * EXCLUDE (rank) FROM ({sql})", data_dir, 4 * max(given))
