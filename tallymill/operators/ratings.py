best_match_refresh: search once when the changes reach most ratings

Symptom: The job shuffled 902 MB for 38 MB of ratings; refreshing the matches cost twice as much as loading them.
Evidence: The route was chosen by the share of persons alone. On 2 million ratings a tenth of the persons changed, but their titles held nearly all ratings, so narrowing to them took a 78 MB shuffle and both searches then regrouped almost the whole table.
Fix: Also count the ratings of the changed persons' titles, from totals per title, and take the single full search when that share is above full_above. Changes that reach few ratings keep the two narrow searches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3039 -> 1908 s, shuffle 9.63 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.18 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 16525 -> 11578 s, shuffle 71.57 -> 26.92 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 7.07 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 596 -> 268 MB; with hot keys, at 1 GB of input CPU 2507 -> 1678 s, shuffle 8.80 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.17 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -68,9 +68,9 @@ def ratings_of_persons(ratings: DataFrame, persons: DataFrame) -> DataFrame:
     return lookup_join(ratings, persons.select("person").distinct(), ["person"], "left_semi")
 
 
-def ratings_of_titles(ratings: DataFrame, titles: DataFrame) -> DataFrame:
-    """The ratings whose ``title`` occurs in ``titles``."""
-    return lookup_join(ratings, titles.select("title").distinct(), ["title"], "left_semi")
+def ratings_of_titles(ratings: DataFrame, titles: DataFrame, *, costly: bool = False) -> DataFrame:
+    """The ratings whose ``title`` occurs in ``titles``. ``costly`` is as for ``lookup_join``."""
+    return lookup_join(ratings, titles.select("title").distinct(), ["title"], "left_semi", costly=costly)
 
 
 def other_persons(grades: DataFrame, person: str | None) -> DataFrame:
