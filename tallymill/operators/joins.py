recommend_all: join stored grades by person where they lie

Symptom: The job wrote 346 MB of shuffle and read 398 MB for 38 MB of ratings.
Evidence: The grades were stored by person, but their checkpoint forgot that. On 2 million ratings they were shuffled by person again to meet the person ids (51 MB) and again to be packed into histories (48 MB, read twice).
Fix: Keep the partitioning through the checkpoint, with huge histories still split, and send the rows per person to the grades instead; only the top of an asked history leaves its task. best_match_refresh stores its grades the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1172 -> 1207 s, shuffle 3.77 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 671 -> 369 MB; at 6 GB of input CPU 6686 -> 5696 s, shuffle 23.39 -> 15.74 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 25 -> 34 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 1235 -> 1127 s, shuffle 3.99 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 671 -> 319 MB.

@@ -163,12 +163,22 @@ def clustered_join(table: Measured, on: str, by: str) -> Iterator[Callable[[Data
 
 
 def split_hot_keys(rows: DataFrame, key: str, by: str) -> tuple[DataFrame, list[str]]:
-    """The rows and the columns to shuffle them on: ``key``, and if any is hot a ``_part`` that follows from ``by``."""
-    grid = _frequent_keys(rows, [key])
-    if grid is None:
-        return rows, [key]
-    part = F.pmod(F.xxhash64(by), F.coalesce("_left_parts", F.lit(1))).alias("_part")
-    return rows.join(F.broadcast(grid.rows), key, "left").select(*rows.columns, part), [key, "_part"]
+    """The rows and the columns to shuffle them on: ``key`` and a ``_part``, 0 or for a hot key following ``by``."""
+    sized, n_parts = rows, F.lit(1)
+    if grid := _frequent_keys(rows, [key]):
+        sized, n_parts = rows.join(F.broadcast(grid.rows), key, "left"), F.coalesce("_left_parts", n_parts)
+    return sized.select(*rows.columns, F.pmod(F.xxhash64(by), n_parts).alias("_part")), [key, "_part"]
+
+
+def join_in_place(rows: DataFrame, lookup: Measured, key: str, how: str = "inner") -> DataFrame:
+    """``lookup_join`` that moves only the lookup if the rows are partitioned on the columns from ``split_hot_keys``."""
+    if "_part" not in rows.columns or _is_small(lookup):
+        return lookup_join(rows, lookup, [key], how)
+    # Only hot keys have further parts, and there are at most twice as many of those as shuffle partitions.
+    hot = rows.where("_part > 0").groupBy(key).agg(F.max("_part").alias("_last"))
+    parts = F.expr("explode(sequence(0L, coalesce(_last, 0))) AS _part")
+    copies = lookup.rows.join(F.broadcast(hot), key, "left").select(*lookup.rows.columns, parts)
+    return rows.join(copies.hint("merge"), [key, "_part"], how)
 
 
 def _is_small(table: Measured) -> bool:

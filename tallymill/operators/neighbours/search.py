@@ -19,13 +19,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import balanced_join, lookup_join
+from tallymill.operators.joins import balanced_join, join_in_place, lookup_join
 from tallymill.operators.neighbours.cells import CellIndex
 from tallymill.operators.neighbours.census import SearchLimits, count_titles, number_persons, surplus_twins
 from tallymill.operators.neighbours.lists import Reading, name_list_key, pack, pack_in_chunks
 from tallymill.operators.neighbours.tiles import Load, score_tiles
 from tallymill.operators.ranking import top_per_group
-from tallymill.operators.ratings import pair_distances, ratings_of_titles, spread_ratings
+from tallymill.operators.ratings import pair_distances, person_keys, ratings_of_titles, spread_ratings
 from tallymill.sources.workspace import Measured, materialize, measure
 
 # With fewer persons than this per rating on one side, it pays to discard the titles that none of them rated.
@@ -54,7 +54,7 @@ def nearest_neighbours(
             chosen = measure(persons.select("person").distinct())
             roles[role] = chosen.rows
             if chosen.n_rows < _FEW_PERSONS * grades.count():
-                grades = materialize(ratings_of_titles(grades, lookup_join(grades, chosen, ["person"], "left_semi")))
+                grades = materialize(ratings_of_titles(grades, join_in_place(grades, chosen, "person", "left_semi")))
     return _Search(grades, count_titles(grades, limits), roles, k, min_common, limits).run()
 
 
@@ -67,12 +67,12 @@ class _Search:
     """One search. Until the very end, persons are ids that ascend with their names."""
 
     def __init__(self, grades: DataFrame, titles: Measured, roles: dict, k: int, min_common: int, limits: SearchLimits):
-        self._grades = grades.select("person", "title", "grade")
+        self._grades = grades.select(*person_keys(grades), "title", "grade")
         self._crowded, self._k, self._min_common, self._limits = titles, k, min_common, limits
         self._ordinary_grades, self._crowd_grades = self._grades, None
         if titles.n_rows:
             self._ordinary_grades = lookup_join(self._grades, titles.select("title"), ["title"], "left_anti")
-            self._crowd_grades = materialize(lookup_join(self._grades, titles, ["title"]).drop("title"))
+            self._crowd_grades = materialize(lookup_join(self._grades, titles, ["title"]).drop("title", "_part"))
         self._everyone = number_persons(self._grades, self._crowd_grades, roles, min_common, limits.crowd)
         self._totals = titles.totals | self._everyone.totals
         self._fits_tile = f"seeks AND n_titles <= {limits.history}"
@@ -100,7 +100,7 @@ class _Search:
     def _title_lists(self) -> DataFrame:
         """The packed raters of every ordinary title, under an even number as its key."""
         persons = self._persons.select("person", "id", f"{self._fits_tile} AS seeks", "offers", "profile")
-        entries = lookup_join(self._ordinary_grades, persons, ["person"]).drop("person")
+        entries = join_in_place(self._ordinary_grades, persons, "person").drop("person", "_part")
         # A task holds few raters of any one title, so packing before the shuffle would only wrap single entries.
         lists = pack(spread_ratings(entries, self._totals["n_ratings"], "title"), "title")
         useful = lists.where("size(ids) > 1 AND array_contains(offers, true)")
@@ -132,7 +132,7 @@ class _Search:
 
     def _second_pass(self, found: DataFrame, doubters: Measured, reading: Reading, lists: DataFrame) -> DataFrame:
         """Improve on what was found for the doubters, who this time probe the lists of their ordinary titles."""
-        rated = lookup_join(self._ordinary_grades, doubters, ["person"]).join(lists.select("title", "key"), "title")
+        rated = join_in_place(self._ordinary_grades, doubters, "person").join(lists.select("title", "key"), "title")
         reading = Reading(lookup_join(reading.probes, doubters.select("id"), ["id"], "left_semi"), reading.lists)
         more = self._score(reading + Reading(rated.select("key", "id", "grade"), lists.drop("title")))
         return closest(found.drop("rank").unionByName(more).distinct(), self._k, "id", "other_id")

@@ -1,7 +1,7 @@
 """Grades by person and title, and comparisons between two persons.
 
 ``grades`` always means a table with one ``grade`` per ``person`` and ``title``, as ``highest_grades`` returns it. The
-comparisons read it several times, so pass it materialized.
+comparisons read it several times, so pass it materialized. After ``place_by_person`` it also has the column ``_part``.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import squared_difference
 from tallymill.functions.times import is_before
 from tallymill.operators.joins import balanced_join, lookup_join, split_hot_keys
-from tallymill.session import shuffle_partitions, tasks_for
-from tallymill.sources.workspace import materialize, measure
+from tallymill.session import merged_tasks, shuffle_partitions, tasks_for
+from tallymill.sources.workspace import materialize_partitioned, measure
 
 PAIR = ["person", "other_person"]
 
@@ -28,26 +28,39 @@ def complete_ratings(ratings: DataFrame) -> DataFrame:
 
 def highest_grades(ratings: DataFrame, *more: Column) -> DataFrame:
     """Each person's highest ``grade`` per title, whatever its range, and further aggregates over the same ratings."""
-    return complete_ratings(ratings).groupBy("person", "title").agg(F.max("grade").alias("grade"), *more)
+    return complete_ratings(ratings).groupBy(*person_keys(ratings), "title").agg(F.max("grade").alias("grade"), *more)
 
 
 def store_grades(ratings: DataFrame, *more: Column) -> DataFrame:
     """``highest_grades``, materialized with each person's rows side by side; only huge histories are split.
 
     Whatever is next aggregated per person then shuffles one row per person, however many tasks share the table.
+    Grouping or joining by the ``person_keys`` does not move the grades at all.
     """
+    grades = highest_grades(place_by_person(ratings), *more)
+    return materialize_partitioned(grades.sortWithinPartitions(*person_keys(grades)))
+
+
+def place_by_person(ratings: DataFrame) -> DataFrame:
+    """The complete ratings, partitioned by ``person`` and ``_part``. Only huge histories have parts other than 0."""
     parts, keys = split_hot_keys(complete_ratings(ratings), "person", "title")
-    placed = spread_ratings(parts, ratings.count(), *keys)
-    grades = placed.groupBy(*keys, "title").agg(F.max("grade").alias("grade"), *more)
-    return materialize(grades.drop("_part").sortWithinPartitions("person"))
+    return spread_ratings(parts, ratings.count(), *keys, adaptive=False)
+
 
+def person_keys(ratings: DataFrame) -> list[str]:
+    """The columns that hold a history together: ``person``, and ``_part`` if the ratings were placed by person."""
+    return ["person", "_part"] if "_part" in ratings.columns else ["person"]
 
-def spread_ratings(ratings: DataFrame, n_ratings: int, *by: str) -> DataFrame:
-    """Shuffle the ratings to enough tasks that each can group its share without spilling."""
-    spark = ratings.sparkSession
-    tasks = tasks_for(spark, n_ratings * _RATING_BYTES)
-    # Without a fixed count, adaptive execution merges the partitions of a small table.
-    return ratings.repartition(tasks, *by) if tasks > shuffle_partitions(spark) else ratings.repartition(*by)
+
+def spread_ratings(ratings: DataFrame, n_ratings: int, *by: str, adaptive: bool = True) -> DataFrame:
+    """Shuffle the ratings to enough tasks that each can group its share without spilling.
+
+    The partitions of a small table are merged: by adaptive execution, or beforehand if the plan is not ``adaptive``.
+    """
+    spark, n_bytes = ratings.sparkSession, n_ratings * _RATING_BYTES
+    if (tasks := tasks_for(spark, n_bytes)) > shuffle_partitions(spark):
+        return ratings.repartition(tasks, *by)
+    return ratings.repartition(*by) if adaptive else ratings.repartition(merged_tasks(spark, n_bytes), *by)
 
 
 def split_by_time(ratings: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:

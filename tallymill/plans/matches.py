@@ -16,13 +16,13 @@ from tallymill.functions.times import is_before
 from tallymill.operators.graphs import match_groups
 from tallymill.operators.neighbours import approximate_best_matches, assured_share
 from tallymill.operators.neighbours import nearest_neighbours as find_neighbours
-from tallymill.operators.ratings import complete_ratings, highest_grades, named_persons, store_grades
+from tallymill.operators.ratings import complete_ratings, highest_grades, named_persons, place_by_person, store_grades
 from tallymill.operators.recommend import popular_titles_for_unmatched, recommend, refresh_matches, unseen_titles
 from tallymill.operators.voting import weighted_recommendations
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.long_ratings import read_ratings
 from tallymill.sources.tables import read_table, write_table
-from tallymill.sources.workspace import materialize, output_folder
+from tallymill.sources.workspace import materialize, materialize_partitioned, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -121,9 +121,10 @@ def best_match_refresh(
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/matches", ["person"], _MATCHES_SCHEMA)
     ratings = complete_ratings(read_table(spark, data_dir, "ratings"))
     is_early = is_before(F.col("rated_at"), first_load_before)
-    grades = materialize(highest_grades(ratings, F.max(F.when(is_early, F.col("grade"))).alias("early_grade")))
+    grades = highest_grades(place_by_person(ratings), F.max(F.when(is_early, F.col("grade"))).alias("early_grade"))
+    grades = materialize_partitioned(grades)
     if not table.has_batch(first_load_before):
-        early = grades.selectExpr("person", "title", "early_grade AS grade").where("grade IS NOT NULL")
+        early = grades.selectExpr("person", "_part", "title", "early_grade AS grade").where("grade IS NOT NULL")
         table.upsert(find_neighbours(early), first_load_before)
     first_load = table.read_batch(first_load_before)
     later = ratings.where(~is_early | F.isnull("rated_at"))

@@ -39,6 +39,14 @@ def tasks_for(spark: SparkSession, n_bytes: float) -> int:
     return max(shuffle_partitions(spark), math.ceil(n_bytes / _TASK_BYTES))
 
 
+def merged_tasks(spark: SparkSession, n_bytes: float) -> int:
+    """About how many of the ``shuffle_partitions`` adaptive execution would leave for so many bytes."""
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() != "true":
+        return shuffle_partitions(spark)
+    needed = math.ceil(n_bytes / size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, needed))
+
+
 def size_setting(spark: SparkSession, key: str) -> int:
     """The value in bytes of a setting written like ``10MB``, ``134217728b`` or ``-1``."""
     value = spark.conf.get(key).strip().lower().removesuffix("b")

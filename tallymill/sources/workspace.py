@@ -34,6 +34,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_partitioned(rows: DataFrame) -> DataFrame:
+    """``materialize`` repartitioned rows so that joining or grouping them by the same columns needs no shuffle.
+
+    A checkpoint cannot learn the partitioning of an adaptive plan, so the session does without one for this step.
+    """
+    conf, setting = rows.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "false")
+    try:
+        return materialize(rows)
+    finally:
+        conf.set(setting, before)
+
+
 @dataclass(frozen=True)
 class Measured:
     """Materialized rows with their count, their approximate size in memory and any further totals."""
