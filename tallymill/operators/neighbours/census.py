@@ -12,6 +12,9 @@ from tallymill.sources.workspace import Measured, materialize, measure
 _MAX_PROFILE = 20
 NO_PROFILE = "CAST(array() AS array<struct<key:bigint,grade:int>>)"
 
+# Stands for an ordinary title in shuffles. ``count_titles`` sees to it that no two of those share one.
+TITLE_HASH = "xxhash64(title)"
+
 
 @dataclass(frozen=True)
 class SearchLimits:
@@ -30,16 +33,18 @@ class SearchLimits:
 def count_titles(grades: DataFrame, limits: SearchLimits) -> Measured:
     """The crowded titles, each with its ``n_raters`` and an odd number as its ``key``.
 
+    Titles with the same hash count as crowded too, which keeps them apart.
     The totals hold ``n_ratings`` and the ``work`` of having every rater of every other title read its list.
     """
     titles = grades.groupBy("title").agg(F.count("*").alias("n_raters"))
-    is_crowded = F.col("n_raters") > limits.crowd
-    return measure(
-        titles.withColumn("key", F.monotonically_increasing_id() * 2 + 1),
-        keep=is_crowded,
+    is_crowded = f"n_raters > {limits.crowd} OR count(*) OVER (PARTITION BY {TITLE_HASH}) > 1 AS is_crowded"
+    crowded = measure(
+        titles.selectExpr("*", is_crowded).withColumn("key", F.monotonically_increasing_id() * 2 + 1),
+        keep=F.col("is_crowded"),
         n_ratings=F.expr("coalesce(sum(n_raters), 0)"),
         work=F.expr(f"coalesce(sum(if(n_raters > {limits.crowd}, 0, n_raters * n_raters)), 0)"),
     )
+    return crowded.select("title", "n_raters", "key")
 
 
 def number_persons(

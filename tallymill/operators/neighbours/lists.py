@@ -60,6 +60,17 @@ def pack_in_chunks(entries: DataFrame, chunk_size: int) -> DataFrame:
     return pack(entries, "key", F.expr(f"pmod(hash(id), ceil(size / {chunk_size})) AS chunk")).drop("chunk")
 
 
+def narrow_to_profiles(lists: DataFrame, least: int) -> DataFrame:
+    """The packed lists with only the members who have ``least`` titles in their profile, where two or more do."""
+    stays = f"(value, place) -> profile_sizes[place] >= {least}"
+    cut = {name: F.expr(f"filter({name}, {stays})") for name in ("ids", "grades", "seeks", "offers", "profile_sizes")}
+    for name in ("profile_keys", "profile_grades"):
+        cut[name] = F.expr(f"filter({name}, (value, place) -> owner_sizes[place] >= {least})")
+    shared = lists.where(f"size(filter(profile_sizes, n -> n >= {least})) > 1")
+    owner_sizes = F.expr("flatten(transform(profile_sizes, n -> array_repeat(n, int(n))))")
+    return shared.withColumn("owner_sizes", owner_sizes).withColumns(cut).drop("owner_sizes")
+
+
 def name_list_key(content: str) -> str:
     """SQL for a negative key. If two such keys collide their lists merge, which costs time but loses nobody."""
     return f"(xxhash64({content}) | shiftleft(1L, 63))"

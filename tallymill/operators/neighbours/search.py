@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import balanced_join, join_in_place, lookup_join
 from tallymill.operators.neighbours.cells import CellIndex
-from tallymill.operators.neighbours.census import SearchLimits, count_titles, number_persons, surplus_twins
-from tallymill.operators.neighbours.lists import Reading, name_list_key, pack, pack_in_chunks
+from tallymill.operators.neighbours.census import TITLE_HASH, SearchLimits, count_titles, number_persons, surplus_twins
+from tallymill.operators.neighbours.lists import Reading, name_list_key, narrow_to_profiles, pack, pack_in_chunks
 from tallymill.operators.neighbours.tiles import Load, score_tiles
-from tallymill.operators.ranking import top_per_group
+from tallymill.operators.ranking import first_per_group, top_per_group
 from tallymill.operators.ratings import pair_distances, person_keys, ratings_of_titles, spread_ratings
-from tallymill.sources.workspace import Measured, materialize, measure
+from tallymill.sources.workspace import Measured, materialize, materialize_partitioned, measure
 
 # With fewer persons than this per rating on one side, it pays to discard the titles that none of them rated.
 _FEW_PERSONS = 0.005
@@ -73,6 +73,7 @@ class _Search:
         if titles.n_rows:
             self._ordinary_grades = lookup_join(self._grades, titles.select("title"), ["title"], "left_anti")
             self._crowd_grades = materialize(lookup_join(self._grades, titles, ["title"]).drop("title", "_part"))
+        self._ordinary_grades = self._ordinary_grades.selectExpr("* EXCEPT (title)", f"{TITLE_HASH} AS title_hash")
         self._everyone = number_persons(self._grades, self._crowd_grades, roles, min_common, limits.crowd)
         self._totals = titles.totals | self._everyone.totals
         self._fits_tile = f"seeks AND n_titles <= {limits.history}"
@@ -80,7 +81,7 @@ class _Search:
         if self._totals["n_wide"] or self._totals["any_cells"]:
             self._twins = surplus_twins(self._everyone.rows, k)
             self._persons = measure(self._everyone.rows.join(self._twins, "id", "left_anti").drop("digest"))
-        self._lists = materialize(self._title_lists())
+        self._lists = materialize_partitioned(self._title_lists())
 
     def run(self) -> DataFrame:
         """The result of ``nearest_neighbours``."""
@@ -93,8 +94,9 @@ class _Search:
         doubters = self._persons.rows.where(self._fits_tile).join(doubts.select("id").distinct(), "id")
         doubters = measure(doubters.select("id", "person"))
         if doubters.n_rows:
-            reading += index.second_reading(doubts, self._limits.crowd)
-            found = self._second_pass(found, doubters, reading, lists)
+            # Only members of cells can have been missed, so nobody else's entries are read again.
+            reading = Reading(reading.probes) + index.second_reading(doubts, self._limits.crowd)
+            found = self._second_pass(found, doubters, reading, narrow_to_profiles(lists, max(self._min_common, 1)))
         return self._named(found)
 
     def _title_lists(self) -> DataFrame:
@@ -102,7 +104,7 @@ class _Search:
         persons = self._persons.select("person", "id", f"{self._fits_tile} AS seeks", "offers", "profile")
         entries = join_in_place(self._ordinary_grades, persons, "person").drop("person", "_part")
         # A task holds few raters of any one title, so packing before the shuffle would only wrap single entries.
-        lists = pack(spread_ratings(entries, self._totals["n_ratings"], "title"), "title")
+        lists = pack(spread_ratings(entries, self._totals["n_ratings"], "title_hash", adaptive=False), "title_hash")
         useful = lists.where("size(ids) > 1 AND array_contains(offers, true)")
         return useful.withColumn("key", F.monotonically_increasing_id() * 2)
 
@@ -132,10 +134,13 @@ class _Search:
 
     def _second_pass(self, found: DataFrame, doubters: Measured, reading: Reading, lists: DataFrame) -> DataFrame:
         """Improve on what was found for the doubters, who this time probe the lists of their ordinary titles."""
-        rated = join_in_place(self._ordinary_grades, doubters, "person").join(lists.select("title", "key"), "title")
+        rated = join_in_place(self._ordinary_grades, doubters, "person")
+        rated = rated.join(lists.select("title_hash", "key"), "title_hash")
         reading = Reading(lookup_join(reading.probes, doubters.select("id"), ["id"], "left_semi"), reading.lists)
-        more = self._score(reading + Reading(rated.select("key", "id", "grade"), lists.drop("title")))
-        return closest(found.drop("rank").unionByName(more).distinct(), self._k, "id", "other_id")
+        more = self._score(reading + Reading(rated.select("key", "id", "grade"), lists.drop("title_hash")))
+        # A seeker has few rows by now, so one shuffle serves both to drop pairs found twice and to rank the rest.
+        both = found.drop("rank").unionByName(more).repartition("id")
+        return closest(first_per_group(both, ["id", "other_id"], ["distance"]), self._k, "id", "other_id")
 
     def _score(self, reading: Reading, own_lists: DataFrame | None = None, own_work: float = 0) -> DataFrame:
         """Candidates from tiles, and from a join for any seeker whose probes would fill more than half a tile."""
@@ -156,9 +161,9 @@ class _Search:
     def _by_join(self, seekers: DataFrame) -> DataFrame:
         """The nearest of a few seekers, from their distances to everyone with whom they share a title."""
         sought = measure(seekers.selectExpr("id AS person"))
-        members = self._lists.selectExpr("key", "inline(arrays_zip(ids, grades)) AS (person, grade)")
+        members = self._lists.selectExpr("title_hash", "inline(arrays_zip(ids, grades)) AS (person, grade)")
         own = lookup_join(members, sought, ["person"], "left_semi")
-        shared = own.join(self._lists.hint("merge"), "key").selectExpr(
+        shared = own.join(self._lists.hint("merge"), "title_hash").selectExpr(
             "person", "grade", "inline(arrays_zip(ids, grades, offers)) AS (other_person, other_grade, offers)"
         )
         if self._crowd_grades is not None:
@@ -176,7 +181,7 @@ class _Search:
         if self._twins is not None:
             found = materialize(found)
             served = found.withColumnRenamed("id", "stand_in")
-            served = served.join(self._twins.select("stand_in").distinct(), "stand_in")
+            served = lookup_join(served, self._twins.select("stand_in").distinct(), ["stand_in"], "left_semi")
             found = found.unionByName(lookup_join(self._twins, served, ["stand_in"]).drop("stand_in"))
         others = self._everyone.select("id AS other_id", "person AS other_person")
         named = lookup_join(found, others, ["other_id"], costly=True)
